@@ -1,0 +1,187 @@
+"""Many fits, one pass over the data.
+
+Every learner here needs only sums over rows: gradients, curvatures, counts per tree node. MLlib gathers
+them for one fit at a time, at several Spark jobs per boosted tree. Here one ``mapInArrow`` job gathers
+the next sums of every model, fold and seed at once. The rows stay on the executors; only sums, whose size
+depends on the models and not on the data, come back.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
+from typing import ClassVar, NamedTuple, Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
+
+from kinfold.learning.encoding import Block, Encoding
+from kinfold.operators.folds import Fit
+
+BLOCK_ROWS = 2_560
+MIN_ROWS_PER_TASK = 1_000
+MAX_ROWS_PER_TASK = 500_000
+# No task, and no collected result, adds up the sums of more than this many partitions.
+FAN_IN = 16
+
+_SUMS = "name string, part bigint, total binary"
+
+BlockFunction = Callable[[Block], np.ndarray]
+
+
+class Request(NamedTuple):
+    """A learner asks for the sum of ``statistic`` over all blocks.
+
+    ``memo`` computes values per row, shaped (values, rows), that are cached for as long as the learner
+    names the same function. ``statistic`` then gets them as its second argument.
+    """
+
+    statistic: Callable[..., np.ndarray]
+    memo: BlockFunction | None = None
+
+
+# Yields requests, is sent their sums, and returns a function giving probabilities shaped (fits, rows).
+Training = Generator[Request, np.ndarray, BlockFunction]
+
+
+class Learner(Protocol):
+    """The settings of one kind of model."""
+
+    uses_trees: ClassVar[bool]
+
+    def train(self, table: "TrainingTable", fits: Sequence[Fit], random: np.random.Generator) -> Training:
+        """Train all ``fits`` side by side."""
+
+
+class TrainingTable:
+    """The encoded train rows, evenly partitioned and cached while the ``with`` block lasts."""
+
+    def __init__(self, train: DataFrame, encoding: Encoding):
+        self.encoding = encoding
+        self.rows = train.count()
+        if not self.rows:
+            raise ValueError("There are no labelled passengers to learn from.")
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        self.partitions = max(
+            min(cores, math.ceil(self.rows / MIN_ROWS_PER_TASK)), math.ceil(self.rows / MAX_ROWS_PER_TASK)
+        )
+        spread = encoding.encode(train).repartition(self.partitions, "passenger_id")
+        self._plain = spread.sortWithinPartitions("survived", "passenger_id")
+        self._cached = self._plain
+        self._memos: dict[str, BlockFunction] = {}
+        self._landmarks: dict[int, Block] = {}
+
+    def __enter__(self) -> "TrainingTable":
+        self._plain.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._cached.unpersist()
+        self._plain.unpersist()
+
+    def landmarks(self, count: int) -> Block:
+        """The ``count`` rows with the smallest hash of their id: a repeatable random choice."""
+        if count not in self._landmarks:
+            chosen = self._plain.orderBy("lot").limit(count).toArrow().combine_chunks()
+            self._landmarks[count] = Block(chosen.to_batches()[0], self.encoding)
+        return self._landmarks[count]
+
+    def train_together(self, trainings: Mapping[str, Training]) -> dict[str, BlockFunction]:
+        """Answer the requests of all ``trainings``, one pass for all at a time, until each has its model."""
+        models = {}
+        totals = dict.fromkeys(trainings)
+        while totals:
+            requests = {}
+            for name, total in totals.items():
+                try:
+                    requests[name] = trainings[name].send(total)
+                except StopIteration as finished:
+                    models[name] = finished.value
+            totals = self._sum(requests) if requests else {}
+        return models
+
+    def _sum(self, requests: Mapping[str, Request]) -> dict[str, np.ndarray]:
+        previous = self._cached
+        memos = {name: request.memo for name, request in requests.items() if request.memo}
+        if any(memo is not self._memos.get(name) for name, memo in memos.items()):
+            self._cached, self._memos = self._with_memos(memos).persist(), memos
+        statistics = {name: request.statistic for name, request in requests.items()}
+        encoding, has_memo = self.encoding, set(memos)
+
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _packed_sums(
+                (name, statistic(block, block.matrix(name).T) if name in has_memo else statistic(block))
+                for block in blocks_of(batches, encoding)
+                for name, statistic in statistics.items()
+            )
+
+        sums = _reduced(self._cached.mapInArrow(summarise, _SUMS), self.partitions)
+        totals = _added(_unpacked_sums(sums.toArrow().to_batches()))
+        if previous is not self._cached and previous is not self._plain:
+            previous.unpersist()
+        return totals
+
+    def _with_memos(self, memos: Mapping[str, BlockFunction]) -> DataFrame:
+        """The plain rows with one column per memo. Starting anew each time keeps the lineage short."""
+        encoding = self.encoding
+
+        def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks_of(batches, encoding):
+                batch = block.batch
+                for name, memo in memos.items():
+                    batch = batch.append_column(name, list_column(memo(block).T.astype(np.float32)))
+                yield batch
+
+        fields = [StructField(name, ArrayType(FloatType())) for name in memos]
+        return self._plain.mapInArrow(extend, StructType(self._plain.schema.fields + fields))
+
+
+def blocks_of(batches: Iterable[pa.RecordBatch], encoding: Encoding) -> Iterator[Block]:
+    """Cut a task's Arrow batches into blocks of bounded size."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK_ROWS):
+            yield Block(batch.slice(start, BLOCK_ROWS), encoding)
+
+
+def list_column(matrix: np.ndarray) -> pa.ListArray:
+    """An Arrow array column with one entry per row of ``matrix``."""
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def _reduced(sums: DataFrame, partitions: int) -> DataFrame:
+    """Add the partitions' sums up in a tree until at most ``FAN_IN`` are left of each."""
+    while partitions > FAN_IN:
+        partitions = math.ceil(partitions / FAN_IN)
+        gathered = sums.repartitionById(partitions, F.floor(F.col("part") / FAN_IN).cast("int"))
+        sums = gathered.sortWithinPartitions("part").mapInArrow(
+            lambda batches: _packed_sums(_unpacked_sums(batches)), _SUMS
+        )
+    return sums
+
+
+def _added(parts: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    totals = {}
+    for name, part in parts:
+        if name in totals:
+            totals[name] += part
+        else:
+            totals[name] = part.astype(np.int64) if part.dtype.kind in "iu" else part
+    return totals
+
+
+def _packed_sums(parts: Iterable[tuple[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for name, total in _added(parts).items():
+        if total.dtype.kind == "i":
+            total = total.astype(np.min_scalar_type(total.max(initial=0)))
+        part = TaskContext.get().partitionId()
+        yield pa.record_batch({"name": [name], "part": [part], "total": [pickle.dumps(total)]})
+
+
+def _unpacked_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    for batch in batches:
+        for name, total in zip(batch["name"], batch["total"]):
+            yield name.as_py(), pickle.loads(total.as_buffer())
