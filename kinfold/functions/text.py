@@ -1,13 +1,13 @@
-"""Surnames, titles, decks and ticket prefixes, cut from free text. No input makes them fail."""
+"""Surnames, titles, decks and ticket prefixes, cut from free text. No input makes them fail.
+
+The patterns trim white space of any kind, where Spark's ``trim`` would remove only blanks.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every Unicode white-space character; the last one is U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-
 # Rare titles by the social group they stand for.
 TITLE_GROUPS = {
     "Miss": ("Mlle", "Ms"),
@@ -23,19 +23,14 @@ BASIC_TITLES = {
 }
 
 
-def trimmed(text: Column) -> Column:
-    """``text`` without white space of any kind at either end; Spark's ``trim`` removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
 def surname(full_name: Column) -> Column:
     """The text before the first comma, or the whole name without one."""
-    return trimmed(F.substring_index(full_name, ",", 1))
+    return F.regexp_extract(full_name, r"(?U)^\s*+([^,]*[^,\s]|)", 1)
 
 
 def title(full_name: Column) -> Column:
     """The text after the first comma up to the next dot or comma; empty without a comma."""
-    return trimmed(F.regexp_extract(full_name, r",([^.,]*)", 1))
+    return F.regexp_extract(full_name, r"(?U),\s*+([^.,]*[^.,\s]|)", 1)
 
 
 def merge_synonyms(word: Column, synonyms: Mapping[str, Sequence[str]]) -> Column:
@@ -52,4 +47,5 @@ def deck(cabin: Column, keep_top_deck: bool = False) -> Column:
 def ticket_prefix(ticket: Column) -> Column:
     """The first of several tokens, upper-cased and without dots and slashes; else 'NONE'."""
     first = F.regexp_extract(ticket, r"(?U)^\s*+(\S++)\s++\S", 1)
-    return F.when(first == "", "NONE").otherwise(F.upper(F.translate(first, "./", "")))
+    bare = F.replace(F.replace(F.nullif(first, F.lit("")), F.lit(".")), F.lit("/"))
+    return F.coalesce(F.upper(bare), F.lit("NONE"))

@@ -65,26 +65,21 @@ class LogisticModel:
         stored = materialize(train.sparkSession.createDataFrame(table, TERMS).coalesce(1), "terms")
         return cls(features, stored)
 
-    def predict(self, rows: DataFrame, fit_numbers: Column | None = None) -> DataFrame:
-        """Add ``prob``: the mean over the fits in the array ``fit_numbers``, by default just the first."""
-        fit_numbers = F.array(F.lit(0)) if fit_numbers is None else fit_numbers
+    def predict(self, rows: DataFrame, fit_no: Column | int = 0) -> DataFrame:
+        """Add ``prob`` from the fit numbered ``fit_no``. Nulls and unseen categories add nothing to it."""
         scalars = {term.feature: term for term in self.terms.where(F.col("category").isNull()).collect()}
-        weights = {name: f"{name}_weight" for name in self.features.categorical}
-        for name, weight in weights.items():
+        parts = [F.lit(scalars[INTERCEPT].weight)[fit_no]]
+        for name in self.features.numeric:
+            term = scalars[name]
+            scaled = (F.col(name) - F.lit(term.mean)[fit_no]) / F.lit(term.deviation)[fit_no]
+            parts.append(F.nanvl(scaled, F.lit(0.0)) * F.lit(term.weight)[fit_no])
+        joined = rows
+        for name in self.features.categorical:
             known = self.terms.where(F.col("feature") == name).select("category", "weight")
-            rows = rows.join(known.toDF(name, weight), name, "left")
-
-        def probability(fit: Column) -> Column:
-            parts = [F.col(weight)[fit] for weight in weights.values()]
-            for name in self.features.numeric:
-                term = scalars[name]
-                scaled = (F.col(name) - F.lit(term.mean)[fit]) / F.lit(term.deviation)[fit]
-                parts.append(F.nanvl(scaled, F.lit(0.0)) * F.lit(term.weight)[fit])
-            known_parts = [F.coalesce(part, F.lit(0.0)) for part in parts]
-            return sigmoid(reduce(operator.add, known_parts, F.lit(scalars[INTERCEPT].weight)[fit]))
-
-        total = F.aggregate(fit_numbers, F.lit(0.0), lambda so_far, fit: so_far + probability(fit))
-        return rows.withColumn("prob", total / F.size(fit_numbers)).drop(*weights.values())
+            joined = joined.join(known.toDF(name, f"{name}_weight"), name, "left")
+            parts.append(F.col(f"{name}_weight")[fit_no])
+        log_odds = reduce(operator.add, map(F.zeroifnull, parts))
+        return joined.select(*rows.columns, sigmoid(log_odds).alias("prob"))
 
 
 def _solve_dense(

@@ -1,42 +1,76 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.operators.lookup import lookup
 from kinfold.sources.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` of the two-column ``links`` to ``component``, one node of its component.
 
-    Nodes that are linked only to themselves or to null are left out. Each step merges every node into
-    the neighbour with the smallest hash. The graph shrinks geometrically, so a chain of any length takes
-    a logarithmic number of steps and the total work is linear. All joins are between stored tables,
-    whose skewed partitions adaptive execution splits.
+    Nodes that are linked only to themselves or to null are left out. In each step every node draws a lot
+    and merges into a node with the smallest lot it can see, so the graph shrinks geometrically: a chain
+    of any length takes a logarithmic number of steps, and the total work is linear.
     """
-    edges = _simplified(links.toDF("a", "b"))
+    edges = _simplified(links)
     merges = [_merge_targets(edges, 0)]
     while not (edges := _contracted(edges, merges[-1])).isEmpty():
         merges.append(_merge_targets(edges, len(merges)))
 
-    components = merges.pop()
-    for merge in reversed(merges):
-        followed = merge.join(components.toDF("target", "final"), "target", "left")
-        components = followed.select("node", F.coalesce("final", "target"))
+    components = merges.pop().select("node", "target")
+    for earlier in reversed(merges):
+        components = _followed(earlier, components)
     return components.toDF("node", "component")
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    lots = [F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("target")), "merges")
+    """Each ``node`` with its ``degree`` and the ``target`` it merges into."""
+    kind = edges.schema["a"].dataType.simpleString()
+    drawn = edges.withColumns({f"lot_{end}": F.xxhash64(end, F.lit(step)) for end in "ab"})
+    offers = drawn.mapInPandas(_offers, f"node {kind}, degree bigint, target {kind}, lot bigint")
+    best = F.min(F.struct("lot", "target")).target.alias("target")
+    return materialize(offers.groupBy("node").agg(best, F.sum("degree").alias("degree")), "merges")
+
+
+def _offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Offer each node the smallest lot that the edges of one batch connect it to.
+
+    Looking past the direct neighbours costs no shuffle, and it ends the search as soon as what is left
+    of the graph fits in a batch.
+    """
+    for edges in batches:
+        ends = pd.DataFrame({"node": pd.concat([edges.a, edges.b]), "lot": pd.concat([edges.lot_a, edges.lot_b])})
+        nodes = ends.groupby(["lot", "node"]).size().reset_index(name="degree")
+        pairs = pd.Index(nodes.node).get_indexer(ends.node).reshape(2, -1)
+        best = np.arange(len(nodes))
+        while (best[pairs[0]] != best[pairs[1]]).any():
+            np.minimum.at(best, best[pairs].max(axis=0), best[pairs].min(axis=0))
+            while (best != best[best]).any():
+                best = best[best]
+        yield nodes.assign(target=nodes.node.to_numpy()[best], lot=nodes.lot.to_numpy()[best])
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = edges.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
-    return _simplified(moved.select("new_a", "new_b").toDF("a", "b"))
+    for end, other in ("ab", "ba"):
+        renamed = merges.toDF(end, f"new_{end}", f"degree_{end}")
+        edges = lookup(edges, renamed, [end], f"degree_{end}", spread_by=other)
+    return _simplified(edges.select("new_a", "new_b"))
+
+
+def _followed(merges: DataFrame, later: DataFrame) -> DataFrame:
+    """Each node of ``merges`` with the target that its own target ends up in, according to ``later``."""
+    targets = merges.groupBy("target").count().join(later.toDF("target", "final"), "target", "left")
+    followed = lookup(merges, targets, ["target"], "count", spread_by="node")
+    return materialize(followed.select("node", F.coalesce("final", "target").alias("target")), "components")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
-    return materialize(ordered.toDF("a", "b").distinct(), "edges")
+def _simplified(links: DataFrame) -> DataFrame:
+    proper = links.toDF("a", "b").where(F.col("a") != F.col("b"))
+    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.distinct(), "edges")

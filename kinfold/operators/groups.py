@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from kinfold.operators.components import connected_components
 from kinfold.operators.evidence import NEUTRAL, Evidence, Grouping, with_totals
 from kinfold.operators.lookup import lookup
-from kinfold.sources.workspace import materialize
 
 TICKET = Grouping("ticket", ("ticket",))
 SURNAME = Grouping("surname", ("surname_key",))
@@ -62,7 +61,7 @@ def with_travel_group(passengers: DataFrame) -> DataFrame:
         F.count("*").alias("tickets"), F.min("ticket").alias("first_ticket")
     )
     links = lookup(bookings, families.where(F.col("tickets") > 1), FAMILY.keys, "tickets", spread_by="ticket")
-    components = connected_components(links.select("ticket", "first_ticket"))
-    # Against a stored table, adaptive execution splits the partitions of a hot ticket.
-    grouped = passengers.join(materialize(components.toDF("ticket", "linked"), "components"), "ticket", "left")
-    return grouped.withColumn("travel_group", F.coalesce("linked", "ticket")).drop("linked")
+    components = connected_components(links.select("ticket", "first_ticket")).toDF("ticket", "linked")
+    tickets = passengers.groupBy("ticket").count().join(components, "ticket", "left")
+    grouped = lookup(passengers, tickets, ["ticket"], "count")
+    return grouped.withColumn("travel_group", F.coalesce("linked", "ticket")).drop("linked", "count")

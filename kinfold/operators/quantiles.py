@@ -24,9 +24,12 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Sequence[
     ``counts`` has the non-null ``keys``, ``value`` and ``count``; a value may come in several rows.
     """
     value, count = F.col("value"), F.col("count")
-    banded = counts.withColumn("band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT))
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
+    # A nullable band would put a filter on just one side of the join, and the input would be read twice.
+    banded = counts.withColumn("band", F.zeroifnull(band))
 
-    position = F.col("quantile") * (F.col("known") - 1)
+    quantile = F.lit([float(quantile) for quantile in quantiles])[F.col("number")]
+    position = quantile * (F.col("known") - 1)
     low_rank, high_rank = F.floor(position), F.ceil(position)
     group = Window.partitionBy(*keys)
     wanted_bands = (
@@ -35,20 +38,17 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Sequence[
         .withColumns(
             {"known": F.sum(count).over(group), "below": F.sum(count).over(group.orderBy("band")) - count}
         )
-        .withColumn("quantile", F.explode(F.lit([float(quantile) for quantile in quantiles])))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(len(quantiles) - 1))))
         .where((F.col("below") <= high_rank) & (F.col("below") + count > low_rank))
         .drop("count")
     )
 
-    so_far = (
-        Window.partitionBy(*keys, "band", "quantile")
-        .orderBy("value")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    # A quantile's ranks lie in one band, or in two with nothing between them.
+    so_far = Window.partitionBy(*keys, "number").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     neighbours = (
         banded.join(wanted_bands, [*keys, "band"])
-        .withColumn("next_rank", F.col("below") + F.sum(count).over(so_far))
-        .groupBy(*keys, "quantile", "known")
+        .withColumn("next_rank", F.first("below").over(so_far) + F.sum(count).over(so_far))
+        .groupBy(*keys, "number", "known")
         .agg(
             F.min(F.when(F.col("next_rank") > low_rank, value)).alias("low"),
             F.min(F.when(F.col("next_rank") > high_rank, value)).alias("high"),
@@ -56,4 +56,4 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Sequence[
     )
     low, high, share = F.col("low"), F.col("high"), position - low_rank
     between = F.when(low == high, low).otherwise(low * (1 - share) + high * share)
-    return neighbours.select(*keys, "quantile", "known", between.alias("value"))
+    return neighbours.select(*keys, quantile.alias("quantile"), "known", between.alias("value"))

@@ -5,7 +5,7 @@ to be: columns ``forced``, ``rule`` and ``evidence_count``. :func:`overrule` the
 number of prediction sets, so the evidence is gathered once and applying it twice changes nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions import protected
@@ -82,7 +82,7 @@ def conservative_overrides(passengers: DataFrame) -> DataFrame:
     """Downwards only. A surname counts if few train passengers bear it and it has two witnesses."""
     is_family = (
         (F.col("surname") != "")
-        & (OF_SURNAME.labelled <= MAX_FAMILY_BEARERS)
+        & (F.col("train_bearers") <= MAX_FAMILY_BEARERS)
         & (OF_SURNAME_IN_CLASS.everyone.count >= 2)
     )
     return _downward_overrides(passengers, is_family)
@@ -90,7 +90,7 @@ def conservative_overrides(passengers: DataFrame) -> DataFrame:
 
 def final_overrides(aged: DataFrame) -> DataFrame:
     """Downwards only, for passengers with filled ages. A surname counts if few in both splits bear it."""
-    return _downward_overrides(aged, OF_SURNAME.size <= MAX_FAMILY_BEARERS)
+    return _downward_overrides(aged, F.col("bearers") <= MAX_FAMILY_BEARERS)
 
 
 def correct_if_borderline(passengers: DataFrame, scored: DataFrame) -> DataFrame:
@@ -142,7 +142,16 @@ def with_fold_evidence(members: DataFrame) -> DataFrame:
 
 
 def _downward_overrides(passengers: DataFrame, is_family: Column) -> DataFrame:
-    rows = with_evidence(passengers, protected.by_title_or_age(), ON_TICKET, OF_SURNAME, OF_SURNAME_IN_CLASS)
+    marked = passengers.withColumn("protected", protected.by_title_or_age())
+    # The totals have one row per class, so this window is tiny even for the commonest surname.
+    all_classes = Window.partitionBy("surname_key")
+    families = OF_SURNAME_IN_CLASS.totals(marked).withColumns(
+        {
+            "bearers": F.sum(OF_SURNAME_IN_CLASS.size).over(all_classes),
+            "train_bearers": F.sum(OF_SURNAME_IN_CLASS.labelled).over(all_classes),
+        }
+    )
+    rows = OF_SURNAME_IN_CLASS.attach(with_totals(marked.where(is_test()), marked, ON_TICKET), families)
     ticket, family = ON_TICKET.everyone, OF_SURNAME_IN_CLASS.everyone
     by_ticket = F.col("protected") & ticket.all_died
     by_surname = F.col("protected") & is_family & family.all_died

@@ -122,7 +122,8 @@ def fold_safe_group_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_travel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow shared tickets and families to whole travel groups and encode their other members' outcomes."""
-    members = with_travel_group(read_passengers(spark, data_dir))
+    grouped = with_travel_group(read_passengers(spark, data_dir))
+    members = materialize(grouped.select("passenger_id", "survived", "travel_group"), "members")
     party = Grouping("group", ("travel_group",))
     totals = party.totals(members, root=F.min("passenger_id"))
     return party.attach(members, totals).select(

@@ -59,7 +59,7 @@ def merge_late_outcomes(spark: SparkSession, data_dir: str, output_dir: str | No
     label_source = F.when(is_train(), "train").otherwise("none").alias("label_source")
     table.initialize(read_passengers(spark, data_dir).select(*PASSENGER_FIELDS, label_source))
 
-    batch = table.batches()[-1] + 1
+    batch = table.next_batch()
     latest = latest_outcomes(read_table(spark, data_dir, "outcome_reports"))
     newer = newer_than(latest, table.before(batch, latest), table.keys, REPORT_ORDER)
     unchanged = [f"stored.{name}" for name in PASSENGER_FIELDS if name not in latest.columns]

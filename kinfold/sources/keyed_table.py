@@ -1,5 +1,6 @@
 """Upserts on plain Parquet: each batch writes the rows it changes, and the latest row of a key counts."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,14 @@ from kinfold.sources import files
 
 # The batch that holds the rows a table starts with; stream batches count from 0.
 INITIAL_BATCH = -1
+# The whole table is written anew after this many batches, so that no read merges more than these.
+BATCHES_PER_SNAPSHOT = 24
 
 
 class KeyedTable:
-    """A table with one current row per key, stored as ``<folder>/batch=<number>``.
+    """A table with one current row per key: a snapshot, and the changes of the batches since.
 
-    A batch is visible once it is completely written, and writing it again replaces it. So a batch
+    A folder counts once it is completely written, and writing a batch again replaces it. So a batch
     that is derived from the state *before* it can be replayed after a stop without any effect.
     """
 
@@ -25,40 +28,65 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
 
-    def batches(self) -> list[int]:
-        """The numbers of the completely written batches, ascending."""
-        names = [name for name in files.children(self.spark, self.folder) if name.startswith("batch=")]
-        numbers = sorted(int(name.removeprefix("batch=")) for name in names)
-        return [number for number in numbers if files.exists(self.spark, f"{self._path(number)}/_SUCCESS")]
-
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, unless an earlier run did."""
-        if not self.batches():
-            self.upsert(rows, INITIAL_BATCH)
+        if self.next_batch() == INITIAL_BATCH:
+            self._write(rows, "snapshots", INITIAL_BATCH)
+
+    def next_batch(self) -> int:
+        """The number after that of the last completely written batch."""
+        snapshot, changes = self._parts(math.inf)
+        return max(snapshot + changes, default=INITIAL_BATCH - 1) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored."""
-        reader = self.spark.read.schema(self.schema)
-        rows.to(reader.parquet().schema).write.parquet(self._path(batch), mode="overwrite")
-        return reader.parquet(self._path(batch))
+        self._write(rows, "changes", batch)
+        if (batch + 1) % BATCHES_PER_SNAPSHOT == 0 and not self._is_complete("snapshots", batch):
+            self._write(self.read(), "snapshots", batch)
+        return self._load("changes", [batch]).drop("batch")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(self._history(self.batches()))
-
-    def before(self, batch: int, wanted: DataFrame) -> DataFrame:
-        """The rows that were current before ``batch``, for the keys that occur in ``wanted``."""
-        history = self._history([number for number in self.batches() if number < batch])
-        return self._current(history.join(wanted.select(*self.keys), self.keys, "left_semi"))
-
-    def _path(self, batch: int) -> str:
-        return f"{self.folder}/batch={batch}"
-
-    def _history(self, batches: list[int]) -> DataFrame:
+        return self.before(math.inf)
+
+    def before(self, batch: float, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows that were current before ``batch``: all, or those whose key occurs in ``wanted``."""
+        snapshot, changes = self._parts(batch)
+        old, new = self._load("snapshots", snapshot), self._load("changes", changes)
+        if wanted is not None:
+            old, new = (rows.join(wanted.select(*self.keys), self.keys, "left_semi") for rows in (old, new))
+        kept = old.join(new.select(*self.keys), self.keys, "left_anti")
+        latest = latest_per_key(new, self.keys, ["batch"]) if len(changes) > 1 else new
+        return kept.unionByName(latest).drop("batch")
+
+    def _parts(self, limit: float) -> tuple[list[int], list[int]]:
+        """The last snapshot before batch ``limit``, if any, and the batches between the two."""
+        complete = (number for number in self._listed("snapshots", limit) if self._is_complete("snapshots", number))
+        snapshot = next(complete, None)
+        since = [number for number in self._listed("changes", limit) if snapshot is None or number > snapshot]
+        changes = [number for number in since if self._is_complete("changes", number)]
+        return [] if snapshot is None else [snapshot], changes
+
+    def _listed(self, kind: str, limit: float) -> list[int]:
+        names = files.children(self.spark, f"{self.folder}/{kind}")
+        numbers = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        return sorted((number for number in numbers if number < limit), reverse=True)
+
+    def _path(self, kind: str, batch: int) -> str:
+        return f"{self.folder}/{kind}/batch={batch}"
+
+    def _is_complete(self, kind: str, batch: int) -> bool:
+        return files.exists(self.spark, f"{self._path(kind, batch)}/_SUCCESS")
+
+    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
+        conformed = rows.to(self.spark.read.schema(self.schema).parquet().schema)
+        conformed.write.parquet(self._path(kind, batch), mode="overwrite")
+        # Some clusters switch Spark's own marker off.
+        files.touch(self.spark, f"{self._path(kind, batch)}/_SUCCESS")
+
+    def _load(self, kind: str, batches: list[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, batch bigint")
-        if batches:
-            reader = reader.option("basePath", self.folder)
-        return reader.parquet(*map(self._path, batches))
-
-    def _current(self, history: DataFrame) -> DataFrame:
-        return latest_per_key(history, self.keys, ["batch"]).drop("batch")
+        if not batches:
+            return reader.parquet().where(F.lit(False))
+        paths = [self._path(kind, batch) for batch in batches]
+        return reader.option("basePath", f"{self.folder}/{kind}").parquet(*paths)
