@@ -1,31 +1,33 @@
-"""Gradient-boosted trees on the log loss, at one pass per tree.
+"""Gradient-boosted trees on the log loss. One Spark job is one round of every model, fold and seed.
 
-Growing a tree level by level would cost one pass per level. Instead, successive trees overlap: a pass
+Growing a tree level by level would cost one job per level. Instead, successive trees overlap: a round
 finishes one tree, adds a level to the next and starts another. Leaf values and the last split always
 follow the current residuals. The upper splits were chosen on residuals that lack at most ``depth - 1``
 trees, which the small learning rate keeps close to the current ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 
-from kinfold.learning.encoding import Block, Encoding, from_bits, sample_keys, to_bits
+from kinfold.learning.blocks import Block, BlockFunction, hash_keys
+from kinfold.learning.encoding import Encoding
 from kinfold.learning.linear import sigmoid
-from kinfold.learning.passes import BlockFunction, Request, Training, TrainingTable
-from kinfold.learning.trees import level_nodes, rows_at_level, summed_leaves
-from kinfold.operators.folds import Fit
+from kinfold.learning.profiles import ProfileTable, random_stream
+from kinfold.learning.trees import level_nodes, node_members, summed_leaves
 
-# The rows' scores are cached anew after this many trees; the trees since then are applied in each pass.
-TREES_PER_MEMO = 25
+# The profiles' scores are cached anew after this many rounds; each round applies the trees since then.
+ROUNDS_PER_CACHE = 20
+# Curvature below this share of the total may be rounding error.
+NOISE_SHARE = 1e-5
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Second-order boosting. Each tree sees ``row_share`` of the rows and ``input_share`` of the inputs.
+    """Second-order boosting: each round on ``row_share`` of the rows, each tree on ``input_share`` of the inputs.
 
     ``l1`` and ``l2`` penalise leaf values. A leaf needs ``min_curvature`` and at least ``min_leaf`` rows.
     """
@@ -39,91 +41,131 @@ class BoostedTrees:
     l2: float = 0.0
     min_leaf: int = 1
     min_curvature: float = 0.0
-    uses_trees: ClassVar[bool] = True
-
-    def train(self, table: TrainingTable, fits: Sequence[Fit], random: np.random.Generator) -> Training:
-        """Train all ``fits`` side by side."""
-        died, survived = yield Request(partial(_outcome_counts, fits))
-        prior = np.log((survived + 0.5) / (died + 0.5)).astype(np.float32)
-        questions = np.zeros((self.trees, len(fits), 2**self.depth - 1), dtype=np.int16)
-        leaves = np.zeros((self.trees, len(fits), 2**self.depth), dtype=np.float32)
-        keys = sample_keys(random, self.trees)
-        allowed = [self._allowed_questions(table.encoding, random) for _ in range(self.trees)]
-
-        memo, in_memo = None, 0
-        for oldest in range(1 - self.depth, self.trees):
-            finished = max(oldest, 0)
-            if finished - in_memo == TREES_PER_MEMO:
-                memo, in_memo = partial(summed_leaves, questions[:finished], leaves[:finished]), finished
-            levels = {
-                tree: self.depth - 1 - (tree - oldest)
-                for tree in range(finished, min(oldest + self.depth, self.trees))
-            }
-            recent = partial(_scores, prior, questions[in_memo:finished], leaves[in_memo:finished])
-            growing = [(questions[tree], level) for tree, level in levels.items()]
-            samples = partial(Block.samples, keys=keys[list(levels)], share=self.row_share)
-            sums = yield Request(partial(_residual_sums, fits, recent, growing, samples), memo)
-
-            for tree, level in levels.items():
-                own, sums = sums[:, :, : 2**level], sums[:, :, 2**level :]
-                questions[tree, :, level_nodes(level)], children = self._best_splits(own, allowed[tree])
-                if tree == oldest:
-                    leaves[tree] = self.rate * self._leaf_value(*children).reshape(len(fits), -1)
-        return partial(_probabilities, prior, questions, leaves)
-
-    def _allowed_questions(self, encoding: Encoding, random: np.random.Generator) -> np.ndarray:
-        inputs = random.permutation(encoding.width)[: max(1, int(self.input_share * encoding.width))]
-        return np.flatnonzero(np.isin(encoding.question_inputs, [-1, *inputs]))
-
-    def _best_splits(self, sums: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best question, and the residual and curvature of its two children."""
-        yes = sums[..., allowed]
-        no = yes[..., :1] - yes
-        # A row's curvature is at most 1/4, so this much curvature proves ``min_leaf`` rows. The share of
-        # the node's total keeps the rounding error of a huge node from passing for a child.
-        needed = max(self.min_curvature, self.min_leaf / 4) + 1e-5 * yes[1, ..., :1]
-        gain = self._merit(*yes) + self._merit(*no) - self._merit(*yes[..., :1])
-        gain[np.minimum(yes[1], no[1]) < needed] = 0
-        best = gain.argmax(axis=-1)
-        children = [np.take_along_axis(side, best[None, ..., None], axis=-1) for side in (no, yes)]
-        return allowed[best], np.concatenate(children, axis=-1)
-
-    def _merit(self, residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(residual) - self.l1, 0) ** 2 / np.maximum(curvature + self.l2, 1e-6)
-
-    def _leaf_value(self, residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        shrunk = residual - np.clip(residual, -self.l1, self.l1)
-        return shrunk / np.maximum(curvature + self.l2, 1e-6)
-
-
-def _outcome_counts(fits: Sequence[Fit], block: Block) -> np.ndarray:
-    return np.array([(block.fitting(fits) & (block.outcomes == outcome)).sum(axis=1) for outcome in (0, 1)])
-
-
-def _residual_sums(
-    fits: Sequence[Fit],
-    recent: BlockFunction,
-    growing: list[tuple[np.ndarray, int]],
-    samples: BlockFunction,
-    block: Block,
-    earlier_scores: np.ndarray | float = 0.0,
-) -> np.ndarray:
-    """Residual and curvature of the yes-rows of each open node, shaped (2, fits, nodes, questions)."""
-    probs = sigmoid(recent(block) + earlier_scores)
-    derivatives = np.stack([block.outcomes - probs, probs * (1 - probs)])
-    fitting = to_bits(block.fitting(fits))
-    nodes = [
-        rows_at_level(block, questions, fitting & sample, level)
-        for (questions, level), sample in zip(growing, to_bits(samples(block)))
-    ]
-    members = from_bits(np.concatenate(nodes, axis=1), block.size).astype(np.float32)
-    weighted = derivatives[:, :, None, :] * members
-    return (weighted.reshape(-1, block.size) @ block.answer_weights).reshape(*weighted.shape[:3], -1)
-
-
-def _scores(prior: np.ndarray, questions: np.ndarray, leaves: np.ndarray, block: Block) -> np.ndarray:
+    binned: ClassVar[bool] = True
+
+
+def fit_boosted_trees(
+    table: ProfileTable, models: Mapping[str, BoostedTrees]
+) -> dict[str, dict[int, BlockFunction]]:
+    """Each seed's model for each of ``models``, trained side by side."""
+    died, survived = table.aggregate(_outcome_counts)[0]
+    priors = np.log((survived + 0.5) / (died + 0.5)).astype(np.float32)
+    boosters = {
+        (name, seed): _Booster(settings, table.encoding, fits, priors[fits], random_stream(settings, seed))
+        for name, settings in models.items()
+        for seed, fits in table.fits.items()
+    }
+    numbered = dict(enumerate(boosters.values()))
+    rounds = range(max(booster.rounds for booster in boosters.values()))
+    for first in rounds[::ROUNDS_PER_CACHE]:
+        # Scoring from the plain table each time keeps the lineage short, should an executor be lost.
+        scorers = {f"scores_{key}": each.scorer(first) for key, each in numbered.items() if first < each.rounds}
+        with table.with_scores(scorers) as scored:
+            for now in rounds[first : first + ROUNDS_PER_CACHE]:
+                work = {key: each.work(first, now) for key, each in numbered.items() if now < each.rounds}
+                for key, sums in scored.aggregate(partial(_residual_sums, work)).items():
+                    numbered[key].grow(now, sums)
+    return {name: {seed: boosters[name, seed].model() for seed in table.fits} for name in models}
+
+
+class _Round(NamedTuple):
+    """What tasks need for one round of one booster: its uncached trees, its sample and its open levels."""
+
+    recent: BlockFunction
+    sample: BlockFunction
+    growing: list[tuple[np.ndarray, int]]
+
+
+class _Booster:
+    """The trees of one model under one seed, for all its fits, while they grow."""
+
+    def __init__(
+        self, settings: BoostedTrees, encoding: Encoding, fits: slice, prior: np.ndarray, random: np.random.Generator
+    ):
+        self.settings = settings
+        self.fits = fits
+        self.prior = prior
+        self.rounds = settings.trees + settings.depth - 1
+        self.questions = np.zeros((settings.trees, len(prior), 2**settings.depth - 1), dtype=np.int16)
+        self.leaves = np.zeros((settings.trees, len(prior), 2**settings.depth), dtype=np.float32)
+        self.keys = hash_keys(random, self.rounds)
+        used = max(1, int(settings.input_share * encoding.width))
+        inputs = (random.choice(encoding.width, used, replace=False) for _ in range(settings.trees))
+        self.allowed = [np.flatnonzero(np.isin(encoding.question_inputs, [-1, *own])) for own in inputs]
+
+    def scorer(self, now: int) -> BlockFunction:
+        """The log-odds according to the trees that are finished before round ``now``."""
+        finished = slice(self._finished(now))
+        return partial(_log_odds, self.prior, self.questions[finished], self.leaves[finished])
+
+    def model(self) -> BlockFunction:
+        """The probabilities according to all trees."""
+        return partial(_probabilities, self.scorer(self.rounds))
+
+    def work(self, cached: int, now: int) -> _Round:
+        """Round ``now``, given the scores from before round ``cached``."""
+        recent = slice(self._finished(cached), self._finished(now))
+        return _Round(
+            recent=partial(summed_leaves, self.questions[recent], self.leaves[recent]),
+            sample=partial(Block.sample, fits=self.fits, key=self.keys[now], share=self.settings.row_share),
+            growing=[(self.questions[now - level], level) for level in self._open_levels(now)],
+        )
+
+    def grow(self, now: int, sums: np.ndarray) -> None:
+        """Split the open nodes by the ``sums`` of round ``now``, and give the oldest tree its leaves."""
+        root, rest = sums[:, :, :1], sums[:, :, 1:]
+        noise = NOISE_SHARE * root[1, ..., :1] + 1e-9
+        for level in self._open_levels(now):
+            tree = now - level
+            later, rest = np.split(rest, [2**level - 1], axis=2)
+            nodes = np.concatenate([root - later.sum(axis=2, keepdims=True), later], axis=2)
+            best, children = self._best_splits(nodes[..., self.allowed[tree]], noise)
+            self.questions[tree, :, level_nodes(level)] = self.allowed[tree][best]
+            if level == self.settings.depth - 1:
+                self.leaves[tree] = self.settings.rate * children.reshape(len(self.prior), -1)
+
+    def _finished(self, now: int) -> int:
+        return max(now - self.settings.depth + 1, 0)
+
+    def _open_levels(self, now: int) -> list[int]:
+        return [level for level in range(self.settings.depth) if 0 <= now - level < self.settings.trees]
+
+    def _best_splits(self, yes: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best question, shaped (fits, nodes), and the Newton steps of its two children."""
+        settings = self.settings
+        residuals, curvatures = np.stack([yes[..., :1] - yes, yes], axis=1)
+        shrunk = residuals - residuals.clip(-settings.l1, settings.l1)
+        steps = shrunk / np.maximum(curvatures + settings.l2, noise)
+        merit = (shrunk * steps).sum(axis=0)
+        # A passenger's curvature is at most 1/4, so this much curvature proves ``min_leaf`` passengers.
+        needed = np.maximum(max(settings.min_curvature, settings.min_leaf / 4), noise)
+        merit[..., 1:][curvatures[..., 1:].min(axis=0) < needed] = 0
+        best = merit.argmax(axis=-1)
+        return best, np.concatenate(np.take_along_axis(steps, best[None, ..., None], axis=-1), axis=-1)
+
+
+def _outcome_counts(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    yield 0, np.array([~block.survived, block.survived], dtype=float) @ block.passengers.T
+
+
+def _residual_sums(work: Mapping[int, _Round], block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    """Per booster, the residual and curvature of those who answer yes, shaped (2, fits, nodes, questions).
+
+    The nodes are the root, then those of each open level except its first, which follows by subtraction.
+    """
+    answers = block.answers.astype(np.float32).T
+    for key, (recent, sample, growing) in work.items():
+        probs = sigmoid(block.matrix(f"scores_{key}") + recent(block))
+        derivatives = np.stack([block.survived - probs, probs * (1 - probs)]) * sample(block)
+        nodes = [node_members(block, questions, level)[:, 1:] for questions, level in growing]
+        members = np.concatenate([np.ones_like(probs)[:, None], *nodes], axis=1)
+        weighted = derivatives[:, :, None] * members
+        yield key, (weighted.reshape(-1, block.size) @ answers).reshape(*weighted.shape[:3], -1)
+
+
+def _log_odds(prior: np.ndarray, questions: np.ndarray, leaves: np.ndarray, block: Block) -> np.ndarray:
     return prior[:, None] + summed_leaves(questions, leaves, block)
 
 
-def _probabilities(prior: np.ndarray, questions: np.ndarray, leaves: np.ndarray, block: Block) -> np.ndarray:
-    return sigmoid(_scores(prior, questions, leaves, block))
+def _probabilities(log_odds: BlockFunction, block: Block) -> np.ndarray:
+    return sigmoid(log_odds(block))

@@ -1,20 +1,29 @@
 """Out-of-fold and test probabilities for a whole line-up of models, under any number of seeds."""
 
-import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.learning.encoding import Block, Encoding
-from kinfold.learning.passes import BlockFunction, Learner, TrainingTable, blocks_of, list_column
+from kinfold.learning.blocks import Block, BlockFunction, array_column, blocks_of, distinct
+from kinfold.learning.boosting import BoostedTrees, fit_boosted_trees
+from kinfold.learning.encoding import Encoding, encode, fit_encoding, with_input_arrays
+from kinfold.learning.forest import Forest
+from kinfold.learning.linear import KernelMachine, Logistic
+from kinfold.learning.profiles import ProfileTable, task_count
 from kinfold.operators.features import FeatureSet
-from kinfold.operators.folds import FIT_ON_ALL, FOLDS, REPEATS, SEED, Fit, fits_of, with_folds
+from kinfold.operators.folds import FIT_ON_ALL, FOLDS, NO_FOLD, REPEATS, SEED, Fit, fits_of, with_folds
+from kinfold.session import concurrently
 from kinfold.sources.workspace import materialize
 
+Learner = Logistic | KernelMachine | Forest | BoostedTrees
+# The fitted models by name and seed.
+Models = dict[str, dict[int, BlockFunction]]
+
 
 @dataclass(frozen=True)
 class Study:
@@ -36,10 +45,13 @@ class Study:
         """The names of the models, in order."""
         return list(self.learners)
 
-    def fits(self, seed: int) -> list[Fit]:
-        """The fits that each model makes under ``seed``."""
-        held_out = fits_of(self.folds, self.repeats, self.seeds.index(seed) * self.repeats)
-        return [*held_out, FIT_ON_ALL] if self.refit else held_out
+    @property
+    def fits(self) -> dict[int, list[Fit]]:
+        """The fits that each model makes under each seed."""
+        return {
+            seed: fits_of(self.folds, self.repeats, number * self.repeats) + [FIT_ON_ALL] * self.refit
+            for number, seed in enumerate(self.seeds)
+        }
 
 
 def cross_validate(rows: DataFrame, study: Study) -> DataFrame:
@@ -49,56 +61,77 @@ def cross_validate(rows: DataFrame, study: Study) -> DataFrame:
     per passenger and ``seed``, with ``split``, ``survived``, ``folds`` and a column ``p_<model>`` for
     each model. A train passenger's probability is the mean of the fits that held them out.
     """
+    passengers, labelled = rows.agg(F.count("*"), F.count("survived")).first()
+    if not labelled:
+        raise ValueError("There are no labelled passengers to learn from.")
     if "folds" not in rows.columns:
         inputs = rows.select("passenger_id", "survived", *study.features.names)
         rows = materialize(with_folds(inputs, study.folds, study.repeats, study.seeds), "folded")
-    train = rows.where(F.col("survived").isNotNull())
-    all_fits = [fit for seed in study.seeds for fit in study.fits(seed)]
-    for_trees = any(learner.uses_trees for learner in study.learners.values())
-    encoding = Encoding.fit(train, study.features, all_fits, for_trees)
-
-    with TrainingTable(train, encoding) as table:
-        trainings = {
-            f"{model}_{seed}": learner.train(table, study.fits(seed), _random_stream(model, seed))
-            for seed in study.seeds
-            for model, learner in study.learners.items()
-        }
-        fitted = table.train_together(trainings)
-        spread = encoding.encode(rows).repartition(table.partitions, "passenger_id")
-    return materialize(_scored(spread, encoding, study, fitted), "probabilities")
-
-
-def _random_stream(model: str, seed: int) -> np.random.Generator:
-    return np.random.default_rng([seed, zlib.crc32(model.encode())])
-
-
-def _scored(encoded: DataFrame, encoding: Encoding, study: Study, fitted: Mapping[str, BlockFunction]) -> DataFrame:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches, encoding):
-            for seed in study.seeds:
-                fits = study.fits(seed)
-                shares = _fit_shares(block, fits, study.refit)
-                own_repeats = slice(fits[0].repeat, fits[0].repeat + study.repeats)
-                columns = {
-                    "passenger_id": block.batch["passenger_id"],
-                    "survived": block.batch["survived"],
-                    "folds": list_column(block.matrix("folds")[:, own_repeats]),
-                    "seed": np.full(block.size, seed, dtype=np.int64),
-                }
-                for model in study.models:
-                    columns[f"p_{model}"] = np.average(fitted[f"{model}_{seed}"](block), axis=0, weights=shares)
-                yield pa.record_batch(columns)
-
-    probs = ", ".join(f"p_{model} double" for model in study.models)
-    scored = encoded.mapInArrow(score, f"passenger_id bigint, survived int, folds array<int>, seed bigint, {probs}")
-    labelled = F.col("survived").isNotNull()
-    return scored.withColumns(
-        {"split": F.when(labelled, "train").otherwise("test"), "folds": F.when(labelled, F.col("folds"))}
+    is_labelled = F.col("survived").isNotNull()
+    all_fits = [fit for fits in study.fits.values() for fit in fits]
+    encoding = fit_encoding(rows.where(is_labelled), study.features, all_fits)
+    encoded = encode(rows, encoding)
+
+    fit_on = partial(_fit_models, encoded.where(is_labelled), encoding, study)
+    exact, binned = concurrently(rows.sparkSession, lambda: fit_on(binned=False), lambda: fit_on(binned=True))
+    scored = _score(encoded, task_count(rows.sparkSession, passengers), encoding, study, exact | binned)
+    by_split = {"split": F.when(is_labelled, "train").otherwise("test"), "folds": F.when(is_labelled, F.col("folds"))}
+    return materialize(scored.withColumns(by_split), "probabilities")
+
+
+def _fit_models(train: DataFrame, encoding: Encoding, study: Study, binned: bool) -> Models:
+    """Fit the learners that work on ``binned`` inputs, or those that do not, on one shared table."""
+    learners = {name: learner for name, learner in study.learners.items() if learner.binned == binned}
+    if not learners:
+        return {}
+    boosted = {name: learner for name, learner in learners.items() if isinstance(learner, BoostedTrees)}
+    others = {name: learner for name, learner in learners.items() if name not in boosted}
+    with ProfileTable.count(train, encoding, study.fits, binned) as table:
+        together, *alone = concurrently(
+            train.sparkSession,
+            lambda: fit_boosted_trees(table, boosted) if boosted else {},
+            *[partial(learner.fit, table) for learner in others.values()],
+        )
+    return together | dict(zip(others, alone))
+
+
+def _score(encoded: DataFrame, tasks: int, encoding: Encoding, study: Study, models: Models) -> DataFrame:
+    """Score every passenger. Equal profiles are brought together, so that a task scores each only once."""
+    in_no_fold = F.array_repeat(F.lit(NO_FOLD), study.repeats * len(study.seeds))
+    inputs = with_input_arrays(encoded, encoding, "code", "number", "bin").select(
+        "passenger_id",
+        "survived",
+        F.coalesce("folds", in_no_fold).alias("folds"),
+        F.xxhash64("codes", "bins").alias("profile"),
+        "codes",
+        "numbers",
+        "bins",
     )
-
-
-def _fit_shares(block: Block, fits: Sequence[Fit], refit: bool) -> np.ndarray:
-    """1 for the fits that count for each row and 0 for the others, shaped (fits, rows)."""
-    for_test = np.array([fit == FIT_ON_ALL or not refit for fit in fits])
-    labelled = block.batch["survived"].is_valid().to_numpy(zero_copy_only=False)
-    return np.where(labelled, ~block.fitting(fits), for_test[:, None]).astype(float)
+    # Ranges that include the id spread a very common profile over several tasks.
+    spread = inputs.repartitionByRange(tasks, "profile", "passenger_id").sortWithinPartitions("profile")
+    probs = ", ".join(f"p_{model} double" for model in study.models)
+    schema = f"passenger_id bigint, survived int, folds array<int>, seed bigint, {probs}"
+    return spread.mapInArrow(partial(_mean_probabilities, encoding, study, models), schema)
+
+
+def _mean_probabilities(
+    encoding: Encoding, study: Study, models: Models, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in blocks_of(batches, encoding):
+        examples, kinds = distinct(block.batch["profile"].to_numpy())
+        profiles = Block(block.batch.select(["codes", "bins"]).take(examples), encoding)
+        folds = block.matrix("folds")
+        for seed, fits in study.fits.items():
+            repeats, held_out = np.array(fits).T
+            # A test passenger is in no fold, which is just what the fit on all passengers holds out.
+            counted = (folds[repeats] == held_out[:, None]) | ((folds[0] == NO_FOLD) & (not study.refit))
+            columns = {
+                "passenger_id": block.batch["passenger_id"],
+                "survived": block.batch["survived"],
+                "folds": array_column(folds[repeats[0] : repeats[0] + study.repeats]),
+                "seed": np.full(block.size, seed, dtype=np.int64),
+            }
+            for name, learner in study.learners.items():
+                probs = models[name][seed](profiles)[:, kinds] if learner.binned else models[name][seed](block)
+                columns[f"p_{name}"] = probs.mean(axis=0, dtype=float, where=counted)
+            yield pa.record_batch(columns)

@@ -1,177 +1,114 @@
-"""From feature columns to the arrays that tasks compute on."""
+"""From feature columns to model inputs: categories, each fit's scaling, and quantile bins."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.categories import commonest_categories
 from kinfold.operators.features import FeatureSet
-from kinfold.operators.folds import NO_FOLD, Fit
+from kinfold.operators.folds import Fit
 from kinfold.operators.quantiles import exact_quantiles, value_counts
 from kinfold.operators.scaling import fit_scaling
+from kinfold.session import concurrently
 
-# A model has an indicator for this many of a feature's categories; rarer ones act like unseen ones.
+# This many of a feature's categories get an indicator each; the rarer ones share the all-zero code.
 MAX_CATEGORIES = 48
-# Trees split a numeric input at its quantiles, as MLlib's do.
-TREE_BINS = 32
-WORD_BITS = 64
+# A numeric feature is binned by this many quantiles, as for MLlib's trees.
+QUANTILES = 32
+NULL_BIN = -1
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """What was learned about the inputs, without their outcomes. Its size does not grow with the data.
+    """What was learned about the features, without any outcome. Its size does not grow with the data.
 
-    The *inputs* of a model are the numeric features followed by one indicator per category. A tree
-    *question* asks whether an input exceeds a cut; question 0 is true for everyone.
+    The *inputs* of a model are the numeric features followed by one indicator per category. ``mean`` and
+    ``deviation`` are shaped (fits, numeric features). A value's *bin* is the nearest point of its
+    feature's grid. A tree *question* asks whether an input lies above a bin; question 0 is always true.
     """
 
-    features: FeatureSet
-    categories: list[list[str]]
-    has_all_categories: bool
-    scaling: dict[Fit, tuple[np.ndarray, np.ndarray]]
-    cuts: list[list[float]]
-
-    @classmethod
-    def fit(
-        cls,
-        train: DataFrame,
-        features: FeatureSet,
-        fits: Sequence[Fit],
-        for_trees: bool = False,
-        max_categories: int = MAX_CATEGORIES,
-    ) -> "Encoding":
-        """Learn the categories, each fit's own scaling and, for trees, the cuts."""
-        categories = commonest_categories(train, features.categorical, max_categories + 1)
-        scaling = fit_scaling(train, features.numeric, fits)
-        return cls(
-            features=features,
-            categories=[sorted(found[:max_categories]) for found in categories],
-            has_all_categories=all(len(found) <= max_categories for found in categories),
-            scaling=dict(zip(fits, zip(scaling.mean, scaling.deviation))),
-            cuts=_quantile_cuts(train, features.numeric) if for_trees else [],
-        )
+    categories: dict[str, list[str]]
+    grids: dict[str, np.ndarray]
+    mean: np.ndarray
+    deviation: np.ndarray
 
     @property
     def width(self) -> int:
         """The number of inputs."""
-        return len(self.features.numeric) + sum(map(len, self.categories))
+        return len(self.grids) + sum(map(len, self.categories.values()))
 
     @cached_property
     def question_inputs(self) -> np.ndarray:
         """The input that each question is about; -1 for question 0."""
-        questions = [len(cuts) for cuts in self.cuts] + [1] * sum(map(len, self.categories))
-        return np.repeat(np.arange(-1, self.width), [1, *questions])
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """The columns that a :class:`Block` is made of. Unlabelled rows are in no fold."""
-        repeats = 1 + max(fit.repeat for fit in self.scaling)
-        codes = [
-            F.coalesce(F.array_position(F.lit(known).cast("array<string>"), F.col(name)), F.lit(0))
-            for name, known in zip(self.features.categorical, self.categories)
-        ]
-        numbers = [F.coalesce(number, F.lit(np.nan)) for number in _doubles(self.features.numeric)]
-        return rows.select(
-            "passenger_id",
-            "survived",
-            F.coalesce("folds", F.array_repeat(F.lit(NO_FOLD), repeats)).alias("folds"),
-            F.xxhash64("passenger_id").alias("lot"),
-            F.array(*numbers).cast("array<double>").alias("numbers"),
-            F.array(*codes).cast("array<smallint>").alias("codes"),
-        )
-
-
-class Block:
-    """A few thousand encoded rows inside a task, with the views that all fits of a pass share."""
-
-    def __init__(self, batch: pa.RecordBatch, encoding: Encoding):
-        self.batch = batch
-        self.encoding = encoding
-        self.size = batch.num_rows
-
-    def matrix(self, column: str) -> np.ndarray:
-        """An array column, shaped (rows, entries)."""
-        return self.batch[column].flatten().to_numpy().reshape(self.size, -1)
-
-    @cached_property
-    def outcomes(self) -> np.ndarray:
-        """``survived`` of each row."""
-        return self.batch["survived"].to_numpy().astype(np.float32)
-
-    @cached_property
-    def indicators(self) -> np.ndarray:
-        """The category indicators, shaped (rows, categories)."""
-        sizes = [len(known) for known in self.encoding.categories]
-        features = np.repeat(np.arange(len(sizes)), sizes)
-        return self.matrix("codes")[:, features] == [code + 1 for size in sizes for code in range(size)]
-
-    @cached_property
-    def answers(self) -> np.ndarray:
-        """Each row's answer to each tree question, shaped (questions, rows)."""
-        numbers = np.ascontiguousarray(self.matrix("numbers").T)
-        exceeds = [values > np.array(cuts)[:, None] for values, cuts in zip(numbers, self.encoding.cuts)]
-        return np.vstack([np.ones(self.size, dtype=bool), *exceeds, self.indicators.T])
-
-    @cached_property
-    def answer_bits(self) -> np.ndarray:
-        """:attr:`answers` as bit sets."""
-        return to_bits(self.answers)
-
-    @cached_property
-    def answer_weights(self) -> np.ndarray:
-        """:attr:`answers` as 0/1 numbers, shaped (rows, questions) for summing by matrix product."""
-        return self.answers.astype(np.float32).T
-
-    def inputs(self, fit: Fit) -> np.ndarray:
-        """The inputs under the fit's own scaling, shaped (rows, inputs). Nulls become the mean."""
-        mean, deviation = self.encoding.scaling[fit]
-        scaled = (self.matrix("numbers") - mean) / deviation
-        scaled[np.isnan(scaled)] = 0.0
-        return np.hstack([scaled, self.indicators])
-
-    def fitting(self, fits: Sequence[Fit]) -> np.ndarray:
-        """Whether each fit learns from each row, shaped (fits, rows)."""
-        repeats, folds = np.array(fits).T
-        return self.matrix("folds").T[repeats] != folds[:, None]
-
-    def samples(self, keys: np.ndarray, share: float) -> np.ndarray:
-        """One random sample of the rows per key, shaped (keys, rows).
-
-        Membership is a hash of key and passenger id, so it is the same in every pass and after any
-        repartitioning or loss of an executor.
-        """
-        lots = keys[:, None] * self.batch["lot"].to_numpy().view(np.uint64)
-        return lots <= np.uint64(int(share * 2**64) - 1)
-
-
-def sample_keys(random: np.random.Generator, count: int) -> np.ndarray:
-    """Keys for :meth:`Block.samples`: odd multipliers of a multiply-shift hash."""
-    return random.integers(2**64, size=count, dtype=np.uint64) | np.uint64(1)
-
-
-def to_bits(flags: np.ndarray) -> np.ndarray:
-    """Pack the last axis into 64-bit words, so that sets of rows intersect a word at a time."""
-    padded = np.zeros((*flags.shape[:-1], -(-flags.shape[-1] // WORD_BITS) * WORD_BITS), dtype=bool)
-    padded[..., : flags.shape[-1]] = flags
-    return np.packbits(padded, axis=-1).view(np.uint64)
-
-
-def from_bits(words: np.ndarray, rows: int) -> np.ndarray:
-    """Unpack the last axis into one 0/1 byte per row."""
-    return np.unpackbits(np.ascontiguousarray(words).view(np.uint8), axis=-1, count=rows)
-
-
-def _doubles(names: Sequence[str]) -> list[Column]:
-    return [F.col(name).cast("double") for name in names]
-
-
-def _quantile_cuts(train: DataFrame, names: Sequence[str]) -> list[list[float]]:
-    values = train.select(F.posexplode(F.array(*_doubles(names))).alias("feature", "value"))
-    found = exact_quantiles(value_counts(values, ["feature"]), ["feature"], np.linspace(0, 1, TREE_BINS + 1))
-    quantiles = found.select("feature", "value").collect()
-    # Nothing exceeds the maximum, so it is no cut.
-    return [sorted({value for at, value in quantiles if at == feature})[:-1] for feature in range(len(names))]
+        cuts = [len(grid) - 1 for grid in self.grids.values()]
+        return np.repeat(np.arange(-1, self.width), [1, *cuts, *[1] * (self.width - len(cuts))])
+
+
+def fit_encoding(
+    train: DataFrame,
+    features: FeatureSet,
+    fits: Sequence[Fit],
+    binned: bool = True,
+    max_categories: int = MAX_CATEGORIES,
+) -> Encoding:
+    """Learn the encoding from the stored table ``train``; unless ``binned``, each grid is a single point."""
+    categories, scaling, grids = concurrently(
+        train.sparkSession,
+        lambda: commonest_categories(train, features.categorical, max_categories),
+        lambda: fit_scaling(train, features.numeric, fits),
+        lambda: _quantile_grids(train, features.numeric) if binned else {},
+    )
+    return Encoding(
+        categories=dict(zip(features.categorical, categories)),
+        grids={name: np.unique(grids.get(name, 0.0)) for name in features.numeric},
+        mean=scaling.mean,
+        deviation=scaling.deviation,
+    )
+
+
+def encode(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Add ``<feature>_code`` for each categorical feature, and ``_number`` and ``_bin`` for each numeric."""
+    numbers = [f"{name}_number" for name in encoding.grids]
+    bins = [f"{name}_bin" for name in encoding.grids]
+    codes = {
+        f"{name}_code": F.zeroifnull(F.array_position(F.lit(known).cast("array<string>"), F.col(name)))
+        for name, known in encoding.categories.items()
+    }
+    doubles = {number: F.col(name).cast("double") for number, name in zip(numbers, encoding.grids)}
+    splits = [_bin_edges(grid) for grid in encoding.grids.values()]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=numbers, outputCols=bins)
+    encoded = bucketizer.transform(rows.withColumns(codes | doubles))
+    return encoded.fillna(dict.fromkeys(numbers, np.nan) | dict.fromkeys(bins, NULL_BIN))
+
+
+def input_columns(encoding: Encoding, *parts: str) -> list[str]:
+    """The columns of :func:`encode` that hold ``parts``: 'code', 'number' or 'bin'."""
+    features = {"code": encoding.categories, "number": encoding.grids, "bin": encoding.grids}
+    return [f"{name}_{part}" for part in parts for name in features[part]]
+
+
+def with_input_arrays(encoded: DataFrame, encoding: Encoding, *parts: str) -> DataFrame:
+    """Gather the columns of each of ``parts`` in one array: ``codes``, ``numbers`` or ``bins``."""
+    types = {"code": "array<smallint>", "number": "array<double>", "bin": "array<tinyint>"}
+    arrays = {f"{part}s": F.array(*input_columns(encoding, part)).cast(types[part]) for part in parts}
+    return encoded.withColumns(arrays).drop(*input_columns(encoding, *parts))
+
+
+def _quantile_grids(train: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
+    values = train.unpivot([], [F.col(name).cast("double") for name in names], "feature", "value")
+    found = exact_quantiles(value_counts(values, ["feature"]), ["feature"], np.linspace(0, 1, QUANTILES + 1))
+    grids = {}
+    for name, value in found.select("feature", "value").collect():
+        grids.setdefault(name, []).append(value)
+    return grids
+
+
+def _bin_edges(grid: np.ndarray) -> list[float]:
+    # The bucketizer needs an inner edge even for a constant feature.
+    midpoints = ((grid[:-1] + grid[1:]) / 2).tolist() or [float(np.finfo(float).max)]
+    return [-np.inf, *sorted(set(midpoints)), np.inf]

@@ -1,21 +1,23 @@
-"""Random and extremely randomised forests. One pass grows a level of many trees of every fit."""
+"""Random and extremely randomised forests. One Spark job grows a level of every tree of every fold.
 
-from collections.abc import Generator, Sequence
+Tasks count outcomes per node and question, the counts are shuffled by tree, and the executors that
+receive them choose the splits.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
 import numpy as np
 
-from kinfold.learning.encoding import Block, Encoding, sample_keys, to_bits
-from kinfold.learning.passes import BlockFunction, Request, Training, TrainingTable
-from kinfold.learning.trees import level_nodes, rows_at_level, summed_leaves
-from kinfold.operators.folds import Fit
+from kinfold.learning.blocks import Block, BlockFunction, distinct, hash_keys
+from kinfold.learning.encoding import Encoding
+from kinfold.learning.profiles import ProfileTable, random_stream
+from kinfold.learning.trees import level_nodes, nodes_reached, summed_leaves
 
-# Trees are grown this many at a time, which bounds the counts that one pass returns.
-TREES_PER_WAVE = 50
-CANDIDATES_PER_STEP = 128
-# The share of the rows that occur in a bootstrap sample.
+# The share of the passengers who occur in a bootstrap sample.
 BOOTSTRAP_SHARE = 0.632
 
 
@@ -23,96 +25,78 @@ BOOTSTRAP_SHARE = 0.632
 class Forest:
     """Trees that choose each split, by Gini impurity, among a square-root-sized subset of the inputs.
 
-    A plain forest tries every cut of those inputs on a random sample of the rows per tree. With
-    ``random_cuts``, each tree sees all rows but tries only one random cut per input.
+    A plain forest tries every cut of those inputs on a random sample of the passengers per tree. With
+    ``random_cuts``, each tree sees all passengers but tries only one random cut per input. The nodes of a
+    level share their subset, so the draws along any one path are still independent.
     """
 
     trees: int
     depth: int
     min_leaf: int
     random_cuts: bool = False
-    uses_trees: ClassVar[bool] = True
-
-    def train(self, table: TrainingTable, fits: Sequence[Fit], random: np.random.Generator) -> Training:
-        """Train all ``fits`` side by side."""
-        waves = []
-        for first in range(0, self.trees, TREES_PER_WAVE):
-            trees = min(TREES_PER_WAVE, self.trees - first)
-            waves.append((yield from self._grow(trees, table.encoding, fits, random)))
-        return partial(_probabilities, *map(np.concatenate, zip(*waves)))
-
-    def _grow(
-        self, trees: int, encoding: Encoding, fits: Sequence[Fit], random: np.random.Generator
-    ) -> Generator[Request, np.ndarray, tuple[np.ndarray, np.ndarray]]:
-        questions = np.zeros((trees, len(fits), 2**self.depth - 1), dtype=np.int16)
-        share = 1.0 if self.random_cuts else BOOTSTRAP_SHARE
-        samples = partial(Block.samples, keys=sample_keys(random, trees), share=share)
-        for level in range(self.depth):
-            nodes, candidates = self._candidates(trees * 2**level, encoding, random)
-            yes = yield Request(partial(_outcome_counts, fits, samples, questions, level, nodes, candidates))
-            best, children = self._best_splits(yes, nodes)
-            questions[..., level_nodes(level)] = candidates[best].reshape(trees, -1, len(fits)).swapaxes(1, 2)
-        died, survived = children.reshape(2, trees, -1, len(fits)).swapaxes(2, 3)
-        return questions, (survived / np.maximum(died + survived, 1)).astype(np.float32)
-
-    def _candidates(
-        self, nodes: int, encoding: Encoding, random: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of node and question, ordered by node. Each node begins with question 0, for its totals."""
-        _, firsts, counts = np.unique(encoding.question_inputs, return_index=True, return_counts=True)
-        drawn = 1 + random.random((nodes, len(firsts) - 1)).argsort(axis=1)[:, : int(np.sqrt(encoding.width))]
-        inputs = np.pad(drawn, ((0, 0), (1, 0))).ravel()
-        starts, lengths = firsts[inputs], counts[inputs]
-        if self.random_cuts:
-            starts, lengths = starts + random.integers(lengths), np.ones_like(lengths)
-        candidates = np.repeat(starts - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())
-        return np.cumsum(candidates == 0, dtype=np.int32) - 1, candidates.astype(np.int16)
+    binned: ClassVar[bool] = True
 
-    def _best_splits(self, yes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best candidate, shaped (nodes, fits), and its children's counts (2, nodes, 2, fits)."""
-        firsts = np.flatnonzero(np.diff(nodes, prepend=-1))
-        no = yes[:, firsts[nodes]] - yes
-        impurity = _impurity(*yes) + _impurity(*no)
-        too_small = np.minimum(yes[0] + yes[1], no[0] + no[1]) < self.min_leaf
-        too_small[firsts] = False
-        impurity[too_small] = np.inf
-        is_best = impurity == np.minimum.reduceat(impurity, firsts)[nodes]
-        best = np.minimum.reduceat(np.where(is_best, np.arange(len(nodes))[:, None], len(nodes)), firsts)
-        return best, np.stack([np.take_along_axis(side, best[None], axis=1) for side in (no, yes)], axis=2)
+    def fit(self, table: ProfileTable) -> dict[int, BlockFunction]:
+        """Each seed's model."""
+        return {seed: self._grow(table, fits, random_stream(self, seed)) for seed, fits in table.fits.items()}
 
-
-def _impurity(died: np.ndarray, survived: np.ndarray) -> np.ndarray:
-    return died * (survived / np.maximum(died + survived, 1))
+    def _grow(self, table: ProfileTable, fits: slice, random: np.random.Generator) -> BlockFunction:
+        questions = np.zeros((self.trees, fits.stop - fits.start, 2**self.depth - 1), dtype=np.int16)
+        sample = (fits, hash_keys(random, self.trees), 1.0 if self.random_cuts else BOOTSTRAP_SHARE)
+        for level in range(self.depth):
+            candidates = [self._candidates(table.encoding, random) for _ in range(self.trees)]
+            counts = partial(_outcome_counts, *sample, questions, level, candidates)
+            splits = table.aggregate(counts, partial(_best_splits, self.min_leaf))
+            for tree, offered in enumerate(candidates):
+                questions[tree, :, level_nodes(level)] = offered[splits[tree][..., 0].astype(int)]
+        rates = np.array([splits[tree][..., 1:] for tree in range(self.trees)])
+        return partial(_probabilities, questions, rates.reshape(*questions.shape[:2], -1))
+
+    def _candidates(self, encoding: Encoding, random: np.random.Generator) -> np.ndarray:
+        """The questions that one level of one tree may ask, after question 0, which gives a node's totals."""
+        inputs = random.choice(encoding.width, math.isqrt(encoding.width), replace=False)
+        starts, ends = np.searchsorted(encoding.question_inputs, [inputs, inputs + 1])
+        if self.random_cuts:
+            return np.append(0, random.integers(starts[starts < ends], ends[starts < ends]))
+        return np.concatenate([[0], *map(np.arange, starts, ends)])
 
 
 def _outcome_counts(
-    fits: Sequence[Fit],
-    samples: BlockFunction,
+    fits: slice,
+    keys: np.ndarray,
+    share: float,
     questions: np.ndarray,
     level: int,
-    nodes: np.ndarray,
-    candidates: np.ndarray,
+    candidates: Sequence[np.ndarray],
     block: Block,
-) -> np.ndarray:
-    """The yes-rows of each candidate's node by outcome, shaped (2, candidates, fits)."""
-    rows = to_bits(samples(block))[:, None] & to_bits(block.fitting(fits))
-    reached = rows_at_level(block, questions, rows, level)
-    counts = np.zeros((2, len(candidates), len(fits)), dtype=np.uint16)
-    for outcome in (0, 1):
-        # Rows are sorted by outcome, so nearly every word belongs to just one of the two.
-        having = to_bits(block.outcomes == outcome)
-        words = np.flatnonzero(having)
-        if not len(words):
-            continue
-        span = slice(words[0], words[-1] + 1)
-        members = reached[..., span].swapaxes(1, 2).reshape(len(questions) * 2**level, len(fits), -1)
-        answers = (block.answer_bits & having)[:, None, span]
-        for first in range(0, len(candidates), CANDIDATES_PER_STEP):
-            some = slice(first, first + CANDIDATES_PER_STEP)
-            hits = np.bitwise_count(members[nodes[some]] & answers[candidates[some]])
-            counts[outcome, some] = hits.astype(np.float32) @ np.ones(hits.shape[-1], dtype=np.float32)
-    return counts
-
-
-def _probabilities(questions: np.ndarray, leaves: np.ndarray, block: Block) -> np.ndarray:
-    return np.minimum(summed_leaves(questions, leaves, block) / len(leaves), 1.0)
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Per tree, the passengers who answer yes, shaped (outcomes, candidates, fits, nodes)."""
+    shape = (questions.shape[1], 2**level)
+    salts = hash_keys(np.random.default_rng(0), len(block.answers))
+    for tree, nodes in enumerate(nodes_reached(block, questions, level)):
+        # Rows are counted by their joint answer, which costs the same for any number of candidates.
+        answers = block.answers[candidates[tree]]
+        examples, kinds = distinct(np.einsum("q,qr->r", salts[: len(answers)], answers) + block.survived)
+        cells = (nodes + kinds * math.prod(shape)).ravel()
+        counts = np.bincount(cells, block.sample(fits, keys[tree], share).ravel(), len(examples) * math.prod(shape))
+        by_outcome = [answers[:, examples] & (block.survived[examples] == outcome) for outcome in (0, 1)]
+        totals = np.vstack(by_outcome).astype(float) @ counts.reshape(len(examples), -1)
+        yield tree, totals.astype(np.float32).reshape(2, -1, *shape)
+
+
+def _best_splits(min_leaf: int, yes: np.ndarray) -> np.ndarray:
+    """Each node's best candidate and the survival rates of its two children, shaped (fits, nodes, 3)."""
+    no = np.maximum(yes[:, :1] - yes, 0)
+    died, survived = np.stack([no, yes], axis=1)
+    sizes = died + survived
+    rates = survived / np.maximum(sizes, 1e-9)
+    impurity = (died * rates).sum(axis=0)
+    # The share of the node's total keeps the rounding error of a huge node from passing for a child.
+    too_small = sizes.min(axis=0) < np.maximum(min_leaf, 1e-5 * sizes[1, 0])
+    impurity[1:][too_small[1:]] = np.inf
+    best = impurity.argmin(axis=0)
+    return np.dstack([best, *np.take_along_axis(rates, best[None, None], axis=1)[:, 0]]).astype(np.float32)
+
+
+def _probabilities(questions: np.ndarray, rates: np.ndarray, block: Block) -> np.ndarray:
+    return np.minimum(summed_leaves(questions, rates, block) / len(rates), 1.0)

@@ -1,23 +1,21 @@
-"""Logistic and radial-kernel classifiers, fitted by Newton's method: one pass per step, under ten steps."""
+"""Logistic and radial-kernel classifiers by Newton's method: one Spark job per step for all fits."""
 
-from collections.abc import Callable, Generator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
 import numpy as np
 
-from kinfold.learning.encoding import Block
-from kinfold.learning.passes import Request, Training, TrainingTable
-from kinfold.operators.folds import Fit
+from kinfold.learning.blocks import Block, BlockFunction
+from kinfold.learning.profiles import ProfileTable
 
 MAX_NEWTON_STEPS = 60
 
 # Gives a fit's regressors for a block, shaped (rows, regressors). The last is the constant 1.
-Design = Callable[[Block, Fit], np.ndarray]
-# Gives the loss and its first two derivatives for scores and 0/1 outcomes.
+Design = Callable[[Block, int], np.ndarray]
+# Gives the loss and its first two derivatives for scores and outcomes.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-Coefficients = dict[Fit, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -25,47 +23,43 @@ class Logistic:
     """Minimises ``cost`` times the summed log loss plus half the squared coefficients."""
 
     cost: float
-    uses_trees: ClassVar[bool] = False
+    binned: ClassVar[bool] = False
 
-    def solve(self, table: TrainingTable, fits: Sequence[Fit]) -> Generator[Request, np.ndarray, Coefficients]:
-        """Find each fit's coefficients, followed by its unpenalised intercept."""
-        penalties = dict.fromkeys(fits, np.eye(table.encoding.width) / self.cost)
-        return (yield from _newton(_plain_design, _log_loss, penalties, tolerance=1e-11))
+    def solve(self, table: ProfileTable) -> np.ndarray:
+        """One row per fit: its coefficients, followed by its unpenalised intercept."""
+        penalties = [np.eye(table.encoding.width) / self.cost] * len(table.encoding.mean)
+        return _newton(table, _plain_design, _log_loss, penalties, tolerance=1e-11)
 
-    def train(self, table: TrainingTable, fits: Sequence[Fit], random: np.random.Generator) -> Training:
-        """Train all ``fits`` side by side."""
-        return partial(_probabilities, _plain_design, (yield from self.solve(table, fits)))
+    def fit(self, table: ProfileTable) -> dict[int, BlockFunction]:
+        """Each seed's model."""
+        return _models(table, _plain_design, self.solve(table))
 
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A support vector classifier with a radial kernel and the squared hinge loss.
+    """A support vector classifier with a radial kernel on the binned inputs and the squared hinge loss.
 
     The decision function is a weighted sum of kernels around ``landmarks`` random passengers (the
-    Nyström method), and every fitting row counts in its loss. Gamma is 1 / (inputs * their variance).
-    A logistic curve, fitted on the same rows, turns margins into probabilities (Platt scaling).
+    Nyström method), and every fitting passenger counts in its loss. Gamma is 1 / (inputs * their
+    variance). A logistic curve, fitted on the same passengers, turns margins into probabilities.
     """
 
     cost: float = 1.0
     landmarks: int = 128
-    uses_trees: ClassVar[bool] = False
+    binned: ClassVar[bool] = True
 
-    def train(self, table: TrainingTable, fits: Sequence[Fit], random: np.random.Generator) -> Training:
-        """Train all ``fits`` side by side."""
-        entries, total, squares = (yield Request(partial(_input_moments, fits))).T
-        mean, mean_square = total / np.maximum(entries, 1), squares / np.maximum(entries, 1)
+    def fit(self, table: ProfileTable) -> dict[int, BlockFunction]:
+        """Each seed's model."""
+        passengers, *moments = table.aggregate(_input_moments)[0]
+        mean, mean_square = moments / np.maximum(passengers, 1)
         spread = table.encoding.width * (mean_square - mean**2)
-        gammas = dict(zip(fits, 1 / np.where(spread > 0, spread, 1)))
 
         landmarks = table.landmarks(self.landmarks)
-        kernels = partial(_kernel_design, landmarks, gammas)
+        kernels = partial(_kernel_design, landmarks, 1 / np.where(spread > 0, spread, 1))
         ridge = 1e-6 * np.eye(landmarks.size)
-        penalties = {fit: (kernels(landmarks, fit)[:, :-1] + ridge) / self.cost for fit in fits}
-        weights = yield from _newton(kernels, _squared_hinge, penalties, tolerance=1e-4)
-
-        margins = partial(_margin_design, kernels, weights)
-        curves = yield from _newton(margins, _log_loss, dict.fromkeys(fits, np.eye(1)), tolerance=1e-4)
-        return partial(_probabilities, margins, curves)
+        penalties = [(kernels(landmarks, fit)[:, :-1] + ridge) / self.cost for fit in range(len(spread))]
+        margins = partial(_margin_design, kernels, _newton(table, kernels, _squared_hinge, penalties))
+        return _models(table, margins, _newton(table, margins, _log_loss, [np.eye(1)] * len(spread)))
 
 
 def sigmoid(scores: np.ndarray) -> np.ndarray:
@@ -74,53 +68,51 @@ def sigmoid(scores: np.ndarray) -> np.ndarray:
 
 
 def _newton(
-    design: Design, loss: Loss, penalties: dict[Fit, np.ndarray], tolerance: float
-) -> Generator[Request, np.ndarray, Coefficients]:
+    table: ProfileTable, design: Design, loss: Loss, penalties: Sequence[np.ndarray], tolerance: float = 1e-4
+) -> np.ndarray:
     """Minimise loss + w'Pw/2 for each fit, halving any step that makes things worse.
 
     A fit is finished when its next step promises less than ``tolerance`` of the objective.
     """
-    penalties = {fit: np.pad(penalty, (0, 1)) for fit, penalty in penalties.items()}
-    trials = {fit: np.zeros(len(penalty)) for fit, penalty in penalties.items()}
-    best, lowest = dict(trials), dict.fromkeys(trials, np.inf)
+    best = np.zeros((len(penalties), len(penalties[0]) + 1))
+    lowest = np.full(len(penalties), np.inf)
+    trials = dict(enumerate(best.copy()))
     for _ in range(MAX_NEWTON_STEPS):
-        if not trials:
-            break
-        sums = yield Request(partial(_newton_sums, design, loss, trials))
-        tried, trials = trials, {}
-        for (fit, weights), total in zip(tried.items(), sums):
-            penalty = penalties[fit]
-            objective = total[-1, 0] + weights @ penalty @ weights / 2
+        for fit, sums in table.aggregate(partial(_newton_sums, design, loss, trials)).items():
+            weights, penalty = trials.pop(fit), np.pad(penalties[fit], (0, 1))
+            objective = sums[-1, 0] + weights @ penalty @ weights / 2
             if objective > lowest[fit] * (1 + tolerance):
                 trials[fit] = (weights + best[fit]) / 2
                 continue
-            gradient = total[-2] + penalty @ weights
-            step = np.linalg.solve(total[:-2] + penalty + 1e-10 * np.eye(len(weights)), gradient)
+            gradient = sums[-2] + penalty @ weights
+            step = np.linalg.solve(sums[:-2] + penalty + 1e-10 * np.eye(len(weights)), gradient)
             if step @ gradient > tolerance * (1 + objective):
                 best[fit], lowest[fit], trials[fit] = weights, objective, weights - step
             else:
                 best[fit] = weights - step
-    return best
+        if not trials:
+            return best
+    raise ArithmeticError(f"{len(trials)} fits did not converge in {MAX_NEWTON_STEPS} Newton steps.")
 
 
-def _newton_sums(design: Design, loss: Loss, coefficients: Coefficients, block: Block) -> np.ndarray:
+def _newton_sums(
+    design: Design, loss: Loss, trials: dict[int, np.ndarray], block: Block
+) -> Iterator[tuple[int, np.ndarray]]:
     """Per fit: the rows of the Hessian, then the gradient, then a row that repeats the loss."""
-    sums = []
-    for (fit, weights), fitting in zip(coefficients.items(), block.fitting(list(coefficients))):
-        regressors = design(block, fit)[fitting]
-        value, slope, curvature = loss(regressors @ weights, block.outcomes[fitting])
+    for fit, weights in trials.items():
+        regressors = design(block, fit)
+        value, slope, curvature = block.passengers[fit] * loss(regressors @ weights, block.survived)
         curved = regressors[curvature > 0] * np.sqrt(curvature[curvature > 0, None])
-        sums.append(np.vstack([curved.T @ curved, slope @ regressors, np.full(len(weights), value.sum())]))
-    return np.array(sums)
+        yield fit, np.vstack([curved.T @ curved, slope @ regressors, np.full(len(weights), value.sum())])
 
 
-def _log_loss(scores: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _log_loss(scores: np.ndarray, survived: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     probs = sigmoid(scores)
-    return np.logaddexp(0, scores * (1 - 2 * outcomes)), probs - outcomes, probs * (1 - probs)
+    return np.logaddexp(0, np.where(survived, -scores, scores)), probs - survived, probs * (1 - probs)
 
 
-def _squared_hinge(scores: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    signs = 2 * outcomes - 1
+def _squared_hinge(scores: np.ndarray, survived: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    signs = np.where(survived, 1.0, -1.0)
     shortfall = np.maximum(1 - signs * scores, 0)
     return shortfall**2, -2 * signs * shortfall, 2.0 * (shortfall > 0)
 
@@ -129,11 +121,11 @@ def _with_constant(regressors: np.ndarray) -> np.ndarray:
     return np.column_stack([regressors, np.ones(len(regressors))])
 
 
-def _plain_design(block: Block, fit: Fit) -> np.ndarray:
+def _plain_design(block: Block, fit: int) -> np.ndarray:
     return _with_constant(block.inputs(fit))
 
 
-def _kernel_design(landmarks: Block, gammas: dict[Fit, float], block: Block, fit: Fit) -> np.ndarray:
+def _kernel_design(landmarks: Block, gammas: np.ndarray, block: Block, fit: int) -> np.ndarray:
     rows, centres = block.inputs(fit), landmarks.inputs(fit)
     # One product gives -gamma * |row - centre|**2; the last, all-zero centre gives the constant.
     left = np.column_stack([rows, (rows**2).sum(axis=1), np.ones(len(rows))])
@@ -142,14 +134,22 @@ def _kernel_design(landmarks: Block, gammas: dict[Fit, float], block: Block, fit
     return np.exp(exponents, out=exponents)
 
 
-def _margin_design(design: Design, coefficients: Coefficients, block: Block, fit: Fit) -> np.ndarray:
+def _margin_design(design: Design, coefficients: np.ndarray, block: Block, fit: int) -> np.ndarray:
     return _with_constant(design(block, fit) @ coefficients[fit])
 
 
-def _input_moments(fits: Sequence[Fit], block: Block) -> np.ndarray:
-    inputs = (block.inputs(fit)[fitting] for fit, fitting in zip(fits, block.fitting(fits)))
-    return np.array([(values.size, values.sum(), np.vdot(values, values)) for values in inputs], dtype=float)
+def _input_moments(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    """Per fit: its passengers, and the sums of their mean input and of their mean squared input."""
+    sums = []
+    for fit, passengers in enumerate(block.passengers):
+        inputs = block.inputs(fit)
+        sums.append([passengers.sum(), passengers @ inputs.mean(axis=1), passengers @ (inputs**2).mean(axis=1)])
+    yield 0, np.array(sums).T
+
+
+def _models(table: ProfileTable, design: Design, coefficients: np.ndarray) -> dict[int, BlockFunction]:
+    return {seed: partial(_probabilities, design, coefficients, fits) for seed, fits in table.fits.items()}
 
 
-def _probabilities(design: Design, coefficients: Coefficients, block: Block) -> np.ndarray:
-    return sigmoid(np.array([design(block, fit) @ weights for fit, weights in coefficients.items()]))
+def _probabilities(design: Design, coefficients: np.ndarray, fits: slice, block: Block) -> np.ndarray:
+    return sigmoid(np.array([design(block, fit) @ coefficients[fit] for fit in range(fits.start, fits.stop)]))

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.votes import sigmoid
-from kinfold.learning.encoding import Encoding
+from kinfold.learning.encoding import Encoding, encode, fit_encoding
 from kinfold.learning.linear import Logistic
-from kinfold.learning.passes import TrainingTable
+from kinfold.learning.profiles import ProfileTable
 from kinfold.operators.features import FeatureSet
-from kinfold.operators.folds import FIT_ON_ALL, Fit
+from kinfold.operators.folds import FIT_ON_ALL, SEED, Fit
 from kinfold.sources.workspace import materialize
 
 # Up to this many categories per feature Newton's method is used; beyond, MLlib's sparse solver.
@@ -49,13 +49,15 @@ class LogisticModel:
 
         The penalty gives weight 0 to a category that a fit never sees, so all fits can share one list.
         """
+        if train.isEmpty():
+            raise ValueError("There are no labelled passengers to learn from.")
         if "folds" not in train.columns:
             train = train.withColumn("folds", F.array(F.lit(0)))
-        encoding = Encoding.fit(train, features, fits, max_categories=MAX_DENSE_CATEGORIES)
-        solve = _solve_dense if encoding.has_all_categories else _solve_sparse
-        categories, weights = solve(train, encoding, cost, fits)
+        encoding = fit_encoding(train, features, fits, binned=False, max_categories=MAX_DENSE_CATEGORIES + 1)
+        is_narrow = all(len(known) <= MAX_DENSE_CATEGORIES for known in encoding.categories.values())
+        categories, weights = (_solve_dense if is_narrow else _solve_sparse)(train, encoding, cost, fits)
 
-        means, deviations = np.array([encoding.scaling[fit] for fit in fits]).transpose(1, 2, 0).tolist()
+        means, deviations = encoding.mean.T.tolist(), encoding.deviation.T.tolist()
         terms = [(name, None, *scaling) for name, *scaling in zip(features.numeric, means, deviations)]
         for name, known in zip(features.categorical, categories):
             terms += [(name, category, None, None) for category in known]
@@ -85,15 +87,14 @@ class LogisticModel:
 def _solve_dense(
     train: DataFrame, encoding: Encoding, cost: float, fits: Sequence[Fit]
 ) -> tuple[list[list[str]], np.ndarray]:
-    with TrainingTable(train, encoding) as table:
-        solved = table.train_together({"logistic": Logistic(cost).solve(table, fits)})["logistic"]
-    return encoding.categories, np.array([solved[fit] for fit in fits])
+    with ProfileTable.count(encode(train, encoding), encoding, {SEED: fits}, binned=False) as table:
+        return list(encoding.categories.values()), Logistic(cost).solve(table)
 
 
 def _solve_sparse(
     train: DataFrame, encoding: Encoding, cost: float, fits: Sequence[Fit]
 ) -> tuple[list[list[str]], np.ndarray]:
-    numeric, categorical = encoding.features.numeric, encoding.features.categorical
+    numeric, categorical = list(encoding.grids), list(encoding.categories)
     indices, vectors = ([f"{name}_{kind}" for name in categorical] for kind in ("index", "vector"))
     # MLlib cannot name a vector slot after the empty string, so each category gets a leading mark.
     marked = train.withColumns({name: F.concat(F.lit("="), name) for name in categorical})
@@ -102,11 +103,11 @@ def _solve_sparse(
     assembler = VectorAssembler(inputCols=[*numeric, *vectors], outputCol="features")
 
     weights = []
-    for fit in fits:
+    for fit, means, deviations in zip(fits, encoding.mean, encoding.deviation):
         fitting = encoder.transform(marked).where(F.col("folds")[fit.repeat] != fit.fold)
         scaled = {
             name: (F.col(name) - float(mean)) / float(deviation)
-            for name, mean, deviation in zip(numeric, *encoding.scaling[fit])
+            for name, mean, deviation in zip(numeric, means, deviations)
         }
         examples = assembler.transform(fitting.withColumns(scaled).fillna(0.0, numeric))
         fitted = penalised_logistic(cost, fitting.count()).fit(examples)

@@ -1,0 +1,154 @@
+"""The table that models are fitted on, and the aggregation that all learners are built from.
+
+Passengers with equal inputs and outcome form one *profile*, which counts how many of them each fit
+learns from. With binned inputs the number of profiles levels off as the data grows, so the many passes
+of training read a compact table instead of the passengers.
+
+Every learner needs only sums over profiles: gradients, curvatures, counts per tree node. MLlib gathers
+them for one fit at a time; here one Spark job gathers them for all folds and seeds. The profiles stay on
+the executors, and what travels depends on the size of the models, not on that of the data.
+"""
+
+import math
+import pickle
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
+
+from kinfold.learning.blocks import Block, BlockFunction, array_column, blocks_of
+from kinfold.learning.encoding import Encoding, input_columns, with_input_arrays
+from kinfold.operators.folds import Fit
+from kinfold.sources.workspace import materialize
+
+MIN_ROWS_PER_TASK = 1_000
+MAX_ROWS_PER_TASK = 250_000
+# No task, and no collected result, adds up the sums of more than this many partitions.
+FAN_IN = 16
+
+# Gives a block's share of some numbered sums.
+Statistic = Callable[[Block], Iterable[tuple[int, np.ndarray]]]
+Decision = Callable[[np.ndarray], np.ndarray]
+
+_SUMS = "key bigint, part bigint, total binary"
+
+
+@dataclass(frozen=True)
+class ProfileTable:
+    """Evenly partitioned profiles, cached while a ``with`` block lasts.
+
+    ``fits`` says which entries of the count array ``passengers`` belong to each seed. ``source`` holds
+    the passengers that were counted.
+    """
+
+    rows: DataFrame
+    partitions: int
+    encoding: Encoding
+    fits: dict[int, slice]
+    source: DataFrame
+
+    @classmethod
+    def count(cls, train: DataFrame, encoding: Encoding, fits: Mapping[int, Sequence[Fit]], binned: bool) -> Self:
+        """Group the encoded ``train`` passengers by their bins or exact numbers, for each seed's ``fits``."""
+        parts = ("code", "bin" if binned else "number")
+        keys = ["survived", *input_columns(encoding, *parts)]
+        counts, positions = [], {}
+        for seed, own in fits.items():
+            positions[seed] = slice(len(counts), len(counts) + len(own))
+            counts += [F.expr(f"count_if(folds[{fit.repeat}] != {fit.fold})") for fit in own]
+        grouped = train.groupBy(*keys).agg(
+            F.xxhash64(*keys).alias("lot"), F.array(*counts).cast("array<float>").alias("passengers")
+        )
+        stored = materialize(with_input_arrays(grouped, encoding, *parts), "profiles")
+        partitions = task_count(train.sparkSession, stored.count())
+        rows = stored.repartition(partitions, "lot").sortWithinPartitions("lot")
+        return cls(rows, partitions, encoding, positions, with_input_arrays(train, encoding, *parts))
+
+    def __enter__(self) -> Self:
+        self.rows.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.rows.unpersist()
+
+    def aggregate(self, statistic: Statistic, decide: Decision | None = None) -> dict[int, np.ndarray]:
+        """Add ``statistic`` up over all profiles: within each task first, then in a tree of shuffles.
+
+        With ``decide``, each complete sum stays on an executor and only what is decided from it returns.
+        """
+        sums = self.rows.mapInArrow(partial(_task_sums, statistic, self.encoding), _SUMS)
+        parts = self.partitions
+        while parts > FAN_IN:
+            parts = math.ceil(parts / FAN_IN)
+            gathered = sums.withColumn("part", F.col("part") % parts).groupBy("key", "part")
+            sums = gathered.applyInArrow(lambda group: _merged(group, np.asarray), _SUMS)
+        if decide:
+            sums = sums.groupBy("key").applyInArrow(lambda group: _merged(group, decide), _SUMS)
+        return _added(_unpacked(sums.toArrow()))
+
+    def with_scores(self, scorers: Mapping[str, BlockFunction]) -> Self:
+        """This table with one more array column per scorer, to cache what is costly to compute."""
+        schema = StructType([*self.rows.schema, *[StructField(name, ArrayType(FloatType())) for name in scorers]])
+        return replace(self, rows=self.rows.mapInArrow(partial(_scored, scorers, self.encoding), schema))
+
+    def landmarks(self, count: int) -> Block:
+        """The ``count`` passengers with the smallest hash of their id: a repeatable random choice."""
+        chosen = self.source.orderBy(F.xxhash64("passenger_id")).limit(count)
+        return Block(chosen.toArrow().combine_chunks().to_batches()[0], self.encoding)
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Partitions for rows that are narrow but costly; sized by bytes, they would leave most cores idle."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
+    return max(1, busy, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
+def random_stream(settings: object, seed: int) -> np.random.Generator:
+    """Random numbers that differ between models and seeds and are the same in every run."""
+    return np.random.default_rng([seed, zlib.crc32(repr(settings).encode())])
+
+
+def _task_sums(
+    statistic: Statistic, encoding: Encoding, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    totals = _added(share for block in blocks_of(batches, encoding) for share in statistic(block))
+    for key, total in totals.items():
+        yield _packed(key, TaskContext.get().partitionId(), total)
+
+
+def _merged(group: pa.Table, decide: Decision) -> pa.Table:
+    ((key, total),) = _added(_unpacked(group)).items()
+    return pa.table(_packed(key, group["part"][0].as_py(), decide(total)))
+
+
+def _scored(
+    scorers: Mapping[str, BlockFunction], encoding: Encoding, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in blocks_of(batches, encoding):
+        scores = [array_column(scorer(block)) for scorer in scorers.values()]
+        yield pa.record_batch([*block.batch.columns, *scores], names=[*block.batch.schema.names, *scorers])
+
+
+def _added(shares: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    totals = {}
+    for key, share in shares:
+        totals[key] = np.add(totals[key], share, dtype=float) if key in totals else share
+    return totals
+
+
+def _packed(key: int, part: int, total: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"key": [key], "part": [part], "total": [pickle.dumps(total)]})
+
+
+def _unpacked(sums: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    # A fixed order of addition makes every run round alike, however the shuffle delivered the sums.
+    for key, total in sorted(zip(sums["key"].to_pylist(), sums["total"].to_pylist())):
+        yield key, pickle.loads(total)

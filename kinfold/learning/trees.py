@@ -1,15 +1,17 @@
-"""Routing a block's rows through many small trees at once.
+"""Routing a block's rows through the trees of many fits at once.
 
 A tree of depth d is an array of 2**d - 1 question numbers, level by level. Node i of a level sends its
 rows to node 2i of the next if their answer is no and to 2i + 1 if it is yes. A node that does not split
-asks question 0, which sends everyone the same way. Sets of rows are bit sets.
+asks question 0, which sends everyone the same way.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from kinfold.learning.encoding import Block, from_bits
+from kinfold.learning.blocks import Block
 
-TREES_PER_STEP = 4
+TREES_PER_STEP = 8
 
 
 def level_nodes(level: int) -> slice:
@@ -17,36 +19,45 @@ def level_nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
 
-def rows_at_level(block: Block, questions: np.ndarray, rows: np.ndarray, level: int) -> np.ndarray:
-    """Which of ``rows`` (..., words) reach each node of ``level``, shaped (..., nodes, words)."""
-    reached = rows[..., None, :]
-    for upper in range(level):
-        reached = _children(reached, reached & block.answer_bits[questions[..., level_nodes(upper)]])
-    return reached
+def node_members(block: Block, questions: np.ndarray, level: int) -> np.ndarray:
+    """1 for the rows that reach each node of ``level``, shaped (fits, nodes, rows)."""
+    return _flags(_row_sets(block, questions, level), block.size).swapaxes(0, 1)
+
+
+def nodes_reached(block: Block, questions: np.ndarray, level: int) -> Iterator[np.ndarray]:
+    """For each tree of (trees, fits, nodes) ``questions``, the node of ``level`` that each row reaches.
+
+    Each result is shaped (fits, rows) and numbers the nodes on from fit to fit.
+    """
+    firsts = np.arange(questions.shape[1])[:, None] << level
+    for start in range(0, len(questions), TREES_PER_STEP):
+        reached = _row_sets(block, questions[start : start + TREES_PER_STEP], level)
+        numbers = np.zeros((*reached.shape[1:-1], block.size), dtype=np.min_scalar_type(2**level))
+        for upper in range(level):
+            said_yes = reached.reshape(2**upper, 2, -1, *reached.shape[1:])[:, 1]
+            numbers += numbers
+            numbers += _flags(np.bitwise_or.reduce(said_yes, axis=(0, 1)), block.size)
+        yield from (firsts + tree for tree in numbers)
 
 
 def summed_leaves(questions: np.ndarray, leaves: np.ndarray, block: Block) -> np.ndarray:
     """Add up the leaf that each row reaches in each tree. Both arrays are shaped (trees, fits, ...)."""
-    trees, fits, width = leaves.shape
+    _, fits, width = leaves.shape
     total = np.zeros((fits, block.size), dtype=np.float32)
-    for first in range(0, trees, TREES_PER_STEP):
-        some = slice(first, first + TREES_PER_STEP)
-        values = leaves[some]
-        starts = np.arange(0, values.size, width).reshape(-1, fits, 1)
-        numbers = _leaf_numbers(block, questions[some], width.bit_length() - 1)
-        total += values.take(starts + numbers, mode="wrap").sum(axis=0)
+    for values, reached in zip(leaves, nodes_reached(block, questions, width.bit_length() - 1)):
+        total += values.take(reached, mode="clip")
     return total
 
 
-def _leaf_numbers(block: Block, questions: np.ndarray, depth: int) -> np.ndarray:
-    reached, numbers = block.answer_bits[:1], 0
-    for level in range(depth):
-        yes = reached & block.answer_bits[questions[..., level_nodes(level)]]
-        numbers = numbers + numbers + from_bits(np.bitwise_or.reduce(yes, axis=-2), block.size)
-        if level + 1 < depth:
-            reached = _children(reached, yes)
-    return numbers
+def _row_sets(block: Block, questions: np.ndarray, level: int) -> np.ndarray:
+    """The rows of each node of ``level`` as bit sets, shaped (nodes, ..., words)."""
+    by_node = np.moveaxis(questions, -1, 0)
+    reached = block.answer_bits[np.zeros_like(by_node[:1])]
+    for upper in range(level):
+        yes = reached & block.answer_bits[by_node[level_nodes(upper)]]
+        reached = np.stack([reached ^ yes, yes], axis=1).reshape(-1, *yes.shape[1:])
+    return reached
 
 
-def _children(reached: np.ndarray, yes: np.ndarray) -> np.ndarray:
-    return np.stack([reached ^ yes, yes], axis=-2).reshape(*yes.shape[:-2], -1, yes.shape[-1])
+def _flags(words: np.ndarray, rows: int) -> np.ndarray:
+    return np.unpackbits(np.ascontiguousarray(words).view(np.uint8), axis=-1, count=rows)

@@ -1,7 +1,10 @@
 """A Spark session with the settings the jobs are tuned for. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -19,3 +22,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session; without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("kinfold").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, in the caller's job group, and give their results."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
