@@ -28,6 +28,11 @@ def weighted_vote(weights: Sequence[float | Column], models: Sequence[str] = STO
     return reduce(operator.add, terms)
 
 
+def array_mean(probs: Column) -> Column:
+    """The mean of a non-empty array, added from left to right."""
+    return F.aggregate(probs, F.lit(0.0), lambda total, prob: total + prob) / F.size(probs)
+
+
 def decide(prob: Column, threshold: float | Column = DEFAULT_THRESHOLD) -> Column:
     """1 if ``prob`` reaches the threshold, else 0; null stays null."""
     return (prob >= threshold).cast("int")

@@ -94,7 +94,7 @@ def blocks_of(batches: Iterable[pa.RecordBatch], encoding: Encoding) -> Iterator
 
 
 def array_column(matrix: np.ndarray) -> pa.ListArray:
-    """The inverse of :meth:`Block.matrix`."""
+    """An array column from a matrix shaped (entries, rows)."""
     entries, rows = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * entries, matrix.T.ravel())
 

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees on the log loss. One Spark job is one round of every model, fold and seed.
+"""Gradient-boosted trees on the log loss. One Spark job is one round of every model and fold.
 
 Growing a tree level by level would cost one job per level. Instead, successive trees overlap: a round
 finishes one tree, adds a level to the next and starts another. Leaf values and the last split always
@@ -6,7 +6,7 @@ follow the current residuals. The upper splits were chosen on residuals that lac
 trees, which the small learning rate keeps close to the current ones.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, NamedTuple
@@ -18,9 +18,12 @@ from kinfold.learning.encoding import Encoding
 from kinfold.learning.linear import sigmoid
 from kinfold.learning.profiles import ProfileTable, random_stream
 from kinfold.learning.trees import level_nodes, node_members, summed_leaves
+from kinfold.session import concurrently
 
 # The profiles' scores are cached anew after this many rounds; each round applies the trees since then.
 ROUNDS_PER_CACHE = 20
+# Seeds are trained in this many series of jobs, so that executors have work while splits are chosen.
+SERIES = 3
 # Curvature below this share of the total may be rounding error.
 NOISE_SHARE = 1e-5
 
@@ -55,17 +58,10 @@ def fit_boosted_trees(
         for name, settings in models.items()
         for seed, fits in table.fits.items()
     }
-    numbered = dict(enumerate(boosters.values()))
-    rounds = range(max(booster.rounds for booster in boosters.values()))
-    for first in rounds[::ROUNDS_PER_CACHE]:
-        # Scoring from the plain table each time keeps the lineage short, should an executor be lost.
-        scorers = {f"scores_{key}": each.scorer(first) for key, each in numbered.items() if first < each.rounds}
-        with table.with_scores(scorers) as scored:
-            for now in rounds[first : first + ROUNDS_PER_CACHE]:
-                work = {key: each.work(first, now) for key, each in numbered.items() if now < each.rounds}
-                for key, sums in scored.aggregate(partial(_residual_sums, work)).items():
-                    numbered[key].grow(now, sums)
-    return {name: {seed: boosters[name, seed].model() for seed in table.fits} for name in models}
+    seeds = list(table.fits)
+    series = [[boosters[name, seed] for name in models for seed in seeds[first::SERIES]] for first in range(SERIES)]
+    concurrently(table.rows.sparkSession, *[partial(_boost, table, own) for own in series if own])
+    return {name: {seed: boosters[name, seed].model() for seed in seeds} for name in models}
 
 
 class _Round(NamedTuple):
@@ -144,6 +140,20 @@ class _Booster:
         return best, np.concatenate(np.take_along_axis(steps, best[None, ..., None], axis=-1), axis=-1)
 
 
+def _boost(table: ProfileTable, boosters: Sequence[_Booster]) -> None:
+    def active(now: int) -> list[tuple[int, _Booster]]:
+        return [(key, booster) for key, booster in enumerate(boosters) if now < booster.rounds]
+
+    rounds = range(max(booster.rounds for booster in boosters))
+    for first in rounds[::ROUNDS_PER_CACHE]:
+        # Scoring from the plain table each time keeps the lineage short, should an executor be lost.
+        with table.with_scores({f"scores_{key}": each.scorer(first) for key, each in active(first)}) as scored:
+            for now in rounds[first : first + ROUNDS_PER_CACHE]:
+                work = {key: booster.work(first, now) for key, booster in active(now)}
+                for key, sums in scored.aggregate(partial(_residual_sums, work)).items():
+                    boosters[key].grow(now, sums)
+
+
 def _outcome_counts(block: Block) -> Iterator[tuple[int, np.ndarray]]:
     yield 0, np.array([~block.survived, block.survived], dtype=float) @ block.passengers.T
 
@@ -157,10 +167,10 @@ def _residual_sums(work: Mapping[int, _Round], block: Block) -> Iterator[tuple[i
     for key, (recent, sample, growing) in work.items():
         probs = sigmoid(block.matrix(f"scores_{key}") + recent(block))
         derivatives = np.stack([block.survived - probs, probs * (1 - probs)]) * sample(block)
-        nodes = [node_members(block, questions, level)[:, 1:] for questions, level in growing]
-        members = np.concatenate([np.ones_like(probs)[:, None], *nodes], axis=1)
-        weighted = derivatives[:, :, None] * members
-        yield key, (weighted.reshape(-1, block.size) @ answers).reshape(*weighted.shape[:3], -1)
+        nodes = [node_members(block, questions, level)[1:] for questions, level in growing]
+        weighted = derivatives[:, None] * np.concatenate([np.ones_like(probs)[None], *nodes])
+        sums = weighted.reshape(-1, block.size) @ answers
+        yield key, sums.reshape(*weighted.shape[:3], -1).swapaxes(1, 2)
 
 
 def _log_odds(prior: np.ndarray, questions: np.ndarray, leaves: np.ndarray, block: Block) -> np.ndarray:

@@ -64,9 +64,8 @@ def cross_validate(rows: DataFrame, study: Study) -> DataFrame:
     passengers, labelled = rows.agg(F.count("*"), F.count("survived")).first()
     if not labelled:
         raise ValueError("There are no labelled passengers to learn from.")
-    if "folds" not in rows.columns:
-        inputs = rows.select("passenger_id", "survived", *study.features.names)
-        rows = materialize(with_folds(inputs, study.folds, study.repeats, study.seeds), "folded")
+    tasks = task_count(rows.sparkSession, passengers)
+    rows = _folded(rows, study, tasks)
     is_labelled = F.col("survived").isNotNull()
     all_fits = [fit for fits in study.fits.values() for fit in fits]
     encoding = fit_encoding(rows.where(is_labelled), study.features, all_fits)
@@ -74,11 +73,20 @@ def cross_validate(rows: DataFrame, study: Study) -> DataFrame:
 
     fit_on = partial(_fit_models, encoded.where(is_labelled), encoding, study)
     exact, binned = concurrently(rows.sparkSession, lambda: fit_on(binned=False), lambda: fit_on(binned=True))
-    scored = _score(encoded, task_count(rows.sparkSession, passengers), encoding, study, exact | binned)
+    scored = _score(encoded, tasks, encoding, study, exact | binned)
     by_split = {"split": F.when(is_labelled, "train").otherwise("test"), "folds": F.when(is_labelled, F.col("folds"))}
     return materialize(scored.withColumns(by_split), "probabilities")
 
 
+def _folded(rows: DataFrame, study: Study, tasks: int) -> DataFrame:
+    if "folds" not in rows.columns:
+        rows = with_folds(rows, study.folds, study.repeats, study.seeds)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        # So few bytes would make a single file, and with it a single task.
+        rows = rows.repartition(tasks, "passenger_id")
+    return materialize(rows.select("passenger_id", "survived", "folds", *study.features.names), "folded")
+
+
 def _fit_models(train: DataFrame, encoding: Encoding, study: Study, binned: bool) -> Models:
     """Fit the learners that work on ``binned`` inputs, or those that do not, on one shared table."""
     learners = {name: learner for name, learner in study.learners.items() if learner.binned == binned}

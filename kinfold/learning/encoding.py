@@ -52,11 +52,11 @@ class Encoding:
 def fit_encoding(
     train: DataFrame,
     features: FeatureSet,
-    fits: Sequence[Fit],
+    fits: Sequence[Fit] = (),
     binned: bool = True,
     max_categories: int = MAX_CATEGORIES,
 ) -> Encoding:
-    """Learn the encoding from the stored table ``train``; unless ``binned``, each grid is a single point."""
+    """Learn the encoding from ``train``; unless ``binned``, each grid is a single point."""
     categories, scaling, grids = concurrently(
         train.sparkSession,
         lambda: commonest_categories(train, features.categorical, max_categories),

@@ -16,6 +16,7 @@ from kinfold.learning.blocks import Block, BlockFunction, distinct, hash_keys
 from kinfold.learning.encoding import Encoding
 from kinfold.learning.profiles import ProfileTable, random_stream
 from kinfold.learning.trees import level_nodes, nodes_reached, summed_leaves
+from kinfold.session import concurrently
 
 # The share of the passengers who occur in a bootstrap sample.
 BOOTSTRAP_SHARE = 0.632
@@ -38,7 +39,8 @@ class Forest:
 
     def fit(self, table: ProfileTable) -> dict[int, BlockFunction]:
         """Each seed's model."""
-        return {seed: self._grow(table, fits, random_stream(self, seed)) for seed, fits in table.fits.items()}
+        steps = [partial(self._grow, table, fits, random_stream(self, seed)) for seed, fits in table.fits.items()]
+        return dict(zip(table.fits, concurrently(table.rows.sparkSession, *steps)))
 
     def _grow(self, table: ProfileTable, fits: slice, random: np.random.Generator) -> BlockFunction:
         questions = np.zeros((self.trees, fits.stop - fits.start, 2**self.depth - 1), dtype=np.int16)
@@ -77,11 +79,11 @@ def _outcome_counts(
         # Rows are counted by their joint answer, which costs the same for any number of candidates.
         answers = block.answers[candidates[tree]]
         examples, kinds = distinct(np.einsum("q,qr->r", salts[: len(answers)], answers) + block.survived)
-        cells = (nodes + kinds * math.prod(shape)).ravel()
-        counts = np.bincount(cells, block.sample(fits, keys[tree], share).ravel(), len(examples) * math.prod(shape))
+        counts = np.zeros((len(examples), math.prod(shape)), dtype=np.float32)
+        cells = nodes + kinds * counts.shape[1]
+        np.add.at(counts.ravel(), cells.ravel(), block.sample(fits, keys[tree], share).ravel())
         by_outcome = [answers[:, examples] & (block.survived[examples] == outcome) for outcome in (0, 1)]
-        totals = np.vstack(by_outcome).astype(float) @ counts.reshape(len(examples), -1)
-        yield tree, totals.astype(np.float32).reshape(2, -1, *shape)
+        yield tree, (np.vstack(by_outcome, dtype=np.float32) @ counts).reshape(2, -1, *shape)
 
 
 def _best_splits(min_leaf: int, yes: np.ndarray) -> np.ndarray:

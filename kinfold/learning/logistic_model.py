@@ -13,7 +13,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.votes import sigmoid
+from kinfold.functions.votes import array_mean, sigmoid
 from kinfold.learning.encoding import Encoding, encode, fit_encoding
 from kinfold.learning.linear import Logistic
 from kinfold.learning.profiles import ProfileTable
@@ -67,21 +67,28 @@ class LogisticModel:
         stored = materialize(train.sparkSession.createDataFrame(table, TERMS).coalesce(1), "terms")
         return cls(features, stored)
 
-    def predict(self, rows: DataFrame, fit_no: Column | int = 0) -> DataFrame:
-        """Add ``prob`` from the fit numbered ``fit_no``. Nulls and unseen categories add nothing to it."""
+    def predict(self, rows: DataFrame, fit_numbers: Column | None = None) -> DataFrame:
+        """Add ``prob``, the mean over an array of ``fit_numbers``; by default that of the first fit.
+
+        Nulls and unseen categories add nothing to the log-odds.
+        """
         scalars = {term.feature: term for term in self.terms.where(F.col("category").isNull()).collect()}
-        parts = [F.lit(scalars[INTERCEPT].weight)[fit_no]]
-        for name in self.features.numeric:
-            term = scalars[name]
-            scaled = (F.col(name) - F.lit(term.mean)[fit_no]) / F.lit(term.deviation)[fit_no]
-            parts.append(F.nanvl(scaled, F.lit(0.0)) * F.lit(term.weight)[fit_no])
         joined = rows
         for name in self.features.categorical:
             known = self.terms.where(F.col("feature") == name).select("category", "weight")
             joined = joined.join(known.toDF(name, f"{name}_weight"), name, "left")
-            parts.append(F.col(f"{name}_weight")[fit_no])
-        log_odds = reduce(operator.add, map(F.zeroifnull, parts))
-        return joined.select(*rows.columns, sigmoid(log_odds).alias("prob"))
+
+        def prob(fit_no: Column | int) -> Column:
+            parts = [F.lit(scalars[INTERCEPT].weight)[fit_no]]
+            for name in self.features.numeric:
+                term = scalars[name]
+                scaled = (F.col(name) - F.lit(term.mean)[fit_no]) / F.lit(term.deviation)[fit_no]
+                parts.append(F.nanvl(scaled, F.lit(0.0)) * F.lit(term.weight)[fit_no])
+            parts += [F.col(f"{name}_weight")[fit_no] for name in self.features.categorical]
+            return sigmoid(reduce(operator.add, map(F.zeroifnull, parts)))
+
+        mean = prob(0) if fit_numbers is None else array_mean(F.transform(fit_numbers, prob))
+        return joined.select(*rows.columns, mean.alias("prob"))
 
 
 def _solve_dense(

@@ -29,7 +29,9 @@ from kinfold.learning.encoding import Encoding, input_columns, with_input_arrays
 from kinfold.operators.folds import Fit
 from kinfold.sources.workspace import materialize
 
-MIN_ROWS_PER_TASK = 1_000
+MIN_ROWS_PER_TASK = 500
+# A training task returns sums as large as the models, so it has to earn them with more rows.
+MIN_PROFILES_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 250_000
 # No task, and no collected result, adds up the sums of more than this many partitions.
 FAN_IN = 16
@@ -68,9 +70,9 @@ class ProfileTable:
             F.xxhash64(*keys).alias("lot"), F.array(*counts).cast("array<float>").alias("passengers")
         )
         stored = materialize(with_input_arrays(grouped, encoding, *parts), "profiles")
-        partitions = task_count(train.sparkSession, stored.count())
+        partitions = task_count(train.sparkSession, stored.count(), MIN_PROFILES_PER_TASK)
         rows = stored.repartition(partitions, "lot").sortWithinPartitions("lot")
-        return cls(rows, partitions, encoding, positions, with_input_arrays(train, encoding, *parts))
+        return cls(rows, partitions, encoding, positions, train)
 
     def __enter__(self) -> Self:
         self.rows.persist()
@@ -100,14 +102,15 @@ class ProfileTable:
         return replace(self, rows=self.rows.mapInArrow(partial(_scored, scorers, self.encoding), schema))
 
     def landmarks(self, count: int) -> Block:
-        """The ``count`` passengers with the smallest hash of their id: a repeatable random choice."""
-        chosen = self.source.orderBy(F.xxhash64("passenger_id")).limit(count)
-        return Block(chosen.toArrow().combine_chunks().to_batches()[0], self.encoding)
+        """The binned inputs of ``count`` passengers, a repeatable random choice by the hash of their id."""
+        chosen = self.source.withColumn("lot", F.xxhash64("passenger_id")).orderBy("lot").limit(count)
+        inputs = with_input_arrays(chosen, self.encoding, "code", "bin").select("codes", "bins")
+        return Block(inputs.toArrow().combine_chunks().to_batches()[0], self.encoding)
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
+def task_count(spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
     """Partitions for rows that are narrow but costly; sized by bytes, they would leave most cores idle."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))
     return max(1, busy, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 

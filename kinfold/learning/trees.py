@@ -20,8 +20,8 @@ def level_nodes(level: int) -> slice:
 
 
 def node_members(block: Block, questions: np.ndarray, level: int) -> np.ndarray:
-    """1 for the rows that reach each node of ``level``, shaped (fits, nodes, rows)."""
-    return _flags(_row_sets(block, questions, level), block.size).swapaxes(0, 1)
+    """1 for the rows that reach each node of ``level``, shaped (nodes, fits, rows)."""
+    return _flags(_row_sets(block, questions, level), block.size)
 
 
 def nodes_reached(block: Block, questions: np.ndarray, level: int) -> Iterator[np.ndarray]:
@@ -29,7 +29,7 @@ def nodes_reached(block: Block, questions: np.ndarray, level: int) -> Iterator[n
 
     Each result is shaped (fits, rows) and numbers the nodes on from fit to fit.
     """
-    firsts = np.arange(questions.shape[1])[:, None] << level
+    firsts = np.arange(questions.shape[1], dtype=np.int32)[:, None] << level
     for start in range(0, len(questions), TREES_PER_STEP):
         reached = _row_sets(block, questions[start : start + TREES_PER_STEP], level)
         numbers = np.zeros((*reached.shape[1:-1], block.size), dtype=np.min_scalar_type(2**level))

@@ -3,18 +3,16 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.operators.numbering import number_sliced_rows
-
 # The usual design, which the stored out-of-fold scores follow as well.
 FOLDS = 5
 REPEATS = 3
 SEED = 42
 
 NO_FOLD = -1
-SLICES_PER_SHUFFLE_PARTITION = 8
+BANDS_PER_SHUFFLE_PARTITION = 16
 
 
 class Fit(NamedTuple):
@@ -32,39 +30,55 @@ def fits_of(folds: int = FOLDS, repeats: int = REPEATS, first_repeat: int = 0) -
     return [Fit(first_repeat + repeat, fold) for repeat in range(repeats) for fold in range(folds)]
 
 
-def stratified_folds(
-    labels: DataFrame, folds: int = FOLDS, repeats: int = REPEATS, seeds: Sequence[int] = (SEED,)
+def with_folds(
+    rows: DataFrame, folds: int = FOLDS, repeats: int = REPEATS, seeds: Sequence[int] = (SEED,)
 ) -> DataFrame:
-    """One row per passenger and ``repeat_no`` with a ``fold_no``; each seed gets ``repeats`` repeats.
+    """Add ``folds``, with ``repeats`` entries for each seed; it is null for unlabelled rows.
 
-    The passengers of each outcome are ordered by a seeded hash of their id and dealt out in turn. Fold
-    sizes therefore differ by at most one, and nothing depends on the layout of the input.
+    In each repeat a passenger draws a lot, a seeded hash of their id, and the lots of each outcome are cut
+    into equal runs. Fold sizes therefore differ by at most one, whatever the layout of the input. Only the
+    cuts are searched for; the fold is then a plain expression, so the passengers are never shuffled.
     """
-    shuffles = [
-        F.xxhash64("passenger_id", F.lit(seed), F.lit(repeat)) for seed in seeds for repeat in range(repeats)
-    ]
-    partitions = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_bits = (partitions * SLICES_PER_SHUFFLE_PARTITION).bit_length()
-    shuffled = labels.select(
-        "passenger_id", "survived", F.posexplode(F.array(*shuffles)).alias("repeat_no", "lot")
-    ).withColumn("slice", F.shiftright("lot", 64 - slice_bits))
-    dealt = number_sliced_rows(shuffled, ["repeat_no", "survived"], ["lot", "passenger_id"], "turn")
-    # The two outcomes are dealt in opposite directions, so their remainders land in different folds.
-    fold_no = F.pmod(F.when(F.col("survived") == 1, -F.col("turn")).otherwise(F.col("turn") - 1), folds)
-    return dealt.select("passenger_id", "repeat_no", "survived", fold_no.cast("int").alias("fold_no"))
-
-
-def with_folds(rows: DataFrame, folds: int, repeats: int, seeds: Sequence[int]) -> DataFrame:
-    """Add the array ``folds`` from :func:`stratified_folds`; it is null for unlabelled rows."""
-    assigned = stratified_folds(rows.where(F.col("survived").isNotNull()), folds, repeats, seeds)
-    by_repeat = [
-        F.max(F.when(F.col("repeat_no") == repeat, F.col("fold_no")))
-        for repeat in range(repeats * len(seeds))
-    ]
-    arrays = assigned.groupBy("passenger_id").agg(F.array(*by_repeat).alias("folds"))
-    return rows.join(arrays, "passenger_id", "left")
+    # With the id as its last argument the hash is one-to-one, so no two passengers draw the same lot.
+    lots = F.array(
+        *[F.expr(f"xxhash64({seed}, {repeat}, passenger_id)") for seed in seeds for repeat in range(repeats)]
+    )
+    labelled = F.col("survived").isNotNull()
+    drawn = rows.where(labelled).select("survived", F.posexplode(lots).alias("repeat_no", "lot"))
+    cuts = [[[] for _ in range(repeats * len(seeds))] for _ in (0, 1)]
+    for survived, repeat, lot in sorted(_first_lots(drawn, folds).collect()):
+        cuts[survived][repeat].append(lot)
+
+    own_cuts = F.lit(cuts).cast("array<array<array<bigint>>>")[F.col("survived")]
+    cuts_passed = F.zip_with(lots, own_cuts, lambda lot, own: F.size(F.filter(own, lambda cut: cut <= lot)))
+    return rows.withColumn("folds", F.when(labelled, cuts_passed))
 
 
 def per_repeat(rows: DataFrame) -> DataFrame:
     """One row per entry of ``folds``, with ``repeat_no`` and ``fold_no``."""
     return rows.select("*", F.posexplode("folds").alias("repeat_no", "fold_no"))
+
+
+def _first_lots(drawn: DataFrame, folds: int) -> DataFrame:
+    """The lot with which each fold after the first begins. Lots are counted in bands; few bands are sorted."""
+    partitions = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    band_bits = (partitions * BANDS_PER_SHUFFLE_PARTITION).bit_length()
+    banded = drawn.withColumn("band", F.shiftright("lot", 64 - band_bits))
+    stratum = ["survived", "repeat_no"]
+    same_stratum = Window.partitionBy(*stratum)
+    # The two outcomes round in opposite directions, so their remainders land in different folds.
+    first_rank = F.floor((F.col("total") * F.col("fold_no") + F.col("survived") * (folds - 1)) / folds)
+    wanted = (
+        banded.groupBy(*stratum, "band")
+        .count()
+        .withColumn("total", F.sum("count").over(same_stratum))
+        .withColumn("below", F.sum("count").over(same_stratum.orderBy("band")) - F.col("count"))
+        .withColumn("fold_no", F.explode(F.lit(list(range(1, folds)))))
+        .withColumn("position", first_rank - F.col("below") + 1)
+        .where(F.col("position").between(1, F.col("count")))
+    )
+    position = F.row_number().over(Window.partitionBy(*stratum, "fold_no").orderBy("lot"))
+    # At most one band is wanted per outcome, repeat and fold.
+    in_wanted_bands = banded.join(F.broadcast(wanted), [*stratum, "band"])
+    firsts = in_wanted_bands.withColumn("is_first", position == F.col("position")).where("is_first")
+    return firsts.select(*stratum, "lot")

@@ -12,23 +12,15 @@ from pyspark.sql import functions as F
 from kinfold.sources.workspace import materialize
 
 
-def number_sliced_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str
-) -> DataFrame:
-    """Number each group from 1, given a column ``slice`` that never decreases along ``order``."""
-    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(*keys, "slice")
-        .count()
-        .select(*keys, "slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("slice_offset"))
-    )
-    within = F.row_number().over(Window.partitionBy(*keys, "slice").orderBy(*order))
-    numbered = rows.join(offsets, [*keys, "slice"]).withColumn(name, F.col("slice_offset") + within)
-    return numbered.drop("slice", "slice_offset")
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number each group of ``keys`` (all rows if there are none) from 1 along any ``order``."""
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+    """Number each group of the non-null ``keys`` (all rows if there are none) from 1 along ``order``."""
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    places = {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
     # Range bounds are sampled anew on each evaluation, so the slices are fixed before they are counted.
-    return number_sliced_rows(materialize(ranged, "slices"), keys, order, name)
+    placed = materialize(ranged.withColumns(places), "slices")
+
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = placed.groupBy(*keys, "slice").agg(F.count("*").alias("rows"), F.min("position").alias("start"))
+    shift = F.zeroifnull(F.sum("rows").over(earlier)) - F.col("start") + 1
+    shifted = placed.join(slices.select(*keys, "slice", shift.alias("shift")), [*keys, "slice"], "left")
+    return shifted.select(*rows.columns, (F.col("position") + F.col("shift")).alias(name))

@@ -8,7 +8,7 @@ from kinfold.functions.traits import is_train
 from kinfold.learning.age import with_learned_age
 from kinfold.operators import features
 from kinfold.operators.categories import fit_vocabulary, with_common_prefix, with_one_hot
-from kinfold.operators.folds import stratified_folds
+from kinfold.operators.folds import per_repeat, with_folds
 from kinfold.operators.scaling import standardize_held_out
 from kinfold.sources.outputs import JobOutput
 from kinfold.sources.tables import read_folded_passengers, read_labels, read_passengers
@@ -77,7 +77,8 @@ def standardize_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the train passengers into five outcome-balanced folds, three times over and repeatably."""
-    return stratified_folds(read_labels(spark, data_dir))
+    assigned = per_repeat(with_folds(read_labels(spark, data_dir)))
+    return assigned.select("passenger_id", "repeat_no", "survived", "fold_no")
 
 
 def _store(output: JobOutput, rows: DataFrame, feature_set: features.FeatureSet) -> DataFrame:

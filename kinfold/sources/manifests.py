@@ -41,6 +41,7 @@ def parse_manifest_lines(lines: DataFrame) -> DataFrame:
     texts = records.withColumns(
         {name: _unquote(F.get("fields", position)) for position, name in enumerate(PASSENGER_FIELDS)}
     )
+    numbers = {f"{name}_value": F.col(name).try_cast(kind) for name, kind in _NUMBER_FIELDS.items()}
     status = (
         F.when(~F.col("well_quoted") | (F.size("fields") != len(PASSENGER_FIELDS)), "shape")
         .when(_has_bad_type(), "type")
@@ -48,7 +49,8 @@ def parse_manifest_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     values = [F.when(F.col("status") == "ok", _typed(name)).alias(name) for name in PASSENGER_FIELDS]
-    return texts.withColumn("status", status).select(*lines.columns, "split", "status", *values)
+    checked = texts.withColumns(numbers).withColumn("status", status)
+    return checked.select(*lines.columns, "split", "status", *values)
 
 
 def _unquote(field: Column) -> Column:
@@ -57,7 +59,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _typed(name: str) -> Column:
-    return F.col(name).try_cast(PASSENGER_FIELDS[name])
+    return F.col(f"{name}_value" if name in _NUMBER_FIELDS else name)
 
 
 def _has_bad_type() -> Column:

@@ -3,11 +3,11 @@
 Nothing is ever too late to count, so none of them uses a watermark.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.reshape import stacked
-from kinfold.functions.votes import is_right, probabilities
+from kinfold.functions.votes import array_mean, is_right, probabilities
 from kinfold.operators.evidence import Evidence
 from kinfold.operators.versions import REPORT_ORDER, latest_outcomes, newer_than
 from kinfold.sources.keyed_table import KeyedTable
@@ -71,7 +71,7 @@ def stream_cv_progress(
     score = F.struct("repeat_no", "fold_no", *probabilities().values())
     arrivals = stream_table(spark, data_dir, "fold_scores", files_per_batch)
     received = arrivals.groupBy(*means.keys).agg(F.sort_array(F.collect_set(score)).alias("fits"))
-    averages = [_mean(F.col(f"fits.p_{model}")).alias(f"p_{model}") for model in STORED_MODELS]
+    averages = [array_mean(F.col(f"fits.p_{model}")).alias(f"p_{model}") for model in STORED_MODELS]
     drain_into(merge, received.select(*means.keys, F.size("fits").alias("scores"), *averages), output)
     return progress.read()
 
@@ -101,10 +101,6 @@ def stream_daily_accuracy(
     return daily.read()
 
 
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
-
-
 def _ticket_counts(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("ticket").agg(
         F.count("*").alias("labelled"),
