@@ -68,17 +68,17 @@ class Block:
         scaled[np.isnan(scaled)] = 0.0
         return np.hstack([scaled, self.indicators.T])
 
-    def sample(self, fits: slice, key: np.uint64, share: float) -> np.ndarray:
-        """:attr:`passengers` of ``fits`` after drawing ``share`` of them.
+    def samples(self, fits: slice, keys: np.ndarray, share: float) -> Iterator[np.ndarray]:
+        """For each of ``keys``, :attr:`passengers` of ``fits`` after drawing ``share`` of them.
 
         A single passenger is in or out; a larger count gets the mean and variance of a binomial draw.
-        The draw is a hash of ``key`` and the row, so a retried task repeats it.
+        The draw is a hash of the key and the row, so a retried task repeats it.
         """
-        counts = self.passengers[fits]
-        if share == 1:
-            return counts
-        drawn = self.batch["lot"].to_numpy().view(np.uint64) * key < np.uint64(share * 2**64)
-        return share * counts + (drawn.astype(counts.dtype) - share) * np.sqrt(counts)
+        counts, lots = self.passengers[fits], self.batch["lot"].to_numpy().view(np.uint64)
+        # Whole sixteenths add up without rounding, so the partitioning cannot decide a tie between splits.
+        certain, at_stake = np.rint(16 * np.stack([share * (counts - np.sqrt(counts)), np.sqrt(counts)])) / 16
+        for key in keys:
+            yield counts if share == 1 else certain + at_stake * (lots * key < share * 2**64).astype(np.float32)
 
 
 # Gives a value for each fit and row of a block. A fitted model is one that gives probabilities.

@@ -65,10 +65,10 @@ def fit_boosted_trees(
 
 
 class _Round(NamedTuple):
-    """What tasks need for one round of one booster: its uncached trees, its sample and its open levels."""
+    """What tasks need for one round of one booster: its uncached trees, its draw of rows and its open levels."""
 
     recent: BlockFunction
-    sample: BlockFunction
+    draw: tuple[slice, np.ndarray, float]
     growing: list[tuple[np.ndarray, int]]
 
 
@@ -103,7 +103,7 @@ class _Booster:
         recent = slice(self._finished(cached), self._finished(now))
         return _Round(
             recent=partial(summed_leaves, self.questions[recent], self.leaves[recent]),
-            sample=partial(Block.sample, fits=self.fits, key=self.keys[now], share=self.settings.row_share),
+            draw=(self.fits, self.keys[[now]], self.settings.row_share),
             growing=[(self.questions[now - level], level) for level in self._open_levels(now)],
         )
 
@@ -164,9 +164,9 @@ def _residual_sums(work: Mapping[int, _Round], block: Block) -> Iterator[tuple[i
     The nodes are the root, then those of each open level except its first, which follows by subtraction.
     """
     answers = block.answers.astype(np.float32).T
-    for key, (recent, sample, growing) in work.items():
+    for key, (recent, draw, growing) in work.items():
         probs = sigmoid(block.matrix(f"scores_{key}") + recent(block))
-        derivatives = np.stack([block.survived - probs, probs * (1 - probs)]) * sample(block)
+        derivatives = np.stack([block.survived - probs, probs * (1 - probs)]) * next(block.samples(*draw))
         nodes = [node_members(block, questions, level)[1:] for questions, level in growing]
         weighted = derivatives[:, None] * np.concatenate([np.ones_like(probs)[None], *nodes])
         sums = weighted.reshape(-1, block.size) @ answers

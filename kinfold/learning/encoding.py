@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -42,7 +41,7 @@ class Encoding:
         """The number of inputs."""
         return len(self.grids) + sum(map(len, self.categories.values()))
 
-    @cached_property
+    @property
     def question_inputs(self) -> np.ndarray:
         """The input that each question is about; -1 for question 0."""
         cuts = [len(grid) - 1 for grid in self.grids.values()]

@@ -75,13 +75,14 @@ def _outcome_counts(
     """Per tree, the passengers who answer yes, shaped (outcomes, candidates, fits, nodes)."""
     shape = (questions.shape[1], 2**level)
     salts = hash_keys(np.random.default_rng(0), len(block.answers))
-    for tree, nodes in enumerate(nodes_reached(block, questions, level)):
+    trees = zip(nodes_reached(block, questions, level), block.samples(fits, keys, share))
+    for tree, (nodes, sample) in enumerate(trees):
         # Rows are counted by their joint answer, which costs the same for any number of candidates.
         answers = block.answers[candidates[tree]]
         examples, kinds = distinct(np.einsum("q,qr->r", salts[: len(answers)], answers) + block.survived)
         counts = np.zeros((len(examples), math.prod(shape)), dtype=np.float32)
         cells = nodes + kinds * counts.shape[1]
-        np.add.at(counts.ravel(), cells.ravel(), block.sample(fits, keys[tree], share).ravel())
+        np.add.at(counts.ravel(), cells.ravel(), sample.ravel())
         by_outcome = [answers[:, examples] & (block.survived[examples] == outcome) for outcome in (0, 1)]
         yield tree, (np.vstack(by_outcome, dtype=np.float32) @ counts).reshape(2, -1, *shape)
 

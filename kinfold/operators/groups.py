@@ -55,8 +55,8 @@ def with_travel_group(passengers: DataFrame) -> DataFrame:
     The graph has tickets as nodes, not passengers, and a family links each of its tickets to its
     smallest one. So it has fewer edges than there are passengers, however large the groups are.
     """
-    related = passengers.where((F.col("surname") != "") & F.col("fare").isNotNull())
-    bookings = related.select(*FAMILY.keys, "ticket").distinct()
+    is_related = (F.col("surname") != "") & F.col("fare").isNotNull() & F.col("ticket").isNotNull()
+    bookings = passengers.where(is_related).select(*FAMILY.keys, "ticket").distinct()
     families = bookings.groupBy(*FAMILY.keys).agg(
         F.count("*").alias("tickets"), F.min("ticket").alias("first_ticket")
     )

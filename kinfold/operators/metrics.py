@@ -87,9 +87,9 @@ def correlations(scores: DataFrame, probs: Mapping[str, Column]) -> DataFrame:
     return matrix.select("model_a", stacked("model_b", "correlation", {b: F.col(b) for b in probs}))
 
 
-def survival_by_segment(labelled: DataFrame) -> DataFrame:
-    """Passengers, survivors and their ratio per sex and class."""
-    return labelled.groupBy("sex", "pclass").agg(
+def survival_by_segment(labelled: DataFrame, segment: Sequence[str] = ("sex", "pclass")) -> DataFrame:
+    """Passengers, survivors and their ratio per ``segment``."""
+    return labelled.groupBy(*segment).agg(
         F.count("*").alias("passengers"),
         F.sum("survived").alias("survivors"),
         F.avg("survived").alias("survival_rate"),

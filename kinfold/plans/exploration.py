@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions import protected
 from kinfold.functions.reshape import stacked
-from kinfold.functions.traits import is_test, is_train
+from kinfold.functions.traits import is_test, is_train, sex_pclass
 from kinfold.operators.evidence import with_totals
 from kinfold.operators.groups import TICKET, with_group_id
 from kinfold.operators.imputation import SKETCH_ACCURACY
@@ -21,6 +21,7 @@ from kinfold.sources.workspace import materialize
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 SUMMARY = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 GROUP_KEYS = {"ticket": "ticket", "surname": "surname_key"}
+COUNTED_FEATURES = ("sex", "sex_pclass", "embarked", "title_group", "deck", "raw_prefix")
 # Distinct-count sketches have 2**14 registers, for a standard error under 1%.
 SKETCH_BITS = 14
 
@@ -116,6 +117,20 @@ def describe_group_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments.join(quartiles.toDF("split", *QUARTILES), "split").select("split", "passengers", *SUMMARY)
 
 
+def count_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each value of the categorical features in both splits, with its survival rate in train.
+
+    A value without train passengers is one that no model can have learned.
+    """
+    passengers = read_passengers(spark, data_dir).withColumn("sex_pclass", sex_pclass().cast("string"))
+    values = passengers.select("*", stacked("feature", "value", {name: F.col(name) for name in COUNTED_FEATURES}))
+    return values.groupBy("feature", "value").agg(
+        F.count_if(is_train()).alias("train_passengers"),
+        F.count_if(is_test()).alias("test_passengers"),
+        F.avg("survived").alias("survival_rate"),
+    )
+
+
 def profile_features_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the numeric passenger features per split: exact moments and sketched quartiles."""
     passengers = read_passengers(spark, data_dir)

@@ -49,3 +49,12 @@ SELECT split, count(*) AS passengers, avg(x) AS mean_value, stddev_samp(x) AS st
     quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
     max(x) AS max_value
 FROM feature GROUP BY split"""
+
+COUNT_FEATURE_VALUES = f"""WITH {PASSENGERS},
+wide AS (
+    SELECT *, (pclass + CASE sex WHEN 'male' THEN 0 WHEN 'female' THEN 3 END)::text AS sex_pclass FROM passengers
+)
+SELECT feature, value, count(survived) AS train_passengers, count(*) - count(survived) AS test_passengers,
+    avg(survived) AS survival_rate
+FROM wide UNPIVOT INCLUDE NULLS (value FOR feature IN (sex, sex_pclass, embarked, title_group, deck, raw_prefix))
+GROUP BY feature, value"""

@@ -16,6 +16,18 @@ SELECT sex, pclass, survived, count(*) AS passengers, count(*) FILTER (NOT corre
 FROM ({EVALUATE_GROUP_RULE}) JOIN train_passengers USING (passenger_id, survived)
 GROUP BY sex, pclass, survived"""
 
+EVIDENCE_RELIABILITY = f"""WITH {PASSENGERS},
+judged AS (
+    SELECT by_pattern_or_age AS protected, pclass, survived,
+        avg(if(protected, survived, NULL)) OVER (PARTITION BY group_id {OTHERS}) AS rate
+    FROM train
+)
+SELECT protected, pclass,
+    CASE WHEN rate IS NULL THEN 'none' WHEN rate = 0 THEN 'all_died' WHEN rate = 1 THEN 'all_survived'
+         ELSE 'mixed' END AS verdict,
+    count(*) AS passengers, sum(survived)::bigint AS survivors, avg(survived) AS survival_rate
+FROM judged GROUP BY ALL"""
+
 # Follows ``filled`` and ``fold_members``.
 HYBRID_PREDICTIONS = f"""
 marked AS (

@@ -54,7 +54,8 @@ class KeyedTable:
         snapshot, changes = self._parts(batch)
         old, new = self._load("snapshots", snapshot), self._load("changes", changes)
         if wanted is not None:
-            old, new = (rows.join(wanted.select(*self.keys), self.keys, "left_semi") for rows in (old, new))
+            keys = wanted.select(*self.keys).distinct()
+            old, new = (rows.join(keys, self.keys, "left_semi") for rows in (old, new))
         kept = old.join(new.select(*self.keys), self.keys, "left_anti")
         latest = latest_per_key(new, self.keys, ["batch"]) if len(changes) > 1 else new
         return kept.unionByName(latest).drop("batch")

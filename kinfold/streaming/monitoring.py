@@ -81,23 +81,25 @@ def stream_daily_accuracy(
 ) -> DataFrame:
     """Monitor each submission's accuracy on the outcome reports of each UTC day."""
     output = JobOutput(spark, "stream_daily_accuracy", output_dir)
+    seen = KeyedTable(spark, output.path("reports"), TABLES["outcome_reports"], ["report_id"])
     daily = KeyedTable(spark, output.path("daily"), DAILY_ACCURACY, ["submission", "report_date"])
     accuracy = {"accuracy": F.col("correct") / F.col("reports")}
     submissions = read_submissions(spark, data_dir).withColumnRenamed("survived", "predicted")
     predictions = materialize(submissions, "predictions")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("reported_at") / SECONDS_PER_DAY).cast("int"))
 
     def merge(reports: DataFrame, batch: int) -> None:
+        # Unlike a streaming ``dropDuplicates``, this drops the copies of a report before they are shuffled.
+        first_seen = seen.upsert(reports.distinct().join(seen.before(batch, reports), seen.keys, "left_anti"), batch)
         # Counting per passenger first keeps the join balanced if one of them has most of the reports.
-        counted = reports.groupBy("passenger_id", "report_date", "survived").count()
+        counted = first_seen.groupBy("passenger_id", day.alias("report_date"), "survived").count()
         correct = F.when(F.col("survived") == F.col("predicted"), F.col("count")).otherwise(0)
         days = predictions.join(counted, "passenger_id").groupBy(*daily.keys)
         added = days.agg(F.sum("count").alias("reports"), F.sum(correct).alias("correct"))
         adjust_totals(daily, batch, accuracy, added)
 
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("reported_at") / SECONDS_PER_DAY).cast("int"))
     arrivals = stream_table(spark, data_dir, "outcome_reports", files_per_batch)
-    first_seen = arrivals.where(F.col("survived").isNotNull()).dropDuplicates(["report_id"])
-    drain_into(merge, first_seen.withColumn("report_date", day), output)
+    drain_into(merge, arrivals.where(F.col("survived").isNotNull()), output)
     return daily.read()
 
 

@@ -3,6 +3,9 @@ import os
 import pytest
 
 from kinfold.session import build_session
+from kinfold.sources.schemas import TABLES
+from tests.helpers import add_rows
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +25,24 @@ def medium_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """No passengers, scores or reports at all; just one candidate weighting."""
+    tables = dict.fromkeys(TABLES, ()) | {"weight_draws": [(0, 0.2, 0.2, 0.2, 0.2, 0.2)]}
+    return add_rows(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture
+def out(tmp_path):
+    """A job's output folder."""
+    return str(tmp_path / "out")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

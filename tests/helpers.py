@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -106,6 +107,24 @@ def read_report(output_dir):
     return "".join(part.read_text(encoding="utf-8") for part in parts).splitlines()
 
 
+def frame(result):
+    """A result with one row per passenger as a pandas table, indexed and sorted by id."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    return table.to_pandas().set_index("passenger_id", verify_integrity=True).sort_index()
+
+
+def fit_logistic(inputs, outcomes, cost):
+    """The penalised logistic optimum on one machine, as a function from inputs to probabilities."""
+    design = np.column_stack([inputs, np.ones(len(inputs))])
+    penalty = np.diag([1.0] * (design.shape[1] - 1) + [0.0])
+    weights = np.zeros(design.shape[1])
+    for _ in range(30):
+        probs = 1 / (1 + np.exp(-design @ weights))
+        hessian = cost * (design.T * probs * (1 - probs)) @ design + penalty
+        weights -= np.linalg.solve(hessian, cost * design.T @ (probs - np.asarray(outcomes)) + penalty @ weights)
+    return lambda rows: 1 / (1 + np.exp(-np.asarray(rows) @ weights[:-1] - weights[-1]))
+
+
 def _sorted_rows(table):
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
     return sorted(table.to_pylist(), key=lambda row: repr([row[name] for name in exact]))
