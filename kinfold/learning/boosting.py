@@ -1,6 +1,6 @@
-"""Gradient-boosted trees on the log loss. One Spark job is one round of every model and fold.
+"""Gradient-boosted trees on the log loss. One pass, a single Spark job, adds a tree to every model and fold.
 
-Growing a tree level by level would cost one job per level. Instead, successive trees overlap: a round
+Growing a tree level by level would cost one pass per level. Instead, successive trees overlap: a pass
 finishes one tree, adds a level to the next and starts another. Leaf values and the last split always
 follow the current residuals. The upper splits were chosen on residuals that lack at most ``depth - 1``
 trees, which the small learning rate keeps close to the current ones.
@@ -16,21 +16,19 @@ import numpy as np
 from kinfold.learning.blocks import Block, BlockFunction, hash_keys
 from kinfold.learning.encoding import Encoding
 from kinfold.learning.linear import sigmoid
-from kinfold.learning.profiles import ProfileTable, random_stream
+from kinfold.learning.profiles import SERIES, ProfileTable, random_stream
 from kinfold.learning.trees import level_nodes, node_members, summed_leaves
 from kinfold.session import concurrently
 
-# The profiles' scores are cached anew after this many rounds; each round applies the trees since then.
-ROUNDS_PER_CACHE = 20
-# Seeds are trained in this many series of jobs, so that executors have work while splits are chosen.
-SERIES = 3
+# The profiles' scores are cached anew after this many passes; each pass applies the trees since then.
+PASSES_PER_CACHE = 20
 # Curvature below this share of the total may be rounding error.
 NOISE_SHARE = 1e-5
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Second-order boosting: each round on ``row_share`` of the rows, each tree on ``input_share`` of the inputs.
+    """Second-order boosting: each pass on ``row_share`` of the rows, each tree on ``input_share`` of the inputs.
 
     ``l1`` and ``l2`` penalise leaf values. A leaf needs ``min_curvature`` and at least ``min_leaf`` rows.
     """
@@ -64,8 +62,8 @@ def fit_boosted_trees(
     return {name: {seed: boosters[name, seed].model() for seed in seeds} for name in models}
 
 
-class _Round(NamedTuple):
-    """What tasks need for one round of one booster: its uncached trees, its draw of rows and its open levels."""
+class _Pass(NamedTuple):
+    """What tasks need for one pass of one booster: its uncached trees, its draw of rows and its open levels."""
 
     recent: BlockFunction
     draw: tuple[slice, np.ndarray, float]
@@ -81,34 +79,34 @@ class _Booster:
         self.settings = settings
         self.fits = fits
         self.prior = prior
-        self.rounds = settings.trees + settings.depth - 1
+        self.passes = settings.trees + settings.depth - 1
         self.questions = np.zeros((settings.trees, len(prior), 2**settings.depth - 1), dtype=np.int16)
         self.leaves = np.zeros((settings.trees, len(prior), 2**settings.depth), dtype=np.float32)
-        self.keys = hash_keys(random, self.rounds)
+        self.keys = hash_keys(random, self.passes)
         used = max(1, int(settings.input_share * encoding.width))
         inputs = (random.choice(encoding.width, used, replace=False) for _ in range(settings.trees))
         self.allowed = [np.flatnonzero(np.isin(encoding.question_inputs, [-1, *own])) for own in inputs]
 
     def scorer(self, now: int) -> BlockFunction:
-        """The log-odds according to the trees that are finished before round ``now``."""
+        """The log-odds according to the trees that are finished before pass ``now``."""
         finished = slice(self._finished(now))
         return partial(_log_odds, self.prior, self.questions[finished], self.leaves[finished])
 
     def model(self) -> BlockFunction:
         """The probabilities according to all trees."""
-        return partial(_probabilities, self.scorer(self.rounds))
+        return partial(_probabilities, self.scorer(self.passes))
 
-    def work(self, cached: int, now: int) -> _Round:
-        """Round ``now``, given the scores from before round ``cached``."""
+    def work(self, cached: int, now: int) -> _Pass:
+        """Pass ``now``, given the scores from before pass ``cached``."""
         recent = slice(self._finished(cached), self._finished(now))
-        return _Round(
+        return _Pass(
             recent=partial(summed_leaves, self.questions[recent], self.leaves[recent]),
             draw=(self.fits, self.keys[[now]], self.settings.row_share),
             growing=[(self.questions[now - level], level) for level in self._open_levels(now)],
         )
 
     def grow(self, now: int, sums: np.ndarray) -> None:
-        """Split the open nodes by the ``sums`` of round ``now``, and give the oldest tree its leaves."""
+        """Split the open nodes by the ``sums`` of pass ``now``, and give the oldest tree its leaves."""
         root, rest = sums[:, :, :1], sums[:, :, 1:]
         noise = NOISE_SHARE * root[1, ..., :1] + 1e-9
         for level in self._open_levels(now):
@@ -142,13 +140,13 @@ class _Booster:
 
 def _boost(table: ProfileTable, boosters: Sequence[_Booster]) -> None:
     def active(now: int) -> list[tuple[int, _Booster]]:
-        return [(key, booster) for key, booster in enumerate(boosters) if now < booster.rounds]
+        return [(key, booster) for key, booster in enumerate(boosters) if now < booster.passes]
 
-    rounds = range(max(booster.rounds for booster in boosters))
-    for first in rounds[::ROUNDS_PER_CACHE]:
+    passes = range(max(booster.passes for booster in boosters))
+    for first in passes[::PASSES_PER_CACHE]:
         # Scoring from the plain table each time keeps the lineage short, should an executor be lost.
         with table.with_scores({f"scores_{key}": each.scorer(first) for key, each in active(first)}) as scored:
-            for now in rounds[first : first + ROUNDS_PER_CACHE]:
+            for now in passes[first : first + PASSES_PER_CACHE]:
                 work = {key: booster.work(first, now) for key, booster in active(now)}
                 for key, sums in scored.aggregate(partial(_residual_sums, work)).items():
                     boosters[key].grow(now, sums)
@@ -158,7 +156,7 @@ def _outcome_counts(block: Block) -> Iterator[tuple[int, np.ndarray]]:
     yield 0, np.array([~block.survived, block.survived], dtype=float) @ block.passengers.T
 
 
-def _residual_sums(work: Mapping[int, _Round], block: Block) -> Iterator[tuple[int, np.ndarray]]:
+def _residual_sums(work: Mapping[int, _Pass], block: Block) -> Iterator[tuple[int, np.ndarray]]:
     """Per booster, the residual and curvature of those who answer yes, shaped (2, fits, nodes, questions).
 
     The nodes are the root, then those of each open level except its first, which follows by subtraction.

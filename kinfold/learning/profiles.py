@@ -9,6 +9,7 @@ them for one fit at a time; here one Spark job gathers them for all folds and se
 the executors, and what travels depends on the size of the models, not on that of the data.
 """
 
+import gc
 import math
 import pickle
 import zlib
@@ -27,12 +28,14 @@ from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 from kinfold.learning.blocks import Block, BlockFunction, array_column, blocks_of
 from kinfold.learning.encoding import Encoding, input_columns, with_input_arrays
 from kinfold.operators.folds import Fit
-from kinfold.sources.workspace import materialize
+from kinfold.sources.workspace import checkpoint, materialize
 
 MIN_ROWS_PER_TASK = 500
 # A training task returns sums as large as the models, so it has to earn them with more rows.
-MIN_PROFILES_PER_TASK = 2_500
+MIN_PROFILES_PER_TASK = 1_500
 MAX_ROWS_PER_TASK = 250_000
+# Several seeds are trained in this many series of jobs, so that executors have work between the passes of each.
+SERIES = 3
 # No task, and no collected result, adds up the sums of more than this many partitions.
 FAN_IN = 16
 
@@ -70,8 +73,8 @@ class ProfileTable:
             F.xxhash64(*keys).alias("lot"), F.array(*counts).cast("array<float>").alias("passengers")
         )
         stored = materialize(with_input_arrays(grouped, encoding, *parts), "profiles")
-        partitions = task_count(train.sparkSession, stored.count(), MIN_PROFILES_PER_TASK)
-        rows = stored.repartition(partitions, "lot").sortWithinPartitions("lot")
+        partitions = task_count(train.sparkSession, stored.count(), MIN_PROFILES_PER_TASK * min(len(fits), SERIES))
+        rows = checkpoint(stored.repartition(partitions, "lot").sortWithinPartitions("lot"))
         return cls(rows, partitions, encoding, positions, train)
 
     def __enter__(self) -> Self:
@@ -122,11 +125,21 @@ def random_stream(settings: object, seed: int) -> np.random.Generator:
 def _task_sums(
     statistic: Statistic, encoding: Encoding, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    _prepare_worker()
     totals = _added(share for block in blocks_of(batches, encoding) for share in statistic(block))
     for key, total in totals.items():
         yield _packed(key, TaskContext.get().partitionId(), total)
 
 
+def _prepare_worker() -> None:
+    """Spare a Python worker two costs that would otherwise recur in each of thousands of short tasks."""
+    if not gc.get_freeze_count():
+        # The garbage collection after every task need not walk the loaded modules.
+        gc.freeze()
+        # Once it has freed a block this large, the allocator keeps smaller ones instead of returning them.
+        np.empty(2**24, dtype=np.uint8)
+
+
 def _merged(group: pa.Table, decide: Decision) -> pa.Table:
     ((key, total),) = _added(_unpacked(group)).items()
     return pa.table(_packed(key, group["part"][0].as_py(), decide(total)))

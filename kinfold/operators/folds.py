@@ -12,7 +12,7 @@ REPEATS = 3
 SEED = 42
 
 NO_FOLD = -1
-BANDS_PER_SHUFFLE_PARTITION = 16
+MIN_BAND_BITS = 8
 
 
 class Fit(NamedTuple):
@@ -62,7 +62,8 @@ def per_repeat(rows: DataFrame) -> DataFrame:
 def _first_lots(drawn: DataFrame, folds: int) -> DataFrame:
     """The lot with which each fold after the first begins. Lots are counted in bands; few bands are sorted."""
     partitions = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    band_bits = (partitions * BANDS_PER_SHUFFLE_PARTITION).bit_length()
+    # With more bands than shuffle partitions, a band is smaller than what any other task sorts.
+    band_bits = max(partitions.bit_length(), MIN_BAND_BITS)
     banded = drawn.withColumn("band", F.shiftright("lot", 64 - band_bits))
     stratum = ["survived", "repeat_no"]
     same_stratum = Window.partitionBy(*stratum)

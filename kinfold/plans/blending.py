@@ -40,16 +40,18 @@ def blend_stored_scores(
     blend = blending.best_draw(labelled, read_table(spark, data_dir, "weight_draws"))
 
     output = JobOutput(spark, "blend_stored_scores", output_dir)
-    result = output.publish(
+    result = output.write_table(
+        "result",
         test.select(
             "passenger_id",
             blend.prob().alias("prob"),
             decide(blend.prob()).alias("survived"),
             F.lit(blend.draw_id).cast("bigint").alias("draw_id"),
             F.lit(blend.accuracy).cast("double").alias("oof_accuracy"),
-        )
+        ),
     )
-    output.write_report(
+    output.publish(
+        result,
         winner={"draw_id": blend.draw_id, "oof_accuracy": blend.accuracy, **blend.weights},
         predictions=class_shares(result),
         correlation=correlations(out_of_fold, probabilities()),

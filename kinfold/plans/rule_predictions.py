@@ -41,8 +41,8 @@ def predict_any_other_rule(spark: SparkSession, data_dir: str, output_dir: str |
     survives = F.when(signal == NEUTRAL, F.col("protected")).otherwise(signal == 1)
 
     output = JobOutput(spark, "predict_any_other_rule", output_dir)
-    result = output.publish(signals.withColumn("survived", survives.cast("int")))
-    output.write_report(predictions=class_shares(result))
+    result = output.write_table("result", signals.withColumn("survived", survives.cast("int")))
+    output.publish(result, predictions=class_shares(result))
     return result
 
 
@@ -50,7 +50,8 @@ def _predict_from_unanimity(passengers: DataFrame, is_protected: Column, output:
     on_ticket, of_surname = ON_TICKET.everyone, OF_EXACT_SURNAME.everyone
     evidence = on_ticket.or_else(of_surname)
     by_default, survived = F.col("protected").cast("int"), predict_without_model(evidence)
-    result = output.publish(
+    result = output.write_table(
+        "result",
         with_evidence(passengers, is_protected, ON_TICKET, OF_EXACT_SURNAME).select(
             "passenger_id",
             "protected",
@@ -58,8 +59,8 @@ def _predict_from_unanimity(passengers: DataFrame, is_protected: Column, output:
             evidence.rate.alias("group_rate"),
             survived.alias("survived"),
             (survived != by_default).alias("flipped"),
-        )
+        ),
     )
     flips = change_counts(result.withColumn("by_default", by_default), "by_default", "survived")
-    output.write_report(flips=flips, predictions=class_shares(result))
+    output.publish(result, flips=flips, predictions=class_shares(result))
     return result

@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold.session import concurrently
 from kinfold.sources import files
 from kinfold.sources.workspace import new_folder
 
@@ -50,16 +51,18 @@ class JobOutput:
         """Store named numbers as a table of one row."""
         self.write_table(name, self._one_row(figures))
 
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the table ``result``, and their predictions as the CSV ``predictions``."""
-        result = self.write_table("result", rows)
-        self.write_csv("predictions", result.select("passenger_id", "survived").dropna())
-        return result
+    def publish(self, result: DataFrame, **report: Section) -> None:
+        """From the stored ``result``, write the CSV ``predictions`` and any ``report``.
 
-    def write_changes(self, corrected: DataFrame) -> None:
-        """Log the rows that a ``rule`` changed as the CSV ``changes``."""
-        changed = corrected.where(F.col("rule") != "none")
-        self.write_csv("changes", changed.withColumnRenamed("rule", "reason"))
+        If ``result`` names the ``rule`` behind each prediction, those it changed go to the CSV ``changes``.
+        """
+        writes = [partial(self.write_csv, "predictions", result.select("passenger_id", "survived").dropna())]
+        if "rule" in result.columns:
+            changed = result.where(F.col("rule") != "none").withColumnRenamed("rule", "reason")
+            writes.append(partial(self.write_csv, "changes", changed))
+        if report:
+            writes.append(partial(self.write_report, **report))
+        concurrently(self.spark, *writes)
 
     def write_report(self, **sections: Section) -> None:
         """Write a UTF-8 report with one line ``section: name=value, ...`` per row.

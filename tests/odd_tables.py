@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from tests.helpers import add_rows
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
-SURNAMES = ["", " ", "Ärd", "ÄRD", " ärd\t", " Ärd", "Masters", "O'Tu", "a|1", "a_1", "Long" * 900]
+SURNAMES = ["", " ", "Ärd", "ÄRD", " ärd\t", "\u00a0Ärd", "Masters", "O'Tu", "a|1", "a_1", "Long" * 900]
 TITLES = ["Mr", "Mr", "Mrs", "Miss", "Master", "Mlle", "the Countess", "Dr", "mr", "Mstr", "", " Ms "]
 PREFIXES = ["", "", "", "A/5. ", "a/5\t", " PC  ", "./ ", "öb "]
 # Sums of these are exact, so many votes land precisely on a threshold.

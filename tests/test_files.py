@@ -44,7 +44,7 @@ def test_ingestion_validates_every_line_and_a_rerun_doubles_nothing(spark, tmp_p
 
 
 def test_logs_are_written_as_utf8_and_damaged_ones_listed(spark, tmp_path, out):
-    log = ' fold "ä" \U0001f6a2\r\n \x00' * 10_000
+    log = ' fold "ä" \U0001f6a2\r\n\u2028\x00' * 10_000
     payloads = {"a/1.log": log.encode("utf-16"), "2.log": b"\xfe\xff", "3.log": b"\xff\xfe\x00\xd8", "4.log": None}
     result = ingestion.transcode_logs(spark, add_rows(tmp_path, log_files=payloads.items()), out)
     assert sorted(result.collect()) == [

@@ -15,8 +15,9 @@ def apply(spark, function, values, kind="string"):
 @pytest.mark.parametrize(
     ("function", "expected"),
     [
-        (text.surname, {"Ärd, Mr. A": "Ärd", "\t van Ek , Dr": "van Ek", ", Mr. A": "", " No Comma ": "No Comma"}),
-        (text.title, {"A, the Countess. B": "the Countess", "A,Mr, B.": "Mr", "A. B": "", "A, \tMs ": "Ms", "A,,B": ""}),
+        (text.surname, {"Ärd, Mr. A": "Ärd", "\t van Ek\u00a0, Dr": "van Ek", ", Mr. A": "", " No Comma ": "No Comma"}),
+        (text.title, {"A, the Countess. B": "the Countess", "A,Mr, B.": "Mr", "A, \tMs ": "Ms"}),
+        (text.title, {"A. B": "", "A,,B": ""}),
         (text.deck, {"B5 C7": "B", "T": "U", None: "U", "é1": "é", "t": "t"}),
         (text.ticket_prefix, {"a/5. 21": "A5", "21": "NONE", " 21 ": "NONE", "./\t3": "", " öb  2 3": "ÖB"}),
     ],
@@ -50,7 +51,7 @@ def test_definitions_of_protected_disagree_where_they_should(spark):
 
 
 def test_utf16_is_decoded_whole_or_not_at_all(spark):
-    log = "﻿ fold ä \U0001f6a2\r\n\x00￾" * 20_000
+    log = "\ufeff fold ä \U0001f6a2\r\n\x00\ufffe" * 20_000
     expected = {
         b"\xff\xfe" + log.encode("utf-16-le"): log,
         b"\xfe\xff" + log.encode("utf-16-be"): log,
