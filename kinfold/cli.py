@@ -49,7 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
-        _add_options(commands.add_parser(name, help=summary, description=description), job)
+        layout = argparse.RawDescriptionHelpFormatter
+        _add_options(commands.add_parser(name, help=summary, description=description, formatter_class=layout), job)
     return parser
 
 

@@ -84,8 +84,9 @@ def _newton(
             if objective > lowest[fit] * (1 + tolerance):
                 trials[fit] = (weights + best[fit]) / 2
                 continue
-            gradient = sums[-2] + penalty @ weights
-            step = np.linalg.solve(sums[:-2] + penalty + 1e-10 * np.eye(len(weights)), gradient)
+            gradient, hessian = sums[-2] + penalty @ weights, sums[:-2] + penalty
+            # Beside billions of passengers the penalty vanishes in rounding, and regressors may be collinear.
+            step = np.linalg.solve(hessian + np.diag(1e-10 + 1e-12 * hessian.diagonal()), gradient)
             if step @ gradient > tolerance * (1 + objective):
                 best[fit], lowest[fit], trials[fit] = weights, objective, weights - step
             else:

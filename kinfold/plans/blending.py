@@ -60,7 +60,11 @@ def blend_stored_scores(
 
 
 def score_weight_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every candidate weighting on every out-of-fold passenger and rank the candidates."""
+    """Score every candidate weighting on every out-of-fold passenger and rank the candidates.
+
+    One row per draw, with its ``correct`` predictions, ``accuracy`` and ``place``; the earlier draw wins a tie.
+    The spread shows how much the choice of weights matters.
+    """
     draws = read_table(spark, data_dir, "weight_draws")
     scored = blending.with_accuracy(draws, read_labelled_scores(spark, data_dir))
     ranked = number_rows(scored, [], [F.desc("correct"), "draw_id"], "place")
@@ -70,7 +74,11 @@ def score_weight_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_weight_search(
     spark: SparkSession, data_dir: str, draws: int = 20_000, seed: int = SEED
 ) -> DataFrame:
-    """Draw fresh weightings and give the weights of the one that is most accurate out-of-fold."""
+    """Draw fresh weightings and give the weights of the one that is most accurate out-of-fold.
+
+    Accuracy has no gradient, so the weights are searched at random. One row per model; the same ``seed`` gives
+    the same weights.
+    """
     blend = blending.search_weights(read_labelled_scores(spark, data_dir), STORED_MODELS, draws, seed)
     return spark.range(0, 1, numPartitions=1).select(
         stacked("model", "weight", {model: F.lit(weight) for model, weight in blend.weights.items()}),
@@ -80,7 +88,11 @@ def random_weight_search(
 
 
 def run_averaged_blend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pick the best candidate weights within each run, then average the runs' blends per test passenger."""
+    """Pick the best candidate weights within each run, then average the runs' blends per test passenger.
+
+    Averaging independent runs evens out the luck of each run's folds and weights. ``runs`` says how many scored
+    the passenger. Writes ``winners`` and ``report``.
+    """
     means = materialize(blending.mean_per_run(read_table(spark, data_dir, "fold_scores")), "run_means")
     draws = read_table(spark, data_dir, "weight_draws")
     labelled = means.join(read_labels(spark, data_dir), "passenger_id")
@@ -106,7 +118,11 @@ def run_averaged_blend(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stack_stored_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn a logistic meta-model from the out-of-fold scores and apply it to the test scores."""
+    """Learn a logistic meta-model from the out-of-fold scores and apply it to the test scores.
+
+    Unlike a vote, it can shift the models' probabilities and weigh one negatively. One row per test score;
+    ``report`` has the accuracy on the out-of-fold rows.
+    """
     scores = materialize(read_labelled_scores(spark, data_dir).drop("folds"), "labelled_scores")
     prob = fit_stack(scores, STORED_MODELS)
     output = JobOutput(spark, "stack_stored_scores", output_dir)
@@ -116,7 +132,10 @@ def stack_stored_scores(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def choose_blend_or_stack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose between the best weighted vote and a meta-model by accuracy; the vote wins a tie."""
+    """Choose between the best weighted vote and a meta-model by accuracy; the vote wins a tie.
+
+    One row per ``method``, 'blend' and 'stack', of which exactly one is ``chosen``.
+    """
     scores = materialize(read_labelled_scores(spark, data_dir).drop("folds"), "labelled_scores")
     blend = blending.best_draw(scores, read_table(spark, data_dir, "weight_draws"))
     measured = scores.agg(
@@ -134,12 +153,20 @@ def choose_blend_or_stack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try 40 thresholds on the equal vote out-of-fold; 0.5 stays unless another is strictly better."""
+    """Try 40 thresholds on the equal vote out-of-fold; 0.5 stays unless another is strictly better.
+
+    One row per threshold from 0.400 to 0.595, with the number of predicted survivors and the accuracy; exactly
+    one is ``chosen``.
+    """
     return sweep(read_labelled_scores(spark, data_dir).withColumn("prob", equal_vote()))
 
 
 def threshold_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune a threshold for each sex and class out-of-fold, and predict the test passengers with theirs."""
+    """Tune a threshold for each sex and class out-of-fold, and predict the test passengers with theirs.
+
+    The vote may lean differently in each segment. A segment keeps 0.5 unless another threshold is strictly
+    better, and also if train has nobody in it.
+    """
     passengers = read_passengers(spark, data_dir)
     train = passengers.where(is_train()).join(read_table(spark, data_dir, "oof_scores"), "passenger_id")
     chosen = sweep(train.withColumn("prob", equal_vote()), by=SEGMENT).where("chosen")

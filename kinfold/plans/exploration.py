@@ -27,7 +27,11 @@ SKETCH_BITS = 14
 
 
 def explore_group_evidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show how many labelled women and children share each test passenger's ticket and surname."""
+    """Show how many labelled women and children share each test passenger's ticket and surname.
+
+    One row per test passenger, with each count and survival rate. ``report`` sums up how many of them the rules
+    can reach at all.
+    """
     passengers = read_passengers(spark, data_dir)
     keys = materialize(_key_counts(passengers), "key_counts")
     JobOutput(spark, "explore_group_evidence", output_dir).write_report(
@@ -43,17 +47,27 @@ def explore_group_evidence(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def evidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count test passengers by the number of labelled women and children of their ticket or surname."""
+    """Count test passengers by the number of labelled women and children of their ticket or surname.
+
+    One row per ``kind`` of group and ``evidence_count``, zero included. It shows how often a rule would rest on
+    a single witness.
+    """
     return _histogram(_key_counts(read_passengers(spark, data_dir)))
 
 
 def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the tickets and surnames that train and test share, and the test passengers they reach."""
+    """Count the tickets and surnames that train and test share, and the test passengers they reach.
+
+    Group features can help only where the splits overlap. One row per ``kind`` of group.
+    """
     return _overlap(_key_counts(read_passengers(spark, data_dir)))
 
 
 def split_overlap_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct and shared tickets and surnames from sketches, without shuffling any key."""
+    """Estimate the distinct and shared tickets and surnames from sketches, without shuffling any key.
+
+    One row per ``kind`` of group. The standard error is under 1% of ``all_keys``.
+    """
 
     def sketch(key: str, side: Column) -> Column:
         return F.hll_sketch_agg(F.when(side, F.xxhash64(key)), SKETCH_BITS)
@@ -74,7 +88,11 @@ def split_overlap_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_ticket_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List and number the members of every ticket that occurs in both splits, train members first."""
+    """List and number the members of every ticket that occurs in both splits, train members first.
+
+    These are the bookings through which a known outcome reaches a test passenger. Each row also has the
+    ticket's size in either split.
+    """
     passengers = read_passengers(spark, data_dir)
     details = ("split", "full_name", "sex", "age", "survived", "train_members", "test_members")
     roster = (
@@ -88,7 +106,10 @@ def shared_ticket_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def solo_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give survival by sex and class among passengers alone in their group, whom no evidence reaches."""
+    """Give survival by sex and class among passengers alone in their group, whom no evidence reaches.
+
+    For them a rule can only fall back on its default, so these rates show how good that default is.
+    """
     members = with_group_id(read_passengers(spark, data_dir)).where(F.col("booking_size") == 1)
     # In a group of one, any aggregate of a column is that member's value, so no join back is needed.
     only_member = [F.max(name).alias(name) for name in ("sex", "pclass", "survived")]
@@ -97,7 +118,10 @@ def solo_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_protected_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count where the five definitions of 'woman or child' disagree, and how those passengers fared."""
+    """Count where the five definitions of 'woman or child' disagree, and how those passengers fared.
+
+    One row per combination of the five flags that occurs.
+    """
     flags = [definition().alias(definition.__name__) for definition in protected.DEFINITIONS]
     combinations = read_passengers(spark, data_dir).groupBy(*flags)
     return combinations.agg(
@@ -108,7 +132,11 @@ def compare_protected_definitions(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def describe_group_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the group survival feature per split with exact quartiles, to expose a shift."""
+    """Summarise the group survival feature per split with exact quartiles, to expose a shift.
+
+    Train passengers leave themselves out of their group and test passengers do not, so the two distributions
+    can differ.
+    """
     feature = group_survival(spark, data_dir).select("split", F.col("group_survival").alias("value"))
     values = materialize(feature, "group_survival")
     quantiles = exact_quantiles(value_counts(values, ["split"]), ["split"], list(QUARTILES.values()))
@@ -132,7 +160,11 @@ def count_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_features_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the numeric passenger features per split: exact moments and sketched quartiles."""
+    """Profile the numeric passenger features per split: exact moments and sketched quartiles.
+
+    One row per split and feature. Nothing is filled, so ``missing`` shows how much imputation will have to
+    supply.
+    """
     passengers = read_passengers(spark, data_dir)
     features = {name: F.col(name).cast("double") for name in ("age", "fare", "family_size")}
     features["fare_per_person"] = F.col("fare") / TICKET.size

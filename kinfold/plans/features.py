@@ -17,52 +17,81 @@ ONE_HOT_FEATURES = ("sex", "embarked", "title_group", "deck")
 
 
 def features_basic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the 16 basic features: filled gaps, fares, family sizes and the ticket's survival rate."""
+    """Store the 16 basic features: filled gaps, fares, family sizes and the ticket's survival rate.
+
+    One row per passenger. Fill values come from train only. Writes the table ``features``, divided by split.
+    """
     rows = features.basic_features(read_passengers(spark, data_dir))
     return _store(JobOutput(spark, "features_basic", output_dir), rows, features.BASIC)
 
 
 def features_grouped(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the 21 main features, with interactions and group survival by ticket, else surname."""
+    """Store the 21 main features, with interactions and group survival by ticket, else surname.
+
+    One row per passenger. Fill values and common ticket prefixes come from train only. Writes the table
+    ``features``, divided by split.
+    """
     rows = features.grouped_features(read_passengers(spark, data_dir))
     return _store(JobOutput(spark, "features_grouped", output_dir), rows, features.GROUPED)
 
 
 def features_core(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the nine features of the final ensemble, which leave out those that repeat each other."""
+    """Store the nine features of the final ensemble, which leave out those that repeat each other.
+
+    One row per passenger, whose own outcome never enters it. Writes the table ``features``, divided by split.
+    """
     rows = features.core_features(read_passengers(spark, data_dir))
     return _store(JobOutput(spark, "features_core", output_dir), rows, features.CORE)
 
 
 def features_any_other(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the 22 features whose group signals say whether any other member survived."""
+    """Store the 22 features whose group signals say whether any other member survived.
+
+    A signal is 1 if any did, 0 if all died and 0.5 without others. Writes the table ``features``, divided by
+    split.
+    """
     rows = features.any_other_features(read_passengers(spark, data_dir))
     return _store(JobOutput(spark, "features_any_other", output_dir), rows, features.ANY_OTHER)
 
 
 def features_learned_age(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the 21 main features with missing ages predicted by a forest instead of medians."""
+    """Store the 21 main features with missing ages predicted by a forest instead of medians.
+
+    Ages are learned on both splits, without outcomes. Writes the table ``features``, divided by split.
+    """
     passengers = read_passengers(spark, data_dir)
     rows = features.learned_age_features(passengers, with_learned_age(passengers))
     return _store(JobOutput(spark, "features_learned_age", output_dir), rows, features.GROUPED)
 
 
 def parse_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each name into surname and title, and merge rare titles under both synonym schemes."""
+    """Split each name into surname and title, and merge rare titles under both synonym schemes.
+
+    Surnames link families, and titles tell age and standing. ``surname_key`` is the lower-cased surname. No
+    name gives a null.
+    """
     title_basic = text.merge_synonyms(F.col("title"), text.BASIC_TITLES).alias("title_basic")
     passengers = read_passengers(spark, data_dir)
     return passengers.select("passenger_id", "surname", "surname_key", "title", "title_group", title_basic)
 
 
 def collapse_rare_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the ticket prefixes that are too rare in train to learn from into one category."""
+    """Merge the ticket prefixes that are too rare in train to learn from into one category.
+
+    One row per passenger, with the ``raw_prefix``, its ``train_count`` and the resulting ``ticket_prefix``,
+    which is 'RARE' below five.
+    """
     passengers = read_passengers(spark, data_dir)
     rows = with_common_prefix(passengers, passengers)
     return rows.select("passenger_id", "split", "raw_prefix", "train_count", "ticket_prefix")
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode sex, port, title and deck as a sparse 0/1 vector over the categories seen in train."""
+    """Encode sex, port, title and deck as a sparse 0/1 vector over the categories seen in train.
+
+    ``width`` is the vector's length and ``active`` lists where it is 1. A category that train lacks switches
+    nothing on.
+    """
     passengers = read_passengers(spark, data_dir)
     vocabulary = fit_vocabulary(passengers.where(is_train()), ONE_HOT_FEATURES)
     encoded = with_one_hot(passengers, vocabulary, ONE_HOT_FEATURES)
@@ -70,13 +99,21 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale age, fare and family size of held-out passengers with statistics of the other folds."""
+    """Scale age, fare and family size of held-out passengers with statistics of the other folds.
+
+    Nothing of the own fold enters, just as for unseen data. One row per passenger and repeat of the stored
+    folds; a missing value stays null.
+    """
     scaled = standardize_held_out(read_folded_passengers(spark, data_dir), ["age", "fare", "family_size"])
     return scaled.select("passenger_id", "repeat_no", "fold_no", "age_z", "fare_z", "family_size_z")
 
 
 def repeated_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the train passengers into five outcome-balanced folds, three times over and repeatably."""
+    """Deal the train passengers into five outcome-balanced folds, three times over and repeatably.
+
+    One row per passenger and repeat. Repeats are shuffled independently, so averaging over them evens out a
+    lucky split.
+    """
     assigned = per_repeat(with_folds(read_labels(spark, data_dir)))
     return assigned.select("passenger_id", "repeat_no", "survived", "fold_no")
 

@@ -25,7 +25,11 @@ from kinfold.sources.workspace import materialize
 
 
 def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each passenger in a ticket or family group, with the group sizes and the fare per person."""
+    """Put each passenger in a ticket or family group, with the group sizes and the fare per person.
+
+    The group is the ticket if anyone shares it, else those of the same surname, class and port. Sizes count
+    both splits.
+    """
     members = with_group_id(read_passengers(spark, data_dir))
     return with_totals(members, members, COMPOSITE).select(
         "passenger_id",
@@ -57,14 +61,22 @@ def group_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def any_other_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether any other member of each passenger's family or ticket survived, apart and combined."""
+    """Say whether any other member of each passenger's family or ticket survived, apart and combined.
+
+    A signal is 1 if any did, 0 if all died and 0.5 without others. A family is the namesakes who paid the same
+    fare.
+    """
     passengers = read_passengers(spark, data_dir)
     signals = [signal.alias(name) for name, signal in any_other_signals().items()]
     return with_totals(passengers, passengers, FAMILY, TICKET).select("passenger_id", *signals)
 
 
 def group_evidence_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate outcomes and their unanimity per ticket, per surname and per surname within a class."""
+    """Tabulate outcomes and their unanimity per ticket, per surname and per surname within a class.
+
+    One row per ``kind`` and ``group_key`` in train. The ``verdict`` on its women and children is what the
+    correction rules act on.
+    """
     keys = {
         "ticket": F.col("ticket"),
         "surname": F.col("surname_key"),
@@ -84,7 +96,11 @@ def group_evidence_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_safe_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each held-out passenger the outcomes of their group's women and children in the other folds."""
+    """Give each held-out passenger the outcomes of their group's women and children in the other folds.
+
+    This is the evidence that a rule would have had for unseen passengers. One row per passenger and repeat of
+    the stored folds.
+    """
     train = group_members(read_passengers(spark, data_dir)).where(is_train())
     members = train.select("passenger_id", "survived", "group_id", "protected")
     folded = materialize(members.join(read_folds(spark, data_dir), "passenger_id"), "members")
@@ -121,7 +137,11 @@ def fold_safe_group_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_travel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow shared tickets and families to whole travel groups and encode their other members' outcomes."""
+    """Follow shared tickets and families to whole travel groups and encode their other members' outcomes.
+
+    A party may span several tickets and surnames, linked by a chain of any length. One row per passenger;
+    ``group_root`` is the group's smallest id.
+    """
     grouped = with_travel_group(read_passengers(spark, data_dir))
     members = materialize(grouped.select("passenger_id", "survived", "travel_group"), "members")
     party = Grouping("group", ("travel_group",))

@@ -23,20 +23,31 @@ from kinfold.sources.workspace import materialize
 
 
 def fit_fill_medians(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the train medians of age and fare at every level, so that later scoring needs no refit."""
+    """Store the train medians of age and fare at every level, so that later scoring needs no refit.
+
+    One row per feature, level and group, with 0 or '*' in the columns that the level ignores. Writes the table
+    ``medians``.
+    """
     train = read_train_passengers(spark, data_dir)
     medians = fit_medians(train, [AGE_BY_LEVELS, AGE_BY_TITLE, FARE_BY_CLASS])
     return JobOutput(spark, "fit_fill_medians", output_dir).write_table("medians", medians)
 
 
 def impute_age_by_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each missing age from the most specific train group with known ages, and name that level."""
+    """Fill each missing age from the most specific train group with known ages, and name that level.
+
+    The levels are class with sex and title, then class with sex, then everyone. Medians are exact and never
+    include test ages.
+    """
     filled = filled_from_train(read_passengers(spark, data_dir), [AGE_BY_LEVELS])
     return filled.select("passenger_id", "split", "age", F.col("age_source").alias("source"))
 
 
 def impute_fare_and_port(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill fares by class and by overall median, and ports by mode and by constant, side by side."""
+    """Fill fares by class and by overall median, and ports by mode and by constant, side by side.
+
+    One row per passenger, to show how much the choice of strategy matters. Known values stay in every column.
+    """
     passengers = read_passengers(spark, data_dir)
     overall = fit_medians(passengers, [FARE_OVERALL]).select("median_value").scalar()
     return filled_from_train(passengers, [FARE_BY_CLASS]).select(
@@ -49,13 +60,21 @@ def impute_fare_and_port(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_age_by_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn age from class, sex, title, relatives and fare, and fill missing ages with the estimate."""
+    """Learn age from class, sex, title, relatives and fare, and fill missing ages with the estimate.
+
+    One row per passenger. ``predicted_age`` is given for known ages too, so that the model's error can be
+    measured.
+    """
     aged = with_learned_age(read_passengers(spark, data_dir))
     return aged.select("passenger_id", "imputed", "predicted_age", "age")
 
 
 def impute_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill ages and fares with sketched medians, which are within 0.1% of the middle rank."""
+    """Fill ages and fares with sketched medians, which are within 0.1% of the middle rank.
+
+    It takes one shuffle where exact medians take several. One row per passenger, with flags for what was
+    filled.
+    """
     passengers = read_passengers(spark, data_dir)
     medians = materialize(fit_approximate_medians(passengers.where(is_train()), STANDARD_FILLS), "medians")
     filled = fill_from_medians(passengers, medians, STANDARD_FILLS)

@@ -19,7 +19,11 @@ LABELLED_PASSENGERS = (
 
 
 def ingest_manifest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate delivered CSV lines; store the good records by split and quarantine the others."""
+    """Validate delivered CSV lines; store the good records by split and quarantine the others.
+
+    One row per record line, whose ``status`` is 'ok' or names the first fault. Repeated deliveries count once.
+    Writes the tables ``passengers`` and ``quarantine``.
+    """
     lines = read_table(spark, data_dir, "manifest_lines").distinct()
     records = materialize(parse_manifest_lines(lines), "records")
     is_ok = F.col("status") == "ok"

@@ -14,7 +14,10 @@ from kinfold.sources.tables import read_labelled_scores, read_labels, read_table
 
 
 def store_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the out-of-fold and test probabilities to one store, divided by model, and read it back."""
+    """Write the out-of-fold and test probabilities to one store, divided by model, and read it back.
+
+    One row per passenger and model. In the table ``scores`` a single model can be read or replaced alone.
+    """
     train = read_table(spark, data_dir, "oof_scores").drop("folds").withColumn("split", F.lit("train"))
     test = read_table(spark, data_dir, "test_scores").withColumn("split", F.lit("test"))
     path = JobOutput(spark, "store_model_scores", output_dir).path("scores")
@@ -23,21 +26,30 @@ def store_model_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def average_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the per-fit probabilities that arrived into one per passenger, run and model."""
+    """Average the per-fit probabilities that arrived into one per passenger, run and model.
+
+    Retried fits count once and lost ones not at all; ``fits`` says how many went into each mean.
+    """
     means = mean_per_run(read_table(spark, data_dir, "fold_scores"))
     by_model = means.select("*", stacked("model", "prob", probabilities()))
     return by_model.select("passenger_id", "run_no", "model", "fits", "prob")
 
 
 def fold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's held-out accuracy in every fold of every repeat and run."""
+    """Give each model's held-out accuracy in every fold of every repeat and run.
+
+    The spread between folds shows whether a gap between two models is more than noise.
+    """
     scores = read_table(spark, data_dir, "fold_scores").distinct()
     held_out = scores.join(read_labels(spark, data_dir), "passenger_id")
     return metrics.accuracy_by_model(held_out, probabilities(), by=["run_no", "repeat_no", "fold_no"])
 
 
 def run_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise how much each model's out-of-fold accuracy varies between independent runs."""
+    """Summarise how much each model's out-of-fold accuracy varies between independent runs.
+
+    One row per model, with the mean, population standard deviation and range of its runs' accuracies.
+    """
     means = mean_per_run(read_table(spark, data_dir, "fold_scores"))
     held_out = means.join(read_labels(spark, data_dir), "passenger_id")
     by_run = metrics.accuracy_by_model(held_out, probabilities(), by=["run_no"])
@@ -47,16 +59,25 @@ def run_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the models and their equal vote by out-of-fold accuracy, and mark the best single model."""
+    """Rank the models and their equal vote by out-of-fold accuracy, and mark the best single model.
+
+    A blend is worth its cost only if it beats that model. Ties keep the order of the score columns.
+    """
     contenders = probabilities() | {"equal_vote": equal_vote()}
     return metrics.leaderboard(read_labelled_scores(spark, data_dir), contenders, singles=STORED_MODELS)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's out-of-fold precision, recall and F1 per outcome, with their averages."""
+    """Give each model's out-of-fold precision, recall and F1 per outcome, with their averages.
+
+    Accuracy alone hides whether a model misses survivors or invents them. A division by zero gives 0.
+    """
     return metrics.precision_and_recall(read_labelled_scores(spark, data_dir), probabilities())
 
 
 def model_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the models' out-of-fold probabilities: the less alike, the more a blend can gain."""
+    """Correlate the models' out-of-fold probabilities: the less alike, the more a blend can gain.
+
+    One row per ordered pair of models; the correlation is null if either is constant.
+    """
     return metrics.correlations(read_table(spark, data_dir, "oof_scores"), probabilities())

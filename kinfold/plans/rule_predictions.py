@@ -16,7 +16,11 @@ from kinfold.sources.tables import read_passengers
 def predict_group_rule_by_name(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict from unanimous ticket, else surname, evidence; a boy has 'Master' anywhere in the name."""
+    """Predict from unanimous ticket, else surname, evidence; a boy has 'Master' anywhere in the name.
+
+    A baseline for the models. One row per test passenger; ``flipped`` marks those whom their group overruled.
+    Writes ``predictions`` and ``report``.
+    """
     output = JobOutput(spark, "predict_group_rule_by_name", output_dir)
     return _predict_from_unanimity(read_passengers(spark, data_dir), protected.by_name(), output)
 
@@ -24,13 +28,19 @@ def predict_group_rule_by_name(
 def predict_group_rule_by_title(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict from unanimous ticket, else surname, evidence; a boy has the title 'Master'."""
+    """Predict from unanimous ticket, else surname, evidence; a boy has the title 'Master'.
+
+    As ``predict_group_rule_by_name``, but a surname such as 'Masters' makes nobody a boy.
+    """
     output = JobOutput(spark, "predict_group_rule_by_title", output_dir)
     return _predict_from_unanimity(read_passengers(spark, data_dir), protected.by_title(), output)
 
 
 def predict_any_other_rule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict survival if any labelled relative or ticket mate survived; without any, go by sex and title."""
+    """Predict survival if any labelled relative or ticket mate survived; without any, go by sex and title.
+
+    One row per test passenger, with the ``group_signal`` behind it. Writes ``predictions`` and ``report``.
+    """
     passengers = read_passengers(spark, data_dir)
     signals = with_totals(passengers.where(is_test()), passengers, FAMILY, TICKET).select(
         "passenger_id",

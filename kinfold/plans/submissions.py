@@ -13,7 +13,11 @@ from kinfold.sources.workspace import materialize
 
 
 def export_submissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one CSV folder per submission, read them back and give their sizes, class shares and gaps."""
+    """Write one CSV folder per submission, read them back and give their sizes, class shares and gaps.
+
+    Ids that are not test passengers are left out and counted, as are test passengers without a prediction.
+    Writes ``submissions``.
+    """
     test = read_table(spark, data_dir, "test_passengers").select("passenger_id", F.lit(True).alias("known"))
     matched = materialize(read_submissions(spark, data_dir).join(test, "passenger_id", "left"), "matched")
     output = JobOutput(spark, "export_submissions", output_dir)
@@ -37,7 +41,11 @@ def export_submissions(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def compare_two_submissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show the test passengers on whom submissions 'baseline' and 'revised' disagree."""
+    """Show the test passengers on whom submissions 'baseline' and 'revised' disagree.
+
+    Each row has both predictions and the passenger's details. ``report`` lists the same as text, after the
+    totals.
+    """
     predictions = _side_by_side(spark, data_dir, "baseline", "revised")
     details = ("full_name", "sex", "age", "pclass", "ticket", "sibsp", "parch")
     differing = predictions.where(F.col("baseline") != F.col("revised")).join(
@@ -50,7 +58,11 @@ def compare_two_submissions(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def compare_three_submissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Trace each difference from 'baseline' to the new model, 'candidate', or to its revision, 'revised'."""
+    """Trace each difference from 'baseline' to the new model, 'candidate', or to its revision, 'revised'.
+
+    One row per test passenger whom all three predict and on whom they disagree. ``report`` lists them after the
+    counts by direction.
+    """
     rivals = ("candidate", "revised")
     changes = _side_by_side(spark, data_dir, "baseline", *rivals).withColumns(
         {f"{name}_change": direction(F.col("baseline"), F.col(name)) for name in rivals}
@@ -67,7 +79,10 @@ def compare_three_submissions(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every submission against the latest reported outcomes; a missing prediction is an error."""
+    """Score every submission against the latest reported outcomes; a missing prediction is an error.
+
+    One row per submission, with its errors in either direction.
+    """
     outcomes = latest_outcomes(read_table(spark, data_dir, "outcome_reports"))
     return score_against(read_submissions(spark, data_dir), outcomes, by=["submission"])
 

@@ -31,7 +31,10 @@ SECONDS_PER_DAY = 86_400
 def stream_ticket_evidence(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each ticket's outcome counts current; a revised report takes the earlier one's place."""
+    """Keep each ticket's outcome counts current; a revised report takes the earlier one's place.
+
+    Returns the stored table ``evidence``: one row per ticket with a labelled passenger, with its ``verdict``.
+    """
     output = JobOutput(spark, "stream_ticket_evidence", output_dir)
     labels = KeyedTable(spark, output.path("labels"), REPORTED_LABELS, ["passenger_id"])
     evidence = KeyedTable(spark, output.path("evidence"), TICKET_EVIDENCE, ["ticket"])
@@ -55,7 +58,10 @@ def stream_ticket_evidence(
 def stream_cv_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Track each model's out-of-fold accuracy per run while the scores of single fits come in."""
+    """Track each model's out-of-fold accuracy per run while the scores of single fits come in.
+
+    Retried fits count once, however late they come. Returns the stored table ``progress``.
+    """
     output = JobOutput(spark, "stream_cv_progress", output_dir)
     means = KeyedTable(spark, output.path("means"), RUNNING_MEANS, ["passenger_id", "run_no"])
     progress = KeyedTable(spark, output.path("progress"), PROGRESS, ["run_no", "model"])
@@ -79,7 +85,11 @@ def stream_cv_progress(
 def stream_daily_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Monitor each submission's accuracy on the outcome reports of each UTC day."""
+    """Monitor each submission's accuracy on the outcome reports of each UTC day.
+
+    A report counts on the day it was made, however late it arrives and even if it is revised. Returns the
+    stored table ``daily``.
+    """
     output = JobOutput(spark, "stream_daily_accuracy", output_dir)
     seen = KeyedTable(spark, output.path("reports"), TABLES["outcome_reports"], ["report_id"])
     daily = KeyedTable(spark, output.path("daily"), DAILY_ACCURACY, ["submission", "report_date"])

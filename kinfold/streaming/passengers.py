@@ -54,7 +54,11 @@ def stream_manifest_upsert(
 def stream_score_passengers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Predict arriving passengers from stored scores, and correct them at once from ticket evidence."""
+    """Predict arriving passengers from stored scores, and correct them at once from ticket evidence.
+
+    A woman or child dies if all those known on their ticket did. Each passenger is appended once to the table
+    ``predictions``, which is returned.
+    """
     output = JobOutput(spark, "stream_score_passengers", output_dir)
     is_protected = protected.by_title_or_age()
     train = tables.read_train_passengers(spark, data_dir).withColumn("protected", is_protected)

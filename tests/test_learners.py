@@ -151,6 +151,20 @@ def test_neither_many_partitions_nor_a_lost_cache_change_the_models(spark, peopl
     assert np.allclose(again[PROBS], scores[PROBS], atol=1e-4)
 
 
+def test_models_stay_sound_when_the_profiles_stand_for_a_trillion_passengers(spark, people, scores, monkeypatch):
+    count = ProfileTable.count
+
+    def count_many_times_over(*arguments):
+        table = count(*arguments)
+        many = F.transform("passengers", lambda passengers: (passengers * 2.5e8).cast("float"))
+        return replace(table, rows=table.rows.withColumn("passengers", many))
+
+    monkeypatch.setattr(ProfileTable, "count", count_many_times_over)
+    found = frame(cross_validate(stored(spark, people), replace(STUDY, features=FEATURES.without("fare"))))
+    for prob in PROBS:
+        assert error(found[prob], people) < error(scores[prob], people) + 0.02, prob
+
+
 def test_copies_of_passengers_add_counts_but_no_profiles(spark, people):
     train, fits = stored(spark, people).dropna(subset="survived"), fits_of(3, 1)
     encoding = fit_encoding(train, FEATURES, fits)
