@@ -28,16 +28,25 @@ SEGMENT = ["sex", "pclass"]
 
 
 def blend_stored_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scores_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scores_dir: str | None = None,
+    draws: int | None = None,
 ) -> DataFrame:
     """Pick the candidate weights that are most accurate out-of-fold and blend the test scores with them.
 
     The two score tables come from ``scores_dir``, such as the output of ``train_base_models``, if given.
+    The candidates are the table ``weight_draws``, or that many fresh ``draws``. Writes ``predictions``, and a
+    ``report`` with the winning weights and the models' correlations.
     """
     out_of_fold = read_table(spark, scores_dir or data_dir, "oof_scores")
     test = read_table(spark, scores_dir or data_dir, "test_scores")
     labelled = out_of_fold.join(read_labels(spark, data_dir), "passenger_id")
-    blend = blending.best_draw(labelled, read_table(spark, data_dir, "weight_draws"))
+    if draws:
+        blend = blending.search_weights(labelled, STORED_MODELS, draws, SEED)
+    else:
+        blend = blending.best_draw(labelled, read_table(spark, data_dir, "weight_draws"))
 
     output = JobOutput(spark, "blend_stored_scores", output_dir)
     result = output.write_table(

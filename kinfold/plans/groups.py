@@ -121,7 +121,8 @@ def fold_safe_group_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     Leaving one out hides a passenger's own outcome but not that of their fold mates. The gap between
     the two columns is what leaks into cross-validation.
     """
-    rows = members = read_folded_passengers(spark, data_dir)
+    columns = ("passenger_id", "survived", "folds", "ticket", "surname", "surname_key")
+    rows = members = materialize(read_folded_passengers(spark, data_dir).select(*columns), "members")
     for grouping in (TICKET, SURNAME):
         rows = grouping.attach(rows, grouping.totals(members, fits_of()))
     on_ticket, bearers = TICKET.other_folds(), SURNAME.other_folds()

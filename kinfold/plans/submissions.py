@@ -1,5 +1,7 @@
 """Jobs that export, compare and score prediction sets. Predictions are always matched by id."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from kinfold.operators.metrics import change_counts, score_against
 from kinfold.operators.versions import latest_outcomes
 from kinfold.sources import schemas
 from kinfold.sources.outputs import JobOutput
-from kinfold.sources.tables import read_submissions, read_table, read_test_passengers
+from kinfold.sources.tables import read_submission_rows, read_submissions, read_table, read_test_passengers
 from kinfold.sources.workspace import materialize
 
 
@@ -40,13 +42,19 @@ def export_submissions(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def compare_two_submissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show the test passengers on whom submissions 'baseline' and 'revised' disagree.
+def compare_two_submissions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    baseline: str = "baseline",
+    revised: str = "revised",
+) -> DataFrame:
+    """Show the test passengers on whom the submissions ``baseline`` and ``revised`` disagree.
 
     Each row has both predictions and the passenger's details. ``report`` lists the same as text, after the
     totals.
     """
-    predictions = _side_by_side(spark, data_dir, "baseline", "revised")
+    predictions = _side_by_side(spark, data_dir, baseline=baseline, revised=revised)
     details = ("full_name", "sex", "age", "pclass", "ticket", "sibsp", "parch")
     differing = predictions.where(F.col("baseline") != F.col("revised")).join(
         read_test_passengers(spark, data_dir).select("passenger_id", *details), "passenger_id"
@@ -57,14 +65,21 @@ def compare_two_submissions(spark: SparkSession, data_dir: str, output_dir: str
     return result
 
 
-def compare_three_submissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Trace each difference from 'baseline' to the new model, 'candidate', or to its revision, 'revised'.
+def compare_three_submissions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    baseline: str = "baseline",
+    candidate: str = "candidate",
+    revised: str = "revised",
+) -> DataFrame:
+    """Trace each difference from ``baseline`` to the new model, ``candidate``, or to its revision, ``revised``.
 
     One row per test passenger whom all three predict and on whom they disagree. ``report`` lists them after the
     counts by direction.
     """
     rivals = ("candidate", "revised")
-    changes = _side_by_side(spark, data_dir, "baseline", *rivals).withColumns(
+    changes = _side_by_side(spark, data_dir, baseline=baseline, candidate=candidate, revised=revised).withColumns(
         {f"{name}_change": direction(F.col("baseline"), F.col(name)) for name in rivals}
     )
     differing = changes.where((F.col("candidate_change") != "same") | (F.col("revised_change") != "same"))
@@ -114,8 +129,11 @@ def submission_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _side_by_side(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """One column per named submission, for the ids that all of them predict."""
-    rows = read_table(spark, data_dir, "submissions").where(F.col("submission").isin(*names))
-    columns = [F.max(F.when(F.col("submission") == name, F.col("survived"))).alias(name) for name in names]
-    return rows.groupBy("passenger_id").agg(*columns).dropna()
+def _side_by_side(spark: SparkSession, data_dir: str, **submissions: str) -> DataFrame:
+    """One column per submission, for the ids that all of them predict."""
+    parts = [
+        read_submission_rows(spark, data_dir, submission).withColumn("role", F.lit(role))
+        for role, submission in submissions.items()
+    ]
+    columns = [F.max(F.when(F.col("role") == role, F.col("survived"))).alias(role) for role in submissions]
+    return reduce(DataFrame.union, parts).groupBy("passenger_id").agg(*columns).dropna()

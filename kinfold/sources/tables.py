@@ -102,9 +102,19 @@ def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "submissions").distinct()
 
 
-def read_submission(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One earlier prediction set as ``passenger_id`` and ``survived``, without repeated rows."""
-    rows = read_table(spark, data_dir, "submissions").where(F.col("submission") == name)
+def read_submission_rows(spark: SparkSession, data_dir: str, submission: str) -> DataFrame:
+    """``passenger_id`` and ``survived`` of one prediction set, repeated rows included.
+
+    ``submission`` is a name in the table ``submissions`` or, if it has a slash, the path of a prediction file.
+    """
+    if "/" in submission:
+        return _read_file(spark, submission, schemas.PREDICTIONS)
+    return read_table(spark, data_dir, "submissions").where(F.col("submission") == submission).drop("submission")
+
+
+def read_submission(spark: SparkSession, data_dir: str, submission: str) -> DataFrame:
+    """As :func:`read_submission_rows`, with one row per id."""
+    rows = read_submission_rows(spark, data_dir, submission)
     # Grouping by id alone leaves the rows partitioned for the joins that follow.
     return rows.groupBy("passenger_id").agg(F.max("survived").alias("survived"))
 

@@ -32,6 +32,12 @@ def test_the_search_keeps_the_first_best_of_all_draws(spark, data_dir):
     assert set(zip(found.passengers, found.accuracy)) == {(len(scores), accuracies.max())}
 
 
+def test_stored_scores_can_be_blended_with_fresh_draws(spark, odd_dir):
+    weights = blending.random_weight_search(spark, odd_dir, draws=100).toPandas().weight.to_numpy()
+    test = frame(read_table(spark, odd_dir, "test_scores"))
+    assert np.allclose(frame(blending.blend_stored_scores(spark, odd_dir, draws=100)).prob, test[PROBS] @ weights)
+
+
 def test_too_many_candidates_for_one_broadcast_are_scored_in_parts(spark, odd_dir, monkeypatch):
     monkeypatch.setattr("kinfold.operators.blending.MAX_BROADCAST_DRAWS", 15)
     expected = run_sql(odd_dir, blending_sql.SCORE_WEIGHT_DRAWS)

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from kinfold.plans import features, groups, ingestion, model_scores, submissions
+from kinfold.plans import corrections, features, groups, ingestion, model_scores, submissions
 from kinfold.sources.outputs import JobOutput
 from kinfold.sources.score_store import read_scores, write_scores
 from kinfold.sources.workspace import materialize, shared_folder
@@ -99,6 +99,13 @@ def test_the_comparison_report_has_the_total_and_each_passenger(spark, odd_dir,
     assert len(listed) == differing > 0
 
 
+def test_a_prediction_file_can_stand_in_for_a_named_submission(spark, odd_dir, out):
+    corrected = corrections.correct_final(spark, odd_dir, out, submission="Revised")
+    compared = submissions.compare_two_submissions(spark, odd_dir, baseline="Revised", revised=f"{out}/predictions")
+    changes = by_id(corrected.where("rule != 'none'"), "original", "survived")
+    assert by_id(compared, "baseline", "revised") == changes != {}
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path):
     spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     spark.conf.set("spark.checkpoint.dir", str(tmp_path))
