@@ -19,6 +19,8 @@ from kinfold.session import concurrently
 MAX_CATEGORIES = 48
 # A numeric feature is binned by this many quantiles, as for MLlib's trees.
 QUANTILES = 32
+# Quantiles that lie closer together than this share of their median gap make one bin.
+MIN_GAP_SHARE = 0.2
 NULL_BIN = -1
 
 
@@ -56,15 +58,15 @@ def fit_encoding(
     max_categories: int = MAX_CATEGORIES,
 ) -> Encoding:
     """Learn the encoding from ``train``; unless ``binned``, each grid is a single point."""
-    categories, scaling, grids = concurrently(
+    categories, scaling, quantiles = concurrently(
         train.sparkSession,
         lambda: commonest_categories(train, features.categorical, max_categories),
         lambda: fit_scaling(train, features.numeric, fits),
-        lambda: _quantile_grids(train, features.numeric) if binned else {},
+        lambda: _quantiles(train, features.numeric) if binned else {},
     )
     return Encoding(
         categories=dict(zip(features.categorical, categories)),
-        grids={name: np.unique(grids.get(name, 0.0)) for name in features.numeric},
+        grids={name: _grid(quantiles.get(name, [0.0])) for name in features.numeric},
         mean=scaling.mean,
         deviation=scaling.deviation,
     )
@@ -98,16 +100,29 @@ def with_input_arrays(encoded: DataFrame, encoding: Encoding, *parts: str) -> Da
     return encoded.withColumns(arrays).drop(*input_columns(encoding, *parts))
 
 
-def _quantile_grids(train: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
+def _quantiles(train: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
     values = train.unpivot([], [F.col(name).cast("double") for name in names], "feature", "value")
     found = exact_quantiles(value_counts(values, ["feature"]), ["feature"], np.linspace(0, 1, QUANTILES + 1))
-    grids = {}
+    quantiles = {}
     for name, value in found.select("feature", "value").collect():
-        grids.setdefault(name, []).append(value)
-    return grids
+        quantiles.setdefault(name, []).append(value)
+    return quantiles
+
+
+def _grid(quantiles: Sequence[float]) -> np.ndarray:
+    """The distinct ``quantiles``, less those that barely exceed the one before.
+
+    In a huge group, the leave-one-out rates of survivors and victims differ by a hair. A cut between the two
+    would let a tree read each member's own outcome, and out-of-fold accuracy would reward it.
+    """
+    points = np.unique(quantiles)
+    if len(points) == 1:
+        return points
+    gaps = np.diff(points)
+    return points[np.append(True, gaps >= MIN_GAP_SHARE * np.quantile(gaps, 0.5, method="lower"))]
 
 
 def _bin_edges(grid: np.ndarray) -> list[float]:
     # The bucketizer needs an inner edge even for a constant feature.
-    midpoints = ((grid[:-1] + grid[1:]) / 2).tolist() or [float(np.finfo(float).max)]
-    return [-np.inf, *sorted(set(midpoints)), np.inf]
+    midpoints = np.unique((grid[:-1] + grid[1:]) / 2).tolist() or [float(np.finfo(float).max)]
+    return [-np.inf, *midpoints, np.inf]

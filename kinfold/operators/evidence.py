@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.functions.traits import is_test
 from kinfold.operators.folds import FOLDS, Fit
 from kinfold.operators.lookup import lookup
 
@@ -155,6 +156,14 @@ def with_totals(rows: DataFrame, passengers: DataFrame, *groupings: Grouping) ->
     return rows
 
 
+def unlabelled_with_totals(passengers: DataFrame, *groupings: Grouping) -> DataFrame:
+    """:func:`with_totals` for the test passengers alone. Groups without any are left out of the joins."""
+    rows = passengers.where(is_test())
+    for grouping in groupings:
+        rows = grouping.attach(rows, grouping.totals(passengers).where(grouping.size > grouping.labelled))
+    return rows
+
+
 def source_of(**evidence: Evidence) -> Column:
     """The name of the first argument that has any witness, else 'none'."""
     return F.coalesce(*[F.when(found.exists, name) for name, found in evidence.items()], F.lit("none"))

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from kinfold.functions import protected
 from kinfold.functions.traits import holds, is_test, is_train
-from kinfold.operators.evidence import Evidence, Grouping, with_totals
+from kinfold.operators.evidence import Evidence, Grouping, unlabelled_with_totals, with_totals
 from kinfold.operators.folds import fits_of, per_repeat
 from kinfold.operators.groups import with_group_id
 from kinfold.operators.imputation import AGE_BY_LEVELS, fill_from_medians
 
 ON_TICKET = Grouping("on_ticket", ("ticket",), witness="protected")
 IN_GROUP = Grouping("in_group", ("group_id",), witness="protected")
-OF_SURNAME = Grouping("of_surname", ("surname_key",), witness="protected")
 OF_EXACT_SURNAME = Grouping("of_surname", ("surname",), witness="protected")
 OF_SURNAME_IN_CLASS = Grouping("in_class", ("surname_key", "pclass"), witness="protected")
 
@@ -29,8 +28,7 @@ BORDERLINE = (0.30, 0.70)
 
 def with_evidence(passengers: DataFrame, is_protected: Column, *groupings: Grouping) -> DataFrame:
     """The test passengers with ``protected`` and the totals of their groups."""
-    marked = passengers.withColumn("protected", is_protected)
-    return with_totals(marked.where(is_test()), marked, *groupings)
+    return unlabelled_with_totals(passengers.withColumn("protected", is_protected), *groupings)
 
 
 def overrule(rows: DataFrame, result: str = "survived") -> DataFrame:
@@ -151,7 +149,7 @@ def _downward_overrides(passengers: DataFrame, is_family: Column) -> DataFrame:
             "train_bearers": F.sum(OF_SURNAME_IN_CLASS.labelled).over(all_classes),
         }
     )
-    rows = OF_SURNAME_IN_CLASS.attach(with_totals(marked.where(is_test()), marked, ON_TICKET), families)
+    rows = OF_SURNAME_IN_CLASS.attach(unlabelled_with_totals(marked, ON_TICKET), families)
     ticket, family = ON_TICKET.everyone, OF_SURNAME_IN_CLASS.everyone
     by_ticket = F.col("protected") & ticket.all_died
     by_surname = F.col("protected") & is_family & family.all_died

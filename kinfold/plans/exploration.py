@@ -9,10 +9,10 @@ from kinfold.functions.traits import is_test, is_train, sex_pclass
 from kinfold.operators.evidence import with_totals
 from kinfold.operators.groups import TICKET, with_group_id
 from kinfold.operators.imputation import SKETCH_ACCURACY
+from kinfold.operators.lookup import lookup
 from kinfold.operators.metrics import summary_rows, survival_by_segment
 from kinfold.operators.numbering import number_rows
 from kinfold.operators.quantiles import exact_quantiles, value_counts
-from kinfold.operators.rules import OF_SURNAME, ON_TICKET, with_evidence
 from kinfold.plans.groups import group_survival
 from kinfold.sources.outputs import JobOutput
 from kinfold.sources.tables import read_passengers
@@ -37,13 +37,16 @@ def explore_group_evidence(spark: SparkSession, data_dir: str, output_dir: str |
     JobOutput(spark, "explore_group_evidence", output_dir).write_report(
         overlap=_overlap(keys), test_passengers_by_evidence=_histogram(keys)
     )
-    return with_evidence(passengers, protected.by_pattern_or_age(), ON_TICKET, OF_SURNAME).select(
-        "passenger_id",
-        ON_TICKET.everyone.count.alias("ticket_count"),
-        ON_TICKET.everyone.rate.alias("ticket_rate"),
-        OF_SURNAME.everyone.count.alias("surname_count"),
-        OF_SURNAME.everyone.rate.alias("surname_rate"),
-    )
+    rows = passengers.where(is_test()).select("passenger_id", *GROUP_KEYS.values())
+    for kind, key in GROUP_KEYS.items():
+        evidence = keys.where((F.col("kind") == kind) & (F.col("test_rows") > 0)).select(
+            F.col("key").alias(key),
+            "test_rows",
+            F.col("evidence_count").alias(f"{kind}_count"),
+            F.col("evidence_rate").alias(f"{kind}_rate"),
+        )
+        rows = lookup(rows, evidence, [key], "test_rows").drop(key, "test_rows")
+    return rows
 
 
 def evidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,13 +190,14 @@ def _moments() -> list[Column]:
 def _key_counts(passengers: DataFrame) -> DataFrame:
     """Per ticket and per surname: its rows in each split, and its labelled women and children."""
     keys = stacked("kind", "key", {kind: F.col(key) for kind, key in GROUP_KEYS.items()})
-    marked = passengers.withColumn("witness", is_train() & protected.by_pattern_or_age())
-    groups = marked.select("split", "witness", keys).groupBy("kind", "key")
+    marked = passengers.withColumn("witnessed", F.when(protected.by_pattern_or_age(), F.col("survived")))
+    groups = marked.select("split", "witnessed", keys).groupBy("kind", "key")
     return groups.agg(
         F.count_if(is_train()).alias("train_rows"),
         F.count_if(is_test()).alias("test_rows"),
-        F.count_if("witness").alias("evidence_count"),
-    ).drop("key")
+        F.count("witnessed").alias("evidence_count"),
+        F.avg("witnessed").alias("evidence_rate"),
+    )
 
 
 def _histogram(keys: DataFrame) -> DataFrame:

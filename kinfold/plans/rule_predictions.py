@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions import protected
-from kinfold.functions.traits import is_test
-from kinfold.operators.evidence import NEUTRAL, source_of, with_totals
+from kinfold.operators.evidence import NEUTRAL, source_of, unlabelled_with_totals
 from kinfold.operators.groups import FAMILY, TICKET, any_other_signals
 from kinfold.operators.metrics import change_counts, class_shares
 from kinfold.operators.rules import OF_EXACT_SURNAME, ON_TICKET, predict_without_model, with_evidence
@@ -41,8 +40,7 @@ def predict_any_other_rule(spark: SparkSession, data_dir: str, output_dir: str |
 
     One row per test passenger, with the ``group_signal`` behind it. Writes ``predictions`` and ``report``.
     """
-    passengers = read_passengers(spark, data_dir)
-    signals = with_totals(passengers.where(is_test()), passengers, FAMILY, TICKET).select(
+    signals = unlabelled_with_totals(read_passengers(spark, data_dir), FAMILY, TICKET).select(
         "passenger_id",
         any_other_signals()["two_pass_signal"].alias("group_signal"),
         protected.by_title().alias("protected"),

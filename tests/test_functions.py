@@ -15,7 +15,8 @@ def apply(spark, function, values, kind="string"):
 @pytest.mark.parametrize(
     ("function", "expected"),
     [
-        (text.surname, {"Ärd, Mr. A": "Ärd", "\t van Ek\u00a0, Dr": "van Ek", ", Mr. A": "", " No Comma ": "No Comma"}),
+        (text.surname, {"Ärd, Mr. A": "Ärd", "\t van Ek\u00a0, Dr": "van Ek"}),
+        (text.surname, {", Mr. A": "", " No Comma ": "No Comma"}),
         (text.title, {"A, the Countess. B": "the Countess", "A,Mr, B.": "Mr", "A, \tMs ": "Ms"}),
         (text.title, {"A. B": "", "A,,B": ""}),
         (text.deck, {"B5 C7": "B", "T": "U", None: "U", "é1": "é", "t": "t"}),

@@ -137,6 +137,15 @@ def test_held_out_outcomes_never_reach_their_own_probabilities(spark, people, sc
     assert (changed[~held_out].abs().mean() > 0.05).all()
 
 
+def test_trees_cannot_read_the_own_outcome_from_the_leave_one_out_rate_of_a_huge_group(spark, people):
+    in_group, outcomes = people.pclass == 3, people.survived.astype(float)
+    of_others = (outcomes[in_group].sum() - outcomes.fillna(0)) / (outcomes[in_group].count() - outcomes.notna())
+    rows = people.assign(group_survival=of_others.where(in_group, people.passenger_id % 5 / 4))
+    study = Study(FeatureSet.of("group_survival"), {"boost": BoostedTrees(3, rate=1.0)}, folds=3, repeats=1)
+    found = frame(cross_validate(stored(spark, rows), study))
+    assert np.ptp(found[in_group].groupby("survived").p_boost.mean()) < 0.01
+
+
 def test_neither_many_partitions_nor_a_lost_cache_change_the_models(spark, people, scores, monkeypatch):
     monkeypatch.setattr("kinfold.learning.profiles.MAX_ROWS_PER_TASK", 700)
     monkeypatch.setattr("kinfold.learning.profiles.FAN_IN", 2)
