@@ -118,16 +118,12 @@ def count_correct(
     key_fields = [f"{key} {scores.schema[key].dataType.simpleString()}" for key in keys]
     schema = ", ".join([*key_fields, "draw_id bigint", "correct bigint", "passengers bigint"])
     # The rows are narrow but costly, so partitions sized by bytes would leave most cores idle.
-    spread = scores.select(*keys, "survived", *columns).repartition(_task_count(scores))
+    tasks = max(spark.sparkContext.defaultParallelism, len(scores.inputFiles()))
+    spread = scores.select(*keys, "survived", *columns).repartition(tasks)
     totals = [F.sum(name).alias(name) for name in ("correct", "passengers")]
     return spread.mapInPandas(count, schema).groupBy(*keys, "draw_id").agg(*totals)
 
 
-def _task_count(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _count_predicted_ones(probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     always = probs.min(axis=1) > DEFAULT_THRESHOLD + SAFE_MARGIN
     never = probs.max(axis=1) < DEFAULT_THRESHOLD - SAFE_MARGIN
