@@ -5,7 +5,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,16 +22,24 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and next(iter(inspect.signature(function).parameters), None) == "spark":
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(entry.name))
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that ``module`` defines and that start from a session."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
+    }
+
+
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run the job named on the command line and show the start of its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, master, shown = options.pop("job"), options.pop("master"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("kinfold").setLevel(logging.INFO)
@@ -43,10 +52,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(shown, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kinfold", description="Group-outcome jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         layout = argparse.RawDescriptionHelpFormatter

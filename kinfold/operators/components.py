@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.lookup import lookup
-from kinfold.sources.workspace import materialize
+from kinfold.sources.workspace import materialize, release
+
+# A task follows links through about this many edges at a time.
+CHUNK_EDGES = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,15 +22,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     and merges into a node with the smallest lot it can see, so the graph shrinks geometrically: a chain
     of any length takes a logarithmic number of steps, and the total work is linear.
     """
-    edges = _simplified(links)
-    merges = [_merge_targets(edges, 0)]
-    while not (edges := _contracted(edges, merges[-1])).isEmpty():
-        merges.append(_merge_targets(edges, len(merges)))
-
-    components = merges.pop().select("node", "target")
+    edges, merges = _simplified(links), []
+    while (count := edges.count()) > CHUNK_EDGES:
+        merges.append(_merge_targets(edges.coalesce(math.ceil(count / CHUNK_EDGES)), len(merges)))
+        edges, superseded = _contracted(edges, merges[-1]), edges
+        release(superseded)
+
+    # What is left fits in one chunk, where every node sees its whole component.
+    components = _merge_targets(edges.coalesce(1), len(merges))
+    release(edges)
     for earlier in reversed(merges):
-        components = _followed(earlier, components)
-    return components.toDF("node", "component")
+        components, superseded = _followed(earlier, components), components
+        release(earlier, superseded)
+    return components.select("node", F.col("target").alias("component"))
+
+
+def smallest_members(links: DataFrame) -> DataFrame:
+    """Like :func:`connected_components`, but each ``component`` is named after its smallest node."""
+    members = connected_components(links)
+    names = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    named = lookup(members, names, ["component"], "size", spread_by="node")
+    return named.select("node", F.col("smallest").alias("component"))
+
+
+def join_roots(roots: np.ndarray, pairs: np.ndarray) -> None:
+    """Update ``roots``, the smallest position that each position is connected to, by ``pairs`` shaped (2, links)."""
+    while (pairs := pairs[:, roots[pairs[0]] != roots[pairs[1]]]).size:
+        np.minimum.at(roots, roots[pairs].max(axis=0), roots[pairs].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots[:] = roots[roots]
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
@@ -39,23 +63,26 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Offer each node the smallest lot that the edges of one batch connect it to.
-
-    Looking past the direct neighbours costs no shuffle, and it ends the search as soon as what is left
-    of the graph fits in a batch.
-    """
-    for edges in batches:
+    """Offer each node the smallest lot that the edges of one chunk connect it to, which costs no shuffle."""
+    for edges in _chunks(batches):
         ends = pd.DataFrame({"node": pd.concat([edges.a, edges.b]), "lot": pd.concat([edges.lot_a, edges.lot_b])})
         nodes = ends.groupby(["lot", "node"]).size().reset_index(name="degree")
-        pairs = pd.Index(nodes.node).get_indexer(ends.node).reshape(2, -1)
         best = np.arange(len(nodes))
-        while (best[pairs[0]] != best[pairs[1]]).any():
-            np.minimum.at(best, best[pairs].max(axis=0), best[pairs].min(axis=0))
-            while (best != best[best]).any():
-                best = best[best]
+        join_roots(best, pd.Index(nodes.node).get_indexer(ends.node).reshape(2, -1))
         yield nodes.assign(target=nodes.node.to_numpy()[best], lot=nodes.lot.to_numpy()[best])
 
 
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= CHUNK_EDGES:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end, other in ("ab", "ba"):
         renamed = merges.toDF(end, f"new_{end}", f"degree_{end}")
@@ -65,7 +92,8 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _followed(merges: DataFrame, later: DataFrame) -> DataFrame:
     """Each node of ``merges`` with the target that its own target ends up in, according to ``later``."""
-    targets = merges.groupBy("target").count().join(later.toDF("target", "final"), "target", "left")
+    finals = later.select("node", "target").toDF("target", "final")
+    targets = merges.groupBy("target").count().join(finals, "target", "left")
     followed = lookup(merges, targets, ["target"], "count", spread_by="node")
     return materialize(followed.select("node", F.coalesce("final", "target").alias("target")), "components")
 

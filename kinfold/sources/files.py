@@ -1,5 +1,7 @@
 """File-system calls that go through Hadoop, so that they work on any store Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -28,10 +30,11 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def make_scratch_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that is removed when the application ends. An existing one is refused."""
+def make_scratch_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Create a folder and give the call that removes it, as the application's end does. An existing one is refused."""
     file_system, location = _locate(spark, folder)
     if file_system.exists(location):
         raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return lambda: file_system.delete(location, True)

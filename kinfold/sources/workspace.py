@@ -3,11 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.sources import files
 
+_REMOVERS: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
+_STEPS: ContextVar[list[DataFrame]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without it."""
@@ -35,13 +41,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to the shared folder for the life of the application and read them back.
+    """Write ``rows`` to the shared folder, until they are released or the application ends, and read them back.
 
     This cuts the lineage in a way that outlives any executor. It also tells the optimizer the true
     size, so that a later join broadcasts the table only if it really is small.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    files.make_scratch_folder(spark, folder)
+    remove = files.make_scratch_folder(spark, folder)
     rows.write.parquet(f"{folder}/{name}")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    _REMOVERS[table] = remove
+    _STEPS.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and nothing will read again. Others are left alone."""
+    for table in tables:
+        if remove := _REMOVERS.pop(table, None):
+            remove()
+
+
+def condense(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Materialize what ``build`` returns and release every table that it materialized on the way."""
+    steps = []
+    outer = _STEPS.set(steps)
+    try:
+        rows = build()
+    finally:
+        _STEPS.reset(outer)
+    table = materialize(rows, name)
+    release(*steps)
+    return table
