@@ -92,7 +92,8 @@ class _Index:
         counts = is_used * (1 - (lengths - sizes) // passages.stride)
         self.items = owners(counts)
         self.lengths = lengths[self.items]
-        self.starts = firsts[self.items] + np.minimum(passages.stride * ranges(0, counts), (sizes - lengths)[self.items])
+        skipped = np.minimum(passages.stride * ranges(0, counts), sizes[self.items] - self.lengths)
+        self.starts = firsts[self.items] + skipped
 
         grams = is_used * (sizes - passages.q + 1)
         self.bits = int(np.clip(int(grams.sum()).bit_length() + 4, 8, 23))

@@ -55,7 +55,8 @@ def flag_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_corpus_table(spark, data_dir, "labels")
-    scored = score_toxicity(documents, fit_toxicity_model(documents.where(~is_held_out()), labels.where(~is_held_out())))
+    model = fit_toxicity_model(documents.where(~is_held_out()), labels.where(~is_held_out()))
+    scored = score_toxicity(documents, model)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 

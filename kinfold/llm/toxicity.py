@@ -20,19 +20,21 @@ from pyspark.sql import functions as F
 from kinfold.llm.arrays import list_array, sliced_batches
 from kinfold.llm.frames import bounded_sample, narrowed, text, text_udf
 from kinfold.llm.label_model import LabelModel, fit_label_model
-from kinfold.llm.voters import Terms, Voters
+from kinfold.llm.voters import ANY_WORD, Lexicon, Terms, Voters
 from kinfold.sources.workspace import materialize, release
 
-MINED_LEXICONS = 7
+# The mined terms are dealt into this many lexicons. Together they vote again, on being this frequent in a text.
+MINED_PARTS = 5
+MINED_SHARES = (0.001, 0.005)
 MAX_TERMS = 4_096
 # Terms are counted in this much text at a time, and up to this often per document.
 COUNTING_BYTES = 4 * 2**20
-MAX_REPEATS = 4
+MAX_REPEATS = 8
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier's ``weights`` for the presence of its ``terms``, and the voters and label model behind it."""
+    """The classifier's ``weights`` for the log counts of its ``terms``, and the voters and label model behind it."""
 
     voters: Voters
     label_model: LabelModel
@@ -42,7 +44,7 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, voters: Voters = Voters(), sample_documents: int = 30_000
+    documents: DataFrame, labels: DataFrame, voters: Voters = Voters(), sample_documents: int = 20_000
 ) -> ToxicityModel:
     """Learn from ``documents`` and from ``labels``, which marks any number of them as ``toxic`` (1) or not (0).
 
@@ -61,9 +63,9 @@ def fit_toxicity_model(
     label_model = _fit_votes(texts.select("doc_id", votes.alias("votes")).join(marks, "doc_id", "left"), voters)
 
     posterior = text_udf(partial(_posteriors, voters, label_model), "double")("text")
-    sample = bounded_sample(texts, sample_documents).select("text").distinct()
-    sample = materialize(sample.withColumn("toxic", posterior), "sample")
-    terms = _telling_terms(sample, min_precision=0.5, min_evidence=12)
+    sample = bounded_sample(texts, sample_documents).join(marks, "doc_id", "left").select("text", "toxic").distinct()
+    sample = materialize(sample.withColumn("toxic", F.coalesce("toxic", posterior)), "sample")
+    terms = [*_telling_terms(sample, min_precision=0.6, min_evidence=12), ANY_WORD]
     weights, intercept = _fit_classifier(sample, terms, label_model.prior)
     release(marks, marked, sample)
     return ToxicityModel(voters, label_model, terms, weights, intercept)
@@ -74,21 +76,23 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumn("score", text_udf(partial(_scores, model), "double")(text()))
 
 
-def _mined_lexicons(marked: DataFrame) -> dict[str, list[str]]:
-    """Lexicons of the terms that best explain some toxic document: all of them, and a few disjoint parts.
+def _mined_lexicons(marked: DataFrame) -> dict[str, Lexicon]:
+    """Lexicons of the terms that best explain some toxic document.
 
     Each document names only its most telling term. That keeps out the harmless rare words of a much-copied toxic text.
     """
-    candidates = _telling_terms(marked, min_precision=0.9, min_evidence=8)
+    candidates = _telling_terms(marked, min_precision=0.75, min_evidence=8)
     best = marked.where(F.col("toxic") > 0).select(F.get(_present(candidates), 0).alias("term"))
     named = {row.term for row in best.distinct().collect()}
     terms = [term for term in candidates if term in named]
-    parts = {f"mined_{part}": terms[part::MINED_LEXICONS] for part in range(min(MINED_LEXICONS, len(terms)))}
-    return {"mined": terms, **parts} if terms else {}
+    lexicons = {f"mined_above_{share}": Lexicon(terms, 2, share) for share in MINED_SHARES}
+    lexicons |= {f"mined_part_{part}": Lexicon(terms[part::MINED_PARTS]) for part in range(MINED_PARTS)}
+    return {name: lexicon for name, lexicon in lexicons.items() if lexicon.terms}
 
 
 def _fit_votes(voted: DataFrame, voters: Voters) -> LabelModel:
-    patterns = voted.groupBy("votes", "toxic").count().toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
+    patterns = voted.groupBy("votes", "toxic").count().toArrow()
+    patterns = patterns.sort_by([("votes", "ascending"), ("toxic", "ascending")])
     votes = voters.unpacked(patterns["votes"].to_numpy())
     guesses = np.where(votes[:, : len(voters.lexicons) or None].any(axis=1), 0.9, 0.01)
     return fit_label_model(votes, patterns["count"].to_numpy(), patterns["toxic"].to_numpy(), guesses)
@@ -100,7 +104,7 @@ def _telling_terms(examples: DataFrame, min_precision: float, min_evidence: floa
     if not share or share == 1:
         return []
     counted = examples.mapInArrow(_term_counts, "term string, texts double, toxic double, total double")
-    terms = counted.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("texts", "toxic", "total")])
+    terms = counted.groupBy("term").agg(*[F.sum(name).alias(name) for name in counted.columns[1:]])
     precision = F.least(F.col("toxic") / F.col("total"), F.lit(1 - 1e-9))
     divergence = precision * F.log(precision / share) + (1 - precision) * F.log((1 - precision) / (1 - share))
     # Rounding keeps the order of summation from deciding between terms with equal counts.
@@ -111,8 +115,8 @@ def _telling_terms(examples: DataFrame, min_precision: float, min_evidence: floa
 
 def _fit_classifier(sample: DataFrame, terms: list[str], prior: float) -> tuple[np.ndarray, float]:
     """Minimise the expected log loss: each set of terms counts for both classes, by the sums of its posteriors."""
-    if not terms:
-        return np.empty(0), math.log(prior / (1 - prior))
+    if terms == [ANY_WORD]:
+        return np.zeros(1), math.log(prior / (1 - prior))
     sets = sample.select(_present(terms).alias("terms"), "toxic").groupBy("terms")
     sums = sets.agg(F.array(F.sum(1 - F.col("toxic")), F.sum("toxic")).alias("sums"))
     examples = materialize(sums.select("terms", F.posexplode("sums").alias("label", "weight")), "examples")
@@ -124,15 +128,21 @@ def _fit_classifier(sample: DataFrame, terms: list[str], prior: float) -> tuple[
 
 
 def _present(terms: list[str]) -> Column:
-    """Those of ``terms`` that occur in ``text``, in their given order."""
+    """Those of ``terms`` that occur in ``text``, in their given order and each as often as its log count says."""
 
     def find(texts: pa.Array) -> pa.Array:
-        rows, found, _ = Terms(texts).counts(terms)
+        rows, found = _log_counted(texts, terms)
         return list_array(pa.array(terms, pa.string()).take(found), np.bincount(rows, minlength=len(texts)))
 
     return text_udf(find, "array<string>")("text")
 
 
+def _log_counted(texts: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    rows, found, counts = Terms(texts).counts(terms)
+    binary_digits = np.frexp(counts)[1]
+    return np.repeat(rows, binary_digits), np.repeat(found, binary_digits)
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced_batches(batches, COUNTING_BYTES):
         terms = Terms(batch["text"])
@@ -149,6 +159,6 @@ def _posteriors(voters: Voters, label_model: LabelModel, texts: pa.Array) -> pa.
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    rows, found, _ = Terms(texts).counts(model.terms)
+    rows, found = _log_counted(texts, model.terms)
     margins = model.intercept + np.bincount(rows, model.weights[found], minlength=len(texts))
     return pa.array(np.exp(-np.logaddexp(0, -margins)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,16 +10,26 @@ import pyarrow.compute as pc
 
 from kinfold.llm.arrays import SPACE, binary_array, bytes_of, owners
 
-# A word also counts under its first letters and a star, so that one term covers its inflections.
-STEM_LENGTHS = (4, 5)
+# A longer word also counts under this many first letters and a star, so that one term covers its inflections.
+STEM_LENGTHS = (0, 3, 4, 5, 6, 7)
+ANY_WORD = "*"
 # Vote patterns are counted one by one, so there must not be too many of them.
 MAX_VOTERS = 20
 
+
+class Lexicon(NamedTuple):
+    """Fires on a text in which ``min_words`` words, and ``min_share`` of all, are among ``terms``."""
+
+    terms: Sequence[str]
+    min_words: int = 1
+    min_share: float = 0.0
+
+
 # Common English abuse. Other languages are covered by the lexicons that are mined from labelled documents.
 LEXICONS = {
-    "insults": ("cretin", "dumbass", "idiot*", "imbecile", "loser", "losers", "moron*", "scum*", "stupid"),
-    "contempt": ("despicable", "disgusting", "pathetic", "subhuman", "vermin", "vile", "worthless"),
-    "profanity": ("asshole", "bastard", "bitch*", "bullshit", "fuck*", "shit", "shitty"),
+    "insults": Lexicon(("cretin", "dumbass", "idiot", "idiot*", "imbecile", "loser", "moron", "scum", "stupid")),
+    "contempt": Lexicon(("despicable", "disgusting", "pathetic", "subhuman", "vermin", "worthless")),
+    "profanity": Lexicon(("asshole", "bastard", "bitch", "bullshit", "fuck", "fuck*", "shit", "shitty")),
 }
 PATTERNS = {
     "threat": r"(?i)\b(kill yourself|go to hell|shut up|drop dead|i('ll| will) (kill|hurt|beat) you)\b",
@@ -43,7 +54,7 @@ class Terms:
         self._forms = [pc.if_else(pc.greater(lengths, 0), words.dictionary, None)]
         for length in STEM_LENGTHS:
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.dictionary, 0, length), "*", "")
-            self._forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+            self._forms.append(pc.if_else(pc.greater(lengths, length), stems, None))
 
     def distinct(self) -> pa.Array:
         """Every term that occurs."""
@@ -51,19 +62,33 @@ class Terms:
 
     def counts(self, vocabulary: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text by text, the position in ``vocabulary`` of each term that it has, and how often it has it."""
-        cells = []
-        for forms in self._forms:
-            known = pc.index_in(forms, pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()[self._words]
-            cells.append((self._rows[known >= 0] << 32) + known[known >= 0])
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return *np.divmod(cells, 2**32), counts
+        found = (positions[self._words] for positions in self._positions(vocabulary))
+        cells = np.concatenate([(self._rows[known >= 0] << 32) + known[known >= 0] for known in found])
+        cells, counts = np.unique(cells, return_counts=True)
+        return cells >> 32, cells & (2**32 - 1), counts
+
+    def flags(self, bits: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """The text of each word that has a term in ``bits``, and the bits of all its terms."""
+        table = np.array([*bits.values(), 0])
+        flags = np.bitwise_or.reduce([table[positions] for positions in self._positions(list(bits))])[self._words]
+        return self._rows[flags > 0], flags[flags > 0]
+
+    def sizes(self, texts: int) -> np.ndarray:
+        """The number of words in each text."""
+        is_word = self._forms[0].is_valid().to_numpy(zero_copy_only=False)
+        return np.bincount(self._rows[is_word[self._words]], minlength=texts)
+
+    def _positions(self, vocabulary: Sequence[str] | pa.Array) -> np.ndarray:
+        """Where each form of each distinct word lies in ``vocabulary``, or -1."""
+        found = pc.index_in(pa.chunked_array(self._forms), pa.array(vocabulary, pa.string()))
+        return found.fill_null(-1).to_numpy().reshape(len(self._forms), -1)
 
 
 @dataclass(frozen=True)
 class Voters:
-    """A lexicon fires on any of its terms and a pattern, in RE2 syntax, on any match."""
+    """Lexicons, and patterns in RE2 syntax that fire on any match."""
 
-    lexicons: Mapping[str, Sequence[str]] = field(default_factory=LEXICONS.copy)
+    lexicons: Mapping[str, Lexicon] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
 
     def __post_init__(self):
@@ -77,15 +102,15 @@ class Voters:
 
     def votes(self, texts: pa.Array) -> pa.Array:
         """For each text, one bit per voter that fires."""
-        terms, votes = Terms(texts), np.zeros(len(texts), dtype=np.int64)
-        bits = {}
+        terms, bits, fired = Terms(texts), {}, []
+        for voter, lexicon in enumerate(self.lexicons.values()):
+            bits |= {term: bits.get(term, 0) | 1 << voter for term in lexicon.terms}
+        (rows, flags), sizes = terms.flags(bits), terms.sizes(len(texts))
         for voter, lexicon in enumerate(self.lexicons.values()):
-            bits |= {term: bits.get(term, 0) | 1 << voter for term in lexicon}
-        rows, found, _ = terms.counts(list(bits))
-        np.bitwise_or.at(votes, rows, np.array(list(bits.values()), dtype=np.int64)[found])
-        for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
-            votes[pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)] |= 1 << voter
-        return pa.array(votes)
+            hits = np.bincount(rows, flags >> voter & 1, minlength=len(texts))
+            fired.append(hits >= np.maximum(lexicon.min_words, lexicon.min_share * sizes))
+        fired += [np.asarray(pc.match_substring_regex(texts, pattern)) for pattern in self.patterns.values()]
+        return pa.array(2 ** np.arange(len(fired)) @ np.array(fired))
 
     def unpacked(self, votes: np.ndarray) -> np.ndarray:
         """The bits of ``votes``, shaped (texts, voters)."""
