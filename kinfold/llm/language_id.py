@@ -35,12 +35,16 @@ EXHAUSTIVE_LANGUAGES = 6
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codes`` (+1 or -1) and ``trust`` are shaped (languages, bits), ``weights`` (bits, n-gram buckets)."""
+    """``codes`` (+1 or -1) and ``trust`` are shaped (languages, bits), and ``weights`` (bits, n-gram buckets).
+
+    ``alphabet`` has the code points of the training texts, if there was anything to tell apart.
+    """
 
     languages: list[str]
     codes: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
+    alphabet: np.ndarray | None = None
 
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest codeword to each row of ``margins``, and the share of the runner-up's loss that it saves."""
@@ -67,18 +71,18 @@ def fit_language_model(
     language = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
     share = F.get(F.lit([documents_per_language / size for size in sizes.values()]), language)
     sample = materialize(documents.where(is_drawn(share)).select(text(), language.alias("language")), "sample")
-    weights = _bit_classifiers(sample, codes)
+    weights, alphabet = _bit_classifiers(sample, codes)
     trust = _bit_accuracies(sample, codes, weights)
     release(sample)
-    return LanguageModel(list(sizes), codes, weights, trust / trust.sum(axis=1, keepdims=True))
+    return LanguageModel(list(sizes), codes, weights, trust / trust.sum(axis=1, keepdims=True), alphabet)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, min_score: float = 0.1) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, ``ambiguous`` and ``rejected``, from each row's ``text`` alone.
 
-    A text is ambiguous if its score is below ``min_score``, that is if a second codeword is almost as near; a tie goes
-    to the commoner language. A null text or one without letters is 'und' with score 0. Both kinds are rejected. A
-    model that has learned no language calls every text 'und' but rejects only those without letters.
+    A text is ambiguous if its score is below ``min_score``: a second codeword is almost as near, or hardly any of its
+    letters are known. A tie goes to the commoner language. A null text or one without letters is 'und' with score 0.
+    Both kinds are rejected. A model without languages calls every text 'und' but rejects only those without letters.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     fields = "lang_pred string, score double, ambiguous boolean, rejected boolean"
@@ -96,16 +100,16 @@ def codewords(languages: int) -> np.ndarray:
     return min(draws, key=lambda codes: (codes @ codes.T)[np.triu_indices(languages, 1)].max())
 
 
-def _bit_classifiers(sample: DataFrame, codes: np.ndarray) -> np.ndarray:
-    """Each bit's log-likelihood ratio per n-gram. All languages on one side weigh the same."""
+def _bit_classifiers(sample: DataFrame, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each bit's log-likelihood ratio per n-gram, and the alphabet. All languages on one side weigh the same."""
     counted = sample.mapInArrow(_gram_counts, "cell bigint, count bigint")
-    cells = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    cells, totals = map(np.asarray, counted.groupBy("cell").sum("count").toArrow().columns)
     counts = np.zeros((len(codes), NO_GRAM + 1), dtype=np.float32)
-    counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
+    counts.flat[cells[cells >= 0]] = totals[cells >= 0]
     counts[:, NO_GRAM] = 0
     counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
     ones, others = (((codes == sign) / (codes == sign).sum(axis=0)).astype(np.float32).T @ counts for sign in (1, -1))
-    return np.log((ones + FLOOR) / (others + FLOOR))
+    return np.log((ones + FLOOR) / (others + FLOOR)), -cells[cells < 0]
 
 
 def _bit_accuracies(sample: DataFrame, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -133,11 +137,12 @@ def _grams(letters: Characters) -> Iterator[np.ndarray]:
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts per language and n-gram bucket, and under its negative those of each code point."""
     for batch in sliced_batches(batches):
         letters = Characters(batch["text"], np.strings.isalpha)
         rows = np.repeat(batch["language"].to_numpy() * (NO_GRAM + 1), np.diff(letters.offsets))
-        cells = np.concatenate([rows + buckets.astype(np.int32) for buckets in _grams(letters)])
-        cells, counts = np.unique(cells, return_counts=True)
+        grams = [rows + buckets.astype(np.int32) for buckets in _grams(letters)]
+        cells, counts = np.unique(np.concatenate([*grams, -letters.points.astype(np.int32)]), return_counts=True)
         yield pa.record_batch({"cell": cells.astype(np.int64), "count": counts})
 
 
@@ -152,6 +157,9 @@ def _margins(weights: np.ndarray, letters: Characters) -> np.ndarray:
 def _identified(shared: Broadcast, min_score: float, texts: pa.Array) -> pa.Array:
     model, letters = shared.value, Characters(texts, np.strings.isalpha)
     nearest, score = model.decode(_margins(model.weights, letters))
+    if model.alphabet is not None:
+        known = np.add.reduceat(np.isin(letters.points, model.alphabet), letters.offsets[:-1], dtype=np.int64)
+        score *= known / np.diff(letters.offsets)
     has_letters = np.diff(letters.offsets) > 1
     ambiguous = has_letters & (score < min_score) & (len(model.languages) > 1)
     names = pa.array([*model.languages, UNDETERMINED]).take(np.where(has_letters, nearest, len(model.languages)))
