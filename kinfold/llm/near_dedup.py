@@ -28,6 +28,9 @@ from kinfold.operators.lookup import lookup
 from kinfold.sources.workspace import condense, materialize
 
 TOKENS = 128
+# Each shingle flips one bit of this many words. Two sets differ in at least as many shingles as their bits do.
+PARITY_WORDS = 32
+SKETCH = "size bigint, high bigint, low bigint, tokens array<smallint>, parity array<bigint>"
 # Two documents at the threshold share this many children of a shared node on average. Above 1, paths can last.
 GROWTH = 1.125
 # Nodes are counted at these depths. What is still crowded at the last one is compared exhaustively, in slices.
@@ -104,9 +107,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    sketch = text_udf(partial(_sketches, similarity), "size bigint, high bigint, low bigint, tokens array<smallint>")
+    sketch = text_udf(partial(_sketches, similarity), SKETCH)
     sketches = condense(lambda: _with_originals(with_fields(texts, sketch("text")).drop("text")), "sketches")
-    originals = sketches.where(F.col("doc_id") == F.col("original")).select("doc_id", "size", "tokens")
+    originals = sketches.where(F.col("doc_id") == F.col("original")).drop("original")
 
     members = materialize(_first_nodes(originals, similarity), "members")
     to_leaders = materialize(_ordered(members.select("doc_id", "leader")), "candidates")
@@ -132,7 +135,7 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
     copies = sketches.where(F.col("size") > 0).groupBy("high", "low")
     originals = copies.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     marked = lookup(sketches, originals, ["high", "low"], "copies", spread_by="doc_id")
-    return marked.select("doc_id", "original", "size", "tokens").distinct()
+    return marked.select("doc_id", "original", "size", "tokens", "parity").distinct()
 
 
 def _first_nodes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,8 +195,15 @@ def _compared(leaves: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _may_link(similarity: Similarity) -> Column:
-    sizes_allow = 100 * F.least("size_a", "size_b") >= similarity.percent * F.greatest("size_a", "size_b")
-    return sizes_allow & (F.size(F.array_intersect("tokens_a", "tokens_b")) >= similarity.min_tokens)
+    """Sizes and parities never rule out a true link, yet they part short texts that only share a template."""
+    by_word = F.zip_with("parity_a", "parity_b", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    flipped = F.aggregate(by_word, F.lit(0), lambda total, bits: total + bits)
+    allowed = (100 - similarity.percent) * (F.col("size_a") + F.col("size_b"))
+    return (
+        ((100 + similarity.percent) * F.abs(F.col("size_a") - F.col("size_b")) <= allowed)
+        & ((100 + similarity.percent) * flipped <= allowed)
+        & (F.size(F.array_intersect("tokens_a", "tokens_b")) >= similarity.min_tokens)
+    )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -236,14 +246,24 @@ def _shingles(texts: pa.Array, width: int) -> tuple[Words, np.ndarray, np.ndarra
 def _sketches(similarity: Similarity, texts: pa.Array) -> pa.Array:
     words, starts, stops, offsets = _shingles(texts, similarity.shingle_words)
     hashes = words.hashes(starts, stops)
-    sizes = np.array([len(run_starts(np.sort(hashes[start:stop]))) for start, stop in pairwise(offsets)], np.int64)
+    sizes, parity = np.zeros(len(texts), np.int64), np.zeros((len(texts), PARITY_WORDS), np.int64)
+    for row, (start, stop) in enumerate(pairwise(offsets)):
+        ordered = np.sort(hashes[start:stop].view(np.int64))
+        flips = np.bincount(ordered[run_starts(ordered)] % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+        sizes[row], parity[row] = flips.sum(), np.packbits(flips & 1).view(np.int64)
     digests = b"".join(hashlib.sha256(whole).digest() for whole in words.strings(words.firsts[:-1], words.firsts[1:]))
     high, low, *_ = np.frombuffer(digests, np.int64).reshape(-1, 4).T
 
     short, firsts = hashes.astype(np.uint32), offsets[:-1][sizes > 0]
     permutations = np.random.default_rng(similarity.seed).integers(2**32, size=TOKENS, dtype=np.uint32) | 1
     tokens = np.array([np.minimum.reduceat(short * factor, firsts) for factor in permutations]).astype(np.int16)
-    return struct_array(size=sizes, high=high, low=low, tokens=list_array(tokens.T.ravel(), TOKENS * (sizes > 0)))
+    return struct_array(
+        size=sizes,
+        high=high,
+        low=low,
+        tokens=list_array(tokens.T.ravel(), TOKENS * (sizes > 0)),
+        parity=list_array(parity.ravel(), np.full(len(texts), PARITY_WORDS)),
+    )
 
 
 def _are_similar(similarity: Similarity, *sides: pa.Array) -> pa.Array:
