@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.arrays import binary_array, offsets_of, owners, sliced_batches, text_slices
+from kinfold.llm.arrays import binary_array, offsets_of, owners, sliced_batches
 from kinfold.llm.frames import text
 from kinfold.llm.tokens import BatchTokenizer
 from kinfold.operators.numbering import number_rows
@@ -64,11 +64,9 @@ def _pieces(
     tokenizer = None
     for batch in sliced_batches(batches, TOKENIZING_BYTES):
         tokenizer = tokenizer or BatchTokenizer(definition.value)
-        ids, offsets = tokenizer.encode(batch["text"])
-        for part in text_slices(batch["text"]):
-            own = offsets[part.start : part.stop + 1]
-            closed = np.insert(ids[own[0] : own[-1]], own[1:] - own[0], end_id)
-            yield _decomposed(batch["doc_id"][part], closed, np.diff(own) + 1, max_length)
+        for part, ids, offsets in tokenizer.encode(batch["text"]):
+            closed = np.insert(ids, offsets[1:], end_id)
+            yield _decomposed(batch["doc_id"][part], closed, np.diff(offsets) + 1, max_length)
 
 
 def _decomposed(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, max_length: int) -> pa.RecordBatch:

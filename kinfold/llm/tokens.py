@@ -1,5 +1,7 @@
 """Token ids of many texts at once, with each distinct word encoded only once."""
 
+import os
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,6 +26,8 @@ class BatchTokenizer:
     """
 
     def __init__(self, definition: str):
+        # A task has one core. Left alone, the library starts a thread with its own cache for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
@@ -31,15 +35,18 @@ class BatchTokenizer:
         tokens = range(self.tokenizer.get_vocab_size())
         self.token_bytes = np.array([len(self.tokenizer.id_to_token(token) or "") for token in tokens])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``texts`` one after the other, and the offsets between them."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For one slice of ``texts`` after the other, all its ids and the offsets between its texts."""
+        parts = text_slices(texts)
         if not self._is_plain_byte_level():
-            return self._encode_whole(texts)
-        data, offsets = bytes_of(texts)
-        cuts = np.concatenate([*[offsets[part.start] + _cuts(texts[part]) for part in text_slices(texts)], [len(data)]])
-        chunks = binary_array(data, cuts).dictionary_encode()
-        ids = self._encode_chunks(chunks.dictionary).take(chunks.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
+            yield from ((part, *self._encode_whole(texts[part])) for part in parts)
+            return
+        chunks, firsts = zip(*[_chunks(texts[part]) for part in parts])
+        chunks = pa.chunked_array(chunks).dictionary_encode().chunks
+        known = self._encode_chunks(chunks[-1].dictionary)
+        for part, own, first in zip(parts, chunks, firsts, strict=True):
+            ids = known.take(own.indices)
+            yield part, ids.values.to_numpy(), ids.offsets.to_numpy()[first].astype(np.int64)
 
     def _is_plain_byte_level(self) -> bool:
         splitter = self.tokenizer.pre_tokenizer
@@ -50,8 +57,8 @@ class BatchTokenizer:
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """Each chunk's ids. One that starts a word is encoded together with the chunk before it, which saves calls."""
         data, offsets = bytes_of(chunks)
-        joins = _word_starts(data, offsets)[offsets[:-1]] & (offsets[:-1] > 0)
-        ids, _ = self._encode_whole(binary_array(data, offsets[np.append(~joins, True)]).view(pa.string()))
+        joins = np.append(_word_starts(data, offsets), False)[offsets] & (offsets > 0)
+        ids, _ = self._encode_whole(binary_array(data, offsets[~joins]).view(pa.string()))
         return list_array(ids, np.diff(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,13 +70,17 @@ class BatchTokenizer:
         return np.concatenate(ids), offsets_of(counts)
 
 
-def _cuts(texts: pa.Array) -> np.ndarray:
-    """The bytes at which a chunk starts: a text, a word, or what follows ASCII letters and is ASCII but no letter."""
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of ``texts`` and a last, empty one, with the number of each text's first chunk.
+
+    A chunk starts with a text, with a word, or with what follows ASCII letters and is ASCII but no letter.
+    """
     data, offsets = bytes_of(texts)
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    cuts = _word_starts(data, offsets) | (np.roll(is_letter, 1) & ~is_letter & (data < 0x80))
-    cuts[offsets[offsets < len(data)]] = True
-    return np.flatnonzero(cuts)
+    is_cut = np.append(_word_starts(data, offsets) | (np.roll(is_letter, 1) & ~is_letter & (data < 0x80)), True)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, np.append(cuts, len(data))), np.searchsorted(cuts, offsets)
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
