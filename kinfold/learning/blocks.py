@@ -1,112 +1,70 @@
-"""The form in which a task sees its rows: a few thousand at a time, as arrays."""
+"""The form in which a task sees its rows: those of one fit together, as arrays."""
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from kinfold.learning.encoding import Encoding
-
-BLOCK_ROWS = 4_096
-WORD_BITS = 64
+from kinfold.learning.encoding import Encoder
 
 
 class Block:
-    """Encoded rows, with the views that all fits of a pass share. Each view needs only its own columns."""
-
-    def __init__(self, batch: pa.RecordBatch, encoding: Encoding):
-        self.batch = batch
-        self.encoding = encoding
-        self.size = batch.num_rows
-
-    def matrix(self, column: str) -> np.ndarray:
-        """An array column, shaped (entries, rows)."""
-        return np.ascontiguousarray(self.batch[column].flatten().to_numpy().reshape(self.size, -1).T)
+    """Encoded rows of one fit. Each view needs only its own columns."""
 
-    @cached_property
-    def survived(self) -> np.ndarray:
-        """Whether each row's passengers survived."""
-        return self.batch["survived"].to_numpy() == 1
+    def __init__(self, fit: int, rows: pa.Table, encoder: Encoder):
+        self.fit = fit
+        self.rows = rows
+        self.encoder = encoder
 
-    @cached_property
-    def passengers(self) -> np.ndarray:
-        """How many of each row's passengers each fit learns from, shaped (fits, rows)."""
-        return self.matrix("passengers")
+    def __len__(self) -> int:
+        return self.rows.num_rows
 
-    @cached_property
-    def indicators(self) -> np.ndarray:
-        """The category indicators, shaped (categories, rows)."""
-        sizes = [len(known) for known in self.encoding.categories.values()]
-        codes = np.array([code + 1 for size in sizes for code in range(size)], dtype=np.int16)
-        return self.matrix("codes").repeat(sizes, axis=0) == codes[:, None]
+    def __getitem__(self, column: str) -> np.ndarray:
+        return self.rows[column].to_numpy()
 
     @cached_property
     def numbers(self) -> np.ndarray:
-        """The numeric features, shaped (features, rows); for binned rows, their grid points."""
-        if "numbers" in self.batch.schema.names:
-            return self.matrix("numbers")
-        grids = [np.append(grid, np.nan) for grid in self.encoding.grids.values()]
-        return np.array([grid[bins] for grid, bins in zip(grids, self.matrix("bins"))])
+        """The scaled numeric features, shaped (features, rows). Nulls become the mean."""
+        raw = np.array([self[name] for name in self.encoder.features.numeric]).reshape(-1, len(self))
+        return np.nan_to_num((raw - self.encoder.mean[:, None]) / self.encoder.deviation[:, None])
 
     @cached_property
-    def answers(self) -> np.ndarray:
-        """Each row's answer to each tree question, shaped (questions, rows)."""
-        cuts = [np.arange(len(grid) - 1, dtype=np.int8)[:, None] for grid in self.encoding.grids.values()]
-        above = map(np.greater, self.matrix("bins"), cuts)
-        return np.vstack([np.ones(self.size, dtype=bool), *above, self.indicators])
+    def codes(self) -> list[np.ndarray]:
+        """The codes of each categorical feature."""
+        return [self[f"{name}_code"] for name in self.encoder.features.categorical]
+
+    def bins(self) -> dict[str, np.ndarray]:
+        """The columns ``<feature>_bin``: how many cuts each value lies above. A null lies above none."""
+        return {
+            f"{name}_bin": (self[name] > cuts[:, None]).sum(axis=0, dtype=np.int8)
+            for name, cuts in zip(self.encoder.features.numeric, self.encoder.cuts)
+        }
+
+    def draw(self, *seed: int) -> np.ndarray:
+        """A number from 0 to 1 per passenger. It is a hash of ``seed`` and their id, so a retried task repeats it."""
+        factor = np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | np.uint64(1)
+        return (self._lots * factor) / 2.0**64
+
+    def parts(self, rows: int) -> Iterator[Block]:
+        """This block, ``rows`` at a time."""
+        return (Block(self.fit, self.rows.slice(start, rows), self.encoder) for start in range(0, len(self), rows))
 
     @cached_property
-    def answer_bits(self) -> np.ndarray:
-        """:attr:`answers` as bit sets, so that sets of rows intersect a word at a time."""
-        return np.packbits(np.pad(self.answers, ((0, 0), (0, -self.size % WORD_BITS))), axis=1).view(np.uint64)
-
-    def inputs(self, fit: int) -> np.ndarray:
-        """The inputs under the fit's own scaling, shaped (rows, inputs). Nulls become the mean."""
-        scaled = (self.numbers.T - self.encoding.mean[fit]) / self.encoding.deviation[fit]
-        scaled[np.isnan(scaled)] = 0.0
-        return np.hstack([scaled, self.indicators.T])
+    def _lots(self) -> np.ndarray:
+        return self["lot"].view(np.uint64)
 
-    def samples(self, fits: slice, keys: np.ndarray, share: float) -> Iterator[np.ndarray]:
-        """For each of ``keys``, :attr:`passengers` of ``fits`` after drawing ``share`` of them.
 
-        A single passenger is in or out; a larger count gets the mean and variance of a binomial draw.
-        The draw is a hash of the key and the row, so a retried task repeats it.
-        """
-        counts, lots = self.passengers[fits], self.batch["lot"].to_numpy().view(np.uint64)
-        # Whole sixteenths add up without rounding, so the partitioning cannot decide a tie between splits.
-        certain, at_stake = np.rint(16 * np.stack([share * (counts - np.sqrt(counts)), np.sqrt(counts)])) / 16
-        for key in keys:
-            yield counts if share == 1 else certain + at_stake * (lots * key < share * 2**64).astype(np.float32)
+def blocks_of(batches: Iterable[pa.RecordBatch], encoders: Sequence[Encoder]) -> Iterator[Block]:
+    """One block per fit in a task's batches, which are sorted by fit."""
+    for fit, runs in groupby(_runs(batches), key=lambda run: run["fit"][0].as_py()):
+        yield Block(fit, pa.Table.from_batches(runs), encoders[fit])
 
 
-# Gives a value for each fit and row of a block. A fitted model is one that gives probabilities.
-BlockFunction = Callable[[Block], np.ndarray]
-
-
-def blocks_of(batches: Iterable[pa.RecordBatch], encoding: Encoding) -> Iterator[Block]:
-    """Cut a task's Arrow batches evenly into blocks of bounded size."""
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        rows = math.ceil(len(batch) / math.ceil(len(batch) / BLOCK_ROWS))
-        for start in range(0, len(batch), rows):
-            yield Block(batch.slice(start, rows), encoding)
-
-
-def array_column(matrix: np.ndarray) -> pa.ListArray:
-    """An array column from a matrix shaped (entries, rows)."""
-    entries, rows = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * entries, matrix.T.ravel())
-
-
-def hash_keys(random: np.random.Generator, count: int) -> np.ndarray:
-    """Odd multipliers for a multiply-shift hash."""
-    return random.integers(2**64, size=count, dtype=np.uint64) | np.uint64(1)
-
-
-def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct value, and for each value the number of its kind."""
-    kinds, numbers = np.unique(values, return_inverse=True)
-    positions = np.empty(len(kinds), dtype=np.intp)
-    positions[numbers] = np.arange(len(values))
-    return positions, numbers
+        changes = np.flatnonzero(np.diff(batch["fit"].to_numpy())) + 1
+        yield from (batch[start:stop] for start, stop in pairwise([0, *changes, len(batch)]))

@@ -1,36 +1,39 @@
-"""Gradient-boosted trees on the log loss. One pass, a single Spark job, adds a tree to every model and fold.
+"""Gradient-boosted trees on the log loss. One query grows a level of the current tree of every model and fit."""
 
-Growing a tree level by level would cost one pass per level. Instead, successive trees overlap: a pass
-finishes one tree, adds a level to the next and starts another. Leaf values and the last split always
-follow the current residuals. The upper splits were chosen on residuals that lack at most ``depth - 1``
-trees, which the small learning rate keeps close to the current ones.
-"""
+from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import ClassVar, NamedTuple
 
 import numpy as np
 
-from kinfold.learning.blocks import Block, BlockFunction, hash_keys
-from kinfold.learning.encoding import Encoding
+from kinfold.learning.blocks import Block
 from kinfold.learning.linear import sigmoid
-from kinfold.learning.profiles import SERIES, ProfileTable, random_stream
-from kinfold.learning.trees import level_nodes, node_members, summed_leaves
-from kinfold.session import concurrently
-
-# The profiles' scores are cached anew after this many passes; each pass applies the trees since then.
-PASSES_PER_CACHE = 20
-# Curvature below this share of the total may be rounding error.
-NOISE_SHARE = 1e-5
+from kinfold.learning.training_set import Model, TrainingSet
+from kinfold.learning.trees import (
+    HISTOGRAM,
+    Answers,
+    LeafRule,
+    SplitChooser,
+    empty_trees,
+    histogram_rows,
+    model_seed,
+    random_inputs,
+    tree_inputs,
+)
+
+# The log-odds are cached anew after this many levels; each query applies the trees that were finished since.
+LEVELS_PER_CACHE = 60
+# Residuals and curvatures are counted in this unit, which leaves a 64-bit sum room for two trillion passengers.
+UNIT = 2.0**-22
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Second-order boosting: each pass on ``row_share`` of the rows, each tree on ``input_share`` of the inputs.
+    """Second-order boosting, each tree on its own draw of ``row_share`` of the rows and ``input_share`` of the inputs.
 
-    ``l1`` and ``l2`` penalise leaf values. A leaf needs ``min_curvature`` and at least ``min_leaf`` rows.
+    ``l1`` and ``l2`` penalise leaf values. A leaf needs ``min_curvature`` and ``min_leaf`` of the drawn passengers.
     """
 
     trees: int
@@ -42,138 +45,82 @@ class BoostedTrees:
     l2: float = 0.0
     min_leaf: int = 1
     min_curvature: float = 0.0
-    binned: ClassVar[bool] = True
-
-
-def fit_boosted_trees(
-    table: ProfileTable, models: Mapping[str, BoostedTrees]
-) -> dict[str, dict[int, BlockFunction]]:
-    """Each seed's model for each of ``models``, trained side by side."""
-    died, survived = table.aggregate(_outcome_counts)[0]
-    priors = np.log((survived + 0.5) / (died + 0.5)).astype(np.float32)
-    boosters = {
-        (name, seed): _Booster(settings, table.encoding, fits, priors[fits], random_stream(settings, seed))
-        for name, settings in models.items()
-        for seed, fits in table.fits.items()
-    }
-    seeds = list(table.fits)
-    series = [[boosters[name, seed] for name in models for seed in seeds[first::SERIES]] for first in range(SERIES)]
-    concurrently(table.rows.sparkSession, *[partial(_boost, table, own) for own in series if own])
-    return {name: {seed: boosters[name, seed].model() for seed in seeds} for name in models}
-
-
-class _Pass(NamedTuple):
-    """What tasks need for one pass of one booster: its uncached trees, its draw of rows and its open levels."""
-
-    recent: BlockFunction
-    draw: tuple[slice, np.ndarray, float]
-    growing: list[tuple[np.ndarray, int]]
 
 
+@dataclass(frozen=True)
 class _Booster:
-    """The trees of one model under one seed, for all its fits, while they grow."""
-
-    def __init__(
-        self, settings: BoostedTrees, encoding: Encoding, fits: slice, prior: np.ndarray, random: np.random.Generator
-    ):
-        self.settings = settings
-        self.fits = fits
-        self.prior = prior
-        self.passes = settings.trees + settings.depth - 1
-        self.questions = np.zeros((settings.trees, len(prior), 2**settings.depth - 1), dtype=np.int16)
-        self.leaves = np.zeros((settings.trees, len(prior), 2**settings.depth), dtype=np.float32)
-        self.keys = hash_keys(random, self.passes)
-        used = max(1, int(settings.input_share * encoding.width))
-        inputs = (random.choice(encoding.width, used, replace=False) for _ in range(settings.trees))
-        self.allowed = [np.flatnonzero(np.isin(encoding.question_inputs, [-1, *own])) for own in inputs]
-
-    def scorer(self, now: int) -> BlockFunction:
-        """The log-odds according to the trees that are finished before pass ``now``."""
-        finished = slice(self._finished(now))
-        return partial(_log_odds, self.prior, self.questions[finished], self.leaves[finished])
-
-    def model(self) -> BlockFunction:
-        """The probabilities according to all trees."""
-        return partial(_probabilities, self.scorer(self.passes))
-
-    def work(self, cached: int, now: int) -> _Pass:
-        """Pass ``now``, given the scores from before pass ``cached``."""
-        recent = slice(self._finished(cached), self._finished(now))
-        return _Pass(
-            recent=partial(summed_leaves, self.questions[recent], self.leaves[recent]),
-            draw=(self.fits, self.keys[[now]], self.settings.row_share),
-            growing=[(self.questions[now - level], level) for level in self._open_levels(now)],
-        )
-
-    def grow(self, now: int, sums: np.ndarray) -> None:
-        """Split the open nodes by the ``sums`` of pass ``now``, and give the oldest tree its leaves."""
-        root, rest = sums[:, :, :1], sums[:, :, 1:]
-        noise = NOISE_SHARE * root[1, ..., :1] + 1e-9
-        for level in self._open_levels(now):
-            tree = now - level
-            later, rest = np.split(rest, [2**level - 1], axis=2)
-            nodes = np.concatenate([root - later.sum(axis=2, keepdims=True), later], axis=2)
-            best, children = self._best_splits(nodes[..., self.allowed[tree]], noise)
-            self.questions[tree, :, level_nodes(level)] = self.allowed[tree][best]
-            if level == self.settings.depth - 1:
-                self.leaves[tree] = self.settings.rate * children.reshape(len(self.prior), -1)
-
-    def _finished(self, now: int) -> int:
-        return max(now - self.settings.depth + 1, 0)
-
-    def _open_levels(self, now: int) -> list[int]:
-        return [level for level in range(self.settings.depth) if 0 <= now - level < self.settings.trees]
-
-    def _best_splits(self, yes: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best question, shaped (fits, nodes), and the Newton steps of its two children."""
-        settings = self.settings
-        residuals, curvatures = np.stack([yes[..., :1] - yes, yes], axis=1)
-        shrunk = residuals - residuals.clip(-settings.l1, settings.l1)
-        steps = shrunk / np.maximum(curvatures + settings.l2, noise)
-        merit = (shrunk * steps).sum(axis=0)
-        # A passenger's curvature is at most 1/4, so this much curvature proves ``min_leaf`` passengers.
-        needed = np.maximum(max(settings.min_curvature, settings.min_leaf / 4), noise)
-        merit[..., 1:][curvatures[..., 1:].min(axis=0) < needed] = 0
-        best = merit.argmax(axis=-1)
-        return best, np.concatenate(np.take_along_axis(steps, best[None, ..., None], axis=-1), axis=-1)
-
-
-def _boost(table: ProfileTable, boosters: Sequence[_Booster]) -> None:
-    def active(now: int) -> list[tuple[int, _Booster]]:
-        return [(key, booster) for key, booster in enumerate(boosters) if now < booster.passes]
-
-    passes = range(max(booster.passes for booster in boosters))
-    for first in passes[::PASSES_PER_CACHE]:
+    """Some consecutive trees of one model, as ``questions`` and ``leaves`` shaped (fits, trees, nodes)."""
+
+    settings: BoostedTrees
+    questions: np.ndarray
+    leaves: np.ndarray
+
+    def between(self, first_step: int, last_step: int) -> _Booster:
+        """The trees that are being grown in these steps. An unfinished one has no leaf values yet."""
+        trees = slice(first_step // self.settings.depth, last_step // self.settings.depth + 1)
+        return replace(self, questions=self.questions[:, trees].copy(), leaves=self.leaves[:, trees].copy())
+
+    def log_odds(self, answers: Answers) -> np.ndarray:
+        """What the trees add to each row's log-odds."""
+        return answers.summed_leaves(self.questions[answers.fit], self.leaves[answers.fit])
+
+    def grow(self, step: int, fit: np.ndarray, node: np.ndarray, question: np.ndarray, *values: np.ndarray) -> None:
+        """Record the splits of ``step``, and with a tree's last level the ``values`` of its leaves."""
+        tree, level = divmod(step, self.settings.depth)
+        self.questions[fit, tree, 2**level - 1 + node] = question
+        if level == self.settings.depth - 1:
+            for side, value in enumerate(values):
+                self.leaves[fit, tree, 2 * node + side] = self.settings.rate * value
+
+
+def fit_boosted_trees(table: TrainingSet, seeds: Sequence[int], models: Sequence[BoostedTrees]) -> list[Model]:
+    """Train ``models`` side by side, each fit from its entry in ``seeds``."""
+    outcomes = np.full((len(seeds), 2), 0.5)
+    for fit, survived, count in table.rows.groupBy("fit", "survived").count().collect():
+        outcomes[fit, survived] += count
+    priors = np.log(outcomes[:, 1] / outcomes[:, 0])
+    boosters = [_Booster(model, *empty_trees(len(seeds), model.trees, model.depth)) for model in models]
+    choose = SplitChooser([LeafRule(each.l1, each.l2, each.min_leaf, each.min_curvature) for each in models], UNIT)
+
+    def growing(since: int, step: int) -> dict[int, _Booster]:
+        unfinished = (number for number, model in enumerate(models) if step < model.trees * model.depth)
+        return {number: boosters[number].between(since, step) for number in unfinished}
+
+    steps = range(max(model.trees * model.depth for model in models))
+    for first in steps[::LEVELS_PER_CACHE]:
         # Scoring from the plain table each time keeps the lineage short, should an executor be lost.
-        with table.with_scores({f"scores_{key}": each.scorer(first) for key, each in active(first)}) as scored:
-            for now in passes[first : first + PASSES_PER_CACHE]:
-                work = {key: booster.work(first, now) for key, booster in active(now)}
-                for key, sums in scored.aggregate(partial(_residual_sums, work)).items():
-                    boosters[key].grow(now, sums)
-
-
-def _outcome_counts(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-    yield 0, np.array([~block.survived, block.survived], dtype=float) @ block.passengers.T
-
-
-def _residual_sums(work: Mapping[int, _Pass], block: Block) -> Iterator[tuple[int, np.ndarray]]:
-    """Per booster, the residual and curvature of those who answer yes, shaped (2, fits, nodes, questions).
-
-    The nodes are the root, then those of each open level except its first, which follows by subtraction.
-    """
-    answers = block.answers.astype(np.float32).T
-    for key, (recent, draw, growing) in work.items():
-        probs = sigmoid(block.matrix(f"scores_{key}") + recent(block))
-        derivatives = np.stack([block.survived - probs, probs * (1 - probs)]) * next(block.samples(*draw))
-        nodes = [node_members(block, questions, level)[1:] for questions, level in growing]
-        weighted = derivatives[:, None] * np.concatenate([np.ones_like(probs)[None], *nodes])
-        sums = weighted.reshape(-1, block.size) @ answers
-        yield key, sums.reshape(*weighted.shape[:3], -1).swapaxes(1, 2)
-
-
-def _log_odds(prior: np.ndarray, questions: np.ndarray, leaves: np.ndarray, block: Block) -> np.ndarray:
-    return prior[:, None] + summed_leaves(questions, leaves, block)
-
-
-def _probabilities(log_odds: BlockFunction, block: Block) -> np.ndarray:
-    return sigmoid(log_odds(block))
+        so_far = growing(0, first)
+        columns = ", ".join(f"log_odds_{number} double" for number in so_far)
+        with tree_inputs(table).with_columns(partial(_log_odds, priors, so_far), columns) as scored:
+            for step in steps[first : first + LEVELS_PER_CACHE]:
+                recent = growing(first, step)
+                owners, *splits = choose(scored.summarize(partial(_histograms, seeds, recent, step), HISTOGRAM))
+                for number in recent:
+                    boosters[number].grow(step, *[column[owners == number] for column in splits])
+    return [partial(_probabilities, priors, booster) for booster in boosters]
+
+
+def _histograms(
+    seeds: Sequence[int], recent: Mapping[int, _Booster], step: int, block: Block
+) -> Iterator[Mapping[str, np.ndarray]]:
+    answers, survived, width, parts = Answers(block), block["survived"], block.encoder.width, []
+    for number, booster in recent.items():
+        model = booster.settings
+        tree, level = divmod(step, model.depth)
+        seed = (model_seed(model), seeds[block.fit], block.fit, tree)
+        probs = sigmoid(block[f"log_odds_{number}"] + booster.log_odds(answers))
+        drawn = (block.draw(*seed) <= model.row_share).astype(float)
+        derivatives = [np.rint(drawn * each / UNIT) for each in (survived - probs, probs * (1 - probs))]
+        sums = answers.sums(answers.nodes(booster.questions[block.fit, -1], level), 2**level, [drawn, *derivatives])
+        offered = random_inputs(np.random.default_rng([*seed, 1]), 1, width, max(1, int(model.input_share * width)))
+        parts.append(answers.histogram(number, sums, offered))
+    yield histogram_rows(parts)
+
+
+def _log_odds(priors: np.ndarray, boosters: Mapping[int, _Booster], block: Block) -> dict[str, np.ndarray]:
+    answers = Answers(block)
+    return {f"log_odds_{number}": priors[block.fit] + each.log_odds(answers) for number, each in boosters.items()}
+
+
+def _probabilities(priors: np.ndarray, booster: _Booster, block: Block) -> np.ndarray:
+    return sigmoid(priors[block.fit] + booster.log_odds(Answers(block)))

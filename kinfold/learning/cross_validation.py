@@ -1,28 +1,23 @@
 """Out-of-fold and test probabilities for a whole line-up of models, under any number of seeds."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.learning.blocks import Block, BlockFunction, array_column, blocks_of, distinct
 from kinfold.learning.boosting import BoostedTrees, fit_boosted_trees
-from kinfold.learning.encoding import Encoding, encode, fit_encoding, with_input_arrays
 from kinfold.learning.forest import Forest
-from kinfold.learning.linear import KernelMachine, Logistic
-from kinfold.learning.profiles import ProfileTable, task_count
+from kinfold.learning.kernel import KernelMachine
+from kinfold.learning.linear import Logistic
+from kinfold.learning.training_set import Model, TrainingSet
 from kinfold.operators.features import FeatureSet
-from kinfold.operators.folds import FIT_ON_ALL, FOLDS, NO_FOLD, REPEATS, SEED, Fit, fits_of, with_folds
+from kinfold.operators.folds import FIT_ON_ALL, FOLDS, REPEATS, SEED, Fit, fits_of, per_fit, with_folds
 from kinfold.session import concurrently
-from kinfold.sources.workspace import materialize
+from kinfold.sources.workspace import condense, materialize
 
 Learner = Logistic | KernelMachine | Forest | BoostedTrees
-# The fitted models by name and seed.
-Models = dict[str, dict[int, BlockFunction]]
 
 
 @dataclass(frozen=True)
@@ -46,12 +41,16 @@ class Study:
         return list(self.learners)
 
     @property
-    def fits(self) -> dict[int, list[Fit]]:
-        """The fits that each model makes under each seed."""
-        return {
-            seed: fits_of(self.folds, self.repeats, number * self.repeats) + [FIT_ON_ALL] * self.refit
-            for number, seed in enumerate(self.seeds)
-        }
+    def fits_per_seed(self) -> int:
+        """How many fits each model makes under each seed."""
+        return self.folds * self.repeats + self.refit
+
+    @property
+    def fits(self) -> list[Fit]:
+        """The fits of each model, seed after seed."""
+        first_repeats = range(0, len(self.seeds) * self.repeats, self.repeats)
+        by_seed = (fits_of(self.folds, self.repeats, first) + [FIT_ON_ALL] * self.refit for first in first_repeats)
+        return [fit for fits in by_seed for fit in fits]
 
 
 def cross_validate(rows: DataFrame, study: Study) -> DataFrame:
@@ -59,87 +58,73 @@ def cross_validate(rows: DataFrame, study: Study) -> DataFrame:
 
     Stratified folds are drawn unless ``rows`` brings its own in ``folds``. The stored result has one row
     per passenger and ``seed``, with ``split``, ``survived``, ``folds`` and a column ``p_<model>`` for
-    each model. A train passenger's probability is the mean of the fits that held them out.
+    each model. A train passenger's probability is the mean of the fits that held them out. With ``refit``,
+    ``refitted_<model>`` has everyone's probability from the fit on all train passengers.
     """
-    passengers, labelled = rows.agg(F.count("*"), F.count("survived")).first()
-    if not labelled:
-        raise ValueError("There are no labelled passengers to learn from.")
-    tasks = task_count(rows.sparkSession, passengers)
-    rows = _folded(rows, study, tasks)
-    is_labelled = F.col("survived").isNotNull()
-    all_fits = [fit for fits in study.fits.values() for fit in fits]
-    encoding = fit_encoding(rows.where(is_labelled), study.features, all_fits)
-    encoded = encode(rows, encoding)
+    _require_labels(rows)
+    return condense(lambda: _cross_validated(rows, study), "probabilities")
+
+
+def logistic_probabilities(
+    repeated: DataFrame, features: FeatureSet, learner: Logistic, omitted: Sequence[str] = ()
+) -> DataFrame:
+    """Cross-validate ``learner`` on rows that are already repeated for the usual fits and may differ between them.
+
+    One row per passenger with ``split``, ``survived`` and their mean probability from the fits that did not learn from
+    them: ``p_none`` with all features, and ``p_<feature>`` without each of ``omitted``.
+    """
+    omissions = {"none": (), **{feature: (feature,) for feature in omitted}}
+
+    def scored() -> DataFrame:
+        with TrainingSet.of(repeated, features, len(fits_of())) as table:
+            models = dict(zip(omissions, learner.fit_without(table, list(omissions.values()))))
+        probs = table.score(repeated.where(~F.col("is_fitted")), models)
+        means = probs.groupBy("passenger_id").agg(*[F.avg(f"p_{name}").alias(f"p_{name}") for name in models])
+        return repeated.where(F.col("fit") == 0).select("passenger_id", "split", "survived").join(means, "passenger_id")
 
-    fit_on = partial(_fit_models, encoded.where(is_labelled), encoding, study)
-    exact, binned = concurrently(rows.sparkSession, lambda: fit_on(binned=False), lambda: fit_on(binned=True))
-    scored = _score(encoded, tasks, encoding, study, exact | binned)
-    by_split = {"split": F.when(is_labelled, "train").otherwise("test"), "folds": F.when(is_labelled, F.col("folds"))}
-    return materialize(scored.withColumns(by_split), "probabilities")
+    _require_labels(repeated)
+    return condense(scored, "probabilities")
 
 
-def _folded(rows: DataFrame, study: Study, tasks: int) -> DataFrame:
+def _require_labels(rows: DataFrame) -> None:
+    if rows.where(F.col("survived").isNotNull()).isEmpty():
+        raise ValueError("There are no labelled passengers to learn from.")
+
+
+def _cross_validated(rows: DataFrame, study: Study) -> DataFrame:
     if "folds" not in rows.columns:
         rows = with_folds(rows, study.folds, study.repeats, study.seeds)
-    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
-        # So few bytes would make a single file, and with it a single task.
-        rows = rows.repartition(tasks, "passenger_id")
-    return materialize(rows.select("passenger_id", "survived", "folds", *study.features.names), "folded")
-
-
-def _fit_models(train: DataFrame, encoding: Encoding, study: Study, binned: bool) -> Models:
-    """Fit the learners that work on ``binned`` inputs, or those that do not, on one shared table."""
-    learners = {name: learner for name, learner in study.learners.items() if learner.binned == binned}
-    if not learners:
-        return {}
-    boosted = {name: learner for name, learner in learners.items() if isinstance(learner, BoostedTrees)}
-    others = {name: learner for name, learner in learners.items() if name not in boosted}
-    with ProfileTable.count(train, encoding, study.fits, binned) as table:
-        together, *alone = concurrently(
-            train.sparkSession,
-            lambda: fit_boosted_trees(table, boosted) if boosted else {},
-            *[partial(learner.fit, table) for learner in others.values()],
-        )
-    return together | dict(zip(others, alone))
-
-
-def _score(encoded: DataFrame, tasks: int, encoding: Encoding, study: Study, models: Models) -> DataFrame:
-    """Score every passenger. Equal profiles are brought together, so that a task scores each only once."""
-    in_no_fold = F.array_repeat(F.lit(NO_FOLD), study.repeats * len(study.seeds))
-    inputs = with_input_arrays(encoded, encoding, "code", "number", "bin").select(
-        "passenger_id",
-        "survived",
-        F.coalesce("folds", in_no_fold).alias("folds"),
-        F.xxhash64("codes", "bins").alias("profile"),
-        "codes",
-        "numbers",
-        "bins",
+    rows = materialize(rows.select("passenger_id", "survived", "folds", *study.features.names), "folded")
+    repeated = per_fit(rows, study.fits)
+    has_trees = any(isinstance(learner, Forest | BoostedTrees) for learner in study.learners.values())
+    with TrainingSet.of(repeated, study.features, len(study.fits), has_trees) as table:
+        models = _fit_models(table, study)
+
+    is_labelled = F.col("survived").isNotNull()
+    is_refit = F.col("fit") % study.fits_per_seed == study.folds * study.repeats
+    is_held_out = ~F.col("is_fitted") & (is_labelled | F.lit(not study.refit))
+    means = []
+    for model in study.models:
+        held_out, refitted = (F.avg(F.when(kind, F.col(f"p_{model}"))) for kind in (~is_refit, is_refit))
+        means.append(F.coalesce(held_out, refitted).alias(f"p_{model}"))
+        means += [refitted.alias(f"refitted_{model}")] * study.refit
+    seed_no = F.floor(F.col("fit") / study.fits_per_seed).cast("int").alias("seed_no")
+    averaged = table.score(repeated.where(is_refit | is_held_out), models).groupBy("passenger_id", seed_no).agg(*means)
+    by_seed = {
+        "split": F.when(is_labelled, "train").otherwise("test"),
+        "folds": F.when(is_labelled, F.slice("folds", F.col("seed_no") * study.repeats + 1, study.repeats)),
+        "seed": F.lit(list(study.seeds))[F.col("seed_no")].cast("bigint"),
+    }
+    return rows.drop(*study.features.names).join(averaged, "passenger_id").withColumns(by_seed).drop("seed_no")
+
+
+def _fit_models(table: TrainingSet, study: Study) -> dict[str, Model]:
+    seeds = [seed for seed in study.seeds for _ in range(study.fits_per_seed)]
+    boosted = {name: learner for name, learner in study.learners.items() if isinstance(learner, BoostedTrees)}
+    others = {name: learner for name, learner in study.learners.items() if name not in boosted}
+    together, *alone = concurrently(
+        table.rows.sparkSession,
+        lambda: fit_boosted_trees(table, seeds, list(boosted.values())) if boosted else [],
+        *[partial(learner.fit, table, seeds) for learner in others.values()],
     )
-    # Ranges that include the id spread a very common profile over several tasks.
-    spread = inputs.repartitionByRange(tasks, "profile", "passenger_id").sortWithinPartitions("profile")
-    probs = ", ".join(f"p_{model} double" for model in study.models)
-    schema = f"passenger_id bigint, survived int, folds array<int>, seed bigint, {probs}"
-    return spread.mapInArrow(partial(_mean_probabilities, encoding, study, models), schema)
-
-
-def _mean_probabilities(
-    encoding: Encoding, study: Study, models: Models, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in blocks_of(batches, encoding):
-        examples, kinds = distinct(block.batch["profile"].to_numpy())
-        profiles = Block(block.batch.select(["codes", "bins"]).take(examples), encoding)
-        folds = block.matrix("folds")
-        for seed, fits in study.fits.items():
-            repeats, held_out = np.array(fits).T
-            # A test passenger is in no fold, which is just what the fit on all passengers holds out.
-            counted = (folds[repeats] == held_out[:, None]) | ((folds[0] == NO_FOLD) & (not study.refit))
-            columns = {
-                "passenger_id": block.batch["passenger_id"],
-                "survived": block.batch["survived"],
-                "folds": array_column(folds[repeats[0] : repeats[0] + study.repeats]),
-                "seed": np.full(block.size, seed, dtype=np.int64),
-            }
-            for name, learner in study.learners.items():
-                probs = models[name][seed](profiles)[:, kinds] if learner.binned else models[name][seed](block)
-                columns[f"p_{name}"] = probs.mean(axis=0, dtype=float, where=counted)
-            yield pa.record_batch(columns)
+    return dict(zip([*boosted, *others], [*together, *alone]))

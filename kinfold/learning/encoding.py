@@ -1,128 +1,143 @@
-"""From feature columns to model inputs: categories, each fit's scaling, and quantile bins."""
+"""From feature columns to model inputs. Every fit has its own categories, scaling and bins.
 
+The functions here take one row per passenger and fit, as :func:`~kinfold.operators.folds.per_fit` gives them, and learn
+only from the rows that the fit ``is_fitted`` on. Nothing about a held-out or test passenger reaches an encoder.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.categories import commonest_categories
 from kinfold.operators.features import FeatureSet
-from kinfold.operators.folds import Fit
+from kinfold.operators.numbering import number_rows
 from kinfold.operators.quantiles import exact_quantiles, value_counts
-from kinfold.operators.scaling import fit_scaling
 from kinfold.session import concurrently
+from kinfold.sources.workspace import condense, materialize
 
-# This many of a feature's categories get an indicator each; the rarer ones share the all-zero code.
-MAX_CATEGORIES = 48
-# A numeric feature is binned by this many quantiles, as for MLlib's trees.
+# Trees cut a numeric feature between this many quantiles, as MLlib's do.
 QUANTILES = 32
-# Quantiles that lie closer together than this share of their median gap make one bin.
+# Quantiles of these features make one bin if they lie closer together than this share of their median gap.
+LEAVE_ONE_OUT_RATES = ("group_survival",)
 MIN_GAP_SHARE = 0.2
-NULL_BIN = -1
 
 
 @dataclass(frozen=True)
-class Encoding:
-    """What was learned about the features, without any outcome. Its size does not grow with the data.
+class Categories:
+    """``codes`` numbers every ``category`` of each ``fit`` and ``feature_no`` from 1, in text order.
+
+    The categories stay in that table however many there are; ``sizes`` counts them, shaped (fits, features).
+    """
+
+    features: Sequence[str]
+    codes: DataFrame
+    sizes: np.ndarray
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], fits: int) -> Categories:
+        """Gather the non-null values of ``features`` for each of ``fits``."""
+        values = F.posexplode(F.array(*features).cast("array<string>")).alias("feature_no", "category")
+        seen = rows.where("is_fitted").select("fit", values).dropna().distinct()
+        keys = ["fit", "feature_no"]
+        codes = condense(lambda: number_rows(materialize(seen, "seen"), keys, ["category"], "code"), "categories")
+        sizes = np.zeros((fits, len(features)), dtype=np.int64)
+        for fit, feature, size in codes.groupBy(*keys).count().collect():
+            sizes[fit, feature] = size
+        return cls(features, codes, sizes)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add ``<feature>_code``, which is 0 for a null and for a value that the row's fit has not seen."""
+        for number, name in enumerate(self.features):
+            known = self.codes.where(F.col("feature_no") == number).select("fit", F.col("category").alias(name), "code")
+            rows = rows.join(known, ["fit", name], "left")
+            rows = rows.withColumn(f"{name}_code", F.zeroifnull("code").cast("int")).drop("code")
+        return rows
+
+    def with_indicators(self, rows: DataFrame) -> DataFrame:
+        """Add a sparse 0/1 vector as ``width`` and its ``active`` slots, which run from 0, feature after feature."""
+        firsts = F.lit(np.pad(self.sizes, ((0, 0), (1, 0))).cumsum(axis=1).tolist())[F.col("fit")]
+        slots = [firsts[number] + F.nullifzero(f"{name}_code") - 1 for number, name in enumerate(self.features)]
+        vector = {"width": firsts[len(self.features)], "active": F.array_compact(F.array(*slots))}
+        return self.encode(rows).withColumns(vector)
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """What tasks need to know about the inputs of one fit: the numeric features, then an indicator per category.
 
-    The *inputs* of a model are the numeric features followed by one indicator per category. ``mean`` and
-    ``deviation`` are shaped (fits, numeric features). A value's *bin* is the nearest point of its
-    feature's grid. A tree *question* asks whether an input lies above a bin; question 0 is always true.
+    ``mean``, ``deviation`` and ``cuts`` have an entry per numeric feature, and ``sizes`` one per categorical feature.
+    The mean of a feature without known values is NaN, and a deviation of 0 is stored as 1.
     """
 
-    categories: dict[str, list[str]]
-    grids: dict[str, np.ndarray]
+    features: FeatureSet
     mean: np.ndarray
     deviation: np.ndarray
+    cuts: list[np.ndarray]
+    sizes: np.ndarray
 
     @property
     def width(self) -> int:
         """The number of inputs."""
-        return len(self.grids) + sum(map(len, self.categories.values()))
+        return len(self.mean) + int(self.sizes.sum())
 
     @property
-    def question_inputs(self) -> np.ndarray:
-        """The input that each question is about; -1 for question 0."""
-        cuts = [len(grid) - 1 for grid in self.grids.values()]
-        return np.repeat(np.arange(-1, self.width), [1, *cuts, *[1] * (self.width - len(cuts))])
-
-
-def fit_encoding(
-    train: DataFrame,
-    features: FeatureSet,
-    fits: Sequence[Fit] = (),
-    binned: bool = True,
-    max_categories: int = MAX_CATEGORIES,
-) -> Encoding:
-    """Learn the encoding from ``train``; unless ``binned``, each grid is a single point."""
-    categories, scaling, quantiles = concurrently(
-        train.sparkSession,
-        lambda: commonest_categories(train, features.categorical, max_categories),
-        lambda: fit_scaling(train, features.numeric, fits),
-        lambda: _quantiles(train, features.numeric) if binned else {},
-    )
-    return Encoding(
-        categories=dict(zip(features.categorical, categories)),
-        grids={name: _grid(quantiles.get(name, [0.0])) for name in features.numeric},
-        mean=scaling.mean,
-        deviation=scaling.deviation,
+    def input_features(self) -> np.ndarray:
+        """The name of the feature behind each input."""
+        return np.repeat([*self.features.numeric, *self.features.categorical], [1] * len(self.mean) + [*self.sizes])
+
+
+def fit_encoders(rows: DataFrame, features: FeatureSet, fits: int, binned: bool) -> tuple[Categories, list[Encoder]]:
+    """The categories and the encoder of each fit; unless ``binned``, there are no cuts."""
+    numbers = F.array(*[F.col(name).cast("double") for name in features.numeric]).cast("array<double>")
+    values = rows.where("is_fitted").select("fit", F.posexplode(numbers).alias("feature_no", "value")).dropna()
+    categories, (means, deviations), quantiles = concurrently(
+        rows.sparkSession,
+        lambda: Categories.fit(rows, features.categorical, fits),
+        lambda: _scaling(values, (fits, len(features.numeric))),
+        lambda: _quantiles(values) if binned else {},
     )
+    encoders = []
+    for fit in range(fits):
+        cuts = [_cuts(name, quantiles.get((fit, number), [])) for number, name in enumerate(features.numeric)]
+        encoders.append(Encoder(features, means[fit], deviations[fit], cuts, categories.sizes[fit]))
+    return categories, encoders
+
+
+def input_columns(features: FeatureSet) -> list[Column]:
+    """The columns of encoded rows from which tasks build the inputs."""
+    numbers = [F.col(name).cast("double") for name in features.numeric]
+    return numbers + [F.col(f"{name}_code") for name in features.categorical]
+
 
+def _scaling(values: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    moments = [aggregate("value") for aggregate in (F.avg, F.stddev_pop, F.min, F.max)]
+    means, deviations = np.full(shape, np.nan), np.ones(shape)
+    for fit, feature, mean, deviation, low, high in values.groupBy("fit", "feature_no").agg(*moments).collect():
+        means[fit, feature], deviations[fit, feature] = (mean, deviation) if low < high else (low, 1.0)
+    return means, deviations
 
-def encode(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Add ``<feature>_code`` for each categorical feature, and ``_number`` and ``_bin`` for each numeric."""
-    numbers = [f"{name}_number" for name in encoding.grids]
-    bins = [f"{name}_bin" for name in encoding.grids]
-    codes = {
-        f"{name}_code": F.zeroifnull(F.array_position(F.lit(known).cast("array<string>"), F.col(name)))
-        for name, known in encoding.categories.items()
-    }
-    doubles = {number: F.col(name).cast("double") for number, name in zip(numbers, encoding.grids)}
-    splits = [_bin_edges(grid) for grid in encoding.grids.values()]
-    bucketizer = Bucketizer(splitsArray=splits, inputCols=numbers, outputCols=bins)
-    encoded = bucketizer.transform(rows.withColumns(codes | doubles))
-    return encoded.fillna(dict.fromkeys(numbers, np.nan) | dict.fromkeys(bins, NULL_BIN))
-
-
-def input_columns(encoding: Encoding, *parts: str) -> list[str]:
-    """The columns of :func:`encode` that hold ``parts``: 'code', 'number' or 'bin'."""
-    features = {"code": encoding.categories, "number": encoding.grids, "bin": encoding.grids}
-    return [f"{name}_{part}" for part in parts for name in features[part]]
-
-
-def with_input_arrays(encoded: DataFrame, encoding: Encoding, *parts: str) -> DataFrame:
-    """Gather the columns of each of ``parts`` in one array: ``codes``, ``numbers`` or ``bins``."""
-    types = {"code": "array<smallint>", "number": "array<double>", "bin": "array<tinyint>"}
-    arrays = {f"{part}s": F.array(*input_columns(encoding, part)).cast(types[part]) for part in parts}
-    return encoded.withColumns(arrays).drop(*input_columns(encoding, *parts))
-
-
-def _quantiles(train: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
-    values = train.unpivot([], [F.col(name).cast("double") for name in names], "feature", "value")
-    found = exact_quantiles(value_counts(values, ["feature"]), ["feature"], np.linspace(0, 1, QUANTILES + 1))
-    quantiles = {}
-    for name, value in found.select("feature", "value").collect():
-        quantiles.setdefault(name, []).append(value)
+
+def _quantiles(values: DataFrame) -> dict[tuple[int, int], list[float]]:
+    keys, quantiles = ["fit", "feature_no"], defaultdict(list)
+    found = exact_quantiles(value_counts(values, keys), keys, np.linspace(0, 1, QUANTILES + 1))
+    for fit, feature, value in found.select(*keys, "value").collect():
+        quantiles[fit, feature].append(value)
     return quantiles
 
 
-def _grid(quantiles: Sequence[float]) -> np.ndarray:
-    """The distinct ``quantiles``, less those that barely exceed the one before.
+def _cuts(feature: str, quantiles: Sequence[float]) -> np.ndarray:
+    """The points half-way between the distinct ``quantiles``.
 
     In a huge group, the leave-one-out rates of survivors and victims differ by a hair. A cut between the two
     would let a tree read each member's own outcome, and out-of-fold accuracy would reward it.
     """
     points = np.unique(quantiles)
-    if len(points) == 1:
-        return points
-    gaps = np.diff(points)
-    return points[np.append(True, gaps >= MIN_GAP_SHARE * np.quantile(gaps, 0.5, method="lower"))]
-
-
-def _bin_edges(grid: np.ndarray) -> list[float]:
-    # The bucketizer needs an inner edge even for a constant feature.
-    midpoints = np.unique((grid[:-1] + grid[1:]) / 2).tolist() or [float(np.finfo(float).max)]
-    return [-np.inf, *midpoints, np.inf]
+    if feature in LEAVE_ONE_OUT_RATES and len(points) > 1:
+        gaps = np.diff(points)
+        points = points[np.append(True, gaps >= MIN_GAP_SHARE * np.quantile(gaps, 0.5, method="lower"))]
+    return (points[:-1] + points[1:]) / 2

@@ -1,105 +1,83 @@
-"""Random and extremely randomised forests. One Spark job grows a level of every tree of every fold.
+"""Random and extremely randomised forests. One query grows a level of every tree of every fit."""
 
-Tasks count outcomes per node and question, the counts are shuffled by tree, and the executors that
-receive them choose the splits.
-"""
+from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar
 
 import numpy as np
 
-from kinfold.learning.blocks import Block, BlockFunction, distinct, hash_keys
-from kinfold.learning.encoding import Encoding
-from kinfold.learning.profiles import ProfileTable, random_stream
-from kinfold.learning.trees import level_nodes, nodes_reached, summed_leaves
-from kinfold.session import concurrently
-
-# The share of the passengers who occur in a bootstrap sample.
-BOOTSTRAP_SHARE = 0.632
+from kinfold.learning.blocks import Block
+from kinfold.learning.training_set import Model, TrainingSet
+from kinfold.learning.trees import (
+    HISTOGRAM,
+    Answers,
+    LeafRule,
+    SplitChooser,
+    empty_trees,
+    histogram_rows,
+    model_seed,
+    random_inputs,
+    tree_inputs,
+)
+
+TREES_PER_BATCH = 50
+# How often a passenger is in a bootstrap sample, by evenly spaced quantiles of the Poisson distribution with mean 1.
+_POISSON = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
+BOOTSTRAP_COPIES = np.searchsorted(_POISSON, (np.arange(4096) + 0.5) / 4096).astype(float)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees that choose each split, by Gini impurity, among a square-root-sized subset of the inputs.
+    """Trees that choose each split, by Gini impurity, among a square-root-sized subset of the inputs of its own.
 
-    A plain forest tries every cut of those inputs on a random sample of the passengers per tree. With
-    ``random_cuts``, each tree sees all passengers but tries only one random cut per input. The nodes of a
-    level share their subset, so the draws along any one path are still independent.
+    A plain forest tries every cut of those inputs on a bootstrap sample of the passengers per tree. With
+    ``random_cuts``, each tree sees all passengers, but a split tries only one cut per input, drawn from all its cuts.
     """
 
     trees: int
     depth: int
     min_leaf: int
     random_cuts: bool = False
-    binned: ClassVar[bool] = True
-
-    def fit(self, table: ProfileTable) -> dict[int, BlockFunction]:
-        """Each seed's model."""
-        steps = [partial(self._grow, table, fits, random_stream(self, seed)) for seed, fits in table.fits.items()]
-        return dict(zip(table.fits, concurrently(table.rows.sparkSession, *steps)))
 
-    def _grow(self, table: ProfileTable, fits: slice, random: np.random.Generator) -> BlockFunction:
-        questions = np.zeros((self.trees, fits.stop - fits.start, 2**self.depth - 1), dtype=np.int16)
-        sample = (fits, hash_keys(random, self.trees), 1.0 if self.random_cuts else BOOTSTRAP_SHARE)
+    def fit(self, table: TrainingSet, seeds: Sequence[int]) -> Model:
+        """Grow the trees of each fit from its entry in ``seeds``."""
+        rows, choose = tree_inputs(table), SplitChooser([LeafRule(min_size=self.min_leaf)])
+        questions, rates = empty_trees(len(seeds), self.trees, self.depth)
         for level in range(self.depth):
-            candidates = [self._candidates(table.encoding, random) for _ in range(self.trees)]
-            counts = partial(_outcome_counts, *sample, questions, level, candidates)
-            splits = table.aggregate(counts, partial(_best_splits, self.min_leaf))
-            for tree, offered in enumerate(candidates):
-                questions[tree, :, level_nodes(level)] = offered[splits[tree][..., 0].astype(int)]
-        rates = np.array([splits[tree][..., 1:] for tree in range(self.trees)])
-        return partial(_probabilities, questions, rates.reshape(*questions.shape[:2], -1))
-
-    def _candidates(self, encoding: Encoding, random: np.random.Generator) -> np.ndarray:
-        """The questions that one level of one tree may ask, after question 0, which gives a node's totals."""
-        inputs = random.choice(encoding.width, math.isqrt(encoding.width), replace=False)
-        starts, ends = np.searchsorted(encoding.question_inputs, [inputs, inputs + 1])
+            counts = partial(self._histograms, seeds, questions[..., : 2**level - 1], level)
+            tree, fit, node, question, no, yes = choose(rows.summarize(counts, HISTOGRAM))
+            questions[fit, tree, 2**level - 1 + node] = question
+        rates[fit, tree, 2 * node], rates[fit, tree, 2 * node + 1] = no, yes
+        return partial(_probabilities, questions, rates)
+
+    def _histograms(
+        self, seeds: Sequence[int], questions: np.ndarray, level: int, block: Block
+    ) -> Iterator[Mapping[str, np.ndarray]]:
+        answers, survived = Answers(block), block["survived"]
+
+        def histogram(tree: int) -> np.ndarray:
+            seed = (model_seed(self), seeds[block.fit], block.fit, tree)
+            groups = 2 * answers.nodes(questions[block.fit, tree], level).astype(np.int32) + survived
+            (counts,) = answers.sums(groups, 2 ** (level + 1), [self._copies(block, seed)])
+            size, survivors = counts[::2] + counts[1::2], counts[1::2]
+            random, width = np.random.default_rng([*seed, level + 1]), block.encoder.width
+            if self.random_cuts:
+                drawn = 1 + (random.random((2**level, len(answers.counts))) * np.subtract(answers.counts, 1)).astype(int)
+                size[:, :-1] *= (answers.features >= answers.numeric) | (drawn[:, answers.features] == answers.levels)
+            offered = random_inputs(random, 2**level, width, math.isqrt(width))
+            return answers.histogram(tree, np.array([size, survivors, size]), offered)
+
+        for first in range(0, self.trees, TREES_PER_BATCH):
+            yield histogram_rows([histogram(tree) for tree in range(self.trees)[first : first + TREES_PER_BATCH]])
+
+    def _copies(self, block: Block, seed: Sequence[int]) -> np.ndarray | None:
         if self.random_cuts:
-            return np.append(0, random.integers(starts[starts < ends], ends[starts < ends]))
-        return np.concatenate([[0], *map(np.arange, starts, ends)])
-
-
-def _outcome_counts(
-    fits: slice,
-    keys: np.ndarray,
-    share: float,
-    questions: np.ndarray,
-    level: int,
-    candidates: Sequence[np.ndarray],
-    block: Block,
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Per tree, the passengers who answer yes, shaped (outcomes, candidates, fits, nodes)."""
-    shape = (questions.shape[1], 2**level)
-    salts = hash_keys(np.random.default_rng(0), len(block.answers))
-    trees = zip(nodes_reached(block, questions, level), block.samples(fits, keys, share))
-    for tree, (nodes, sample) in enumerate(trees):
-        # Rows are counted by their joint answer, which costs the same for any number of candidates.
-        answers = block.answers[candidates[tree]]
-        examples, kinds = distinct(np.einsum("q,qr->r", salts[: len(answers)], answers) + block.survived)
-        counts = np.zeros((len(examples), math.prod(shape)), dtype=np.float32)
-        cells = nodes + kinds * counts.shape[1]
-        np.add.at(counts.ravel(), cells.ravel(), sample.ravel())
-        by_outcome = [answers[:, examples] & (block.survived[examples] == outcome) for outcome in (0, 1)]
-        yield tree, (np.vstack(by_outcome, dtype=np.float32) @ counts).reshape(2, -1, *shape)
-
-
-def _best_splits(min_leaf: int, yes: np.ndarray) -> np.ndarray:
-    """Each node's best candidate and the survival rates of its two children, shaped (fits, nodes, 3)."""
-    no = np.maximum(yes[:, :1] - yes, 0)
-    died, survived = np.stack([no, yes], axis=1)
-    sizes = died + survived
-    rates = survived / np.maximum(sizes, 1e-9)
-    impurity = (died * rates).sum(axis=0)
-    # The share of the node's total keeps the rounding error of a huge node from passing for a child.
-    too_small = sizes.min(axis=0) < np.maximum(min_leaf, 1e-5 * sizes[1, 0])
-    impurity[1:][too_small[1:]] = np.inf
-    best = impurity.argmin(axis=0)
-    return np.dstack([best, *np.take_along_axis(rates, best[None, None], axis=1)[:, 0]]).astype(np.float32)
+            return None
+        return BOOTSTRAP_COPIES.take((block.draw(*seed) * len(BOOTSTRAP_COPIES)).astype(np.intp), mode="clip")
 
 
 def _probabilities(questions: np.ndarray, rates: np.ndarray, block: Block) -> np.ndarray:
-    return np.minimum(summed_leaves(questions, rates, block) / len(rates), 1.0)
+    return np.minimum(Answers(block).summed_leaves(questions[block.fit], rates[block.fit]) / rates.shape[1], 1.0)

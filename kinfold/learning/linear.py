@@ -1,156 +1,90 @@
-"""Logistic and radial-kernel classifiers by Newton's method: one Spark job per step for all fits."""
+"""Logistic regression on the scaled numeric features and a sparse indicator for every category."""
 
-from collections.abc import Callable, Iterator, Sequence
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar
+from itertools import combinations
 
 import numpy as np
 
-from kinfold.learning.blocks import Block, BlockFunction
-from kinfold.learning.profiles import ProfileTable
-
-MAX_NEWTON_STEPS = 60
-
-# Gives a fit's regressors for a block, shaped (rows, regressors). The last is the constant 1.
-Design = Callable[[Block, int], np.ndarray]
-# Gives the loss and its first two derivatives for scores and outcomes.
-Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+from kinfold.learning.blocks import Block
+from kinfold.learning.newton import Sums, dense_sums, minimise
+from kinfold.learning.training_set import Model, TrainingSet
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises ``cost`` times the summed log loss plus half the squared coefficients."""
-
-    cost: float
-    binned: ClassVar[bool] = False
-
-    def solve(self, table: ProfileTable) -> np.ndarray:
-        """One row per fit: its coefficients, followed by its unpenalised intercept."""
-        penalties = [np.eye(table.encoding.width) / self.cost] * len(table.encoding.mean)
-        return _newton(table, _plain_design, _log_loss, penalties, tolerance=1e-11)
-
-    def fit(self, table: ProfileTable) -> dict[int, BlockFunction]:
-        """Each seed's model."""
-        return _models(table, _plain_design, self.solve(table))
-
+    """Minimises ``cost`` times the summed log loss plus half the squared coefficients.
 
-@dataclass(frozen=True)
-class KernelMachine:
-    """A support vector classifier with a radial kernel on the binned inputs and the squared hinge loss.
-
-    The decision function is a weighted sum of kernels around ``landmarks`` random passengers (the
-    Nyström method), and every fitting passenger counts in its loss. Gamma is 1 / (inputs * their
-    variance). A logistic curve, fitted on the same passengers, turns margins into probabilities.
+    The numeric features in ``unscaled`` keep their own unit.
     """
 
-    cost: float = 1.0
-    landmarks: int = 128
-    binned: ClassVar[bool] = True
-
-    def fit(self, table: ProfileTable) -> dict[int, BlockFunction]:
-        """Each seed's model."""
-        passengers, *moments = table.aggregate(_input_moments)[0]
-        mean, mean_square = moments / np.maximum(passengers, 1)
-        spread = table.encoding.width * (mean_square - mean**2)
-
-        landmarks = table.landmarks(self.landmarks)
-        kernels = partial(_kernel_design, landmarks, 1 / np.where(spread > 0, spread, 1))
-        ridge = 1e-6 * np.eye(landmarks.size)
-        penalties = [(kernels(landmarks, fit)[:, :-1] + ridge) / self.cost for fit in range(len(spread))]
-        margins = partial(_margin_design, kernels, _newton(table, kernels, _squared_hinge, penalties))
-        return _models(table, margins, _newton(table, margins, _log_loss, [np.eye(1)] * len(spread)))
+    cost: float
+    unscaled: tuple[str, ...] = ()
+
+    def fit(self, table: TrainingSet, seeds: Sequence[int] = ()) -> Model:
+        """The optimum of each fit, which no seed bears on."""
+        return self.fit_without(table, [()])[0]
+
+    def fit_without(self, table: TrainingSet, omissions: Sequence[Collection[str]]) -> list[Model]:
+        """One model for each set of features to leave out, all from the same passes over the data."""
+        return [partial(self._probabilities, weights) for weights in self.solve(table, omissions)]
+
+    def solve(self, table: TrainingSet, omissions: Sequence[Collection[str]] = ((),)) -> list[list[np.ndarray]]:
+        """For each omission and fit: the unpenalised intercept, followed by a coefficient per input."""
+        widths = [encoder.width + 1 for encoder in table.encoders]
+        rows = table.select(*table.features.numeric)
+        return minimise(rows, partial(self._sums, omissions), widths, self.cost, 1e-11, len(omissions))
+
+    def _regressors(self, block: Block, omitted: Collection[str] = ()) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The constant and the numbers, and per categorical feature the coefficient that each row switches on.
+
+        A row without a known category points just past the last coefficient.
+        """
+        encoder, features = block.encoder, block.encoder.features
+        units = np.where(np.isin(features.numeric, self.unscaled), encoder.deviation, 1.0)
+        units *= [name not in omitted for name in features.numeric]
+        firsts = len(units) + np.cumsum(encoder.sizes) - encoder.sizes
+        slots = [
+            np.where(codes > 0, first + codes, encoder.width + 1)
+            for name, first, codes in zip(features.categorical, firsts, block.codes)
+            if name not in omitted
+        ]
+        return np.vstack([np.ones(len(block)), block.numbers * units[:, None]]), slots
+
+    def _sums(self, omissions: Sequence[Collection[str]], block: Block, variant: int, weights: np.ndarray) -> Sums:
+        numbers, slots = self._regressors(block, omissions[variant])
+        loss, slope, curvature = log_loss(_log_odds(numbers, slots, weights), block["survived"])
+        total, gradient, *dense = dense_sums(numbers, loss, slope, curvature)
+        size = len(weights) + 1
+        gradient, entries, weighted = np.pad(gradient, (0, size - len(gradient))), [dense], numbers * curvature
+        for own in slots:
+            gradient += np.bincount(own, slope, size)
+            mixed = np.array([np.bincount(own, number, size) for number in weighted])
+            rows, columns = np.nonzero(mixed)
+            entries += [(rows, columns, mixed[rows, columns]), (np.arange(size), np.arange(size), mixed[0])]
+        for one, other in combinations(slots, 2):
+            pairs, kinds = np.unique(one * size + other, return_inverse=True)
+            entries.append((*np.divmod(pairs, size), np.bincount(kinds, curvature)))
+        rows, columns, values = map(np.concatenate, zip(*entries))
+        return Sums(total, gradient[:-1], *[part[columns < len(weights)] for part in (rows, columns, values)])
+
+    def _probabilities(self, weights: Sequence[np.ndarray], block: Block) -> np.ndarray:
+        return sigmoid(_log_odds(*self._regressors(block), weights[block.fit]))
 
 
 def sigmoid(scores: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * scores)
-
+    return 1 / (1 + np.exp(np.minimum(-scores, 700)))
 
-def _newton(
-    table: ProfileTable, design: Design, loss: Loss, penalties: Sequence[np.ndarray], tolerance: float = 1e-4
-) -> np.ndarray:
-    """Minimise loss + w'Pw/2 for each fit, halving any step that makes things worse.
 
-    A fit is finished when its next step promises less than ``tolerance`` of the objective.
-    """
-    best = np.zeros((len(penalties), len(penalties[0]) + 1))
-    lowest = np.full(len(penalties), np.inf)
-    trials = dict(enumerate(best.copy()))
-    for _ in range(MAX_NEWTON_STEPS):
-        for fit, sums in table.aggregate(partial(_newton_sums, design, loss, trials)).items():
-            weights, penalty = trials.pop(fit), np.pad(penalties[fit], (0, 1))
-            objective = sums[-1, 0] + weights @ penalty @ weights / 2
-            if objective > lowest[fit] * (1 + tolerance):
-                trials[fit] = (weights + best[fit]) / 2
-                continue
-            gradient, hessian = sums[-2] + penalty @ weights, sums[:-2] + penalty
-            # Beside billions of passengers the penalty vanishes in rounding, and regressors may be collinear.
-            step = np.linalg.solve(hessian + np.diag(1e-10 + 1e-12 * hessian.diagonal()), gradient)
-            if step @ gradient > tolerance * (1 + objective):
-                best[fit], lowest[fit], trials[fit] = weights, objective, weights - step
-            else:
-                best[fit] = weights - step
-        if not trials:
-            return best
-    raise ArithmeticError(f"{len(trials)} fits did not converge in {MAX_NEWTON_STEPS} Newton steps.")
-
-
-def _newton_sums(
-    design: Design, loss: Loss, trials: dict[int, np.ndarray], block: Block
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Per fit: the rows of the Hessian, then the gradient, then a row that repeats the loss."""
-    for fit, weights in trials.items():
-        regressors = design(block, fit)
-        value, slope, curvature = block.passengers[fit] * loss(regressors @ weights, block.survived)
-        curved = regressors[curvature > 0] * np.sqrt(curvature[curvature > 0, None])
-        yield fit, np.vstack([curved.T @ curved, slope @ regressors, np.full(len(weights), value.sum())])
-
-
-def _log_loss(scores: np.ndarray, survived: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def log_loss(scores: np.ndarray, survived: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's loss and its first two derivatives."""
     probs = sigmoid(scores)
     return np.logaddexp(0, np.where(survived, -scores, scores)), probs - survived, probs * (1 - probs)
 
 
-def _squared_hinge(scores: np.ndarray, survived: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    signs = np.where(survived, 1.0, -1.0)
-    shortfall = np.maximum(1 - signs * scores, 0)
-    return shortfall**2, -2 * signs * shortfall, 2.0 * (shortfall > 0)
-
-
-def _with_constant(regressors: np.ndarray) -> np.ndarray:
-    return np.column_stack([regressors, np.ones(len(regressors))])
-
-
-def _plain_design(block: Block, fit: int) -> np.ndarray:
-    return _with_constant(block.inputs(fit))
-
-
-def _kernel_design(landmarks: Block, gammas: np.ndarray, block: Block, fit: int) -> np.ndarray:
-    rows, centres = block.inputs(fit), landmarks.inputs(fit)
-    # One product gives -gamma * |row - centre|**2; the last, all-zero centre gives the constant.
-    left = np.column_stack([rows, (rows**2).sum(axis=1), np.ones(len(rows))])
-    right = np.column_stack([2 * centres, -np.ones(len(centres)), -(centres**2).sum(axis=1)])
-    exponents = left @ np.vstack([gammas[fit] * right, np.zeros(right.shape[1])]).T
-    return np.exp(exponents, out=exponents)
-
-
-def _margin_design(design: Design, coefficients: np.ndarray, block: Block, fit: int) -> np.ndarray:
-    return _with_constant(design(block, fit) @ coefficients[fit])
-
-
-def _input_moments(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-    """Per fit: its passengers, and the sums of their mean input and of their mean squared input."""
-    sums = []
-    for fit, passengers in enumerate(block.passengers):
-        inputs = block.inputs(fit)
-        sums.append([passengers.sum(), passengers @ inputs.mean(axis=1), passengers @ (inputs**2).mean(axis=1)])
-    yield 0, np.array(sums).T
-
-
-def _models(table: ProfileTable, design: Design, coefficients: np.ndarray) -> dict[int, BlockFunction]:
-    return {seed: partial(_probabilities, design, coefficients, fits) for seed, fits in table.fits.items()}
-
-
-def _probabilities(design: Design, coefficients: np.ndarray, fits: slice, block: Block) -> np.ndarray:
-    return sigmoid(np.array([design(block, fit) @ coefficients[fit] for fit in range(fits.start, fits.stop)]))
+def _log_odds(numbers: np.ndarray, slots: Sequence[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    return sum((np.append(weights, 0)[own] for own in slots), weights[: len(numbers)] @ numbers)

@@ -1,122 +1,68 @@
 """A logistic model with an indicator for every category, kept as a table and applied with joins."""
 
 import operator
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.votes import array_mean, sigmoid
-from kinfold.learning.encoding import Encoding, encode, fit_encoding
+from kinfold.functions.votes import sigmoid
 from kinfold.learning.linear import Logistic
-from kinfold.learning.profiles import ProfileTable
+from kinfold.learning.training_set import TrainingSet
 from kinfold.operators.features import FeatureSet
-from kinfold.operators.folds import FIT_ON_ALL, SEED, Fit
-from kinfold.sources.workspace import materialize
+from kinfold.operators.folds import FIT_ON_ALL, per_fit
+from kinfold.sources.workspace import condense
 
-# Up to this many categories per feature Newton's method is used; beyond, MLlib's sparse solver.
-MAX_DENSE_CATEGORIES = 256
 INTERCEPT = "(intercept)"
 
-TERMS = "feature string, category string, mean array<double>, deviation array<double>, weight array<double>"
-
-
-def penalised_logistic(cost: float, rows: int) -> LogisticRegression:
-    """MLlib's estimator for ``cost`` times the summed log loss plus half the squared coefficients."""
-    estimator = LogisticRegression(labelCol="survived", family="binomial", maxIter=1000, tol=1e-12)
-    return estimator.setRegParam(1 / (cost * rows)).setStandardization(False)
-
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """``terms`` has a row per numeric feature, category and intercept; its arrays have an entry per fit."""
+    """``terms`` has the ``weight`` of the intercept, each numeric ``feature`` and each ``category``.
+
+    A numeric feature also has its ``mean`` and ``deviation`` there.
+    """
 
     features: FeatureSet
     terms: DataFrame
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, features: FeatureSet, cost: float, fits: Sequence[Fit] = (FIT_ON_ALL,)
-    ) -> "LogisticModel":
-        """Fit on the stored table ``train``, which needs ``folds`` only if a fit holds one out.
-
-        The penalty gives weight 0 to a category that a fit never sees, so all fits can share one list.
-        """
+    def fit(cls, train: DataFrame, features: FeatureSet, cost: float) -> "LogisticModel":
+        """Fit on all rows of the stored table ``train``."""
         if train.isEmpty():
             raise ValueError("There are no labelled passengers to learn from.")
-        if "folds" not in train.columns:
-            train = train.withColumn("folds", F.array(F.lit(0)))
-        encoding = fit_encoding(train, features, fits, binned=False, max_categories=MAX_DENSE_CATEGORIES + 1)
-        is_narrow = all(len(known) <= MAX_DENSE_CATEGORIES for known in encoding.categories.values())
-        categories, weights = (_solve_dense if is_narrow else _solve_sparse)(train, encoding, cost, fits)
-
-        means, deviations = encoding.mean.T.tolist(), encoding.deviation.T.tolist()
-        terms = [(name, None, *scaling) for name, *scaling in zip(features.numeric, means, deviations)]
-        for name, known in zip(features.categorical, categories):
-            terms += [(name, category, None, None) for category in known]
-        terms.append((INTERCEPT, None, None, None))
-        names = ("feature", "category", "mean", "deviation", "weight")
-        table = pa.table(dict(zip(names, [*zip(*terms), weights.T.tolist()])))
-        stored = materialize(train.sparkSession.createDataFrame(table, TERMS).coalesce(1), "terms")
-        return cls(features, stored)
-
-    def predict(self, rows: DataFrame, fit_numbers: Column | None = None) -> DataFrame:
-        """Add ``prob``, the mean over an array of ``fit_numbers``; by default that of the first fit.
+        return cls(features, condense(lambda: _terms(train, features, cost), "terms"))
 
-        Nulls and unseen categories add nothing to the log-odds.
-        """
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prob``. Nulls and unseen categories add nothing to the log-odds."""
         scalars = {term.feature: term for term in self.terms.where(F.col("category").isNull()).collect()}
-        joined = rows
+        joined, parts = rows, [F.lit(scalars[INTERCEPT].weight)]
+        for name in self.features.numeric:
+            term = scalars[name]
+            parts.append(F.nanvl((F.col(name) - term.mean) / term.deviation, F.lit(0.0)) * term.weight)
         for name in self.features.categorical:
             known = self.terms.where(F.col("feature") == name).select("category", "weight")
             joined = joined.join(known.toDF(name, f"{name}_weight"), name, "left")
-
-        def prob(fit_no: Column | int) -> Column:
-            parts = [F.lit(scalars[INTERCEPT].weight)[fit_no]]
-            for name in self.features.numeric:
-                term = scalars[name]
-                scaled = (F.col(name) - F.lit(term.mean)[fit_no]) / F.lit(term.deviation)[fit_no]
-                parts.append(F.nanvl(scaled, F.lit(0.0)) * F.lit(term.weight)[fit_no])
-            parts += [F.col(f"{name}_weight")[fit_no] for name in self.features.categorical]
-            return sigmoid(reduce(operator.add, map(F.zeroifnull, parts)))
-
-        mean = prob(0) if fit_numbers is None else array_mean(F.transform(fit_numbers, prob))
-        return joined.select(*rows.columns, mean.alias("prob"))
-
-
-def _solve_dense(
-    train: DataFrame, encoding: Encoding, cost: float, fits: Sequence[Fit]
-) -> tuple[list[list[str]], np.ndarray]:
-    with ProfileTable.count(encode(train, encoding), encoding, {SEED: fits}, binned=False) as table:
-        return list(encoding.categories.values()), Logistic(cost).solve(table)
-
-
-def _solve_sparse(
-    train: DataFrame, encoding: Encoding, cost: float, fits: Sequence[Fit]
-) -> tuple[list[list[str]], np.ndarray]:
-    numeric, categorical = list(encoding.grids), list(encoding.categories)
-    indices, vectors = ([f"{name}_{kind}" for name in categorical] for kind in ("index", "vector"))
-    # MLlib cannot name a vector slot after the empty string, so each category gets a leading mark.
-    marked = train.withColumns({name: F.concat(F.lit("="), name) for name in categorical})
-    indexer = StringIndexer(inputCols=categorical, outputCols=indices, handleInvalid="keep")
-    encoder = Pipeline(stages=[indexer, OneHotEncoder(inputCols=indices, outputCols=vectors)]).fit(marked)
-    assembler = VectorAssembler(inputCols=[*numeric, *vectors], outputCol="features")
-
-    weights = []
-    for fit, means, deviations in zip(fits, encoding.mean, encoding.deviation):
-        fitting = encoder.transform(marked).where(F.col("folds")[fit.repeat] != fit.fold)
-        scaled = {
-            name: (F.col(name) - float(mean)) / float(deviation)
-            for name, mean, deviation in zip(numeric, means, deviations)
-        }
-        examples = assembler.transform(fitting.withColumns(scaled).fillna(0.0, numeric))
-        fitted = penalised_logistic(cost, fitting.count()).fit(examples)
-        weights.append([*fitted.coefficients.toArray(), fitted.intercept])
-    return [[label[1:] for label in labels] for labels in encoder.stages[0].labelsArray], np.array(weights)
+            parts.append(F.col(f"{name}_weight"))
+        return joined.select(*rows.columns, sigmoid(reduce(operator.add, map(F.zeroifnull, parts))).alias("prob"))
+
+
+def _terms(train: DataFrame, features: FeatureSet, cost: float) -> DataFrame:
+    with TrainingSet.of(per_fit(train, [FIT_ON_ALL]), features, fits=1) as table:
+        ((weights,),), (encoder,) = Logistic(cost).solve(table), table.encoders
+    scalars, indicators = 1 + len(features.numeric), encoder.sizes.sum()
+    columns = {
+        "feature": [INTERCEPT, *encoder.input_features],
+        "code": np.concatenate([np.zeros(scalars, dtype=np.int64), *[np.arange(size) + 1 for size in encoder.sizes]]),
+        "mean": [None, *encoder.mean, *[None] * indicators],
+        "deviation": [None, *encoder.deviation, *[None] * indicators],
+        "weight": weights,
+    }
+    schema = "feature string, code bigint, mean double, deviation double, weight double"
+    feature = F.lit(features.categorical).cast("array<string>")[F.col("feature_no")].alias("feature")
+    categories = table.categories.codes.select(feature, "code", "category")
+    named = train.sparkSession.createDataFrame(pa.table(columns), schema).join(categories, ["feature", "code"], "left")
+    return named.select("feature", "category", "mean", "deviation", "weight")

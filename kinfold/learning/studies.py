@@ -5,7 +5,8 @@ from dataclasses import replace
 from kinfold.learning.boosting import BoostedTrees
 from kinfold.learning.cross_validation import Study
 from kinfold.learning.forest import Forest
-from kinfold.learning.linear import KernelMachine, Logistic
+from kinfold.learning.kernel import KernelMachine
+from kinfold.learning.linear import Logistic
 from kinfold.operators.features import ANY_OTHER, BASIC, CORE, GROUPED, PERSONAL
 
 FIVE_MODELS = {

@@ -1,63 +1,156 @@
-"""Routing a block's rows through the trees of many fits at once.
+"""What forests and boosting share: histogram rows from the tasks, and Spark's choice of splits from their sums.
 
-A tree of depth d is an array of 2**d - 1 question numbers, level by level. Node i of a level sends its
-rows to node 2i of the next if their answer is no and to 2i + 1 if it is yes. A node that does not split
-asks question 0, which sends everyone the same way.
+A *question* asks whether a numeric feature reaches a bin or whether a categorical one has a code. A fit's questions are
+numbered feature after feature. A tree of depth d is an array of 2**d - 1 question numbers, level by level. Node i of a
+level sends its rows to node 2i of the next if their answer is no and to 2i + 1 if it is yes.
 """
 
-from collections.abc import Iterator
+from __future__ import annotations
+
+import zlib
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kinfold.learning.blocks import Block
+from kinfold.learning.training_set import TrainingSet
 
-TREES_PER_STEP = 8
-
+# Everyone answers yes to this question. A node that does not split asks it, and its sums are the node's totals.
+ALWAYS = -1
+NODE = ("tree", "fit", "node")
+# Of those who answer yes: their number, and the sums whose ratio would be the value of their leaf.
+SUMS = ("size", "target", "weight")
+HISTOGRAM = StructType([StructField(name, LongType(), nullable=False) for name in (*NODE, "question", *SUMS)])
 
-def level_nodes(level: int) -> slice:
-    """Where the nodes of ``level`` lie in a tree's array."""
-    return slice(2**level - 1, 2 ** (level + 1) - 1)
 
+class LeafRule(NamedTuple):
+    """Penalties on the value of a leaf, and the least size and weight that it needs."""
 
-def node_members(block: Block, questions: np.ndarray, level: int) -> np.ndarray:
-    """1 for the rows that reach each node of ``level``, shaped (nodes, fits, rows)."""
-    return _flags(_row_sets(block, questions, level), block.size)
+    l1: float = 0.0
+    l2: float = 0.0
+    min_size: float = 1.0
+    min_weight: float = 0.0
 
 
-def nodes_reached(block: Block, questions: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """For each tree of (trees, fits, nodes) ``questions``, the node of ``level`` that each row reaches.
+class SplitChooser:
+    """Picks each node's best question. ``rules`` has an entry per ``tree``, or one for all.
 
-    Each result is shaped (fits, rows) and numbers the nodes on from fit to fit.
+    Targets and weights are whole multiples of ``unit``, so no partitioning can change a sum or decide a tie.
     """
-    firsts = np.arange(questions.shape[1], dtype=np.int32)[:, None] << level
-    for start in range(0, len(questions), TREES_PER_STEP):
-        reached = _row_sets(block, questions[start : start + TREES_PER_STEP], level)
-        numbers = np.zeros((*reached.shape[1:-1], block.size), dtype=np.min_scalar_type(2**level))
-        for upper in range(level):
-            said_yes = reached.reshape(2**upper, 2, -1, *reached.shape[1:])[:, 1]
-            numbers += numbers
-            numbers += _flags(np.bitwise_or.reduce(said_yes, axis=(0, 1)), block.size)
-        yield from (firsts + tree for tree in numbers)
-
-
-def summed_leaves(questions: np.ndarray, leaves: np.ndarray, block: Block) -> np.ndarray:
-    """Add up the leaf that each row reaches in each tree. Both arrays are shaped (trees, fits, ...)."""
-    _, fits, width = leaves.shape
-    total = np.zeros((fits, block.size), dtype=np.float32)
-    for values, reached in zip(leaves, nodes_reached(block, questions, width.bit_length() - 1)):
-        total += values.take(reached, mode="clip")
-    return total
 
-
-def _row_sets(block: Block, questions: np.ndarray, level: int) -> np.ndarray:
-    """The rows of each node of ``level`` as bit sets, shaped (nodes, ..., words)."""
-    by_node = np.moveaxis(questions, -1, 0)
-    reached = block.answer_bits[np.zeros_like(by_node[:1])]
-    for upper in range(level):
-        yes = reached & block.answer_bits[by_node[level_nodes(upper)]]
-        reached = np.stack([reached ^ yes, yes], axis=1).reshape(-1, *yes.shape[1:])
-    return reached
-
-
-def _flags(words: np.ndarray, rows: int) -> np.ndarray:
-    return np.unpackbits(np.ascontiguousarray(words).view(np.uint8), axis=-1, count=rows)
+    def __init__(self, rules: Sequence[LeafRule], unit: float = 1.0):
+        rule = LeafRule(*[F.lit(list(map(float, values)))[F.col("tree") % len(rules)] for values in zip(*rules)])
+        in_node = Window.partitionBy(*NODE).orderBy("question").rowsBetween(Window.unboundedPreceding, 0)
+        self._sums = [F.sum(name).alias(name) for name in SUMS]
+        self._rest = {f"other_{name}": F.first(name).over(in_node) - F.col(name) for name in SUMS}
+        no, yes = (_Leaf.of(rule, unit, *[F.col(side + name) for name in SUMS]) for side in ("other_", ""))
+        self._is_allowed = (F.col("question") == ALWAYS) | (no.is_allowed & yes.is_allowed)
+        ranked = F.struct(-(no.merit + yes.merit), "question", no.value.alias("no"), yes.value.alias("yes"))
+        self._best = [F.min(ranked)[name].alias(name) for name in ("question", "no", "yes")]
+
+    def __call__(self, histograms: DataFrame) -> Iterator[np.ndarray]:
+        """The columns of ``NODE``, the question, and the values of the leaves for no and yes; one row per node."""
+        summed = histograms.groupBy(*NODE, "question").agg(*self._sums).withColumns(self._rest)
+        return map(np.asarray, summed.where(self._is_allowed).groupBy(*NODE).agg(*self._best).toArrow().columns)
+
+
+class _Leaf(NamedTuple):
+    value: Column
+    merit: Column
+    is_allowed: Column
+
+    @classmethod
+    def of(cls, rule: LeafRule, unit: float, size: Column, target: Column, weight: Column) -> _Leaf:
+        """The merit is the fall in the second-order loss, which for plain counts is that in Gini impurity."""
+        shrunk = F.signum(target) * F.greatest(F.abs(target) * unit - rule.l1, F.lit(0.0))
+        value = shrunk / F.greatest(weight * unit + rule.l2, F.lit(unit))
+        return cls(value, shrunk * value, (size >= rule.min_size) & (weight * unit >= rule.min_weight))
+
+
+class Answers:
+    """How the rows of a block answer the questions of their fit."""
+
+    def __init__(self, block: Block):
+        encoder, names = block.encoder, [f"{name}_bin" for name in block.encoder.features.numeric]
+        bins = block if set(names) <= set(block.rows.column_names) else block.bins()
+        self.fit, self.values = block.fit, [bins[name] for name in names] + block.codes
+        self.counts = [len(cuts) + 1 for cuts in encoder.cuts] + (encoder.sizes + 1).tolist()
+        self.features = np.repeat(np.arange(len(self.counts)), self.counts)
+        self.levels = np.concatenate([np.arange(count) for count in self.counts])
+        self.numeric = len(names)
+        # The input that each question is about. Bin 0 and code 0 ask nothing, and count as one past the last.
+        inputs = np.maximum(np.cumsum((self.features >= self.numeric) & (self.levels > 0)) - 1, 0)
+        self.inputs = np.where(self.levels > 0, np.minimum(self.features, self.numeric) + inputs, encoder.width)
+        self.to = lru_cache(maxsize=256)(self._answers)
+
+    def nodes(self, tree: np.ndarray, level: int) -> np.ndarray:
+        """The node of ``level`` that each row reaches."""
+        nodes, questions = np.zeros(len(self.values[0]), dtype=np.min_scalar_type(2**level)), tree.tolist()
+        for upper in range(level):
+            said_yes = np.zeros(len(nodes), dtype=bool)
+            for node, question in enumerate(questions[2**upper - 1 : 2 ** (upper + 1) - 1]):
+                said_yes |= nodes == node if question == ALWAYS else (nodes == node) & self.to(question)
+            nodes += nodes + said_yes.view(np.uint8)
+        return nodes
+
+    def summed_leaves(self, trees: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Add up the leaf that each row reaches in each of ``trees``."""
+        total = np.zeros(len(self.values[0]))
+        for tree, values in zip(trees, leaves):
+            total += values.take(self.nodes(tree, len(tree).bit_length()), mode="clip")
+        return total
+
+    def sums(self, groups: np.ndarray, count: int, weights: Sequence[np.ndarray | None]) -> np.ndarray:
+        """Each of ``weights`` summed over the rows that answer yes, shaped (weights, ``count`` groups, questions)."""
+        groups, parts = groups.astype(np.intp), []
+        for feature, (values, levels) in enumerate(zip(self.values, self.counts)):
+            cells = groups + np.multiply(values, count, dtype=np.int32)
+            part = np.array([np.bincount(cells, weight, levels * count) for weight in weights])
+            part = part.reshape(len(weights), levels, count)
+            parts.append(part[:, ::-1].cumsum(axis=1)[:, ::-1] if feature < self.numeric else part)
+        # The totals come last, where the index ALWAYS finds them.
+        return np.concatenate([*parts, part.sum(axis=1, keepdims=True)], axis=1).swapaxes(1, 2)
+
+    def histogram(self, tree: int, sums: np.ndarray, offered: np.ndarray) -> np.ndarray:
+        """The columns of ``HISTOGRAM`` for the questions that anyone affirms, about the inputs ``offered`` to a node."""
+        is_wanted = sums[0] > 0
+        is_wanted[:, :-1] &= np.column_stack([offered, np.zeros(len(offered), dtype=bool)])[:, self.inputs]
+        nodes, questions = np.nonzero(is_wanted)
+        questions[questions == len(self.inputs)] = ALWAYS
+        keys = np.full((2, len(nodes)), [[tree], [self.fit]])
+        return np.vstack([keys, nodes, questions, sums[:, nodes, questions].astype(np.int64)])
+
+    def _answers(self, question: int) -> np.ndarray:
+        values, level = self.values[self.features[question]], int(self.levels[question])
+        return values >= level if self.features[question] < self.numeric else values == level
+
+
+def tree_inputs(table: TrainingSet) -> TrainingSet:
+    """``table`` with only the columns that trees read."""
+    return table.select(*[f"{name}_bin" for name in table.features.numeric])
+
+
+def empty_trees(fits: int, trees: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Questions and leaves, each shaped (fits, trees, nodes), before any split."""
+    return np.full((fits, trees, 2**depth - 1), ALWAYS, dtype=np.int32), np.zeros((fits, trees, 2**depth))
+
+
+def histogram_rows(parts: Sequence[np.ndarray]) -> Mapping[str, np.ndarray]:
+    """Several results of :meth:`Answers.histogram` as named columns."""
+    return dict(zip(HISTOGRAM.names, np.hstack(parts)))
+
+
+def random_inputs(random: np.random.Generator, nodes: int, width: int, count: int) -> np.ndarray:
+    """For each of ``nodes``, which ``count`` of ``width`` inputs it draws."""
+    lots = random.random((nodes, width))
+    return lots <= np.sort(lots, axis=1)[:, count - 1 : count]
+
+
+def model_seed(settings: object) -> int:
+    """A number that differs between models and is the same in every run."""
+    return zlib.crc32(repr(settings).encode())

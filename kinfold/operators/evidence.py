@@ -142,6 +142,10 @@ class Grouping:
         own_fold = [F.col(f"{self.name}_fold_{part}")[fit_no] for part in ("witnesses", "survivors")]
         return (self.everyone - Evidence(*own_fold)).only_if(self.size > 0)
 
+    def fitted_others(self) -> Evidence:
+        """:meth:`other_folds` without the passenger, who is among those witnesses if ``is_fitted``."""
+        return self.other_folds() - (self.everyone - self.others).only_if(F.col("is_fitted"))
+
     def _witnessed_outcome(self) -> Column:
         return F.when(F.col(self.witness), F.col(self.label)) if self.witness else F.col(self.label)
 

@@ -59,6 +59,19 @@ def per_repeat(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode("folds").alias("repeat_no", "fold_no"))
 
 
+def per_fit(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """One row per entry of ``fits``: its number ``fit``, ``repeat_no``, ``fold_no``, and whether it ``is_fitted``.
+
+    Only fits that hold out a fold need ``folds``.
+    """
+    repeats, folds = (F.lit(list(part))[F.col("fit")] for part in zip(*fits))
+    is_fitted = F.col("survived").isNotNull()
+    if any(fit != FIT_ON_ALL for fit in fits):
+        is_fitted &= F.col("folds")[repeats] != folds
+    repeated = rows.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
+    return repeated.withColumns({"repeat_no": repeats, "fold_no": folds, "is_fitted": is_fitted})
+
+
 def _first_lots(drawn: DataFrame, folds: int) -> DataFrame:
     """The lot with which each fold after the first begins. Lots are counted in bands; few bands are sorted."""
     partitions = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from kinfold.functions import text
 from kinfold.functions.traits import is_train
 from kinfold.learning.age import with_learned_age
+from kinfold.learning.encoding import Categories
 from kinfold.operators import features
 from kinfold.operators.categories import fit_vocabulary, with_common_prefix, with_one_hot
-from kinfold.operators.folds import per_repeat, with_folds
+from kinfold.operators.folds import fits_of, per_fit, per_repeat, with_folds
 from kinfold.operators.scaling import standardize_held_out
 from kinfold.sources.outputs import JobOutput
-from kinfold.sources.tables import read_folded_passengers, read_labels, read_passengers
+from kinfold.sources.tables import read_folded_passengers, read_labels, read_passengers, with_stored_folds
 
 ONE_HOT_FEATURES = ("sex", "embarked", "title_group", "deck")
 
@@ -98,6 +99,22 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("passenger_id", "split", "width", "active")
 
 
+def fit_fold_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the ensembles' category encoder on each training fold, and encode held-out and test passengers with it.
+
+    One row per fold and such passenger. Every category of the other folds has an indicator, however rare it is;
+    ``width`` counts them and ``active`` lists the passenger's own.
+    """
+    passengers, categorical = read_passengers(spark, data_dir), features.FeatureSet(features.CATEGORICAL)
+    # No category depends on the age, so there is no need to learn it first.
+    rows = with_stored_folds(features.learned_age_features(passengers, passengers), data_dir)
+    repeated = per_fit(features.model_input(rows, categorical, "folds"), fits_of())
+    categories = Categories.fit(repeated, categorical.names, len(fits_of()))
+    encoded = categories.with_indicators(repeated.where(~F.col("is_fitted")))
+    vector = F.col("width").cast("int"), F.col("active").cast("array<int>")
+    return encoded.select("passenger_id", "repeat_no", "fold_no", "split", *vector)
+
+
 def standardize_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale age, fare and family size of held-out passengers with statistics of the other folds.
 

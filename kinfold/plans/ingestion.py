@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.traits import is_train
 from kinfold.functions.utf16 import try_decode_utf16
 from kinfold.operators.versions import REPORT_ORDER, latest_outcomes, newer_than
+from kinfold.session import concurrently
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.manifests import parse_manifest_lines
 from kinfold.sources.outputs import JobOutput
@@ -16,6 +17,8 @@ from kinfold.sources.workspace import materialize
 LABELLED_PASSENGERS = (
     f"{TABLES['train_passengers']}, label_source string, report_id bigint, reported_at timestamp"
 )
+# A log line that states a model's accuracy on one fold.
+SCORE_LINE = r"\Asplit [0-9]+: ([A-Za-z0-9_]+) hit rate ([0-9]\.[0-9]+)\z"
 
 
 def ingest_manifest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,6 +55,34 @@ def transcode_logs(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.read.schema(logs.schema).json(path, mode="FAILFAST").select(*logs.columns)
 
 
+def extract_log_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn UTF-16 logs into plain text, and summarise each model's fold accuracies per log.
+
+    ``logs`` gets UTF-8 text in which every log follows a line ``==> name <==``, which spares the store a file per log.
+    ``unreadable`` lists the other files, and the table ``metrics`` is returned.
+    """
+    files = read_table(spark, data_dir, "log_files")
+    logs = materialize(files.select("file_name", try_decode_utf16(F.col("payload")).alias("text")), "logs")
+    lines = logs.select("file_name", F.explode(F.split("text", r"\r?\n")).alias("line"))
+    model, rate = (F.regexp_extract("line", SCORE_LINE, group) for group in (1, 2))
+    accuracies = {"mean_accuracy": F.avg, "min_accuracy": F.min, "max_accuracy": F.max}
+    metrics = (
+        lines.where(F.col("line").rlike(SCORE_LINE))
+        .groupBy("file_name", model.alias("model"))
+        .agg(F.count("*").alias("scores"), *[of(rate.cast("double")).alias(name) for name, of in accuracies.items()])
+    )
+
+    output = JobOutput(spark, "extract_log_metrics", output_dir)
+    headed = logs.dropna(subset="text").select(F.concat(F.lit("==> "), "file_name", F.lit(" <==\n"), "text"))
+    stored, *_ = concurrently(
+        spark,
+        lambda: output.write_table("metrics", metrics),
+        lambda: headed.write.mode("overwrite").text(output.path("logs")),
+        lambda: output.write_csv("unreadable", logs.where(F.col("text").isNull()).select("file_name")),
+    )
+    return stored
+
+
 def merge_late_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one table of all passengers and merge the outcome reports into its labels.
 

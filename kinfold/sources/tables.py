@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.traits import derived_traits
+from kinfold.functions.traits import derived_traits, is_test
 from kinfold.sources import files, schemas
 
 
@@ -87,6 +87,12 @@ def read_folded_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_train_passengers(spark, data_dir).join(read_folds(spark, data_dir), "passenger_id")
 
 
+def with_stored_folds(passengers: DataFrame, data_dir: str) -> DataFrame:
+    """The train passengers who have stored ``folds``, and all test passengers."""
+    folded = passengers.join(read_folds(passengers.sparkSession, data_dir), "passenger_id", "left")
+    return folded.where(is_test() | F.col("folds").isNotNull())
+
+
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``passenger_id`` and ``survived`` of the train passengers."""
     return read_table(spark, data_dir, "train_passengers").select("passenger_id", "survived")

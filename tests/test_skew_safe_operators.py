@@ -62,7 +62,8 @@ def test_exact_quantiles_equal_those_of_numpy(spark, groups):
     assert [row.known for row in found[:: len(quantiles)]] == [len(group) for group in groups]
 
 
-def test_components_of_a_long_chain_and_a_star_that_span_many_batches(spark, configure):
+def test_components_of_a_long_chain_and_a_star_that_span_many_batches(spark, configure, monkeypatch):
+    monkeypatch.setattr("kinfold.operators.components.CHUNK_EDGES", 40)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
     chain = random.Random(0).sample(range(1_000), 1_000)
     links = [*zip(chain, chain[1:]), *[(2_000, leaf) for leaf in range(2_000, 2_500)], (3_000, 3_001)]
