@@ -17,10 +17,8 @@ DEFAULTS = {
     # Joins skip their sort wherever every partition of one side turns out to fit in this much memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
-    # No row is ever too late for the streaming jobs, so their state belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Every aggregate and sort of a task clears a page first. By default that is up to 64 MB, even for a few rows.
+    "spark.buffer.pageSize": "2m",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,9 +1,10 @@
 """Upserts on plain Parquet: each batch writes the rows it changes, and the latest row of a key counts."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.versions import latest_per_key
@@ -11,83 +12,131 @@ from kinfold.sources import files
 
 # The batch that holds the rows a table starts with; stream batches count from 0.
 INITIAL_BATCH = -1
-# The whole table is written anew after this many batches, so that no read merges more than these.
+# A bucket is written anew after this many batches have changed it, so that no read merges more than these.
 BATCHES_PER_SNAPSHOT = 24
+# Looking up a key reads a bucket, which starts with about this many rows.
+ROWS_PER_BUCKET = 250_000
+KINDS = ("snapshots", "changes")
 
 
 class KeyedTable:
-    """A table with one current row per key: a snapshot, and the changes of the batches since.
+    """A table with one current row per key, in buckets by the key's hash. A batch touches only those of its keys.
 
-    A folder counts once it is completely written, and writing a batch again replaces it. So a batch
-    that is derived from the state *before* it can be replayed after a stop without any effect.
+    A bucket is a snapshot and the changes of the batches since, in folders ``<kind>/batch=<n>/bucket=<m>``. A batch
+    counts once it is completely written, and writing it again replaces it. So a batch that is derived from the state
+    *before* it can be replayed after a stop without any effect.
+
+    The first write fixes the number of ``buckets``; :meth:`initialize` raises it to suit the starting rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], buckets: int = 1):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
+        self.buckets = max(self._numbered(folder, "_buckets"), default=buckets)
+        # For each kind and complete batch, the buckets that it holds. The store is listed only this once.
+        self._written = {
+            kind: {
+                batch: set(self._numbered(self._path(kind, batch), "bucket"))
+                for batch in self._numbered(f"{folder}/{kind}", "batch")
+                if files.exists(spark, f"{self._path(kind, batch)}/_SUCCESS")
+            }
+            for kind in KINDS
+        }
+
+    @classmethod
+    def of(cls, rows: DataFrame, folder: str, keys: Sequence[str]) -> "KeyedTable":
+        """The fixed ``rows``, stored once so that each batch can look up its own keys."""
+        table = cls(rows.sparkSession, folder, rows.schema.toNullable().toDDL(), keys)
+        table.initialize(rows)
+        return table
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, unless an earlier run did."""
         if self.next_batch() == INITIAL_BATCH:
+            self.buckets = max(self.buckets, math.ceil(rows.count() / ROWS_PER_BUCKET))
             self._write(rows, "snapshots", INITIAL_BATCH)
 
     def next_batch(self) -> int:
         """The number after that of the last completely written batch."""
-        snapshot, changes = self._parts(math.inf)
-        return max(snapshot + changes, default=INITIAL_BATCH - 1) + 1
+        return max((batch for kind in KINDS for batch in self._written[kind]), default=INITIAL_BATCH - 1) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored."""
-        self._write(rows, "changes", batch)
-        if (batch + 1) % BATCHES_PER_SNAPSHOT == 0 and not self._is_complete("snapshots", batch):
-            self._write(self.read(), "snapshots", batch)
-        return self._load("changes", [batch]).drop("batch")
+        changed = self._write(rows, "changes", batch)
+        _, changes = self._parts(math.inf, changed)
+        if crowded := [bucket for bucket, batches in changes.items() if len(batches) >= BATCHES_PER_SNAPSHOT]:
+            self._write(self._merged(*map(self._load, KINDS, self._parts(math.inf, crowded))), "snapshots", batch)
+        return self._load("changes", dict.fromkeys(changed, [batch])).drop("batch")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.before(math.inf)
-
-    def before(self, batch: float, wanted: DataFrame | None = None) -> DataFrame:
-        """The rows that were current before ``batch``: all, or those whose key occurs in ``wanted``."""
-        snapshot, changes = self._parts(batch)
-        old, new = self._load("snapshots", snapshot), self._load("changes", changes)
-        if wanted is not None:
-            keys = wanted.select(*self.keys).distinct()
-            old, new = (rows.join(keys, self.keys, "left_semi") for rows in (old, new))
+        return self._merged(*map(self._load, KINDS, self._parts(math.inf, range(self.buckets))))
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``wanted``."""
+        return self.before(math.inf, wanted)
+
+    def before(self, batch: float, wanted: DataFrame) -> DataFrame:
+        """The rows of the keys in ``wanted`` that were current before ``batch``. Other buckets are not even listed."""
+        keys = wanted.select(*self.keys)
+        buckets = keys.agg(F.collect_set(self._bucket())).first()[0] if self.buckets > 1 else [0]
+        stored = map(self._load, KINDS, self._parts(batch, buckets))
+        return self._merged(*[rows.join(keys.distinct(), self.keys, "left_semi") for rows in stored])
+
+    def superseded(self) -> list[str]:
+        """The folders that not even a replay of the last batch would read, for a retention job to remove."""
+        snapshots, _ = self._parts(self.next_batch() - 1, range(self.buckets))
+        return [
+            f"{self._path(kind, batch)}/bucket={bucket}"
+            for kind in KINDS
+            for batch, buckets in self._written[kind].items()
+            for bucket in buckets & snapshots.keys()
+            if batch < snapshots[bucket][0] + (kind == "changes")
+        ]
+
+    def _bucket(self) -> Column:
+        types = self.spark.read.schema(self.schema).parquet().schema
+        return F.pmod(F.xxhash64(*[F.col(key).cast(types[key].dataType) for key in self.keys]), F.lit(self.buckets))
+
+    def _parts(self, limit: float, buckets: Iterable[int]) -> tuple[dict[int, list[int]], dict[int, list[int]]]:
+        """For each of ``buckets``, its last snapshot before batch ``limit``, if any, and its changes between them."""
+        wanted, snapshots, changes = set(buckets), {}, defaultdict(list)
+        for batch in sorted({batch for kind in KINDS for batch in self._written[kind] if batch < limit}, reverse=True):
+            found = wanted & self._written["snapshots"].get(batch, set())
+            snapshots |= dict.fromkeys(found, [batch])
+            wanted -= found
+            for bucket in wanted & self._written["changes"].get(batch, set()):
+                changes[bucket].append(batch)
+        return snapshots, changes
+
+    def _merged(self, old: DataFrame, new: DataFrame) -> DataFrame:
         kept = old.join(new.select(*self.keys), self.keys, "left_anti")
-        latest = latest_per_key(new, self.keys, ["batch"]) if len(changes) > 1 else new
-        return kept.unionByName(latest).drop("batch")
-
-    def _parts(self, limit: float) -> tuple[list[int], list[int]]:
-        """The last snapshot before batch ``limit``, if any, and the batches between the two."""
-        complete = (number for number in self._listed("snapshots", limit) if self._is_complete("snapshots", number))
-        snapshot = next(complete, None)
-        since = [number for number in self._listed("changes", limit) if snapshot is None or number > snapshot]
-        changes = [number for number in since if self._is_complete("changes", number)]
-        return [] if snapshot is None else [snapshot], changes
-
-    def _listed(self, kind: str, limit: float) -> list[int]:
-        names = files.children(self.spark, f"{self.folder}/{kind}")
-        numbers = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
-        return sorted((number for number in numbers if number < limit), reverse=True)
+        return kept.unionByName(latest_per_key(new, self.keys, ["batch"])).drop("batch")
+
+    def _numbered(self, folder: str, label: str) -> list[int]:
+        names = files.children(self.spark, folder)
+        return [int(name.removeprefix(f"{label}=")) for name in names if name.startswith(f"{label}=")]
 
     def _path(self, kind: str, batch: int) -> str:
         return f"{self.folder}/{kind}/batch={batch}"
 
-    def _is_complete(self, kind: str, batch: int) -> bool:
-        return files.exists(self.spark, f"{self._path(kind, batch)}/_SUCCESS")
-
-    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        conformed = rows.to(self.spark.read.schema(self.schema).parquet().schema)
-        conformed.write.parquet(self._path(kind, batch), mode="overwrite")
+    def _write(self, rows: DataFrame, kind: str, batch: int) -> set[int]:
+        """Store ``rows`` by bucket and key, and say which buckets got any."""
+        path = self._path(kind, batch)
+        files.touch(self.spark, f"{self.folder}/_buckets={self.buckets}")
+        conformed = rows.to(self.spark.read.schema(self.schema).parquet().schema).withColumn("bucket", self._bucket())
+        ordered = conformed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        ordered.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="bucket")
         # Some clusters switch Spark's own marker off.
-        files.touch(self.spark, f"{self._path(kind, batch)}/_SUCCESS")
+        files.touch(self.spark, f"{path}/_SUCCESS")
+        self._written[kind][batch] = set(self._numbered(path, "bucket"))
+        return self._written[kind][batch]
 
-    def _load(self, kind: str, batches: list[int]) -> DataFrame:
+    def _load(self, kind: str, parts: dict[int, list[int]]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, batch bigint")
-        if not batches:
+        paths = [f"{self._path(kind, batch)}/bucket={bucket}" for bucket, batches in parts.items() for batch in batches]
+        if not paths:
             return reader.parquet().where(F.lit(False))
-        paths = [self._path(kind, batch) for batch in batches]
-        return reader.option("basePath", f"{self.folder}/{kind}").parquet(*paths)
+        return reader.option("basePath", f"{self.folder}/{kind}").parquet(*paths).drop("bucket")

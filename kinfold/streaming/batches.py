@@ -4,33 +4,26 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.outputs import JobOutput
 
 
-def drain(writer: DataStreamWriter, output: JobOutput) -> None:
-    """Process every file that has arrived since the job's checkpoint, then stop."""
-    query = writer.option("checkpointLocation", output.path("checkpoint")).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def drain_into(merge: Callable[[DataFrame, int], None], updates: DataFrame, output: JobOutput) -> None:
-    """Pass the new and changed rows of each micro-batch, and its number, to ``merge``."""
+def drain_into(merge: Callable[[DataFrame, int], None], arrivals: DataFrame, output: JobOutput) -> None:
+    """Pass each micro-batch since the job's checkpoint, and its number, to ``merge``; then stop."""
 
     def process(rows: DataFrame, batch: int) -> None:
-        # Spark commits a batch's state only if all its rows are read, which a join does not promise.
-        rows.persist().count()
         try:
-            merge(rows, batch)
+            merge(rows.persist(), batch)
         finally:
             rows.unpersist()
 
-    drain(updates.writeStream.outputMode("update").foreachBatch(process), output)
+    writer = arrivals.writeStream.foreachBatch(process).option("checkpointLocation", output.path("checkpoint"))
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def adjust_totals(

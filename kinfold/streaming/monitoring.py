@@ -1,6 +1,7 @@
 """Streaming jobs that keep evidence and accuracy current while outcomes and scores come in.
 
-Nothing is ever too late to count, so none of them uses a watermark.
+Nothing is ever too late to count, so none of them uses a watermark. Their state and their fixed tables are stored in
+buckets by key, and a micro-batch reads only the buckets of the keys that it brings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,19 @@ from kinfold.functions.reshape import stacked
 from kinfold.functions.votes import array_mean, is_right, probabilities
 from kinfold.operators.evidence import Evidence
 from kinfold.operators.versions import REPORT_ORDER, latest_outcomes, newer_than
+from kinfold.session import concurrently
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.outputs import JobOutput
 from kinfold.sources.schemas import STORED_MODELS, TABLES
 from kinfold.sources.tables import read_labels, read_submissions, read_table, stream_table
-from kinfold.sources.workspace import materialize
 from kinfold.streaming.batches import adjust_totals, drain_into
 
 REPORTED_LABELS = f"{TABLES['outcome_reports']}, ticket string"
 TICKET_EVIDENCE = (
     "ticket string, labelled bigint, reported bigint, survivors bigint, survival_rate double, verdict string"
 )
-RUNNING_MEANS = f"{TABLES['test_scores']}, run_no int, survived int, scores bigint"
+_FIT_SCORE = ", ".join(["repeat_no int", "fold_no int", *[f"p_{model} double" for model in STORED_MODELS]])
+RECEIVED_SCORES = f"passenger_id bigint, run_no int, survived int, fits array<struct<{_FIT_SCORE}>>"
 PROGRESS = "run_no int, model string, scores bigint, passengers bigint, correct bigint, accuracy double"
 DAILY_ACCURACY = "submission string, report_date date, reports bigint, correct bigint, accuracy double"
 
@@ -36,17 +38,21 @@ def stream_ticket_evidence(
     Returns the stored table ``evidence``: one row per ticket with a labelled passenger, with its ``verdict``.
     """
     output = JobOutput(spark, "stream_ticket_evidence", output_dir)
-    labels = KeyedTable(spark, output.path("labels"), REPORTED_LABELS, ["passenger_id"])
     evidence = KeyedTable(spark, output.path("evidence"), TICKET_EVIDENCE, ["ticket"])
     outcomes = Evidence(F.col("labelled"), F.col("survivors"))
     derived = {"survival_rate": outcomes.rate, "verdict": outcomes.verdict}
     train = read_table(spark, data_dir, "train_passengers").withColumn("report_id", F.lit(None))
-    evidence.initialize(_ticket_counts(train).withColumns(derived))
-    tickets = read_table(spark, data_dir, "test_passengers").select("passenger_id", "ticket")
+    test = read_table(spark, data_dir, "test_passengers").select("passenger_id", "ticket")
+    tickets, _ = concurrently(
+        spark,
+        lambda: KeyedTable.of(test, output.path("tickets"), ["passenger_id"]),
+        lambda: evidence.initialize(_ticket_counts(train).withColumns(derived)),
+    )
+    labels = KeyedTable(spark, output.path("labels"), REPORTED_LABELS, ["passenger_id"], tickets.buckets)
 
     def merge(reports: DataFrame, batch: int) -> None:
-        latest = tickets.join(latest_outcomes(reports), "passenger_id")
-        newer = newer_than(latest, labels.before(batch, latest), labels.keys, REPORT_ORDER)
+        latest = tickets.find(reports).join(latest_outcomes(reports), "passenger_id")
+        newer = newer_than(latest, labels.before(batch, reports), labels.keys, REPORT_ORDER)
         changed = labels.upsert(newer, batch)
         replaced = labels.before(batch, changed)
         adjust_totals(evidence, batch, derived, _ticket_counts(changed), _ticket_counts(replaced))
@@ -63,22 +69,21 @@ def stream_cv_progress(
     Retried fits count once, however late they come. Returns the stored table ``progress``.
     """
     output = JobOutput(spark, "stream_cv_progress", output_dir)
-    means = KeyedTable(spark, output.path("means"), RUNNING_MEANS, ["passenger_id", "run_no"])
+    labels = KeyedTable.of(read_labels(spark, data_dir), output.path("labels"), ["passenger_id"])
+    received = KeyedTable(spark, output.path("received"), RECEIVED_SCORES, ["passenger_id", "run_no"], labels.buckets)
     progress = KeyedTable(spark, output.path("progress"), PROGRESS, ["run_no", "model"])
     accuracy = {"accuracy": F.col("correct") / F.col("passengers")}
-    labels = read_labels(spark, data_dir)
-
-    def merge(updated: DataFrame, batch: int) -> None:
-        changed = means.upsert(labels.join(updated, "passenger_id"), batch)
-        replaced = means.before(batch, changed)
-        adjust_totals(progress, batch, accuracy, _progress_counts(changed), _progress_counts(replaced))
-
-    # The state of a passenger and run is the set of their scores: one per fit, however often it is retried.
-    score = F.struct("repeat_no", "fold_no", *probabilities().values())
-    arrivals = stream_table(spark, data_dir, "fold_scores", files_per_batch)
-    received = arrivals.groupBy(*means.keys).agg(F.sort_array(F.collect_set(score)).alias("fits"))
-    averages = [array_mean(F.col(f"fits.p_{model}")).alias(f"p_{model}") for model in STORED_MODELS]
-    drain_into(merge, received.select(*means.keys, F.size("fits").alias("scores"), *averages), output)
+    # The state of a train passenger and run is the set of their scores: one per fit, however often it is retried.
+    fits = F.sort_array(F.collect_set(F.struct("repeat_no", "fold_no", *probabilities().values()))).alias("fits")
+
+    def merge(scores: DataFrame, batch: int) -> None:
+        earlier = received.before(batch, scores)
+        known = earlier.select(*received.keys, "survived", F.inline("fits"))
+        pooled = known.unionByName(labels.find(scores).join(scores, "passenger_id"))
+        changed = received.upsert(pooled.groupBy(*received.keys, "survived").agg(fits), batch)
+        adjust_totals(progress, batch, accuracy, _progress_counts(changed), _progress_counts(earlier))
+
+    drain_into(merge, stream_table(spark, data_dir, "fold_scores", files_per_batch), output)
     return progress.read()
 
 
@@ -91,11 +96,12 @@ def stream_daily_accuracy(
     stored table ``daily``.
     """
     output = JobOutput(spark, "stream_daily_accuracy", output_dir)
-    seen = KeyedTable(spark, output.path("reports"), TABLES["outcome_reports"], ["report_id"])
+    verdicts = F.collect_list(F.struct("submission", F.col("survived").alias("predicted"))).alias("verdicts")
+    by_passenger = read_submissions(spark, data_dir).groupBy("passenger_id").agg(verdicts)
+    predictions = KeyedTable.of(by_passenger, output.path("predictions"), ["passenger_id"])
+    seen = KeyedTable(spark, output.path("reports"), TABLES["outcome_reports"], ["report_id"], predictions.buckets)
     daily = KeyedTable(spark, output.path("daily"), DAILY_ACCURACY, ["submission", "report_date"])
     accuracy = {"accuracy": F.col("correct") / F.col("reports")}
-    submissions = read_submissions(spark, data_dir).withColumnRenamed("survived", "predicted")
-    predictions = materialize(submissions, "predictions")
     day = F.date_from_unix_date(F.floor(F.unix_seconds("reported_at") / SECONDS_PER_DAY).cast("int"))
 
     def merge(reports: DataFrame, batch: int) -> None:
@@ -104,8 +110,8 @@ def stream_daily_accuracy(
         # Counting per passenger first keeps the join balanced if one of them has most of the reports.
         counted = first_seen.groupBy("passenger_id", day.alias("report_date"), "survived").count()
         correct = F.when(F.col("survived") == F.col("predicted"), F.col("count")).otherwise(0)
-        days = predictions.join(counted, "passenger_id").groupBy(*daily.keys)
-        added = days.agg(F.sum("count").alias("reports"), F.sum(correct).alias("correct"))
+        judged = predictions.find(first_seen).select("passenger_id", F.inline("verdicts")).join(counted, "passenger_id")
+        added = judged.groupBy(*daily.keys).agg(F.sum("count").alias("reports"), F.sum(correct).alias("correct"))
         adjust_totals(daily, batch, accuracy, added)
 
     arrivals = stream_table(spark, data_dir, "outcome_reports", files_per_batch)
@@ -121,8 +127,9 @@ def _ticket_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _progress_counts(means: DataFrame) -> DataFrame:
-    by_model = means.select("run_no", "survived", "scores", stacked("model", "prob", probabilities()))
+def _progress_counts(received: DataFrame) -> DataFrame:
+    means = {model: array_mean(F.col(f"fits.p_{model}")) for model in STORED_MODELS}
+    by_model = received.select("run_no", "survived", F.size("fits").alias("scores"), stacked("model", "prob", means))
     return by_model.groupBy("run_no", "model").agg(
         F.sum("scores").alias("scores"),
         F.count("*").alias("passengers"),

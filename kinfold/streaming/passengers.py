@@ -8,12 +8,13 @@ from kinfold.functions.traits import holds
 from kinfold.functions.votes import decide, equal_vote
 from kinfold.operators.rules import ON_TICKET
 from kinfold.operators.versions import latest_per_key, newer_than
-from kinfold.sources import tables
+from kinfold.session import concurrently
+from kinfold.sources import files, tables
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.manifests import parse_manifest_lines
 from kinfold.sources.outputs import JobOutput
 from kinfold.sources.schemas import PASSENGER_FIELDS, TABLES
-from kinfold.streaming.batches import drain, drain_into
+from kinfold.streaming.batches import drain_into
 
 # Which of a passenger's lines counts: the greatest in these columns.
 LINE_ORDER = ("exported_at", "file_name", "line_no")
@@ -23,6 +24,7 @@ CURRENT_PASSENGERS = (
     "exported_at timestamp, file_name string, line_no bigint"
 )
 QUARANTINE = f"{TABLES['manifest_lines']}, status string"
+PREDICTIONS = "passenger_id bigint, prob double, model_pred int, survived int, corrected boolean"
 
 
 def stream_manifest_upsert(
@@ -35,8 +37,8 @@ def stream_manifest_upsert(
     """
     output = JobOutput(spark, "stream_manifest_upsert", output_dir)
     passengers = KeyedTable(spark, output.path("passengers"), CURRENT_PASSENGERS, ["passenger_id"])
-    quarantine = KeyedTable(spark, output.path("quarantine"), QUARANTINE, ["file_name", "line_no"])
     passengers.initialize(tables.read_passengers(spark, data_dir).withColumn("origin", F.lit("kept")))
+    quarantine = KeyedTable(spark, output.path("quarantine"), QUARANTINE, ["file_name", "line_no"], passengers.buckets)
 
     def merge(records: DataFrame, batch: int) -> None:
         is_ok = F.col("status") == "ok"
@@ -62,16 +64,25 @@ def stream_score_passengers(
     output = JobOutput(spark, "stream_score_passengers", output_dir)
     is_protected = protected.by_title_or_age()
     train = tables.read_train_passengers(spark, data_dir).withColumn("protected", is_protected)
-    # Stored once, so that no micro-batch counts the train passengers again.
-    evidence = output.write_table("evidence", ON_TICKET.totals(train))
     votes = tables.read_table(spark, data_dir, "test_scores").select(
         "passenger_id", equal_vote().alias("prob"), decide(equal_vote()).alias("model_pred")
     )
-
-    arrivals = tables.as_passengers(tables.stream_table(spark, data_dir, "test_passengers", files_per_batch))
-    scored = ON_TICKET.attach(arrivals, evidence).join(votes, "passenger_id", "left")
+    # Stored once and by key, so that a micro-batch reads only what concerns its own passengers.
+    evidence, scores = concurrently(
+        spark,
+        lambda: KeyedTable.of(ON_TICKET.totals(train), output.path("evidence"), ON_TICKET.keys),
+        lambda: KeyedTable.of(votes, output.path("votes"), ["passenger_id"]),
+    )
     corrected = holds(is_protected & (F.col("model_pred") == 1) & ON_TICKET.everyone.all_died)
     survived = F.when(corrected, 0).otherwise(F.col("model_pred"))
-    predictions = scored.select(*votes.columns, survived.alias("survived"), corrected.alias("corrected"))
-    drain(predictions.writeStream.format("parquet").option("path", output.path("predictions")), output)
-    return spark.read.schema(predictions.schema).parquet(output.path("predictions"))
+
+    def append(arrivals: DataFrame, batch: int) -> None:
+        scored = ON_TICKET.attach(arrivals, evidence.find(arrivals)).join(scores.find(arrivals), "passenger_id", "left")
+        predictions = scored.select(*votes.columns, survived.alias("survived"), corrected.alias("corrected"))
+        # A batch that is replayed takes the place of its first attempt.
+        output.write_table(f"predictions/batch={batch}", predictions)
+
+    files.touch(spark, output.path("predictions/_CREATED"))
+    arrivals = tables.stream_table(spark, data_dir, "test_passengers", files_per_batch)
+    drain_into(append, tables.as_passengers(arrivals), output)
+    return spark.read.schema(PREDICTIONS).parquet(output.path("predictions")).drop("batch")
