@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinfold.llm.arrays import text_slices
 
-# The id filter of ``narrowed`` has this many words of 64 bits.
+# The id filter of ``sifted`` has this many words of 64 bits.
 FILTER_WORDS = 2**20
 
 
@@ -51,15 +51,16 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, finding: Column, name: str) -> DataFrame:
-    """Add the array ``name``: each distinct ``finding`` of the rows with the document's ``doc_id`` and ``variant``."""
+    """Add the array ``name``: each distinct ``finding`` among the stored rows with a document's id and ``variant``."""
     gathered = findings.groupBy("doc_id", "variant").agg(F.collect_set(finding))
     own = gathered.toDF(f"{name}_id", f"{name}_variant", name)
-    is_own = (F.col("doc_id") == own[0]) & (variant() == own[1])
-    return documents.join(own, is_own, "left").withColumn(name, F.coalesce(name, F.array())).drop(*own.columns[:2])
+    concerned, others = sifted(documents, findings.select("doc_id"))
+    joined = concerned.join(own, (F.col("doc_id") == own[0]) & (variant() == own[1]), "left").drop(*own.columns[:2])
+    return joined.unionByName(others, allowMissingColumns=True).withColumn(name, F.coalesce(name, F.array()))
 
 
-def narrowed(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """All documents whose ``doc_id`` is in the one column of ``ids``, and few others, without shuffling a text.
+def sifted(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be in the one column of ``ids``, and the rest, without shuffling a text.
 
     The ids set bits in a broadcast filter of fixed size. The more ids there are, the more strangers pass it.
     """
@@ -71,8 +72,8 @@ def narrowed(documents: DataFrame, ids: DataFrame) -> DataFrame:
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(doc_id), F.lit(64)))
 
     words = ids.groupBy(word(ids[0])).agg(F.bit_or(bit(ids[0]))).toDF(unused_name(), unused_name())
-    is_set = (word(documents.doc_id) == words[0]) & (bit(documents.doc_id).bitwiseAND(words[1]) != 0)
-    return documents.join(F.broadcast(words), is_set, "left_semi")
+    is_set = (word(F.col("doc_id")) == words[0]) & (bit(F.col("doc_id")).bitwiseAND(words[1]) != 0)
+    return tuple(documents.join(F.broadcast(words), is_set, how) for how in ("left_semi", "left_anti"))
 
 
 def is_drawn(share: float | Column) -> Column:

@@ -18,7 +18,7 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10) -> DataFram
     stay, and a null or empty text is one blank line and comes back empty. Documents are counted by ``doc_id``, so
     repeated rows count once and rows without an id not at all; the latter keep all their lines.
 
-    Only hashes and positions cross the counting shuffles. The texts are shuffled once, to meet their positions.
+    Only hashes and positions cross the counting shuffles. A text is shuffled at most once, to meet its positions.
     """
     lines, dropped = unused_name(), unused_name()
     common = condense(lambda: _common_lines(documents, min_documents), "common_lines")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm.arrays import Words, list_array, offsets_of, ranges, run_starts, struct_array
-from kinfold.llm.frames import narrowed, text, text_udf, with_fields
+from kinfold.llm.frames import sifted, text, text_udf, with_fields
 from kinfold.operators.components import connected_components, smallest_members
 from kinfold.operators.lookup import lookup
 from kinfold.sources.workspace import condense, materialize
@@ -207,11 +207,12 @@ def _may_link(similarity: Similarity) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of ``pairs`` whose full sets are similar enough. Texts outside any pair are not shuffled."""
+    """Those of ``pairs`` whose full sets are similar enough. Few texts outside any pair are shuffled."""
 
     def links() -> DataFrame:
         stored = materialize(pairs, "candidates")
-        wanted = materialize(narrowed(texts, stored.select(F.explode(F.array("a", "b")))).distinct(), "texts")
+        wanted, _ = sifted(texts, stored.select(F.explode(F.array("a", "b"))))
+        wanted = materialize(wanted.distinct(), "texts")
         is_link = text_udf(partial(_are_similar, similarity), "boolean")("text_a", "text_b")
         return _with_both(stored, wanted).withColumn("is_link", is_link).where("is_link").select("a", "b")
 

@@ -31,6 +31,7 @@ from kinfold.llm.arrays import (
     struct_array,
 )
 from kinfold.llm.frames import text, text_udf, unused_name, variant, with_fields, with_findings
+from kinfold.sources.workspace import materialize
 
 # A task packs this much text at a time.
 PACKING_BYTES = 8 * 2**20
@@ -63,7 +64,8 @@ def remove_repeated_windows(documents: DataFrame, windows: Windows = Windows())
     different texts under one id are ordered by their hash. Rows without an id neither lose words nor cause a loss.
     """
     spans = unused_name()
-    marked = with_findings(documents, repeated_spans(documents, windows), F.struct("start", "stop"), spans)
+    repeats = materialize(repeated_spans(documents, windows), "repeats")
+    marked = with_findings(documents, repeats, F.struct("start", "stop"), spans)
     cut = text_udf(_without_spans, "text string, n_words bigint, n_removed bigint")
     return with_fields(marked, cut(text(), spans)).drop(spans)
 
@@ -72,8 +74,11 @@ def repeated_spans(documents: DataFrame, windows: Windows = Windows()) -> DataFr
     """Word ranges from ``start`` to before ``stop``, which may overlap, that together cover all repeated windows."""
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), variant(), text())
     total, hot = _weigh_minimisers(texts, windows)
-    pack = partial(_parcels, windows, total // windows.bucket_words + 1, texts.sparkSession.sparkContext.broadcast(hot))
-    parcels = texts.mapInArrow(pack, "bucket bigint, spans binary, strings binary")
+    spark, buckets = texts.sparkSession, total // windows.bucket_words + 1
+    pack = partial(_parcels, windows, buckets, spark.sparkContext.broadcast(hot))
+    parcels = texts.mapInArrow(pack, "bucket int, spans binary, strings binary")
+    # Buckets are equally large, so dealing them out in turn is more even than hashing them.
+    parcels = parcels.repartitionById(min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions"))), "bucket")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _search_bucket(windows, batches)
@@ -135,7 +140,7 @@ def _parcels(
         places = [batch["doc_id"].to_numpy()[rows], batch["variant"].to_numpy()[rows], starts - words.firsts[rows]]
         spans = np.array([*places, stops - starts])
         settled = _is_later_copy(words, starts, stops, _ranks(spans))
-        targets = (mixed(routes + settled * spans[0].view(np.uint64)) % buckets).astype(np.int64)
+        targets = (mixed(routes + settled * spans[0].view(np.uint64)) % buckets).astype(np.int32)
         order = np.argsort(targets, kind="stable")
         strings = words.strings(starts[order], np.where(settled, starts, stops)[order])
         firsts = run_starts(targets[order])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm.arrays import list_array, sliced_batches
-from kinfold.llm.frames import bounded_sample, narrowed, text, text_udf
+from kinfold.llm.frames import bounded_sample, sifted, text, text_udf
 from kinfold.llm.label_model import LabelModel, fit_label_model
 from kinfold.llm.voters import ANY_WORD, Lexicon, Terms, Voters
 from kinfold.sources.workspace import materialize, release
@@ -56,7 +56,8 @@ def fit_toxicity_model(
     marks = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     marks = materialize(marks.agg(F.max(F.col("toxic") > 0).cast("double").alias("toxic")), "marks")
     drawn = bounded_sample(marks.withColumn("text", F.lit("")), sample_documents).drop("text")
-    marked = materialize(narrowed(texts, drawn).join(drawn, "doc_id").select("text", "toxic").distinct(), "marked")
+    marked, _ = sifted(texts, drawn)
+    marked = materialize(marked.join(drawn, "doc_id").select("text", "toxic").distinct(), "marked")
     voters = replace(voters, lexicons={**_mined_lexicons(marked), **voters.lexicons})
 
     votes = text_udf(voters.votes, "bigint")("text")
