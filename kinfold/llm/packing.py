@@ -12,14 +12,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.llm.arrays import binary_array, offsets_of, owners, sliced_batches
 from kinfold.llm.frames import text
 from kinfold.llm.tokens import BatchTokenizer
-from kinfold.operators.numbering import number_rows
-from kinfold.sources.workspace import materialize, release
+from kinfold.sources.workspace import materialize
 
 # This much text is tokenized at a time. The more there is, the more of its words are repeats.
 TOKENIZING_BYTES = 32 * 2**20
@@ -51,11 +50,16 @@ def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
     Each bucket takes one range of ids, the longest first, so consecutive ids make a batch. Within a bucket the
     order is shuffled by ``seed`` and does not depend on the partitioning. No task gets a whole bucket.
     """
-    stored = materialize(pieces, "pieces")
-    order = [-F.col("length"), F.xxhash64(*stored.columns, F.lit(seed)), "doc_id", "start"]
-    numbered = number_rows(stored, [], order, "sequence_id")
-    release(stored)
-    return numbered.withColumns({"sequence_id": F.col("sequence_id") - 1, "bucket": F.bit_count(F.col("length") - 1)})
+    stored = materialize(pieces.withColumn("lot", F.xxhash64(*pieces.columns, F.lit(seed))), "pieces")
+    # Lots are uniform, so their leading bits cut each bucket into even bands, several per shuffle partition.
+    bits = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
+    banded = stored.withColumns({"bucket": F.bit_count(F.col("length") - 1), "band": F.shiftright("lot", 64 - bits)})
+    # There is one row per bucket and band, however many pieces there are.
+    first = F.sum("count").over(Window.orderBy(F.desc("bucket"), "band")) - F.col("count")
+    bands = banded.groupBy("bucket", "band").count().select("bucket", "band", first.alias("first"))
+    rank = F.row_number().over(Window.partitionBy("bucket", "band").orderBy("lot", "doc_id", "start"))
+    numbered = banded.join(F.broadcast(bands), ["bucket", "band"])
+    return numbered.select(*pieces.columns, "bucket", (F.col("first") + rank - 1).alias("sequence_id"))
 
 
 def _pieces(
