@@ -1,8 +1,9 @@
 """A generative model of voters that are noisy and not independent (Ratner and others, NeurIPS 2016).
 
 Given a document's unknown class, each voter fires with a chance of its own that may also depend on one other voter.
-Those dependencies form the tree with the most conditional mutual information (Chow and Liu, 1968), so voters that echo
-each other are not counted twice. The model is fitted to counts of vote patterns, whatever the size of the corpus.
+Those dependencies are the strong links of the tree with the most conditional mutual information (Chow and Liu, 1968),
+so voters that echo each other are not counted twice. The model is fitted to counts of vote patterns, whatever the size
+of the corpus.
 """
 
 from dataclasses import dataclass
@@ -13,13 +14,15 @@ MAX_STEPS = 200
 TOLERANCE = 1e-6
 # Each pair of voters is taken to have shown each pair of votes this often in each class.
 PSEUDO_COUNT = 0.05
+# A link has to explain this share of a voter's uncertainty. Weaker ones would pass off agreement on the class as an echo.
+MIN_EXPLAINED = 0.1
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """``pairs[c, i, a, j, b]`` is the chance that voter ``i`` says ``a`` and ``j`` says ``b`` in class ``c``.
 
-    ``prior`` is the share of class 1. Voter 0 is the root of the tree and has itself among the ``parents``.
+    ``prior`` is the share of class 1. A voter that depends on no other is its own entry in ``parents``.
     """
 
     prior: float
@@ -48,10 +51,11 @@ class LabelModel:
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
         """The chance of class 1 for each row of 0/1 ``votes``."""
         singles = _singles(self.pairs)
-        logs = np.log([[1 - self.prior], [self.prior]]) + np.log(singles[:, 0, votes[:, 0]])
-        for voter, parent in list(enumerate(self.parents))[1:]:
+        logs = np.log([[1 - self.prior], [self.prior]])
+        for voter, parent in enumerate(self.parents):
+            given = singles[:, parent, votes[:, parent]]
             both = self.pairs[:, voter, :, parent, :][:, votes[:, voter], votes[:, parent]]
-            logs += np.log(both / singles[:, parent, votes[:, parent]])
+            logs = logs + np.log(given if parent == voter else both / given)
         return np.exp(logs[1] - np.logaddexp(*logs))
 
 
@@ -89,5 +93,6 @@ def _dependency_tree(prior: float, pairs: np.ndarray) -> np.ndarray:
     while not is_placed.all():
         open_links = np.where(np.outer(is_placed, ~is_placed), information, -np.inf)
         parent, voter = np.unravel_index(open_links.argmax(), open_links.shape)
-        parents[voter], is_placed[voter] = parent, True
+        is_strong = information[parent, voter] >= MIN_EXPLAINED * information.diagonal()[[parent, voter]].min()
+        parents[voter], is_placed[voter] = parent if is_strong else voter, True
     return parents
