@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm.arrays import list_array, mixed, struct_array
-from kinfold.llm.frames import fingerprint
+from kinfold.llm.frames import fingerprint, tiled
 from kinfold.operators.components import join_roots, smallest_members
 from kinfold.operators.lookup import lookup
 from kinfold.sources.workspace import condense, materialize
@@ -122,17 +122,8 @@ def _tiles(vectors: DataFrame, join: CosineJoin) -> DataFrame:
 
     rows, columns = (F.ceil(count / join.tile_rows) for count in (F.count_if("is_home"), F.count("*")))
     cells = materialize(members.groupBy("cell").agg(rows.alias("rows"), columns.alias("columns")), "cells")
-    own_row, own_column = (F.pmod(F.xxhash64("original", F.lit(axis)), axis) for axis in ("rows", "columns"))
-    as_left = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: _tile(own_row, column))
-    as_right = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: _tile(row, own_column))
-    tiles = F.when(F.col("is_home"), F.array_union(as_left, as_right)).otherwise(as_right)
-    sides = {"is_left": F.col("is_home") & (F.col("row") == own_row), "is_right": F.col("column") == own_column}
-    tiled = members.join(cells.where(F.col("rows") > 0), "cell").select("*", F.inline(tiles))
-    return tiled.withColumns(sides).drop("rows", "columns")
-
-
-def _tile(row: Column, column: Column) -> Column:
-    return F.struct(row.alias("row"), column.alias("column"))
+    inhabited = members.join(cells.where(F.col("rows") > 0), "cell")
+    return tiled(inhabited, "original", F.col("is_home"), F.col("rows"), F.col("columns")).drop("rows", "columns")
 
 
 def _places(join: CosineJoin, axes: int, vectors: pa.Array) -> pa.Array:

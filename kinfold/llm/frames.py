@@ -76,6 +76,24 @@ def sifted(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tuple(documents.join(F.broadcast(words), is_set, how) for how in ("left_semi", "left_anti"))
 
 
+def tiled(members: DataFrame, key: str, is_probe: Column, rows: Column, columns: Column) -> DataFrame:
+    """Spread the meeting of a group's probes with all its members over ``rows`` * ``columns`` tiles.
+
+    Each member gets a row for each tile that needs it, with the tile's ``row`` and ``column``, and whether it takes part
+    there as a probe (``is_left``) and as a member (``is_right``). Every probe meets every member in just one tile.
+    """
+
+    def tile(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"))
+
+    own_row, own_column = (F.pmod(F.xxhash64(key, F.lit(axis)), size) for axis, size in enumerate((rows, columns)))
+    as_left = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: tile(own_row, column))
+    as_right = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: tile(row, own_column))
+    tiles = F.when(is_probe, F.array_union(as_left, as_right)).otherwise(as_right)
+    sides = {"is_left": is_probe & (F.col("row") == own_row), "is_right": F.col("column") == own_column}
+    return members.select("*", F.inline(tiles)).withColumns(sides)
+
+
 def is_drawn(share: float | Column) -> Column:
     """True for about ``share`` of the documents, whatever their order and partitioning."""
     key = F.coalesce(F.col("doc_id").cast("string"), "text")

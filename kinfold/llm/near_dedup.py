@@ -6,86 +6,30 @@ stay together on some path and others soon part, so only the members of small no
 
 Only components are wanted, and that tames groups of copies of any size. Members are first compared with their node's
 leader, which joins most groups with one comparison per document. From then on only members of different components
-are compared, and a node counts as small once few of its members lie outside its largest component.
+are compared, and a node counts as small once few of its members, the *outsiders*, are not in its largest component.
 """
 
-import hashlib
 import math
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
-from itertools import count, pairwise
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.arrays import Words, list_array, offsets_of, ranges, run_starts, struct_array
-from kinfold.llm.frames import sifted, text, text_udf, with_fields
+from kinfold.llm.chosen_paths import SKETCH, Similarity, Sketches, are_similar, branch, search, sketch, token_matrix
+from kinfold.llm.frames import sifted, text, text_udf, tiled, with_fields
 from kinfold.operators.components import connected_components, smallest_members
 from kinfold.operators.lookup import lookup
 from kinfold.sources.workspace import condense, materialize
 
-TOKENS = 128
-# Each shingle flips one bit of this many words. Two sets differ in at least as many shingles as their bits do.
-PARITY_WORDS = 32
-SKETCH = "size bigint, high bigint, low bigint, tokens array<smallint>, parity array<bigint>"
-# Two documents at the threshold share this many children of a shared node on average. Above 1, paths can last.
-GROWTH = 1.125
-# Nodes are counted at these depths. What is still crowded at the last one is compared exhaustively, in slices.
-DEPTHS = (3, 7, 11, 15, 19, 23, 27, 31)
-# One join key holds about this many members of a node.
-SLICE_MEMBERS = 256
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if ``percent`` of their distinct shingles of ``shingle_words`` words are common to both.
-
-    There are enough trees to find a pair at the very threshold with probability ``recall`` in nodes that are small by
-    the second count; closer pairs are all but certain. A node is small with ``node_limit`` members outside its
-    largest component.
-    """
-
-    shingle_words: int = 5
-    percent: int = 75
-    recall: float = 0.995
-    node_limit: int = 128
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (25 <= self.percent <= 100 and 0 < self.recall < 1):
-            raise ValueError("percent must be from 25 to 100, and recall between 0 and 1.")
-
-    @property
-    def children(self) -> float:
-        """How many token positions a node chooses on average."""
-        return GROWTH * 100 / self.percent
-
-    @cached_property
-    def min_tokens(self) -> int:
-        """Pairs that share fewer tokens are not verified, which costs a tenth of the misses allowed."""
-        return int(np.searchsorted(np.cumsum(self._agreement()), (1 - self.recall) / 10))
-
-    @cached_property
-    def trees(self) -> int:
-        """The fewest trees that reach ``recall``."""
-        return next(trees for trees in count(1) if self.recall_with(trees, DEPTHS[1]) >= self.recall)
-
-    def recall_with(self, trees: int, depth: int) -> float:
-        """The chance that a pair at the threshold shares a node at ``depth`` and enough tokens."""
-        fewest, chance_of_more = divmod(self.children, 1)
-        shares, parted = np.arange(TOKENS + 1) / TOKENS, 0.0
-        for _ in range(depth):
-            lost = 1 - shares * (1 - parted)
-            parted = lost**fewest * (1 - chance_of_more * (1 - lost))
-        return float((self._agreement() * (1 - parted**trees))[self.min_tokens :].sum())
-
-    def _agreement(self) -> np.ndarray:
-        """The chance of each number of equal tokens for a pair at the threshold."""
-        share = self.percent / 100
-        return np.array([math.comb(TOKENS, k) * share**k * (1 - share) ** (TOKENS - k) for k in range(TOKENS + 1)])
+# Nodes are counted after every so many levels, until their outsiders fit in a tile or this many counts are done.
+LEVELS_PER_COUNT = 3
+MAX_COUNTS = 10
+# A tile, which one task searches, holds about this many outsiders and as many other members of a node at most.
+TILE_MEMBERS = 1_024
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -96,31 +40,31 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     shingles. Rows without an id are left out. Rows that share an id are one document, with the links of all of
     them and the largest ``n_shingles``.
     """
-    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", text())
+    texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text())
     return condense(lambda: _groups(texts, similarity), "near_duplicates")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the rows of each group's smallest ``doc_id``, and the rows without an id."""
-    groups = near_duplicate_groups(documents, similarity)
-    return documents.join(groups.where(~groups.kept), documents.doc_id == groups.doc_id, "left_anti")
+    dropped = near_duplicate_groups(documents, similarity).where(~F.col("kept")).select("doc_id")
+    concerned, others = sifted(documents, dropped)
+    return others.unionByName(concerned.join(dropped, "doc_id", "left_anti"))
 
 
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    sketch = text_udf(partial(_sketches, similarity), SKETCH)
-    sketches = condense(lambda: _with_originals(with_fields(texts, sketch("text")).drop("text")), "sketches")
+    sketched = with_fields(texts, text_udf(partial(sketch, similarity), SKETCH)("text")).drop("text")
+    sketches = condense(lambda: _with_originals(sketched), "sketches")
     originals = sketches.where(F.col("doc_id") == F.col("original")).drop("original")
 
     members = materialize(_first_nodes(originals, similarity), "members")
     to_leaders = materialize(_ordered(members.select("doc_id", "leader")), "candidates")
-    plausible = _with_both(to_leaders, originals).where(_may_link(similarity)).select("a", "b")
-    first_links = _verified(plausible, texts, similarity)
+    first_links = _verified(_plausible(to_leaders, originals, similarity), texts, similarity)
 
     components = connected_components(first_links).toDF("doc_id", "component")
     labelled = originals.join(members, "doc_id", "left_semi").join(components, "doc_id", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")), "labelled")
-    leaves = _small_nodes(members.select("node", "doc_id"), labelled, similarity)
-    other_links = _verified(_compared(leaves, similarity), texts, similarity)
+    nodes = _manageable_nodes(members.select("node", "doc_id"), labelled, similarity)
+    other_links = _verified(_searched(nodes, labelled.drop("component"), similarity), texts, similarity)
 
     links = sketches.select("doc_id", "original").union(first_links).union(other_links)
     sizes = sketches.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
@@ -135,43 +79,45 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
     copies = sketches.where(F.col("size") > 0).groupBy("high", "low")
     originals = copies.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     marked = lookup(sketches, originals, ["high", "low"], "copies", spread_by="doc_id")
-    return marked.select("doc_id", "original", "size", "tokens", "parity").distinct()
+    return marked.select("doc_id", "original", *Sketches._fields).distinct()
 
 
 def _first_nodes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``node`` and its ``leader`` for each time that a ``doc_id`` has company at the first count."""
-    roots = F.explode(F.sequence(F.lit(1), F.lit(similarity.trees)))
-    members = _descended(sketches.withColumn("node", roots), DEPTHS[0], similarity).select("node", "doc_id")
+    members = _descended(sketches.withColumn("nodes", F.lit(similarity.roots)), similarity, "doc_id")
+    members = materialize(members, "paths")
     nodes = members.groupBy("node").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     shared = lookup(members, nodes.where(F.col("members") > 1), ["node"], "members", spread_by="doc_id")
     return shared.where(F.col("leader").isNotNull()).drop("members")
 
 
-def _descended(members: DataFrame, levels: int, similarity: Similarity) -> DataFrame:
-    """Pass ``members`` down by ``levels``. A node's choices follow from its hash, so they need no shuffle."""
-    for _ in range(levels):
-        lot = F.pmod(F.xxhash64("node", F.lit(similarity.seed)), F.lit(2**20)) / 2**20
-        members = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(lot + similarity.children))))
-        position = F.pmod(F.hash("node", "branch", F.lit(similarity.seed)), F.lit(TOKENS))
-        members = members.withColumn("node", F.xxhash64("node", "branch", F.col("tokens")[position]))
-    return members.drop("branch")
+def _descended(members: DataFrame, similarity: Similarity, *carried: str) -> DataFrame:
+    """Pass ``members`` from their ``nodes`` to each ``node`` of the next count, which takes no shuffle."""
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, nodes = pc.list_parent_indices(batch["nodes"]).to_numpy(), batch["nodes"].flatten().to_numpy()
+            for _ in range(LEVELS_PER_COUNT):
+                rows, nodes = branch(similarity, token_matrix(batch["tokens"]), rows, nodes)
+            yield batch.select(carried).take(rows).append_column("node", pa.array(nodes))
+
+    schema = ", ".join(f"{name} bigint" for name in (*carried, "node"))
+    return members.select(*carried, "tokens", "nodes").mapInArrow(descend, schema)
 
 
-def _small_nodes(members: DataFrame, labelled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Branch until every node that mixes components is small; give those nodes' members with their sketches."""
-    is_small = F.col("outsiders") <= similarity.node_limit
-    leaves, mixed = [], _mixed_nodes(members.join(labelled, "doc_id"))
-    for depth, next_depth in pairwise(DEPTHS):
-        crowded = mixed.where(~is_small).select("node", "doc_id")
-        if not crowded.count():
-            break
-        leaves.append(mixed.where(is_small))
-        mixed = _mixed_nodes(_descended(crowded.join(labelled, "doc_id"), next_depth - depth, similarity))
-    return reduce(DataFrame.union, leaves, mixed).join(labelled.drop("component"), "doc_id")
+def _manageable_nodes(members: DataFrame, labelled: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the nodes that mix components, branched until their outsiders fit in a tile."""
+    fits = F.col("outsiders") <= TILE_MEMBERS
+    done, mixed = [], _mixed_nodes(members.join(labelled, "doc_id"))
+    while len(done) + 1 < MAX_COUNTS and mixed.where(~fits).count():
+        done.append(mixed.where(fits))
+        crowded = mixed.where(~fits).select("doc_id", F.array("node").alias("nodes")).join(labelled, "doc_id")
+        mixed = _mixed_nodes(_descended(crowded, similarity, "doc_id", "component"))
+    return reduce(DataFrame.union, done, mixed)
 
 
 def _mixed_nodes(members: DataFrame) -> DataFrame:
-    """The members of nodes with several components, with the node's ``largest`` one and the ``outsiders`` to it."""
+    """The members of nodes with several components, with the node's ``largest`` one and its ``outsiders``."""
     members = members.select("node", "doc_id", "component")
     parts = members.groupBy("node", "component").count()
     nodes = parts.groupBy("node").agg(
@@ -183,27 +129,31 @@ def _mixed_nodes(members: DataFrame) -> DataFrame:
     return materialize(counted.where(F.col("outsiders").isNotNull()), "nodes")
 
 
-def _compared(leaves: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs across components whose sketches agree. Every slice of a node meets all of its outsiders."""
-    slices = F.ceil(F.col("members") / SLICE_MEMBERS)
-    members = leaves.withColumn("slice", F.pmod(F.xxhash64("doc_id"), slices))
-    outsiders = leaves.where(F.col("component") != F.col("largest"))
-    outsiders = outsiders.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    pairs = _suffixed(members, "a", "node", "slice").join(_suffixed(outsiders, "b", "node", "slice"), ["node", "slice"])
-    is_due = (F.col("component_a") == F.col("largest_a")) | (F.col("component_a") < F.col("component_b"))
-    return _ordered(pairs.where(is_due & _may_link(similarity)).select("doc_id_a", "doc_id_b"))
-
-
-def _may_link(similarity: Similarity) -> Column:
-    """Sizes and parities never rule out a true link, yet they part short texts that only share a template."""
-    by_word = F.zip_with("parity_a", "parity_b", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
-    flipped = F.aggregate(by_word, F.lit(0), lambda total, bits: total + bits)
-    allowed = (100 - similarity.percent) * (F.col("size_a") + F.col("size_b"))
-    return (
-        ((100 + similarity.percent) * F.abs(F.col("size_a") - F.col("size_b")) <= allowed)
-        & ((100 + similarity.percent) * flipped <= allowed)
-        & (F.size(F.array_intersect("tokens_a", "tokens_b")) >= similarity.min_tokens)
-    )
+def _searched(nodes: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The plausible pairs across components. Large nodes are cut into tiles, and small ones are searched together."""
+
+    def candidates(tiles: pa.Table) -> pa.Table:
+        ids, keys, labels = (tiles[name].to_numpy() for name in ("doc_id", "tile", "component"))
+        found = search(similarity, Sketches.of(*tiles.select(Sketches._fields).columns), keys, labels)
+        return pa.table(list(np.unique(ids[np.hstack(list(found))], axis=1)), ["a", "b"])
+
+    rows, columns = (F.ceil(F.col(name) / TILE_MEMBERS) for name in ("outsiders", "members"))
+    tiles = tiled(nodes.join(sketches, "doc_id"), "doc_id", F.col("component") != F.col("largest"), rows, columns)
+    tiles = tiles.select("doc_id", "component", *Sketches._fields, F.xxhash64("node", "row", "column").alias("tile"))
+    bundle = F.pmod("tile", F.lit(math.ceil(4 * nodes.count() / TILE_MEMBERS) + 1))
+    return _ordered(tiles.withColumn("bundle", bundle).groupBy("bundle").applyInArrow(candidates, "a bigint, b bigint"))
+
+
+def _plausible(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of the stored ``pairs`` whose sketches agree."""
+
+    def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = [pa.chunked_array([batch[f"{name}_a"], batch[f"{name}_b"]]) for name in Sketches._fields]
+            kept, _ = Sketches.of(*both).plausible(similarity, np.arange(2 * len(batch)).reshape(2, -1))
+            yield batch.select(["a", "b"]).take(kept)
+
+    return _with_both(pairs, sketches).mapInArrow(agreeing, "a bigint, b bigint")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -212,9 +162,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     def links() -> DataFrame:
         stored = materialize(pairs, "candidates")
         wanted, _ = sifted(texts, stored.select(F.explode(F.array("a", "b"))))
-        wanted = materialize(wanted.distinct(), "texts")
-        is_link = text_udf(partial(_are_similar, similarity), "boolean")("text_a", "text_b")
-        return _with_both(stored, wanted).withColumn("is_link", is_link).where("is_link").select("a", "b")
+        paired = _with_both(stored, materialize(wanted.distinct(), "texts"))
+        is_link = text_udf(partial(are_similar, similarity), "boolean")("text_a", "text_b")
+        return paired.withColumn("is_link", is_link).where("is_link").select("a", "b")
 
     return condense(links, "links")
 
@@ -227,51 +177,6 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 def _with_both(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Join both ends of the stored ``pairs``. Leaders come last, where adaptive execution can split a hot one."""
     for end in "ba":
-        pairs = pairs.join(_suffixed(documents, end), F.col(end) == F.col(f"doc_id_{end}"))
+        own = documents.toDF(*[end if name == "doc_id" else f"{name}_{end}" for name in documents.columns])
+        pairs = pairs.join(own, end)
     return pairs
-
-
-def _suffixed(rows: DataFrame, suffix: str, *spared: str) -> DataFrame:
-    return rows.toDF(*[name if name in spared else f"{name}_{suffix}" for name in rows.columns])
-
-
-def _shingles(texts: pa.Array, width: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of ``texts``, the first word and the end of each shingle, and the offsets between the texts."""
-    words = Words(pc.ascii_lower(texts))
-    widths = np.clip(words.counts, 1, width)
-    counts = words.counts - widths + 1
-    starts = ranges(words.firsts[:-1], counts)
-    return words, starts, starts + np.repeat(widths, counts), offsets_of(counts)
-
-
-def _sketches(similarity: Similarity, texts: pa.Array) -> pa.Array:
-    words, starts, stops, offsets = _shingles(texts, similarity.shingle_words)
-    hashes = words.hashes(starts, stops)
-    sizes, parity = np.zeros(len(texts), np.int64), np.zeros((len(texts), PARITY_WORDS), np.int64)
-    for row, (start, stop) in enumerate(pairwise(offsets)):
-        ordered = np.sort(hashes[start:stop].view(np.int64))
-        flips = np.bincount(ordered[run_starts(ordered)] % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
-        sizes[row], parity[row] = flips.sum(), np.packbits(flips & 1).view(np.int64)
-    digests = b"".join(hashlib.sha256(whole).digest() for whole in words.strings(words.firsts[:-1], words.firsts[1:]))
-    high, low, *_ = np.frombuffer(digests, np.int64).reshape(-1, 4).T
-
-    short, firsts = hashes.astype(np.uint32), offsets[:-1][sizes > 0]
-    permutations = np.random.default_rng(similarity.seed).integers(2**32, size=TOKENS, dtype=np.uint32) | 1
-    tokens = np.array([np.minimum.reduceat(short * factor, firsts) for factor in permutations]).astype(np.int16)
-    return struct_array(
-        size=sizes,
-        high=high,
-        low=low,
-        tokens=list_array(tokens.T.ravel(), TOKENS * (sizes > 0)),
-        parity=list_array(parity.ravel(), np.full(len(texts), PARITY_WORDS)),
-    )
-
-
-def _are_similar(similarity: Similarity, *sides: pa.Array) -> pa.Array:
-    sets = []
-    for texts in sides:
-        words, starts, stops, offsets = _shingles(texts, similarity.shingle_words)
-        shingles = words.strings(starts, stops)
-        sets.append([set(shingles[start:stop]) for start, stop in pairwise(offsets)])
-    common, total = np.array([(len(a & b), len(a) + len(b)) for a, b in zip(*sets)]).reshape(-1, 2).T
-    return pa.array((common > 0) & (100 * common >= similarity.percent * (total - common)))

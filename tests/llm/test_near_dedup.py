@@ -6,7 +6,8 @@ from itertools import combinations
 import pytest
 
 from kinfold.llm import near_dedup
-from kinfold.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
+from kinfold.llm.chosen_paths import Similarity
+from kinfold.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ascii_lower, assert_extras_are_kept, prose, smallest_reachable, table, words_of
 
 
@@ -47,10 +48,10 @@ def test_copies_chains_and_odd_texts(spark):
     assert groups_of(spark, [*rows, rows[0], rows[50], (None, joined[0])]) == brute_force(rows)
 
 
-@pytest.mark.parametrize("depths", [(3, 7, 11), (3, 4)])
-def test_crowded_nodes_branch_on_and_are_at_last_compared_in_slices(spark, monkeypatch, depths):
-    monkeypatch.setattr(near_dedup, "DEPTHS", depths)
-    monkeypatch.setattr(near_dedup, "SLICE_MEMBERS", 8)
+@pytest.mark.parametrize("tile_members", [1_024, 16])
+def test_crowded_nodes_branch_on_within_tasks_or_between_them(spark, monkeypatch, tile_members):
+    monkeypatch.setattr(near_dedup, "TILE_MEMBERS", tile_members)
+    monkeypatch.setattr(near_dedup, "MAX_COUNTS", 2)
     chance = random.Random(1)
     template = prose(chance, 84)
     relatives = [template + prose(chance, 20) for _ in range(100)]
