@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from kinfold.learning.encoding import Encoder
 
@@ -15,16 +16,16 @@ from kinfold.learning.encoding import Encoder
 class Block:
     """Encoded rows of one fit. Each view needs only its own columns."""
 
-    def __init__(self, fit: int, rows: pa.Table, encoder: Encoder):
+    def __init__(self, fit: int, columns: Mapping[str, np.ndarray], encoder: Encoder):
         self.fit = fit
-        self.rows = rows
+        self.columns = columns
         self.encoder = encoder
 
     def __len__(self) -> int:
-        return self.rows.num_rows
+        return len(self["lot"])
 
     def __getitem__(self, column: str) -> np.ndarray:
-        return self.rows[column].to_numpy()
+        return self.columns[column]
 
     @cached_property
     def numbers(self) -> np.ndarray:
@@ -47,21 +48,20 @@ class Block:
     def draw(self, *seed: int) -> np.ndarray:
         """A number from 0 to 1 per passenger. It is a hash of ``seed`` and their id, so a retried task repeats it."""
         factor = np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | np.uint64(1)
-        return (self._lots * factor) / 2.0**64
+        return (self["lot"].view(np.uint64) * factor) * 2.0**-64
 
     def parts(self, rows: int) -> Iterator[Block]:
         """This block, ``rows`` at a time."""
-        return (Block(self.fit, self.rows.slice(start, rows), self.encoder) for start in range(0, len(self), rows))
-
-    @cached_property
-    def _lots(self) -> np.ndarray:
-        return self["lot"].view(np.uint64)
+        for start in range(0, len(self), rows):
+            yield Block(self.fit, {name: self[name][start : start + rows] for name in self.columns}, self.encoder)
 
 
 def blocks_of(batches: Iterable[pa.RecordBatch], encoders: Sequence[Encoder]) -> Iterator[Block]:
-    """One block per fit in a task's batches, which are sorted by fit."""
+    """One block per fit in a task's batches, which are sorted by fit and hold plain or array columns."""
     for fit, runs in groupby(_runs(batches), key=lambda run: run["fit"][0].as_py()):
-        yield Block(fit, pa.Table.from_batches(runs), encoders[fit])
+        rows = pa.Table.from_batches(runs).drop_columns("fit")
+        plain = (pc.list_flatten(column) if pa.types.is_list(column.type) else column for column in rows.columns)
+        yield Block(fit, {name: column.to_numpy() for name, column in zip(rows.column_names, plain)}, encoders[fit])
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

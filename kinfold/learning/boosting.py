@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+from pyspark.sql.types import DoubleType
 
 from kinfold.learning.blocks import Block
 from kinfold.learning.linear import sigmoid
@@ -76,7 +77,7 @@ class _Booster:
 def fit_boosted_trees(table: TrainingSet, seeds: Sequence[int], models: Sequence[BoostedTrees]) -> list[Model]:
     """Train ``models`` side by side, each fit from its entry in ``seeds``."""
     outcomes = np.full((len(seeds), 2), 0.5)
-    for fit, survived, count in table.rows.groupBy("fit", "survived").count().collect():
+    for fit, survived, count in table.select().passengers().groupBy("fit", "survived").count().collect():
         outcomes[fit, survived] += count
     priors = np.log(outcomes[:, 1] / outcomes[:, 0])
     boosters = [_Booster(model, *empty_trees(len(seeds), model.trees, model.depth)) for model in models]
@@ -90,7 +91,7 @@ def fit_boosted_trees(table: TrainingSet, seeds: Sequence[int], models: Sequence
     for first in steps[::LEVELS_PER_CACHE]:
         # Scoring from the plain table each time keeps the lineage short, should an executor be lost.
         so_far = growing(0, first)
-        columns = ", ".join(f"log_odds_{number} double" for number in so_far)
+        columns = {f"log_odds_{number}": DoubleType() for number in so_far}
         with tree_inputs(table).with_columns(partial(_log_odds, priors, so_far), columns) as scored:
             for step in steps[first : first + LEVELS_PER_CACHE]:
                 recent = growing(first, step)

@@ -59,7 +59,7 @@ class KernelMachine:
         # Each task forwards only its own first few rows to this window.
         lot = F.xxhash64("lot", F.lit(list(seeds))[F.col("fit")])
         rank = F.row_number().over(Window.partitionBy("fit").orderBy(lot))
-        chosen = table.rows.withColumn("rank", rank).where(F.col("rank") <= self.landmarks).toArrow()
+        chosen = table.passengers().withColumn("rank", rank).where(F.col("rank") <= self.landmarks).toArrow()
         landmarks = blocks_of(chosen.sort_by("rank").sort_by("fit").to_batches(), table.encoders)
         return {own.fit: _Kernel(own, 1 / spreads[own.fit] if spreads[own.fit] > 1e-12 else 1.0) for own in landmarks}
 

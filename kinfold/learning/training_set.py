@@ -1,4 +1,4 @@
-"""The table that all fits of a study learn from at once: one row per fit and passenger.
+"""The table that all fits of a study learn from at once: the passengers of each fit, under its own encoding.
 
 MLlib takes one Spark job per fit and step, and an ensemble has up to 900 fits. Here one query takes a step for all
 fits: tasks turn their rows into rows of sums, such as a histogram, and Spark adds those up and decides the step.
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, ByteType, DataType, StructField, StructType
 
 from kinfold.learning.blocks import Block, blocks_of
 from kinfold.learning.encoding import Categories, Encoder, fit_encoders, input_columns
@@ -26,17 +26,15 @@ from kinfold.operators.features import FeatureSet
 from kinfold.sources.workspace import checkpoint
 
 # The rows are narrow but costly; partitions sized by bytes would leave most cores idle.
-MIN_ROWS_PER_TASK = 40_000
+MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 250_000
+PASSENGERS_PER_ROW = 16_384
 # Sums are so much smaller than rows that this many tasks share a shuffle partition.
-TASKS_PER_REDUCER = 2
-# Training repeats one simple query hundreds of times, so that planning it and unpacking its input must be cheap.
+TASKS_PER_REDUCER = 3
+# Training repeats one simple query hundreds of times, so planning it must be cheap.
 SHORT_QUERIES = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
-    # The rows have a fixed width. Any lower limit would have Spark measure the batch after each of them.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 
@@ -48,7 +46,10 @@ Model = Callable[[Block], np.ndarray]
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The encoded ``rows``, cached while a ``with`` block lasts. A fit spans as many partitions as its size needs."""
+    """The encoded passengers, cached while a ``with`` block lasts. A fit spans as many partitions as its size needs.
+
+    Each of ``rows`` holds a ``fit`` and, in array columns, many of its passengers, which makes it cheap to send to a task.
+    """
 
     rows: DataFrame
     features: FeatureSet
@@ -63,8 +64,8 @@ class TrainingSet:
         encoded = categories.encode(rows.where("is_fitted")).select("fit", lot, "survived", *input_columns(features))
         spread, tasks = _spread(encoded, fits)
         table = cls(spread, features, categories, rows.sparkSession.sparkContext.broadcast(encoders))
-        if binned and features.numeric:
-            table = table.with_columns(Block.bins, ", ".join(f"{name}_bin tinyint" for name in features.numeric))
+        bins = {f"{name}_bin": ByteType() for name in features.numeric if binned}
+        table = table.with_columns(Block.bins, bins)
         return replace(table, rows=_for_short_queries(checkpoint(table.rows), math.ceil(tasks / TASKS_PER_REDUCER)))
 
     def __enter__(self) -> Self:
@@ -79,6 +80,10 @@ class TrainingSet:
         """The encoder of each fit."""
         return self.shared_encoders.value
 
+    def passengers(self) -> DataFrame:
+        """One row per fit and passenger."""
+        return self.rows.select("fit", F.inline(F.arrays_zip(*self.rows.columns[1:])))
+
     def select(self, *columns: str) -> Self:
         """This table with just ``columns`` and what all learners need, so that tasks are sent no more."""
         codes = [f"{name}_code" for name in self.features.categorical]
@@ -88,19 +93,19 @@ class TrainingSet:
         """The rows that ``function`` gives for each task's share of each fit."""
         return self.rows.mapInArrow(partial(_applied, function, self.shared_encoders), schema)
 
-    def with_columns(self, function: Callable[[Block], Mapping[str, np.ndarray]], schema: str) -> Self:
-        """This table with the further columns that ``function`` gives."""
-
-        def extended(block: Block) -> Iterator[Mapping[str, np.ndarray]]:
-            yield {name: block[name] for name in block.rows.column_names} | function(block)
-
-        return replace(self, rows=self.summarize(extended, StructType([*self.rows.schema, *StructType.fromDDL(schema)])))
+    def with_columns(self, function: Callable[[Block], Mapping[str, np.ndarray]], types: Mapping[str, DataType]) -> Self:
+        """This table with the further columns of ``types``, which ``function`` gives."""
+        fit, *fields = self.rows.schema
+        types = {field.name: getattr(field.dataType, "elementType", field.dataType) for field in fields} | types
+        schema = StructType([fit, *[StructField(name, ArrayType(kind)) for name, kind in types.items()]])
+        extend = partial(_extended, function, list(types), self.shared_encoders)
+        return replace(self, rows=self.rows.mapInArrow(extend, schema))
 
     def score(self, rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
         """``passenger_id``, ``fit`` and that fit's ``p_<model>`` for each of ``rows``, which need not be encoded."""
 
         def probabilities(block: Block) -> Iterator[Mapping[str, np.ndarray]]:
-            keys = {name: block[name] for name in ("passenger_id", "fit")}
+            keys = {"passenger_id": block["passenger_id"], "fit": np.int32(block.fit)}
             yield keys | {f"p_{name}": model(block) for name, model in models.items()}
 
         lot = F.xxhash64("passenger_id").alias("lot")
@@ -138,3 +143,15 @@ def _applied(function: BlockRows, encoders: Broadcast, batches: Iterator[pa.Reco
     for block in blocks_of(batches, encoders.value):
         for columns in function(block):
             yield pa.record_batch(dict(zip(columns, np.broadcast_arrays(*columns.values()))))
+
+
+def _extended(
+    function: Callable[[Block], Mapping[str, np.ndarray]],
+    names: list[str],
+    encoders: Broadcast,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for block in blocks_of(batches, encoders.value):
+        for part in Block(block.fit, block.columns | function(block), block.encoder).parts(PASSENGERS_PER_ROW):
+            arrays = {name: pa.ListArray.from_arrays([0, len(part)], part[name]) for name in names}
+            yield pa.record_batch({"fit": pa.array([block.fit], pa.int32()), **arrays})

@@ -77,7 +77,7 @@ class Answers:
 
     def __init__(self, block: Block):
         encoder, names = block.encoder, [f"{name}_bin" for name in block.encoder.features.numeric]
-        bins = block if set(names) <= set(block.rows.column_names) else block.bins()
+        bins = block if set(names) <= block.columns.keys() else block.bins()
         self.fit, self.values = block.fit, [bins[name] for name in names] + block.codes
         self.counts = [len(cuts) + 1 for cuts in encoder.cuts] + (encoder.sizes + 1).tolist()
         self.features = np.repeat(np.arange(len(self.counts)), self.counts)

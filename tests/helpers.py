@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from kinfold.cli import jobs
+from kinfold.operators.features import CORE
 from kinfold.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -125,6 +126,28 @@ def fit_logistic(inputs, outcomes, cost):
     return lambda rows: 1 / (1 + np.exp(-np.asarray(rows) @ weights[:-1] - weights[-1]))
 
 
+def logistic_probs(rows, fitting, features=CORE, cost=0.5, unscaled=()):
+    """The probabilities for all ``rows`` from the model fitted on those marked as ``fitting``."""
+    numbers = rows[features.without(*unscaled).numeric]
+    scaled = (numbers - numbers[fitting].mean()) / numbers[fitting].std(ddof=0).replace(0, 1)
+    indicators = pd.get_dummies(rows[features.categorical], dtype=float)
+    inputs = rows[features.numeric].assign(**scaled.fillna(0)).join(indicators.loc[:, indicators[fitting].any()])
+    return pd.Series(fit_logistic(inputs[fitting], rows.survived[fitting], cost)(inputs), rows.index)
+
+
+def stored_fits(rows):
+    """For each repeat and fold of the column ``folds``: both numbers, who is fitted on and who is scored."""
+    for repeat in range(3):
+        folds = rows.folds.str[repeat]
+        for fold in range(5):
+            yield repeat, fold, folds.notna() & (folds != fold), (folds == fold) | (rows.split == "test")
+
+
+def cross_validated(rows, probs):
+    """Each passenger's mean of ``probs(rows, fitting)`` over the stored fits that score them."""
+    return pd.concat(probs(rows, fitting)[scored] for *_, fitting, scored in stored_fits(rows)).groupby(level=0).mean()
+
+
 def _sorted_rows(table):
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
     return sorted(table.to_pylist(), key=lambda row: repr([row[name] for name in exact]))

@@ -11,14 +11,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from kinfold.learning.blocks import Block
 from kinfold.learning.boosting import BoostedTrees
 from kinfold.learning.cross_validation import Study, cross_validate
-from kinfold.learning.encoding import encode, fit_encoding
 from kinfold.learning.forest import Forest
-from kinfold.learning.linear import KernelMachine, Logistic
-from kinfold.learning.profiles import ProfileTable
+from kinfold.learning.kernel import KernelMachine
+from kinfold.learning.linear import Logistic
+from kinfold.learning.training_set import TrainingSet
+from kinfold.learning.trees import SUMS, model_seed
 from kinfold.operators.features import FeatureSet
-from kinfold.operators.folds import fits_of
+from kinfold.operators.folds import FIT_ON_ALL, SEED, fits_of, per_fit
 from kinfold.sources.workspace import materialize
 from tests.helpers import fit_logistic, frame
 
@@ -119,6 +121,71 @@ def test_boosted_stumps_equal_textbook_boosting(spark, people):
     assert np.allclose(found.p_boost[~labelled], 1 / (1 + np.exp(-log_odds[~labelled])), atol=1e-4)
 
 
+def test_deep_boosting_on_drawn_rows_equals_textbook_boosting(spark, people, monkeypatch):
+    monkeypatch.setattr("kinfold.learning.boosting.LEVELS_PER_CACHE", 7)
+    model, rows = BoostedTrees(6, rate=0.4, row_share=0.7, l2=1, min_leaf=150), people.assign(age=people.age // 10)
+    table = stored(spark, rows)
+    found = frame(cross_validate(table, Study(FEATURES.without("fare"), {"boost": model}, 3, 1, refit=True)))
+
+    labelled, outcomes = rows.survived.notna().to_numpy(), rows.survived.fillna(0).to_numpy(float)
+    splits = np.array([*[rows.age > age for age in range(7)], rows.pclass > 1, rows.pclass > 2, rows.sex == "male"])
+    log_odds = np.full(len(rows), np.log((outcomes.sum() + 0.5) / (labelled.sum() - outcomes.sum() + 0.5)))
+    lots = Block(3, {"lot": frame(table.withColumn("lot", F.xxhash64("passenger_id"))).lot.to_numpy()}, None)
+
+    def tree(node, drawn, probs, depth):
+        def step(side):
+            return (outcomes - probs)[side & drawn].sum() / ((probs * (1 - probs))[side & drawn].sum() + model.l2)
+
+        halves = [[node & split, node & ~split] for split in splits if depth]
+        options = [[node], *[pair for pair in halves if min((side & drawn).sum() for side in pair) >= model.min_leaf]]
+        best = max(options, key=lambda sides: sum(step(side) * (outcomes - probs)[side & drawn].sum() for side in sides))
+        return node * step(node) if len(best) == 1 else sum(tree(side, drawn, probs, depth - 1) for side in best)
+
+    for number in range(model.trees):
+        drawn = labelled & (lots.draw(model_seed(model), SEED, lots.fit, number) <= model.row_share)
+        log_odds += model.rate * tree(np.ones(len(rows), bool), drawn, 1 / (1 + np.exp(-log_odds)), model.depth)
+    assert np.allclose(found.refitted_boost, 1 / (1 + np.exp(-log_odds)), atol=1e-5)
+
+
+def test_a_forest_draws_passengers_for_each_tree_and_inputs_for_each_split(spark, people):
+    with TrainingSet.of(per_fit(stored(spark, people), [FIT_ON_ALL]), FEATURES, fits=1, binned=True) as table:
+        (questions,), _ = Forest(trees=200, depth=4, min_leaf=1).fit(table, [SEED]).args
+        _, (rates,) = Forest(trees=400, depth=1, min_leaf=10_000).fit(table, [SEED]).args
+        ends = np.cumsum([len(cuts) + 1 for cuts in table.encoders[0].cuts])
+    # With two of the five inputs per split, a level that shared one draw could not ask about all four features.
+    assert any(len(set(np.searchsorted(ends, level[level >= 0], "right"))) == 4 for level in questions[:, 7:])
+    assert rates[:, 1].std() == pytest.approx(people.survived.astype(float).sem(), rel=0.15)
+
+
+def test_the_kernel_machine_is_the_exact_one_if_every_passenger_is_a_landmark(spark, people):
+    rows = pd.concat([people[:90], people[-20:]]).assign(fare=lambda few: few.fare**2)
+    found = frame(cross_validate(stored(spark, rows), Study(FEATURES, {"kernel": KernelMachine()}, 3, 1, refit=True)))
+
+    inputs, outcomes = pd.get_dummies(rows[list(FEATURES.names)], dtype=float), rows.survived[:90].to_numpy(int)
+    numbers = inputs[FEATURES.numeric]
+    inputs[FEATURES.numeric] = (numbers - numbers[:90].mean()) / numbers[:90].std(ddof=0)
+    points, signs, is_short = inputs.to_numpy(), 2 * outcomes - 1, np.ones(90, bool)
+    kernels = np.exp(-((points[:, None] - points[:90]) ** 2).sum(axis=2) / (5 * points[:90].var()))
+    for _ in range(20):
+        system = np.pad(kernels[:90][is_short][:, is_short] + np.eye(is_short.sum()) / 2, (0, 1), constant_values=1)
+        system[-1, -1] = 0
+        *weights, intercept = np.linalg.solve(system, np.append(signs[is_short], 0))
+        margins = (kernels[:, is_short] @ weights + intercept)[:, None]
+        is_short = signs * margins[:90, 0] < 1
+    assert np.allclose(found.refitted_kernel, fit_logistic(margins[:90], outcomes, cost=1)(margins), atol=5e-3)
+
+
+def test_a_signal_in_the_rarest_of_many_categories_is_learned(spark, people):
+    is_rare = people.passenger_id % 400 == 0
+    prefixes = (people.passenger_id % 307).astype(str).mask(is_rare, "")
+    rows = people.assign(ticket_prefix=prefixes, survived=people.survived * 0 + is_rare)
+    learners = {"logistic": Logistic(cost=0.8), "forest": Forest(40, 5, 4), "boost": BoostedTrees(2, rate=0.5, l2=1)}
+    found = frame(cross_validate(stored(spark, rows), Study(FeatureSet.of("ticket_prefix"), learners, 3, 1)))
+    probs = found[[f"p_{model}" for model in learners]]
+    assert prefixes[:4_000].value_counts().index[-1] == ""
+    assert (probs[is_rare].min() > 10 * probs[~is_rare].max()).all()
+
+
 def test_deep_trees_give_exact_rates_unless_their_leaves_would_be_too_small(spark, people):
     deep = Forest(trees=3, depth=2, min_leaf=1, random_cuts=True)
     learners = {"deep": replace(deep, depth=9), "stunted": replace(deep, min_leaf=3_000)}
@@ -137,6 +204,15 @@ def test_held_out_outcomes_never_reach_their_own_probabilities(spark, people, sc
     assert (changed[~held_out].abs().mean() > 0.05).all()
 
 
+def test_held_out_features_never_reach_the_probabilities_of_their_fold_mates(spark, people, scores):
+    held_out = people.folds.str[0] == 0
+    touched = held_out & (people.passenger_id % 2 == 0)
+    altered = people.assign(fare=people.fare.mask(touched, people.fare * 50), sex=people.sex.mask(touched, "other"))
+    changed = frame(cross_validate(stored(spark, altered), STUDY))[PROBS] - scores[PROBS]
+    assert (changed[held_out & ~touched].abs().max() < 1e-6).all()
+    assert (changed[touched].abs().mean() > 0.01).all()
+
+
 def test_trees_cannot_read_the_own_outcome_from_the_leave_one_out_rate_of_a_huge_group(spark, people):
     in_group, outcomes = people.pclass == 3, people.survived.astype(float)
     of_others = (outcomes[in_group].sum() - outcomes.fillna(0)) / (outcomes[in_group].count() - outcomes.notna())
@@ -147,43 +223,38 @@ def test_trees_cannot_read_the_own_outcome_from_the_leave_one_out_rate_of_a_huge
 
 
 def test_neither_many_partitions_nor_a_lost_cache_change_the_models(spark, people, scores, monkeypatch):
-    monkeypatch.setattr("kinfold.learning.profiles.MAX_ROWS_PER_TASK", 700)
-    monkeypatch.setattr("kinfold.learning.profiles.FAN_IN", 2)
-    aggregate = ProfileTable.aggregate
+    monkeypatch.setattr("kinfold.learning.training_set.MAX_ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr("kinfold.learning.training_set.PASSENGERS_PER_ROW", 300)
+    summarize = TrainingSet.summarize
 
     def after_losing_the_cache(table, *arguments):
         table.rows.unpersist(blocking=True)
-        return aggregate(table, *arguments)
+        return summarize(table, *arguments)
 
-    monkeypatch.setattr(ProfileTable, "aggregate", after_losing_the_cache)
+    monkeypatch.setattr(TrainingSet, "summarize", after_losing_the_cache)
     again = frame(cross_validate(stored(spark, people[::-1]), STUDY))
-    assert np.allclose(again[PROBS], scores[PROBS], atol=1e-4)
+    assert np.allclose(again[PROBS], scores[PROBS], atol=1e-6)
 
 
-def test_models_stay_sound_when_the_profiles_stand_for_a_trillion_passengers(spark, people, scores, monkeypatch):
-    count = ProfileTable.count
+def test_models_stay_sound_when_the_sums_stand_for_a_trillion_passengers(spark, people, scores, monkeypatch):
+    summarize = TrainingSet.summarize
 
-    def count_many_times_over(*arguments):
-        table = count(*arguments)
-        many = F.transform("passengers", lambda passengers: (passengers * 2.5e8).cast("float"))
-        return replace(table, rows=table.rows.withColumn("passengers", many))
+    def many_times_over(table, *arguments):
+        sums = summarize(table, *arguments)
+        return sums.withColumns({name: sums[name] * 250_000_000 for name in (*SUMS, "value") if name in sums.columns})
 
-    monkeypatch.setattr(ProfileTable, "count", count_many_times_over)
+    monkeypatch.setattr(TrainingSet, "summarize", many_times_over)
     found = frame(cross_validate(stored(spark, people), replace(STUDY, features=FEATURES.without("fare"))))
     for prob in PROBS:
         assert error(found[prob], people) < error(scores[prob], people) + 0.02, prob
 
 
-def test_copies_of_passengers_add_counts_but_no_profiles(spark, people):
-    train, fits = stored(spark, people).dropna(subset="survived"), fits_of(3, 1)
-    encoding = fit_encoding(train, FEATURES, fits)
-    copied = train.withColumn("copy", F.explode(F.lit(list(range(20)))))
-    once, often = (
-        ProfileTable.count(encode(rows, encoding), encoding, {0: fits}, binned=True).rows.orderBy("lot").toPandas()
-        for rows in (train, copied)
-    )
-    assert np.array_equal(20 * np.stack(once.passengers), np.stack(often.passengers))
-    assert np.stack(once.passengers).sum() == 2 * train.count()
+def test_every_fit_has_its_own_passengers_in_even_partitions(spark, people, monkeypatch):
+    monkeypatch.setattr("kinfold.learning.training_set.MAX_ROWS_PER_TASK", 1_000)
+    passengers = TrainingSet.of(per_fit(stored(spark, people), fits_of(3, 1)), FEATURES, fits=3).passengers()
+    placed = passengers.select("fit", F.spark_partition_id().alias("task")).toPandas()
+    assert placed.fit.value_counts().to_dict() == {0: 2_666, 1: 2_667, 2: 2_667}
+    assert placed.task.value_counts().between(900, 1_100).all()
 
 
 @pytest.mark.parametrize("labelled", [1, 7])

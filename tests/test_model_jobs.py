@@ -4,59 +4,62 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kinfold.operators.features import AGE_PREDICTORS, CORE
+from kinfold.operators.features import AGE_PREDICTORS
 from kinfold.plans import features, features_sql, imputation, ingestion_sql, models
+from kinfold.sources.schemas import TABLES
 from kinfold.sources.tables import read_folds, read_passengers
-from tests.helpers import add_rows, by_id, fit_logistic, frame, passenger, read_csv, rows_of, run_sql
-
-
-def logistic_probs(core, fitting):
-    """The probabilities for all rows of ``core`` from the model fitted on the rows ``fitting``."""
-    numbers = core[CORE.numeric]
-    scaled = (numbers - numbers[fitting].mean()) / numbers[fitting].std(ddof=0).replace(0, 1)
-    indicators = pd.get_dummies(core[CORE.categorical], dtype=float)
-    inputs = scaled.fillna(0).join(indicators.loc[:, indicators[fitting].any()])
-    return pd.Series(fit_logistic(inputs[fitting], core.survived[fitting], cost=0.5)(inputs), core.index)
+from tests.helpers import add_rows, by_id, cross_validated, frame, logistic_probs, passenger, read_csv, rows_of, run_sql
 
 
 def assert_close(found, expected, tolerance=1e-8):
     pd.testing.assert_series_equal(found, expected, check_names=False, rtol=0, atol=tolerance)
 
 
-def test_cross_validated_logistic_on_the_stored_folds(spark, odd_dir):
-    core = frame(run_sql(odd_dir, features_sql.FEATURES_CORE)).join(frame(read_folds(spark, odd_dir)))
-    counted = []
-    for repeat in range(3):
-        folds = core.folds.str[repeat]
-        for fold in range(5):
-            probs = logistic_probs(core, folds.notna() & (folds != fold))
-            counted.append(probs[(folds == fold) | (core.split == "test")])
-    assert_close(frame(models.cv_logistic(spark, odd_dir)).prob, pd.concat(counted).groupby(level=0).mean())
+@pytest.fixture(scope="module", params=["few titles", "many titles"])
+def titled_dir(request, odd_dir, tmp_path_factory):
+    """The odd tables, on request with 400 further titles of two train passengers and one test passenger each."""
+    if request.param == "few titles":
+        return odd_dir
+    folder = add_rows(tmp_path_factory.mktemp("titles"), **{name: rows_of(odd_dir, name) for name in TABLES})
+    titled = [
+        passenger(number, full_name=f"Name{number}, Title{number % 400}. Given", survived=int(number % 7 < 3))
+        for number in range(2_000, 3_200)
+    ]
+    folds = [{"passenger_id": n, "folds": [n // step % 5 for step in (1, 3, 7)]} for n in range(2_000, 2_800)]
+    return add_rows(folder, train_passengers=titled[:800], test_passengers=titled[800:], oof_scores=folds)
+
 
+def test_cross_validated_logistic_on_the_stored_folds(spark, titled_dir):
+    core = frame(run_sql(titled_dir, features_sql.FEATURES_CORE)).join(frame(read_folds(spark, titled_dir)))
+    assert_close(frame(models.cv_logistic(spark, titled_dir)).prob, cross_validated(core, logistic_probs))
 
-@pytest.mark.parametrize(("dense_limit", "tolerance"), [(256, 1e-8), (2, 1e-5)])
-def test_a_saved_model_scores_without_the_train_table(
-    spark, odd_dir, tmp_path, out, monkeypatch, dense_limit, tolerance
-):
-    monkeypatch.setattr("kinfold.learning.logistic_model.MAX_DENSE_CATEGORIES", dense_limit)
-    core = frame(run_sql(odd_dir, features_sql.FEATURES_CORE))
+
+def test_a_saved_model_scores_without_the_train_table(spark, titled_dir, tmp_path, out):
+    core = frame(run_sql(titled_dir, features_sql.FEATURES_CORE))
     expected = logistic_probs(core, core.split == "train")[core.split == "test"]
-    assert_close(frame(models.score_with_saved_model(spark, odd_dir, out)).prob, expected, tolerance)
+    assert_close(frame(models.score_with_saved_model(spark, titled_dir, out)).prob, expected)
     assert dict(read_csv(f"{out}/predictions").to_numpy()) == (expected >= 0.5).to_dict()
 
-    test_only = add_rows(tmp_path, test_passengers=rows_of(odd_dir, "test_passengers")[:30])
-    assert_close(frame(models.score_from_saved_model(spark, test_only, f"{out}/model")).prob, expected[:30], tolerance)
+    test_only = add_rows(tmp_path, test_passengers=rows_of(titled_dir, "test_passengers")[:30])
+    assert_close(frame(models.score_from_saved_model(spark, test_only, f"{out}/model")).prob, expected[:30])
 
 
-def test_retraining_moves_reported_passengers_to_train(spark, odd_dir):
+def test_retraining_moves_reported_passengers_to_train(spark, titled_dir):
     merged = f"SELECT * EXCLUDE (label_source, report_id) FROM ({ingestion_sql.MERGE_LATE_OUTCOMES})"
-    train, test = (run_sql(odd_dir, f"{merged} WHERE survived {known}") for known in ("IS NOT NULL", "IS NULL"))
-    core = frame(run_sql(odd_dir, features_sql.FEATURES_CORE, train_passengers=train, test_passengers=test))
-    result, still_open = frame(models.retrain_with_late_outcomes(spark, odd_dir)), core.split == "test"
+    train, test = (run_sql(titled_dir, f"{merged} WHERE survived {known}") for known in ("IS NOT NULL", "IS NULL"))
+    core = frame(run_sql(titled_dir, features_sql.FEATURES_CORE, train_passengers=train, test_passengers=test))
+    result, still_open = frame(models.retrain_with_late_outcomes(spark, titled_dir)), core.split == "test"
     assert_close(result.group_survival, core.group_survival[still_open])
     assert_close(result.prob, logistic_probs(core, ~still_open)[still_open])
 
 
+def test_learned_ages_do_not_depend_on_cores_or_partitions(spark, odd_dir, configure, monkeypatch):
+    usual = by_id(imputation.impute_age_by_forest(spark, odd_dir), "predicted_age")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert by_id(imputation.impute_age_by_forest(spark, odd_dir), "predicted_age") == usual
+
+
 def test_learned_ages_explain_the_known_ones(spark, small_dir):
     raw, result = frame(read_passengers(spark, small_dir)), frame(imputation.impute_age_by_forest(spark, small_dir))
     assert (result.imputed == raw.age.isna()).all()

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from kinfold.plans import ingestion, ingestion_sql
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.schemas import TABLES
-from kinfold.streaming import passengers
+from kinfold.streaming import monitoring, passengers
 from tests.helpers import add_rows, assert_same_rows, jobs_with_sql, rows_of, run_sql
 
 # The table that each job reads incrementally, and the stored table that it writes last in a batch.
@@ -20,6 +20,11 @@ UPSERTING_STREAMS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def several_buckets(monkeypatch):
+    monkeypatch.setattr("kinfold.sources.keyed_table.ROWS_PER_BUCKET", 60)
+
+
 def deliveries(source_dir, folder, streamed):
     """Copy the fixed tables to ``folder``, and give the rows of ``streamed`` shuffled into three files."""
     add_rows(folder, **{name: rows_of(source_dir, name) for name in TABLES if name != streamed})
@@ -77,6 +82,31 @@ def test_invalid_streamed_lines_are_quarantined_once(spark, odd_dir, tmp_path, o
     assert_same_rows(quarantine.read().select("file_name", "line_no", "status"), run_sql(odd_dir, invalid))
 
 
+def test_a_small_batch_reads_and_compacts_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kinfold.sources.keyed_table.ROWS_PER_BUCKET", 1_000)
+    monkeypatch.setattr("kinfold.sources.keyed_table.BATCHES_PER_SNAPSHOT", 2)
+    table = KeyedTable.of(spark.range(30_000).selectExpr("id", "0 AS value"), str(tmp_path), ["id"])
+    wanted = spark.range(7, 9).selectExpr("CAST(id AS int)")
+    for batch in range(3):
+        found = table.before(batch, wanted)
+        assert spark.read.parquet(*found.inputFiles()).count() < 2_200
+        table.upsert(found.selectExpr("id", "value + 1 AS value"), batch)
+    assert len(list(tmp_path.glob("snapshots/batch=1/bucket=*"))) == 2
+
+    reopened = KeyedTable(spark, str(tmp_path), table.schema, ["id"])
+    assert dict(reopened.read().collect()) == dict.fromkeys(range(30_000), 0) | {7: 3, 8: 3}
+    needed = reopened.read().inputFiles() + reopened.before(2, wanted).inputFiles()
+    assert len(reopened.superseded()) == 6
+    assert not any(f"{folder}/" in file for folder in reopened.superseded() for file in needed)
+
+
+def test_only_the_scores_of_train_passengers_are_kept(spark, odd_dir, out):
+    monitoring.stream_cv_progress(spark, odd_dir, out)
+    state = KeyedTable(spark, f"{out}/received", monitoring.RECEIVED_SCORES, ["passenger_id", "run_no"]).read()
+    expected = "SELECT DISTINCT passenger_id, run_no FROM fold_scores JOIN train_passengers USING (passenger_id)"
+    assert_same_rows(state.select("passenger_id", "run_no"), run_sql(odd_dir, expected))
+
+
 def test_a_half_written_batch_is_invisible(spark, tmp_path):
     schema = "key int, value string"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"])
