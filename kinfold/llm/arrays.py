@@ -29,8 +29,20 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
 
 
 def sliced_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """A task's batches, cut by the bytes of their column ``text``."""
-    return (batch[part] for batch in filter(len, batches) for part in text_slices(batch["text"], limit))
+    """A task's batches, cut or joined so that their column ``text`` has about ``limit`` bytes."""
+    held = []
+    for piece in (batch[part] for batch in filter(len, batches) for part in text_slices(batch["text"])):
+        if held and sum(each["text"].nbytes for each in (*held, piece)) > limit:
+            yield _emptied(held)
+        held.append(piece)
+    if held:
+        yield _emptied(held)
+
+
+def _emptied(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    joined = pa.concat_batches(batches)
+    batches.clear()
+    return joined
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -156,7 +156,8 @@ def search(similarity: Similarity, sketches: Sketches, nodes: np.ndarray, labels
         is_small = (outsiders <= similarity.node_limit) | (levels_left == 0)
         for part in weighted_slices(before * is_small, CHUNK_PAIRS):
             met = before[part] * is_small[part]
-            yield sketches.plausible(similarity, np.array([np.repeat(rows[part], met), rows[ranges(firsts[part], met)]]))
+            pairs = np.array([np.repeat(rows[part], met), rows[ranges(firsts[part], met)]])
+            yield sketches.plausible(similarity, pairs)
         rows, nodes = branch(similarity, sketches.tokens, rows[~is_small], nodes[~is_small])
 
 

@@ -79,7 +79,7 @@ def sifted(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
 def tiled(members: DataFrame, key: str, is_probe: Column, rows: Column, columns: Column) -> DataFrame:
     """Spread the meeting of a group's probes with all its members over ``rows`` * ``columns`` tiles.
 
-    Each member gets a row for each tile that needs it, with the tile's ``row`` and ``column``, and whether it takes part
+    Each member gets a row for each tile that needs it, with the tile's ``row`` and ``column``, and whether it is
     there as a probe (``is_left``) and as a member (``is_right``). Every probe meets every member in just one tile.
     """
 

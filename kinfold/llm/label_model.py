@@ -14,7 +14,7 @@ MAX_STEPS = 200
 TOLERANCE = 1e-6
 # Each pair of voters is taken to have shown each pair of votes this often in each class.
 PSEUDO_COUNT = 0.05
-# A link has to explain this share of a voter's uncertainty. Weaker ones would pass off agreement on the class as an echo.
+# A link has to explain this share of a voter's uncertainty. A weaker one may be mere agreement on the class.
 MIN_EXPLAINED = 0.1
 
 

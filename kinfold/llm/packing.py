@@ -21,7 +21,7 @@ from kinfold.llm.tokens import BatchTokenizer
 from kinfold.sources.workspace import materialize
 
 # This much text is tokenized at a time. The more there is, the more of its words are repeats.
-TOKENIZING_BYTES = 32 * 2**20
+TOKENIZING_BYTES = 16 * 2**20
 PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 
 

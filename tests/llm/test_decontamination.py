@@ -56,7 +56,8 @@ def test_the_leaks_are_those_of_full_alignments(spark, monkeypatch, passages):
     items = [*enumerate(" ".join(prose(chance, words, "abcdé")) for words in (1, 4, 10, 20, 45)), (5, "ab " * 30)]
     planted = [corrupted(chance, text, len(text) * rate // 100) for _, text in items for rate in range(0, 28, 3)]
     texts = [" ".join([*prose(chance, chance.choice([0, 12]), "abcdé"), text]) for text in planted]
-    texts += [items[4][1][:60], items[4][1][60:130], items[4][1][35:170], items[3][1].upper().replace(" ", ",\n"), None, ""]
+    texts += [items[4][1][start:stop] for start, stop in ((0, 60), (60, 130), (35, 170))]
+    texts += [items[3][1].upper().replace(" ", ",\n"), None, ""]
     items += [items[3], (6, None), (7, "")]
     found = find_leaks(table(spark, [*enumerate(texts), (0, texts[0])]), table(spark, items, ITEM), passages).collect()
     assert len(found) == len(texts) + 1 and 10 < sum(row.contaminated for row in found) < len(texts) - 10

@@ -24,7 +24,8 @@ def documents(medium_dir):
 def misleading_dir(medium_dir, documents, tmp_path_factory):
     """The tables with false languages and labels in the held-out quarter, which must therefore not be learned from."""
     folder, labels = tmp_path_factory.mktemp("misleading"), pd.read_parquet(f"{medium_dir}/labels.parquet")
-    documents.assign(lang=documents.lang.mask(is_held_out(documents.doc_id), "xx")).to_parquet(folder / "documents.parquet")
+    languages = documents.lang.mask(is_held_out(documents.doc_id), "xx")
+    documents.assign(lang=languages).to_parquet(folder / "documents.parquet")
     false = pd.DataFrame({"doc_id": documents.doc_id[is_held_out(documents.doc_id)], "toxic": 1})
     pd.concat([labels[~is_held_out(labels.doc_id)], false]).to_parquet(folder / "labels.parquet", index=False)
     return str(folder)

@@ -30,7 +30,8 @@ def brute_force(rows, width):
 def rows():
     chance = random.Random(0)
     passage, line = prose(chance, 60), prose(chance, 8)
-    texts = [prose(chance, 25) + chance.choice([passage, passage[9:40], line, []]) + prose(chance, 9) for _ in range(90)]
+    shared = [passage, passage[9:40], line, []]
+    texts = [prose(chance, 25) + chance.choice(shared) + prose(chance, 9) for _ in range(90)]
     texts += [passage[:19], passage[:20], passage * 3, ["same"] * 300, chance.choices("ab", k=3_000)]
     texts += [prose(chance, 30_000) + passage, ["語" * 50 + str(number % 25) for number in range(70)]]
     spaced = [chance.choice([" ", "\n", " \t\r\n"]).join(words) for words in texts]

@@ -17,7 +17,10 @@ LABEL = "doc_id bigint, toxic int"
 def corpus(seed, size, abuse):
     """Every fifth text holds a few words that ``abuse`` draws."""
     chance = random.Random(seed)
-    texts = [prose(chance, chance.randint(5, 80)) + [abuse(chance) for _ in range(4)] * (n % 5 == 0) for n in range(size)]
+    texts = [
+        prose(chance, chance.randint(5, 80)) + [abuse(chance) for _ in range(4)] * (doc_id % 5 == 0)
+        for doc_id in range(size)
+    ]
     return [(doc_id, " ".join(chance.sample(words, len(words)))) for doc_id, words in enumerate(texts)]
 
 
