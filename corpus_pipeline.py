@@ -14,12 +14,13 @@ from kinfold.llm.jobs import sequence_manifest
 from kinfold.llm.language_id import fit_language_model, identify_languages
 from kinfold.llm.line_dedup import drop_common_lines
 from kinfold.llm.near_dedup import drop_near_duplicates
-from kinfold.llm.tables import DOCUMENT_COLUMNS, is_held_out, read_corpus_table
+from kinfold.llm.tables import DOCUMENT_COLUMNS, is_held_out, read_corpus_table, use_small_batches
 from kinfold.sources.workspace import condense, release
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose text is null, has no letters or lies between two languages. ``lang`` may be null."""
+    use_small_batches(spark)
     identified = identify_languages(docs.select(*DOCUMENT_COLUMNS), fit_language_model(docs.where(~is_held_out())))
     return identified.where(~F.col("rejected")).select(*DOCUMENT_COLUMNS)
 
@@ -32,6 +33,7 @@ def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group of near duplicates. Rows without an id or without words stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -43,6 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per training sequence, with its ``token_ids``. A null or empty text gives just the closing id."""
+    use_small_batches(spark)
     return sequence_manifest(docs, with_ids=True)
 
 
