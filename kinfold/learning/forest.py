@@ -65,7 +65,7 @@ class Forest:
             size, survivors = counts[::2] + counts[1::2], counts[1::2]
             random, width = np.random.default_rng([*seed, level + 1]), block.encoder.width
             if self.random_cuts:
-                drawn = 1 + (random.random((2**level, len(answers.counts))) * np.subtract(answers.counts, 1)).astype(int)
+                drawn = random.integers(1, np.maximum(answers.counts, 2), size=(2**level, len(answers.counts)))
                 size[:, :-1] *= (answers.features >= answers.numeric) | (drawn[:, answers.features] == answers.levels)
             offered = random_inputs(random, 2**level, width, math.isqrt(width))
             return answers.histogram(tree, np.array([size, survivors, size]), offered)

@@ -1,7 +1,7 @@
 """Newton's method for many penalised linear models at once, with one query per step.
 
 Tasks give the non-zero entries of each problem's gradient and curvature as rows. Spark adds them up and solves each
-problem's step on an executor, so the cost follows the categories that occur together and not the square of their number.
+problem's step on an executor, so the cost follows the categories that occur together, not the square of their number.
 """
 
 from __future__ import annotations
@@ -95,7 +95,8 @@ def _entries(
 
 def _solved(trials: Mapping[int, np.ndarray], cost: float, entries: pa.Table) -> pa.Table:
     problem = entries["problem"][0].as_py()
-    weights, (rows, columns, values) = trials[problem], (entries[name].to_numpy() for name in ("row", "column", "value"))
+    weights = trials[problem]
+    rows, columns, values = (entries[name].to_numpy() for name in ("row", "column", "value"))
     loss, *slopes = np.bincount(columns[rows == GRADIENT] + 1, values[rows == GRADIENT], len(weights) + 1)
     penalty = (np.arange(len(weights)) > 0) / cost
     gradient = slopes + penalty * weights
@@ -103,7 +104,8 @@ def _solved(trials: Mapping[int, np.ndarray], cost: float, entries: pa.Table) ->
     on, off = (rows == columns) & (rows != GRADIENT), (rows != columns) & (rows != GRADIENT)
     # Beside billions of passengers the penalty vanishes in rounding, and regressors may be collinear.
     diagonal = np.bincount(rows[on], values[on], len(weights)) * (1 + 1e-12) + penalty + 1e-10
-    heads, tails, links = np.append(rows[off], columns[off]), np.append(columns[off], rows[off]), np.tile(values[off], 2)
+    heads, tails = np.append(rows[off], columns[off]), np.append(columns[off], rows[off])
+    links = np.tile(values[off], 2)
 
     def curved(direction: np.ndarray) -> np.ndarray:
         return diagonal * direction + np.bincount(heads, links * direction[tails], len(weights))

@@ -40,6 +40,7 @@ SHORT_QUERIES = {
 
 # Gives rows for a block, as named columns. A plain number stands for a constant column.
 BlockRows = Callable[[Block], Iterable[Mapping[str, np.ndarray | int]]]
+BlockColumns = Callable[[Block], Mapping[str, np.ndarray]]
 # A fitted model gives the probabilities of a block's rows under the block's fit.
 Model = Callable[[Block], np.ndarray]
 
@@ -48,7 +49,7 @@ Model = Callable[[Block], np.ndarray]
 class TrainingSet:
     """The encoded passengers, cached while a ``with`` block lasts. A fit spans as many partitions as its size needs.
 
-    Each of ``rows`` holds a ``fit`` and, in array columns, many of its passengers, which makes it cheap to send to a task.
+    Each of ``rows`` holds a ``fit`` and, in array columns, many of its passengers; that is cheap to send to a task.
     """
 
     rows: DataFrame
@@ -93,7 +94,7 @@ class TrainingSet:
         """The rows that ``function`` gives for each task's share of each fit."""
         return self.rows.mapInArrow(partial(_applied, function, self.shared_encoders), schema)
 
-    def with_columns(self, function: Callable[[Block], Mapping[str, np.ndarray]], types: Mapping[str, DataType]) -> Self:
+    def with_columns(self, function: BlockColumns, types: Mapping[str, DataType]) -> Self:
         """This table with the further columns of ``types``, which ``function`` gives."""
         fit, *fields = self.rows.schema
         types = {field.name: getattr(field.dataType, "elementType", field.dataType) for field in fields} | types
@@ -146,10 +147,7 @@ def _applied(function: BlockRows, encoders: Broadcast, batches: Iterator[pa.Reco
 
 
 def _extended(
-    function: Callable[[Block], Mapping[str, np.ndarray]],
-    names: list[str],
-    encoders: Broadcast,
-    batches: Iterator[pa.RecordBatch],
+    function: BlockColumns, names: list[str], encoders: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks_of(batches, encoders.value):
         for part in Block(block.fit, block.columns | function(block), block.encoder).parts(PASSENGERS_PER_ROW):

@@ -117,7 +117,7 @@ class Answers:
         return np.concatenate([*parts, part.sum(axis=1, keepdims=True)], axis=1).swapaxes(1, 2)
 
     def histogram(self, tree: int, sums: np.ndarray, offered: np.ndarray) -> np.ndarray:
-        """The columns of ``HISTOGRAM`` for the questions that anyone affirms, about the inputs ``offered`` to a node."""
+        """The columns of ``HISTOGRAM`` for the questions that anyone affirms about the inputs ``offered`` to a node."""
         is_wanted = sums[0] > 0
         is_wanted[:, :-1] &= np.column_stack([offered, np.zeros(len(offered), dtype=bool)])[:, self.inputs]
         nodes, questions = np.nonzero(is_wanted)

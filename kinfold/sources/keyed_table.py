@@ -35,15 +35,7 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self.buckets = max(self._numbered(folder, "_buckets"), default=buckets)
-        # For each kind and complete batch, the buckets that it holds. The store is listed only this once.
-        self._written = {
-            kind: {
-                batch: set(self._numbered(self._path(kind, batch), "bucket"))
-                for batch in self._numbered(f"{folder}/{kind}", "batch")
-                if files.exists(spark, f"{self._path(kind, batch)}/_SUCCESS")
-            }
-            for kind in KINDS
-        }
+        self._refresh()
 
     @classmethod
     def of(cls, rows: DataFrame, folder: str, keys: Sequence[str]) -> "KeyedTable":
@@ -60,6 +52,7 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number after that of the last completely written batch."""
+        self._refresh()
         return max((batch for kind in KINDS for batch in self._written[kind]), default=INITIAL_BATCH - 1) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -72,6 +65,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
+        self._refresh()
         return self._merged(*map(self._load, KINDS, self._parts(math.inf, range(self.buckets))))
 
     def find(self, wanted: DataFrame) -> DataFrame:
@@ -96,6 +90,17 @@ class KeyedTable:
             if batch < snapshots[bucket][0] + (kind == "changes")
         ]
 
+    def _refresh(self) -> None:
+        """List the buckets of each complete batch. A micro-batch does without this and notes what it writes."""
+        self._written = {
+            kind: {
+                batch: set(self._numbered(self._path(kind, batch), "bucket"))
+                for batch in self._numbered(f"{self.folder}/{kind}", "batch")
+                if files.exists(self.spark, f"{self._path(kind, batch)}/_SUCCESS")
+            }
+            for kind in KINDS
+        }
+
     def _bucket(self) -> Column:
         types = self.spark.read.schema(self.schema).parquet().schema
         return F.pmod(F.xxhash64(*[F.col(key).cast(types[key].dataType) for key in self.keys]), F.lit(self.buckets))

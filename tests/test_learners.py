@@ -138,7 +138,7 @@ def test_deep_boosting_on_drawn_rows_equals_textbook_boosting(spark, people, mon
 
         halves = [[node & split, node & ~split] for split in splits if depth]
         options = [[node], *[pair for pair in halves if min((side & drawn).sum() for side in pair) >= model.min_leaf]]
-        best = max(options, key=lambda sides: sum(step(side) * (outcomes - probs)[side & drawn].sum() for side in sides))
+        best = max(options, key=lambda sides: sum(step(own) * (outcomes - probs)[own & drawn].sum() for own in sides))
         return node * step(node) if len(best) == 1 else sum(tree(side, drawn, probs, depth - 1) for side in best)
 
     for number in range(model.trees):

@@ -5,15 +5,24 @@ from pathlib import Path
 from kinfold.plans.ingestion import extract_log_metrics
 from tests.helpers import add_rows, read_csv
 
-SCORES = ["split 1: a_1 hit rate 0.5", "split 1: a_1 hit rate 0.5", "split 12: a_1 hit rate 2.0", "split 0: B hit rate 0.25"]
-NEAR_MISSES = [" split 1: c hit rate 0.5", "split 1: c hit rate 0.5\r\r", "Split 1: c hit rate 0.5", 'é "😀" \\']
-NEAR_MISSES += ["split ١: c hit rate 0.5", "split 1: é hit rate 0.5", "split 1: c hit rate 10.5", "split 1: c hit rate 1."]
+SCORES = [*["split 1: a_1 hit rate 0.5"] * 2, "split 12: a_1 hit rate 2.0", "split 0: B hit rate 0.25"]
+NEAR_MISSES = [
+    " split 1: c hit rate 0.5",
+    "split 1: c hit rate 0.5\r\r",
+    "Split 1: c hit rate 0.5",
+    "split \u0661: c hit rate 0.5",
+    "split 1: é hit rate 0.5",
+    "split 1: c hit rate 10.5",
+    "split 1: c hit rate 1.",
+    'é "😀" \\',
+]
 
 
 def test_logs_become_plain_text_and_one_row_per_model(spark, tmp_path, out):
     texts = {"little.log": "\r\n".join(NEAR_MISSES + SCORES), "big.log": "\n".join(SCORES[::-1] + NEAR_MISSES)}
     logs = [("little.log", texts["little.log"].encode("utf-16")), ("blank.log", "".encode("utf-16"))]
-    logs += [("big.log", f"﻿{texts['big.log']}".encode("utf-16-be")), ("cut.log", logs[0][1][:-1]), ("none.log", None)]
+    logs += [("big.log", f"\ufeff{texts['big.log']}".encode("utf-16-be"))]
+    logs += [("cut.log", logs[0][1][:-1]), ("none.log", None)]
     metrics = extract_log_metrics(spark, add_rows(tmp_path, log_files=logs), out)
 
     per_log = [("B", 1, 0.25, 0.25, 0.25), ("a_1", 3, 1.0, 0.5, 2.0)]
