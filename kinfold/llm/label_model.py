@@ -16,6 +16,9 @@ TOLERANCE = 1e-6
 PSEUDO_COUNT = 0.05
 # A link has to explain this share of a voter's uncertainty. A weaker one may be mere agreement on the class.
 MIN_EXPLAINED = 0.1
+# A row of known class weighs this many others (Nigam and others, 2000). Otherwise the unknown rows could outvote the
+# labels and move a whole kind of document, such as the toxic ones of a small language, to the wrong class.
+KNOWN_WEIGHT = 20
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, gu
     ``guesses``.
     """
     states = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * votes.shape[1]).astype(float)
+    counts = counts * np.where(np.isnan(known), 1, KNOWN_WEIGHT)
     for _ in range(MAX_STEPS):
         beliefs = np.where(np.isnan(known), guesses, known)
         pairs = np.array([(states.T * (counts * share)) @ states for share in (1 - beliefs, beliefs)]) + PSEUDO_COUNT
