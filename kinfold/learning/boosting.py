@@ -112,9 +112,9 @@ def _histograms(
         probs = sigmoid(block[f"log_odds_{number}"] + booster.log_odds(answers))
         drawn = (block.draw(*seed) <= model.row_share).astype(float)
         derivatives = [np.rint(drawn * each / UNIT) for each in (survived - probs, probs * (1 - probs))]
-        sums = answers.sums(answers.nodes(booster.questions[block.fit, -1], level), 2**level, [drawn, *derivatives])
-        offered = random_inputs(np.random.default_rng([*seed, 1]), 1, width, max(1, int(model.input_share * width)))
-        parts.append(answers.histogram(number, sums, offered))
+        inputs = random_inputs(np.random.default_rng([*seed, 1]), 1, width, max(1, int(model.input_share * width)))
+        nodes, offered = answers.nodes(booster.questions[block.fit, -1], level), answers.about(inputs)
+        parts.append(answers.histogram(number, answers.sums(nodes, 2**level, [drawn, *derivatives], offered), offered))
     yield histogram_rows(parts)
 
 

@@ -60,14 +60,14 @@ class Forest:
 
         def histogram(tree: int) -> np.ndarray:
             seed = (model_seed(self), seeds[block.fit], block.fit, tree)
-            groups = 2 * answers.nodes(questions[block.fit, tree], level).astype(np.int32) + survived
-            (counts,) = answers.sums(groups, 2 ** (level + 1), [self._copies(block, seed)])
-            size, survivors = counts[::2] + counts[1::2], counts[1::2]
             random, width = np.random.default_rng([*seed, level + 1]), block.encoder.width
+            offered = answers.about(random_inputs(random, 2**level, width, math.isqrt(width)))
             if self.random_cuts:
                 drawn = random.integers(1, np.maximum(answers.counts, 2), size=(2**level, len(answers.counts)))
-                size[:, :-1] *= (answers.features >= answers.numeric) | (drawn[:, answers.features] == answers.levels)
-            offered = random_inputs(random, 2**level, width, math.isqrt(width))
+                offered &= (answers.features >= answers.numeric) | (drawn[:, answers.features] == answers.levels)
+            groups = 2 * answers.nodes(questions[block.fit, tree], level).astype(np.int32) + survived
+            (counts,) = answers.sums(groups, 2 ** (level + 1), [self._copies(block, seed)], offered)
+            size, survivors = counts[::2] + counts[1::2], counts[1::2]
             return answers.histogram(tree, np.array([size, survivors, size]), offered)
 
         for first in range(0, self.trees, TREES_PER_BATCH):

@@ -82,7 +82,7 @@ class Answers:
         self.counts = [len(cuts) + 1 for cuts in encoder.cuts] + (encoder.sizes + 1).tolist()
         self.features = np.repeat(np.arange(len(self.counts)), self.counts)
         self.levels = np.concatenate([np.arange(count) for count in self.counts])
-        self.numeric = len(names)
+        self.starts, self.numeric = np.cumsum([0, *self.counts]), len(names)
         # The input that each question is about. Bin 0 and code 0 ask nothing, and count as one past the last.
         inputs = np.maximum(np.cumsum((self.features >= self.numeric) & (self.levels > 0)) - 1, 0)
         self.inputs = np.where(self.levels > 0, np.minimum(self.features, self.numeric) + inputs, encoder.width)
@@ -105,21 +105,32 @@ class Answers:
             total += values.take(self.nodes(tree, len(tree).bit_length()), mode="clip")
         return total
 
-    def sums(self, groups: np.ndarray, count: int, weights: Sequence[np.ndarray | None]) -> np.ndarray:
-        """Each of ``weights`` summed over the rows that answer yes, shaped (weights, ``count`` groups, questions)."""
-        groups, parts = groups.astype(np.intp), []
-        for feature, (values, levels) in enumerate(zip(self.values, self.counts)):
-            cells = groups + np.multiply(values, count, dtype=np.int32)
-            part = np.array([np.bincount(cells, weight, levels * count) for weight in weights])
-            part = part.reshape(len(weights), levels, count)
-            parts.append(part[:, ::-1].cumsum(axis=1)[:, ::-1] if feature < self.numeric else part)
-        # The totals come last, where the index ALWAYS finds them.
-        return np.concatenate([*parts, part.sum(axis=1, keepdims=True)], axis=1).swapaxes(1, 2)
+    def about(self, inputs: np.ndarray) -> np.ndarray:
+        """For each row of marked ``inputs``, the questions about them."""
+        return np.column_stack([inputs, np.zeros(len(inputs), dtype=bool)])[:, self.inputs]
+
+    def sums(
+        self, groups: np.ndarray, count: int, weights: Sequence[np.ndarray | None], offered: np.ndarray
+    ) -> np.ndarray:
+        """Each of ``weights`` summed over the rows that answer yes, shaped (weights, ``count`` groups, questions).
+
+        Features without an ``offered`` question are skipped. The totals come last, where ``ALWAYS`` finds them.
+        """
+        groups, sums = groups.astype(np.intp), np.zeros((len(weights), len(self.inputs) + 1, count))
+        sums[:, ALWAYS] = [np.bincount(groups, weight, count) for weight in weights]
+        for feature in set(self.features[offered.any(axis=0)].tolist()):
+            part = sums[:, self.starts[feature] : self.starts[feature + 1]]
+            cells = groups + np.multiply(self.values[feature], count, dtype=np.int32)
+            for own, weight in zip(part, weights):
+                own[:] = np.bincount(cells, weight, own.size).reshape(own.shape)
+            if feature < self.numeric:
+                part[:, ::-1] = part[:, ::-1].cumsum(axis=1)
+        return sums.swapaxes(1, 2)
 
     def histogram(self, tree: int, sums: np.ndarray, offered: np.ndarray) -> np.ndarray:
-        """The columns of ``HISTOGRAM`` for the questions that anyone affirms about the inputs ``offered`` to a node."""
+        """The columns of ``HISTOGRAM`` for the questions that are ``offered`` to a node and that anyone affirms."""
         is_wanted = sums[0] > 0
-        is_wanted[:, :-1] &= np.column_stack([offered, np.zeros(len(offered), dtype=bool)])[:, self.inputs]
+        is_wanted[:, :-1] &= offered
         nodes, questions = np.nonzero(is_wanted)
         questions[questions == len(self.inputs)] = ALWAYS
         keys = np.full((2, len(nodes)), [[tree], [self.fit]])
