@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from kinfold.llm.arrays import (
     Words,
     binary_array,
-    list_array,
     mixed,
     offsets_of,
     owners,
