@@ -6,20 +6,20 @@ misses no occurrence and leaves very few regions, which an alignment within the
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm.arrays import Characters, list_array, offsets_of, owners, ranges, struct_array, weighted_slices
-from kinfold.llm.frames import text, text_udf
-from kinfold.sources.workspace import materialize, release
+from kinfold.llm.frames import fingerprint, sifted, text, text_udf, unused_name
+from kinfold.sources.workspace import condense, materialize, release
 
 LEAKS = "array<struct<item_id: bigint, passages: bigint, edits: bigint, start: bigint, end: bigint>>"
 # A task looks at about this many shared q-grams at a time.
@@ -60,24 +60,45 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, passages: Passages =
     ``item_id``, how many of its ``passages`` occur, the fewest ``edits`` among them, and the code points from ``start``
     to before ``end`` that they cover, give or take their edits. Every document row is searched on its own. Repeated
     benchmark rows count once, those without an id are reported under null, and null texts match nothing.
+
+    The corpus is only read: of all shards but the last, nothing is stored but their findings.
     """
-    spark = documents.sparkSession
     items = materialize(benchmark.select(F.col("item_id").cast("bigint"), text()).distinct(), "items")
     shards = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / passages.shard_characters)
-    searched = stored = documents.withColumn("leaks", F.array().cast(LEAKS))
-    for shard in range(shards):
-        if shard:
-            # Finishing the pass means that no task ever holds two shards.
-            searched, superseded = materialize(searched, "searched"), stored
-            release(superseded)
-            stored = searched
+
+    def leaks_from(shard: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        search = text_udf(partial(_leaks, spark.sparkContext.broadcast(_Index(own, passages))), LEAKS)
-        searched = searched.withColumn("leaks", F.sort_array(F.concat("leaks", search(text()))))
+        index = documents.sparkSession.sparkContext.broadcast(_Index(own, passages))
+        return text_udf(partial(_leaks, index), LEAKS)(text())
+
+    searched = documents.withColumn("leaks", F.array().cast(LEAKS))
+    if shards > 1:
+        searched = _with_stored_leaks(searched, map(leaks_from, range(shards - 1)))
+    if shards:
+        searched = searched.withColumn("leaks", F.sort_array(F.concat("leaks", leaks_from(shards - 1))))
     release(items)
     return searched.withColumn("contaminated", F.size("leaks") > 0)
 
 
+def _with_stored_leaks(documents: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Fill ``leaks`` with what ``searches`` find. Each pass ends before the next, so no task ever holds two shards."""
+    # With the id in the key, a large group of copies is spread over the join.
+    keys, names = fingerprint(F.struct("doc_id", text())), [unused_name(), unused_name()]
+    found = unused_name()
+
+    def stored(search: Column) -> DataFrame:
+        return materialize(documents.select(*keys, search.alias(found)).where(F.size(found) > 0).distinct(), "leaks")
+
+    def gathered() -> DataFrame:
+        passes = reduce(DataFrame.union, map(stored, searches)).toDF(*names, found)
+        return passes.groupBy(*names).agg(F.flatten(F.collect_list(found)).alias(found))
+
+    findings = condense(gathered, "findings")
+    concerned, others = sifted(documents.withColumns(dict(zip(names, keys))), findings.select(names[0]), names[0])
+    filled = concerned.join(findings, names, "left").withColumn("leaks", F.coalesce(found, "leaks"))
+    return others.unionByName(filled.drop(found)).drop(*names)
+
+
 class _Index:
     """One shard of the benchmark: its passages, and the positions of its q-grams by hash."""
 

@@ -59,8 +59,8 @@ def with_findings(documents: DataFrame, findings: DataFrame, finding: Column, na
     return joined.unionByName(others, allowMissingColumns=True).withColumn(name, F.coalesce(name, F.array()))
 
 
-def sifted(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose ``doc_id`` may be in the one column of ``ids``, and the rest, without shuffling a text.
+def sifted(documents: DataFrame, ids: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``key`` may be in the one column of ``ids``, and the rest, without shuffling a text.
 
     The ids set bits in a broadcast filter of fixed size. The more ids there are, the more strangers pass it.
     """
@@ -72,7 +72,7 @@ def sifted(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(doc_id), F.lit(64)))
 
     words = ids.groupBy(word(ids[0])).agg(F.bit_or(bit(ids[0]))).toDF(unused_name(), unused_name())
-    is_set = (word(F.col("doc_id")) == words[0]) & (bit(F.col("doc_id")).bitwiseAND(words[1]) != 0)
+    is_set = (word(F.col(key)) == words[0]) & (bit(F.col(key)).bitwiseAND(words[1]) != 0)
     return tuple(documents.join(F.broadcast(words), is_set, how) for how in ("left_semi", "left_anti"))
 
 

@@ -5,6 +5,7 @@ The benchmark items and their corrupted copies are made up for these tests.
 
 import random
 import re
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -66,6 +67,26 @@ def test_the_leaks_are_those_of_full_alignments(spark, monkeypatch, passages):
     assert_extras_are_kept(found)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_benchmark_of_many_shards_stores_no_document_text(spark, monkeypatch):
+    chance, stored, materialize = random.Random(2), [], decontamination.materialize
+    items = [" ".join(prose(chance, 12)) for _ in range(6)]
+    held = [(1, [0, 1, 2, 3, 4, 5]), (2, [1]), (2, [1]), (2, [2, 3]), (2, []), (None, [0, 4]), (None, [5]), (None, [])]
+    rows = [(doc_id, " ".join(["unique", *[items[item] for item in own]])) for doc_id, own in held]
+
+    def recorded(frame, name):
+        result = materialize(frame, name)
+        stored.append(repr(result.collect()))
+        return result
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    benchmark = table(spark, list(enumerate(items)), ITEM)
+    found = find_leaks(table(spark, rows), benchmark, Passages(shard_characters=130)).collect()
+    leaked = Counter((row.doc_id, *[leak.item_id for leak in row.leaks]) for row in found)
+    assert leaked == Counter((doc_id, *own) for doc_id, own in held)
+    assert len(stored) > 2 and "unique" not in "".join(stored)
+
+
 def test_a_leak_is_located_in_the_original_of_a_very_long_text(spark):
     chance = random.Random(1)
     item, before = " ".join(prose(chance, 50)), " -- 😀 ".join(prose(chance, 150_000))
