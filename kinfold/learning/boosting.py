@@ -1,10 +1,20 @@
-"""Gradient-boosted trees on the log loss. One query grows a level of the current tree of every model and fit."""
+"""Gradient-boosted trees on the log loss. One *step* grows a level of the current tree of every model and fit.
+
+Each step needs the splits of the one before, and a query per step would mostly be spent on planning. So a task guesses
+the splits from its own rows, goes on to the next steps, and marks each histogram with the trees that it assumed. Spark
+chooses every split from the sums of all tasks, and a step counts only if all of them assumed the trees so chosen.
+Guesses thus save queries and never change a model. They hold while each fit has a single task; after the first wrong
+one, a query takes one step.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from copy import deepcopy
+from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql.types import DoubleType
@@ -17,7 +27,9 @@ from kinfold.learning.trees import (
     Answers,
     LeafRule,
     SplitChooser,
+    Splits,
     empty_trees,
+    guess_splits,
     histogram_rows,
     model_seed,
     random_inputs,
@@ -26,6 +38,8 @@ from kinfold.learning.trees import (
 
 # The log-odds are cached anew after this many levels; each query applies the trees that were finished since.
 LEVELS_PER_CACHE = 60
+# The first query tries this many steps, which shows at little cost whether the tasks guess right.
+TRIAL_STEPS = 6
 # Residuals and curvatures are counted in this unit, which leaves a 64-bit sum room for two trillion passengers.
 UNIT = 2.0**-22
 
@@ -47,27 +61,49 @@ class BoostedTrees:
     min_leaf: int = 1
     min_curvature: float = 0.0
 
+    @property
+    def steps(self) -> int:
+        """The levels of all trees."""
+        return self.trees * self.depth
+
+    @property
+    def leaf_rule(self) -> LeafRule:
+        """The settings that bear on the choice of a split."""
+        return LeafRule(self.l1, self.l2, self.min_leaf, self.min_curvature)
+
 
 @dataclass(frozen=True)
 class _Booster:
-    """Some consecutive trees of one model, as ``questions`` and ``leaves`` shaped (fits, trees, nodes)."""
+    """The trees of one model from ``first_tree`` on, as ``questions`` and ``leaves`` shaped (fits, trees, nodes)."""
 
     settings: BoostedTrees
     questions: np.ndarray
     leaves: np.ndarray
+    first_tree: int = 0
 
-    def between(self, first_step: int, last_step: int) -> _Booster:
-        """The trees that are being grown in these steps. An unfinished one has no leaf values yet."""
-        trees = slice(first_step // self.settings.depth, last_step // self.settings.depth + 1)
-        return replace(self, questions=self.questions[:, trees].copy(), leaves=self.leaves[:, trees].copy())
+    def during(self, steps: range) -> _Booster:
+        """A view of the trees that grow in ``steps``. An unfinished one has no leaf values yet."""
+        trees = slice(self.tree_of(steps[0]), self.tree_of(steps[-1]) + 1)
+        return _Booster(self.settings, self.questions[:, trees], self.leaves[:, trees], self.first_tree + trees.start)
 
-    def log_odds(self, answers: Answers) -> np.ndarray:
-        """What the trees add to each row's log-odds."""
-        return answers.summed_leaves(self.questions[answers.fit], self.leaves[answers.fit])
+    def tree_of(self, step: int) -> int:
+        """Which of these trees grows in ``step``."""
+        return step // self.settings.depth - self.first_tree
 
-    def grow(self, step: int, fit: np.ndarray, node: np.ndarray, question: np.ndarray, *values: np.ndarray) -> None:
+    def premise(self, fit: int) -> int:
+        """A digest of the trees of ``fit`` as they stand."""
+        state = self.questions[fit].tobytes() + self.leaves[fit].tobytes()
+        return int.from_bytes(hashlib.blake2b(state, digest_size=8).digest()) >> 1
+
+    def log_odds(self, answers: Answers, trees: slice = slice(None)) -> np.ndarray:
+        """What ``trees`` add to each row's log-odds."""
+        return answers.summed_leaves(self.questions[answers.fit, trees], self.leaves[answers.fit, trees])
+
+    def grow(
+        self, step: int, fit: np.ndarray | int, node: np.ndarray, question: np.ndarray, *values: np.ndarray
+    ) -> None:
         """Record the splits of ``step``, and with a tree's last level the ``values`` of its leaves."""
-        tree, level = divmod(step, self.settings.depth)
+        tree, level = self.tree_of(step), step % self.settings.depth
         self.questions[fit, tree, 2**level - 1 + node] = question
         if level == self.settings.depth - 1:
             for side, value in enumerate(values):
@@ -81,41 +117,66 @@ def fit_boosted_trees(table: TrainingSet, seeds: Sequence[int], models: Sequence
         outcomes[fit, survived] += count
     priors = np.log(outcomes[:, 1] / outcomes[:, 0])
     boosters = [_Booster(model, *empty_trees(len(seeds), model.trees, model.depth)) for model in models]
-    choose = SplitChooser([LeafRule(each.l1, each.l2, each.min_leaf, each.min_curvature) for each in models], UNIT)
-
-    def growing(since: int, step: int) -> dict[int, _Booster]:
-        unfinished = (number for number, model in enumerate(models) if step < model.trees * model.depth)
-        return {number: boosters[number].between(since, step) for number in unfinished}
+    choose = SplitChooser([model.leaf_rule for model in models], UNIT)
 
-    steps = range(max(model.trees * model.depth for model in models))
+    steps, reach = range(max(model.steps for model in models)), TRIAL_STEPS
     for first in steps[::LEVELS_PER_CACHE]:
+        pending = steps[first : first + LEVELS_PER_CACHE]
+        recent = [booster.during(pending) for booster in boosters]
         # Scoring from the plain table each time keeps the lineage short, should an executor be lost.
-        so_far = growing(0, first)
+        so_far = {number: booster.during(steps[: first + 1]) for number, booster in _growing(boosters, first)}
         columns = {f"log_odds_{number}": DoubleType() for number in so_far}
         with tree_inputs(table).with_columns(partial(_log_odds, priors, so_far), columns) as scored:
-            for step in steps[first : first + LEVELS_PER_CACHE]:
-                recent = growing(first, step)
-                owners, *splits = choose(scored.summarize(partial(_histograms, seeds, recent, step), HISTOGRAM))
-                for number in recent:
-                    boosters[number].grow(step, *[column[owners == number] for column in splits])
+            while tried := pending[:reach]:
+                splits = choose(scored.summarize(partial(_histograms, seeds, recent, tried), HISTOGRAM))
+                taken = _take_steps(recent, tried, splits)
+                pending = pending[taken:]
+                reach = LEVELS_PER_CACHE if reach > 1 and taken == len(tried) else 1
     return [partial(_probabilities, priors, booster) for booster in boosters]
 
 
+def _growing(boosters: Sequence[_Booster], step: int) -> list[tuple[int, _Booster]]:
+    return [(number, booster) for number, booster in enumerate(boosters) if step < booster.settings.steps]
+
+
+def _take_steps(boosters: Sequence[_Booster], steps: range, splits: Splits) -> int:
+    """Grow ``boosters`` by ``splits`` up to the first of ``steps`` that rests on a wrong guess; count those taken."""
+    for taken, step in enumerate(steps):
+        levels = [(each, splits.of_tree(step * len(boosters) + number)) for number, each in _growing(boosters, step)]
+        if taken and not all(_assumes(level, booster) for booster, level in levels):
+            return taken
+        for booster, level in levels:
+            booster.grow(step, level.fit, level.node, level.question, level.no, level.yes)
+    return len(steps)
+
+
+def _assumes(level: Splits, booster: _Booster) -> bool:
+    premises = np.array([booster.premise(fit) for fit in range(len(booster.questions))])
+    return np.array_equal(level.premise, premises[level.fit])
+
+
 def _histograms(
-    seeds: Sequence[int], recent: Mapping[int, _Booster], step: int, block: Block
+    seeds: Sequence[int], boosters: Sequence[_Booster], steps: range, block: Block
 ) -> Iterator[Mapping[str, np.ndarray]]:
-    answers, survived, width, parts = Answers(block), block["survived"], block.encoder.width, []
-    for number, booster in recent.items():
-        model = booster.settings
-        tree, level = divmod(step, model.depth)
-        seed = (model_seed(model), seeds[block.fit], block.fit, tree)
-        probs = sigmoid(block[f"log_odds_{number}"] + booster.log_odds(answers))
-        drawn = (block.draw(*seed) <= model.row_share).astype(float)
-        derivatives = [np.rint(drawn * each / UNIT) for each in (survived - probs, probs * (1 - probs))]
-        inputs = random_inputs(np.random.default_rng([*seed, 1]), 1, width, max(1, int(model.input_share * width)))
-        nodes, offered = answers.nodes(booster.questions[block.fit, -1], level), answers.about(inputs)
-        parts.append(answers.histogram(number, answers.sums(nodes, 2**level, [drawn, *derivatives], offered), offered))
-    yield histogram_rows(parts)
+    """The block's histograms for ``steps``, in which ``tree`` counts through the models, step after step."""
+    answers, survived, width = Answers(block), block["survived"], block.encoder.width
+    for number, booster in _growing(deepcopy(boosters), steps.start):
+        model, added, parts = booster.settings, booster.log_odds(answers), []
+        input_count = max(1, int(model.input_share * width))
+        for tree, own_steps in groupby(range(steps.start, min(steps.stop, model.steps)), booster.tree_of):
+            seed = (model_seed(model), seeds[block.fit], block.fit, booster.first_tree + tree)
+            probs = sigmoid(block[f"log_odds_{number}"] + added)
+            drawn = (block.draw(*seed) <= model.row_share).astype(float)
+            weights = [drawn, *[np.rint(drawn * each / UNIT) for each in (survived - probs, probs * (1 - probs))]]
+            offered = answers.about(random_inputs(np.random.default_rng([*seed, 1]), 1, width, input_count))
+            for step in own_steps:
+                level, premise = step % model.depth, booster.premise(block.fit)
+                nodes = answers.nodes(booster.questions[block.fit, tree], level)
+                sums = answers.sums(nodes, 2**level, weights, offered)
+                parts.append(answers.histogram(step * len(boosters) + number, sums, offered, premise))
+                booster.grow(step, block.fit, *guess_splits(model.leaf_rule, UNIT, sums, offered))
+            added += booster.log_odds(answers, slice(tree, tree + 1))
+        yield histogram_rows(parts)
 
 
 def _log_odds(priors: np.ndarray, boosters: Mapping[int, _Booster], block: Block) -> dict[str, np.ndarray]:

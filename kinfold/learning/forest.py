@@ -48,7 +48,7 @@ class Forest:
         questions, rates = empty_trees(len(seeds), self.trees, self.depth)
         for level in range(self.depth):
             counts = partial(self._histograms, seeds, questions[..., : 2**level - 1], level)
-            tree, fit, node, question, no, yes = choose(rows.summarize(counts, HISTOGRAM))
+            tree, fit, node, question, no, yes, _ = choose(rows.summarize(counts, HISTOGRAM))
             questions[fit, tree, 2**level - 1 + node] = question
         rates[fit, tree, 2 * node], rates[fit, tree, 2 * node + 1] = no, yes
         return partial(_probabilities, questions, rates)

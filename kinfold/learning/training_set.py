@@ -29,7 +29,7 @@ from kinfold.sources.workspace import checkpoint
 MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 250_000
 PASSENGERS_PER_ROW = 16_384
-# Sums are so much smaller than rows that this many tasks share a shuffle partition.
+# Sums are so much smaller than rows that this many tasks share a shuffle partition, once every core has one.
 TASKS_PER_REDUCER = 3
 # Training repeats one simple query hundreds of times, so planning it must be cheap.
 SHORT_QUERIES = {
@@ -67,7 +67,9 @@ class TrainingSet:
         table = cls(spread, features, categories, rows.sparkSession.sparkContext.broadcast(encoders))
         bins = {f"{name}_bin": ByteType() for name in features.numeric if binned}
         table = table.with_columns(Block.bins, bins)
-        return replace(table, rows=_for_short_queries(checkpoint(table.rows), math.ceil(tasks / TASKS_PER_REDUCER)))
+        busy = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+        reducers = max(busy, math.ceil(tasks / TASKS_PER_REDUCER))
+        return replace(table, rows=_for_short_queries(checkpoint(table.rows), reducers))
 
     def __enter__(self) -> Self:
         self.rows.persist()
@@ -116,13 +118,17 @@ class TrainingSet:
 
 
 def _spread(rows: DataFrame, fits: int) -> tuple[DataFrame, int]:
-    """Deal ``rows`` to equally large partitions, fit after fit, and say how many those are."""
+    """Deal ``rows`` to about equally large partitions, fit after fit, and say how many those are.
+
+    Only a fit that is too large for one task is cut.
+    """
     sizes = dict(rows.groupBy("fit").count().collect())
     firsts = np.cumsum([0, *[sizes.get(fit, 0) for fit in range(fits)]]).tolist()
     busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(firsts[-1] / MIN_ROWS_PER_TASK))
     tasks = max(1, busy, math.ceil(firsts[-1] / MAX_ROWS_PER_TASK))
     first, after = (F.lit(firsts)[F.col("fit") + shift] for shift in (0, 1))
-    position = first + (after - first) * (F.pmod("lot", F.lit(2**30)) / 2**30)
+    share = F.when(after - first > MAX_ROWS_PER_TASK, F.pmod("lot", F.lit(2**30)) / 2**30).otherwise(0.5)
+    position = first + (after - first) * share
     dealt = rows.repartitionById(tasks, F.floor(position * tasks / max(firsts[-1], 1)).cast("int"))
     return dealt.sortWithinPartitions("fit", "lot"), tasks
 

@@ -8,7 +8,7 @@ level sends its rows to node 2i of the next if their answer is no and to 2i + 1
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -25,7 +25,11 @@ ALWAYS = -1
 NODE = ("tree", "fit", "node")
 # Of those who answer yes: their number, and the sums whose ratio would be the value of their leaf.
 SUMS = ("size", "target", "weight")
-HISTOGRAM = StructType([StructField(name, LongType(), nullable=False) for name in (*NODE, "question", *SUMS)])
+# A row's premise is a non-negative digest of the trees under which its task summed.
+HISTOGRAM = StructType([StructField(name, LongType(), False) for name in (*NODE, "question", *SUMS, "premise")])
+DISPUTED = -1
+
+Values = Column | np.ndarray
 
 
 class LeafRule(NamedTuple):
@@ -37,8 +41,25 @@ class LeafRule(NamedTuple):
     min_weight: float = 0.0
 
 
+class Splits(NamedTuple):
+    """Per node: its question, the values of the leaves for no and yes, and its tasks' premise or ``DISPUTED``."""
+
+    tree: np.ndarray
+    fit: np.ndarray
+    node: np.ndarray
+    question: np.ndarray
+    no: np.ndarray
+    yes: np.ndarray
+    premise: np.ndarray
+
+    def of_tree(self, tree: int) -> Splits:
+        """The nodes of one ``tree``, in all fits."""
+        rows = np.flatnonzero(self.tree == tree)
+        return Splits(*[column[rows] for column in self])
+
+
 class SplitChooser:
-    """Picks each node's best question. ``rules`` has an entry per ``tree``, or one for all.
+    """Picks each node's best question. Trees take the entries of ``rules`` in turn.
 
     Targets and weights are whole multiples of ``unit``, so no partitioning can change a sum or decide a tie.
     """
@@ -46,32 +67,48 @@ class SplitChooser:
     def __init__(self, rules: Sequence[LeafRule], unit: float = 1.0):
         rule = LeafRule(*[F.lit(list(map(float, values)))[F.col("tree") % len(rules)] for values in zip(*rules)])
         in_node = Window.partitionBy(*NODE).orderBy("question").rowsBetween(Window.unboundedPreceding, 0)
-        self._sums = [F.sum(name).alias(name) for name in SUMS]
+        premise = F.when(F.min("premise") == F.max("premise"), F.min("premise")).otherwise(DISPUTED)
+        self._sums = [*[F.sum(name).alias(name) for name in SUMS], premise.alias("premise")]
         self._rest = {f"other_{name}": F.first(name).over(in_node) - F.col(name) for name in SUMS}
         no, yes = (_Leaf.of(rule, unit, *[F.col(side + name) for name in SUMS]) for side in ("other_", ""))
         self._is_allowed = (F.col("question") == ALWAYS) | (no.is_allowed & yes.is_allowed)
         ranked = F.struct(-(no.merit + yes.merit), "question", no.value.alias("no"), yes.value.alias("yes"))
-        self._best = [F.min(ranked)[name].alias(name) for name in ("question", "no", "yes")]
+        self._best = [*[F.min(ranked)[name].alias(name) for name in ("question", "no", "yes")], F.min("premise")]
 
-    def __call__(self, histograms: DataFrame) -> Iterator[np.ndarray]:
-        """The columns of ``NODE``, the question, and the values of the leaves for no and yes; one row per node."""
+    def __call__(self, histograms: DataFrame) -> Splits:
+        """Add up the rows of ``HISTOGRAM`` and choose; only one row per node leaves the executors."""
         summed = histograms.groupBy(*NODE, "question").agg(*self._sums).withColumns(self._rest)
-        return map(np.asarray, summed.where(self._is_allowed).groupBy(*NODE).agg(*self._best).toArrow().columns)
+        chosen = summed.where(self._is_allowed).groupBy(*NODE).agg(*self._best)
+        return Splits(*map(np.asarray, chosen.toArrow().columns))
+
+
+def guess_splits(rule: LeafRule, unit: float, sums: np.ndarray, offered: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes, questions and leaf values that :class:`SplitChooser` will give if no other task adds to ``sums``."""
+    totals_first = np.roll(sums, 1, axis=2)
+    no, yes = (_Leaf.of(rule, unit, *side) for side in (totals_first[..., :1] - totals_first, totals_first))
+    merits = no.merit + yes.merit
+    merits[:, 1:][~(offered & (no.is_allowed & yes.is_allowed)[:, 1:])] = -np.inf
+    nodes, best = np.arange(len(merits)), merits.argmax(axis=1)
+    return nodes, best + ALWAYS, no.value[nodes, best], yes.value[nodes, best]
 
 
 class _Leaf(NamedTuple):
-    value: Column
-    merit: Column
-    is_allowed: Column
+    value: Values
+    merit: Values
+    is_allowed: Values
 
     @classmethod
-    def of(cls, rule: LeafRule, unit: float, size: Column, target: Column, weight: Column) -> _Leaf:
+    def of(cls, rule: LeafRule, unit: float, size: Values, target: Values, weight: Values) -> _Leaf:
         """The merit is the fall in the second-order loss, which for plain counts is that in Gini impurity."""
-        shrunk = F.signum(target) * F.greatest(F.abs(target) * unit - rule.l1, F.lit(0.0))
-        value = shrunk / F.greatest(weight * unit + rule.l2, F.lit(unit))
+        shrunk = _at_least(target * unit - rule.l1, 0.0) - _at_least(-target * unit - rule.l1, 0.0)
+        value = shrunk / _at_least(weight * unit + rule.l2, unit)
         return cls(value, shrunk * value, (size >= rule.min_size) & (weight * unit >= rule.min_weight))
 
 
+def _at_least(values: Values, floor: float) -> Values:
+    return np.maximum(values, floor) if isinstance(values, np.ndarray) else F.greatest(values, F.lit(floor))
+
+
 class Answers:
     """How the rows of a block answer the questions of their fit."""
 
@@ -127,14 +164,14 @@ class Answers:
                 part[:, ::-1] = part[:, ::-1].cumsum(axis=1)
         return sums.swapaxes(1, 2)
 
-    def histogram(self, tree: int, sums: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    def histogram(self, tree: int, sums: np.ndarray, offered: np.ndarray, premise: int = 0) -> np.ndarray:
         """The columns of ``HISTOGRAM`` for the questions that are ``offered`` to a node and that anyone affirms."""
         is_wanted = sums[0] > 0
         is_wanted[:, :-1] &= offered
         nodes, questions = np.nonzero(is_wanted)
         questions[questions == len(self.inputs)] = ALWAYS
-        keys = np.full((2, len(nodes)), [[tree], [self.fit]])
-        return np.vstack([keys, nodes, questions, sums[:, nodes, questions].astype(np.int64)])
+        *keys, premises = np.full((3, len(nodes)), [[tree], [self.fit], [premise]])
+        return np.vstack([*keys, nodes, questions, sums[:, nodes, questions].astype(np.int64), premises])
 
     def _answers(self, question: int) -> np.ndarray:
         values, level = self.values[self.features[question]], int(self.levels[question])

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from kinfold.learning.blocks import Block
-from kinfold.learning.boosting import BoostedTrees
+from kinfold.learning.boosting import BoostedTrees, fit_boosted_trees
 from kinfold.learning.cross_validation import Study, cross_validate
 from kinfold.learning.forest import Forest
 from kinfold.learning.kernel import KernelMachine
@@ -147,6 +147,29 @@ def test_deep_boosting_on_drawn_rows_equals_textbook_boosting(spark, people, mon
     assert np.allclose(found.refitted_boost, 1 / (1 + np.exp(-log_odds)), atol=1e-5)
 
 
+def test_guessing_splits_saves_queries_and_never_changes_a_tree(spark, people, monkeypatch):
+    models = [BoostedTrees(5, rate=0.3, row_share=0.7, l1=1, min_leaf=30), BoostedTrees(2, depth=4, input_share=0.8)]
+    rows, summarize, queries = per_fit(stored(spark, people), fits_of(3, 1)), TrainingSet.summarize, []
+
+    def counted(table, *arguments):
+        queries[-1] += 1
+        return summarize(table, *arguments)
+
+    def trees(table, trial_steps):
+        queries.append(0)
+        monkeypatch.setattr("kinfold.learning.boosting.TRIAL_STEPS", trial_steps)
+        boosters = [model.args[1] for model in fit_boosted_trees(table, [SEED] * 3, models)]
+        return [(booster.questions.tolist(), booster.leaves.tolist()) for booster in boosters]
+
+    whole_fits = TrainingSet.of(rows, FEATURES, fits=3, binned=True)
+    monkeypatch.setattr("kinfold.learning.training_set.MAX_ROWS_PER_TASK", 1_000)
+    cut_fits = TrainingSet.of(rows, FEATURES, fits=3, binned=True)
+    monkeypatch.setattr(TrainingSet, "summarize", counted)
+    assert trees(whole_fits, trial_steps=1) == trees(whole_fits, trial_steps=6) == trees(cut_fits, trial_steps=6)
+    without_guesses, with_right_ones, with_wrong_ones = queries
+    assert (without_guesses, with_right_ones) == (15, 2) and 13 <= with_wrong_ones <= 15
+
+
 def test_a_forest_draws_passengers_for_each_tree_and_inputs_for_each_split(spark, people):
     with TrainingSet.of(per_fit(stored(spark, people), [FIT_ON_ALL]), FEATURES, fits=1, binned=True) as table:
         (questions,), _ = Forest(trees=200, depth=4, min_leaf=1).fit(table, [SEED]).args
