@@ -7,6 +7,7 @@ level sends its rows to node 2i of the next if their answer is no and to 2i + 1
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
@@ -28,6 +29,8 @@ SUMS = ("size", "target", "weight")
 # A row's premise is a non-negative digest of the trees under which its task summed.
 HISTOGRAM = StructType([StructField(name, LongType(), False) for name in (*NODE, "question", *SUMS, "premise")])
 DISPUTED = -1
+# Features share a joint histogram as long as its cells have this many rows on average.
+ROWS_PER_CELL = 8
 
 Values = Column | np.ndarray
 
@@ -123,7 +126,7 @@ class Answers:
         # The input that each question is about. Bin 0 and code 0 ask nothing, and count as one past the last.
         inputs = np.maximum(np.cumsum((self.features >= self.numeric) & (self.levels > 0)) - 1, 0)
         self.inputs = np.where(self.levels > 0, np.minimum(self.features, self.numeric) + inputs, encoder.width)
-        self.to = lru_cache(maxsize=256)(self._answers)
+        self.to, self.bundles = lru_cache(maxsize=256)(self._answers), lru_cache(self._bundles)
 
     def nodes(self, tree: np.ndarray, level: int) -> np.ndarray:
         """The node of ``level`` that each row reaches."""
@@ -151,18 +154,23 @@ class Answers:
     ) -> np.ndarray:
         """Each of ``weights`` summed over the rows that answer yes, shaped (weights, ``count`` groups, questions).
 
-        Features without an ``offered`` question are skipped. The totals come last, where ``ALWAYS`` finds them.
+        Features without an ``offered`` question may be skipped. The totals come last, where ``ALWAYS`` finds them.
         """
-        groups, sums = groups.astype(np.intp), np.zeros((len(weights), len(self.inputs) + 1, count))
-        sums[:, ALWAYS] = [np.bincount(groups, weight, count) for weight in weights]
-        for feature in set(self.features[offered.any(axis=0)].tolist()):
-            part = sums[:, self.starts[feature] : self.starts[feature + 1]]
-            cells = groups + np.multiply(self.values[feature], count, dtype=np.int32)
-            for own, weight in zip(part, weights):
-                own[:] = np.bincount(cells, weight, own.size).reshape(own.shape)
-            if feature < self.numeric:
-                part[:, ::-1] = part[:, ::-1].cumsum(axis=1)
-        return sums.swapaxes(1, 2)
+        sums = np.zeros((len(weights), count, len(self.inputs) + 1))
+        wanted = set(self.features[offered.any(axis=0)].tolist()) or {0}
+        for features, codes in self.bundles(count):
+            if wanted.isdisjoint(features):
+                continue
+            cells, size = (codes + groups).astype(np.intp), count * math.prod(self.counts[each] for each in features)
+            joint = np.array([np.bincount(cells, weight, size).reshape(-1, count).T for weight in weights], order="C")
+            for feature in features:
+                joint = joint.reshape(len(weights), count, self.counts[feature], -1)
+                own, joint = joint.sum(axis=3), joint.sum(axis=2)
+                if feature < self.numeric:
+                    own = own[..., ::-1].cumsum(axis=2)[..., ::-1]
+                sums[..., self.starts[feature] : self.starts[feature + 1]] = own
+            sums[..., ALWAYS] = joint[..., 0]
+        return sums
 
     def histogram(self, tree: int, sums: np.ndarray, offered: np.ndarray, premise: int = 0) -> np.ndarray:
         """The columns of ``HISTOGRAM`` for the questions that are ``offered`` to a node and that anyone affirms."""
@@ -173,6 +181,22 @@ class Answers:
         *keys, premises = np.full((3, len(nodes)), [[tree], [self.fit], [premise]])
         return np.vstack([*keys, nodes, questions, sums[:, nodes, questions].astype(np.int64), premises])
 
+    def _bundles(self, groups: int) -> list[tuple[list[int], np.ndarray]]:
+        """Features with so few joint values that one pass counts them all, and each row's first cell of ``groups``."""
+        bundles, cells = [], math.inf
+        for feature in np.argsort(self.counts).tolist():
+            if cells * self.counts[feature] * ROWS_PER_CELL > len(self.values[0]):
+                bundles, cells = [*bundles, []], groups
+            bundles[-1].insert(0, feature)
+            cells *= self.counts[feature]
+
+        def first_cells(features: list[int]) -> np.ndarray:
+            shape = [*[self.counts[each] for each in features], groups]
+            codes = np.ravel_multi_index([*[self.values[each] for each in features], 0], shape)
+            return codes.astype(np.min_scalar_type(math.prod(shape)))
+
+        return [(features, first_cells(features)) for features in bundles]
+
     def _answers(self, question: int) -> np.ndarray:
         values, level = self.values[self.features[question]], int(self.levels[question])
         return values >= level if self.features[question] < self.numeric else values == level
