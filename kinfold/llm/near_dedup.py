@@ -52,34 +52,43 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    sketched = with_fields(texts, text_udf(partial(sketch, similarity), SKETCH)("text")).drop("text")
-    sketches = condense(lambda: _with_originals(sketched), "sketches")
-    originals = sketches.where(F.col("doc_id") == F.col("original")).drop("original")
-
-    members = materialize(_first_nodes(originals, similarity), "members")
-    to_leaders = materialize(_ordered(members.select("doc_id", "leader")), "candidates")
-    first_links = _verified(_plausible(to_leaders, originals, similarity), texts, similarity)
-
-    components = connected_components(first_links).toDF("doc_id", "component")
-    labelled = originals.join(members, "doc_id", "left_semi").join(components, "doc_id", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")), "labelled")
-    nodes = _manageable_nodes(members.select("node", "doc_id"), labelled, similarity)
-    other_links = _verified(_searched(nodes, labelled.drop("component"), similarity), texts, similarity)
-
-    links = sketches.select("doc_id", "original").union(first_links).union(other_links)
-    sizes = sketches.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
+    sketched = with_fields(texts, text_udf(partial(sketch, similarity), SKETCH)("text"))
+    sketched = materialize(sketched.drop("text"), "sketches")
+    originals = materialize(_originals(sketched), "originals")
+    members = condense(lambda: _first_nodes(originals, similarity), "members")
+    # Most documents are alone in all their nodes, and their sketches need not cross any later shuffle.
+    accompanied, _ = sifted(originals.select("doc_id", *Sketches._fields), members.select("doc_id"))
+    sketches = materialize(accompanied, "accompanied")
+
+    to_leaders = _ordered(members.select("doc_id", "leader"))
+    first_links = _verified(_plausible(to_leaders, sketches, similarity), texts, similarity)
+
+    labelled = members.join(connected_components(first_links).toDF("doc_id", "component"), "doc_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    nodes = _manageable_nodes(labelled, sketches, similarity)
+    other_links = _verified(_searched(nodes, sketches, similarity), texts, similarity)
+
+    links = _copy_links(sketched, originals).union(first_links).union(other_links)
+    sizes = sketched.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
     named = sizes.join(smallest_members(links).toDF("doc_id", "component_id"), "doc_id", "left")
     component = F.coalesce("component_id", "doc_id")
     return named.withColumns({"component_id": component, "kept": component == F.col("doc_id")})
 
 
-def _with_originals(sketches: DataFrame) -> DataFrame:
-    """Add ``original``, the smallest id with the same words; null without words."""
-    sketches = materialize(sketches, "sketches")
-    copies = sketches.where(F.col("size") > 0).groupBy("high", "low")
-    originals = copies.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    marked = lookup(sketches, originals, ["high", "low"], "copies", spread_by="doc_id")
-    return marked.select("doc_id", "original", *Sketches._fields).distinct()
+def _originals(sketches: DataFrame) -> DataFrame:
+    """One sketch per sequence of words, with its smallest ``doc_id``. Its ``copies`` merge before the shuffle."""
+    same_words = sketches.where(F.col("size") > 0).groupBy("high", "low")
+    shared_sketch = [F.first(name).alias(name) for name in Sketches._fields]
+    return same_words.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *shared_sketch)
+
+
+def _copy_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``original``, which is null for a text without words or without a copy."""
+    copied = originals.where(F.col("copies") > 1).select("high", "low", "copies", F.col("doc_id").alias("original"))
+    # All texts without words have one hash. As a null key it is spread over the join.
+    keyed = sketches.withColumn("high", F.when(F.col("size") > 0, F.col("high")))
+    marked = lookup(keyed, copied, ["high", "low"], "copies", spread_by="doc_id")
+    return marked.select("doc_id", "original")
 
 
 def _first_nodes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -105,14 +114,14 @@ def _descended(members: DataFrame, similarity: Similarity, *carried: str) -> Dat
     return members.select(*carried, "tokens", "nodes").mapInArrow(descend, schema)
 
 
-def _manageable_nodes(members: DataFrame, labelled: DataFrame, similarity: Similarity) -> DataFrame:
+def _manageable_nodes(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of the nodes that mix components, branched until their outsiders fit in a tile."""
     fits = F.col("outsiders") <= TILE_MEMBERS
-    done, mixed = [], _mixed_nodes(members.join(labelled, "doc_id"))
+    done, mixed = [], _mixed_nodes(members)
     while len(done) + 1 < MAX_COUNTS and mixed.where(~fits).count():
         done.append(mixed.where(fits))
-        crowded = mixed.where(~fits).select("doc_id", F.array("node").alias("nodes")).join(labelled, "doc_id")
-        mixed = _mixed_nodes(_descended(crowded, similarity, "doc_id", "component"))
+        crowded = mixed.where(~fits).select("doc_id", "component", F.array("node").alias("nodes"))
+        mixed = _mixed_nodes(_descended(crowded.join(sketches, "doc_id"), similarity, "doc_id", "component"))
     return reduce(DataFrame.union, done, mixed)
 
 
@@ -145,7 +154,7 @@ def _searched(nodes: DataFrame, sketches: DataFrame, similarity: Similarity) ->
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of the stored ``pairs`` whose sketches agree."""
+    """Those of ``pairs`` whose sketches agree."""
 
     def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +171,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     def links() -> DataFrame:
         stored = materialize(pairs, "candidates")
         wanted, _ = sifted(texts, stored.select(F.explode(F.array("a", "b"))))
-        paired = _with_both(stored, materialize(wanted.distinct(), "texts"))
+        paired = _with_both(stored, wanted.distinct())
         is_link = text_udf(partial(are_similar, similarity), "boolean")("text_a", "text_b")
         return paired.withColumn("is_link", is_link).where("is_link").select("a", "b")
 
@@ -175,7 +184,7 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Join both ends of the stored ``pairs``. Leaders come last, where adaptive execution can split a hot one."""
+    """Join both ends of ``pairs``. Leaders come last, where adaptive execution can split a hot one."""
     for end in "ba":
         own = documents.toDF(*[end if name == "doc_id" else f"{name}_{end}" for name in documents.columns])
         pairs = pairs.join(own, end)
