@@ -22,6 +22,9 @@ SKETCH = "size bigint, high bigint, low bigint, tokens array<smallint>, parity a
 GROWTH = 1.125
 # The number of trees is chosen for nodes that are small by this depth.
 PLANNED_DEPTH = 7
+# Only crowded nodes branch from this depth on, and none lies deeper than the second.
+CROWDED_DEPTH = 3
+MAX_DEPTH = 41
 # A task branches its nodes this often at most, and compares this many pairs at a time.
 TASK_LEVELS = 12
 CHUNK_PAIRS = 2**15
@@ -31,7 +34,7 @@ CHUNK_PAIRS = 2**15
 class Similarity:
     """Documents are linked if ``percent`` of their distinct shingles of ``shingle_words`` words are common to both.
 
-    There are enough trees to find a pair at the very threshold with probability ``recall`` at ``PLANNED_DEPTH``; closer
+    A pair at the very threshold is found with probability ``recall``, however deep its nodes stay crowded; closer
     pairs are all but certain. A node is small with ``node_limit`` members outside its largest component.
     """
 
@@ -45,10 +48,9 @@ class Similarity:
         if not (25 <= self.percent <= 100 and 0 < self.recall < 1):
             raise ValueError("percent must be from 25 to 100, and recall between 0 and 1.")
 
-    @property
-    def children(self) -> float:
-        """How many token positions a node chooses on average."""
-        return GROWTH * 100 / self.percent
+    def children(self, depth: np.ndarray | int) -> np.ndarray:
+        """How many token positions a node at ``depth`` chooses on average."""
+        return self._children(depth, self.surplus)
 
     @cached_property
     def min_tokens(self) -> int:
@@ -57,8 +59,17 @@ class Similarity:
 
     @cached_property
     def trees(self) -> int:
-        """The fewest trees that reach ``recall``."""
-        return next(trees for trees in count(1) if self.recall_with(trees, PLANNED_DEPTH) >= self.recall)
+        """The fewest trees that reach ``recall`` at ``PLANNED_DEPTH`` without a surplus."""
+        return next(trees for trees in count(1) if self._recall(trees, PLANNED_DEPTH, 0) >= self.recall)
+
+    @cached_property
+    def surplus(self) -> float:
+        """A crowded node has ``1 + surplus / depth`` times the usual children, which keeps ``recall`` to ``MAX_DEPTH``.
+
+        Each level parts some pairs. Those that last share ever more paths, so the extra children can thin out, and
+        they multiply the work by only a power of the depth.
+        """
+        return next(step / 16 for step in count() if self._recall(self.trees, MAX_DEPTH, step / 16) >= self.recall)
 
     @property
     def roots(self) -> list[int]:
@@ -67,9 +78,15 @@ class Similarity:
 
     def recall_with(self, trees: int, depth: int) -> float:
         """The chance that a pair at the threshold shares a node at ``depth`` and enough tokens."""
-        fewest, chance_of_more = divmod(self.children, 1)
+        return self._recall(trees, depth, self.surplus)
+
+    def _children(self, depth: np.ndarray | int, surplus: float) -> np.ndarray:
+        return GROWTH * 100 / self.percent * (1 + surplus * (depth >= CROWDED_DEPTH) / np.maximum(depth, 1))
+
+    def _recall(self, trees: int, depth: int, surplus: float) -> float:
         shares, parted = np.arange(TOKENS + 1) / TOKENS, 0.0
-        for _ in range(depth):
+        for level in reversed(range(depth)):
+            fewest, chance_of_more = divmod(self._children(level, surplus), 1)
             lost = 1 - shares * (1 - parted)
             parted = lost**fewest * (1 - chance_of_more * (1 - lost))
         return float((self._agreement() * (1 - parted**trees))[self.min_tokens :].sum())
@@ -134,17 +151,21 @@ def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
     )
 
 
-def branch(similarity: Similarity, tokens: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Pass ``rows`` from their ``nodes`` to the children. A node's choices follow from its hash alone."""
-    counts = (nodes / 2**64 + 0.5 + similarity.children).astype(np.int64)
+def branch(
+    similarity: Similarity, tokens: np.ndarray, rows: np.ndarray, nodes: np.ndarray, depths: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Pass ``rows`` from their ``nodes`` at ``depths`` to the children. A node's hash and depth decide its choices."""
+    counts = (nodes / 2**64 + 0.5 + similarity.children(depths)).astype(np.int64)
     rows, choices = np.repeat(rows, counts), mixed((np.repeat(nodes, counts) + ranges(1, counts)).view(np.uint64))
     return rows, mixed(choices + tokens[rows, choices % TOKENS].astype(np.uint64)).view(np.int64)
 
 
-def search(similarity: Similarity, sketches: Sketches, nodes: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
-    """Branch ``nodes`` until they are small, and give the plausible pairs in them whose ``labels`` differ."""
+def search(
+    similarity: Similarity, sketches: Sketches, nodes: np.ndarray, depths: np.ndarray, labels: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Branch ``nodes`` from ``depths`` while that pays, and give their plausible pairs whose ``labels`` differ."""
     rows = np.arange(len(nodes))
-    for levels_left in reversed(range(TASK_LEVELS)):
+    for level in range(TASK_LEVELS):
         order = np.lexsort((labels[rows], nodes))
         sizes = np.diff(run_starts(nodes[order], labels[rows[order]]), append=len(rows))
         # With its largest component last, a node is covered if each member meets the components before its own.
@@ -153,12 +174,17 @@ def search(similarity: Similarity, sketches: Sketches, nodes: np.ndarray, labels
         firsts = _run_firsts(nodes)
         before = _run_firsts(nodes, labels[rows]) - firsts
         outsiders = before[np.searchsorted(firsts, firsts, side="right") - 1]
-        is_small = (outsiders <= similarity.node_limit) | (levels_left == 0)
-        for part in weighted_slices(before * is_small, CHUNK_PAIRS):
-            met = before[part] * is_small[part]
+        # Branching is futile if the children would hold as many pairs as the node. One token per member tells.
+        positions = np.arange(len(rows)) % TOKENS
+        agrees = sketches.tokens[rows, positions] == sketches.tokens[rows[firsts + before // 2], positions]
+        saved = np.bincount(firsts, before * (1 - agrees * similarity.children(depths[rows] + level)))[firsts]
+        is_leaf = (outsiders <= similarity.node_limit) | (saved <= 0) | (level == TASK_LEVELS - 1)
+        for part in weighted_slices(before * is_leaf, CHUNK_PAIRS):
+            met = before[part] * is_leaf[part]
             pairs = np.array([np.repeat(rows[part], met), rows[ranges(firsts[part], met)]])
             yield sketches.plausible(similarity, pairs)
-        rows, nodes = branch(similarity, sketches.tokens, rows[~is_small], nodes[~is_small])
+        rows, nodes = rows[~is_leaf], nodes[~is_leaf]
+        rows, nodes = branch(similarity, sketches.tokens, rows, nodes, depths[rows] + level)
 
 
 def are_similar(similarity: Similarity, *sides: pa.Array) -> pa.Array:

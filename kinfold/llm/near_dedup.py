@@ -2,7 +2,8 @@
 
 Each document is sketched by minwise tokens of its shingles. A tree node chooses a few token positions and passes each
 of its documents on to one child per position, named after the document's token there. Similar documents are likely to
-stay together on some path and others soon part, so only the members of small nodes are compared.
+stay together on some path and others soon part, so only the members of small nodes are compared. Nodes that stay
+crowded branch on with more children, which makes up for the pairs that the further levels would part.
 
 Only components are wanted, and that tames groups of copies of any size. Members are first compared with their node's
 leader, which joins most groups with one comparison per document. From then on only members of different components
@@ -19,15 +20,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.chosen_paths import SKETCH, Similarity, Sketches, are_similar, branch, search, sketch, token_matrix
+from kinfold.llm.chosen_paths import (
+    CROWDED_DEPTH,
+    MAX_DEPTH,
+    SKETCH,
+    TASK_LEVELS,
+    Similarity,
+    Sketches,
+    are_similar,
+    branch,
+    search,
+    sketch,
+    token_matrix,
+)
 from kinfold.llm.frames import sifted, text, text_udf, tiled, with_fields
 from kinfold.operators.components import connected_components, smallest_members
 from kinfold.operators.lookup import lookup
 from kinfold.sources.workspace import condense, materialize
 
 # Nodes are counted after every so many levels, until their outsiders fit in a tile or this many counts are done.
-LEVELS_PER_COUNT = 3
-MAX_COUNTS = 10
+LEVELS_PER_COUNT = CROWDED_DEPTH
+MAX_COUNTS = (MAX_DEPTH - TASK_LEVELS + 1) // LEVELS_PER_COUNT
 # A tile, which one task searches, holds about this many outsiders and as many other members of a node at most.
 TILE_MEMBERS = 1_024
 
@@ -93,21 +106,21 @@ def _copy_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:
 
 def _first_nodes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``node`` and its ``leader`` for each time that a ``doc_id`` has company at the first count."""
-    members = _descended(sketches.withColumn("nodes", F.lit(similarity.roots)), similarity, "doc_id")
+    members = _descended(sketches.withColumn("nodes", F.lit(similarity.roots)), similarity, 0, "doc_id")
     members = materialize(members, "paths")
     nodes = members.groupBy("node").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     shared = lookup(members, nodes.where(F.col("members") > 1), ["node"], "members", spread_by="doc_id")
     return shared.where(F.col("leader").isNotNull()).drop("members")
 
 
-def _descended(members: DataFrame, similarity: Similarity, *carried: str) -> DataFrame:
-    """Pass ``members`` from their ``nodes`` to each ``node`` of the next count, which takes no shuffle."""
+def _descended(members: DataFrame, similarity: Similarity, depth: int, *carried: str) -> DataFrame:
+    """Pass ``members`` from their ``nodes`` at ``depth`` to each ``node`` of the next count, which takes no shuffle."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, nodes = pc.list_parent_indices(batch["nodes"]).to_numpy(), batch["nodes"].flatten().to_numpy()
-            for _ in range(LEVELS_PER_COUNT):
-                rows, nodes = branch(similarity, token_matrix(batch["tokens"]), rows, nodes)
+            for level in depth + np.arange(LEVELS_PER_COUNT):
+                rows, nodes = branch(similarity, token_matrix(batch["tokens"]), rows, nodes, level)
             yield batch.select(carried).take(rows).append_column("node", pa.array(nodes))
 
     schema = ", ".join(f"{name} bigint" for name in (*carried, "node"))
@@ -117,16 +130,18 @@ def _descended(members: DataFrame, similarity: Similarity, *carried: str) -> Dat
 def _manageable_nodes(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of the nodes that mix components, branched until their outsiders fit in a tile."""
     fits = F.col("outsiders") <= TILE_MEMBERS
-    done, mixed = [], _mixed_nodes(members)
+    done, mixed = [], _mixed_nodes(members, LEVELS_PER_COUNT)
     while len(done) + 1 < MAX_COUNTS and mixed.where(~fits).count():
         done.append(mixed.where(fits))
         crowded = mixed.where(~fits).select("doc_id", "component", F.array("node").alias("nodes"))
-        mixed = _mixed_nodes(_descended(crowded.join(sketches, "doc_id"), similarity, "doc_id", "component"))
+        depth = len(done) * LEVELS_PER_COUNT
+        descended = _descended(crowded.join(sketches, "doc_id"), similarity, depth, "doc_id", "component")
+        mixed = _mixed_nodes(descended, depth + LEVELS_PER_COUNT)
     return reduce(DataFrame.union, done, mixed)
 
 
-def _mixed_nodes(members: DataFrame) -> DataFrame:
-    """The members of nodes with several components, with the node's ``largest`` one and its ``outsiders``."""
+def _mixed_nodes(members: DataFrame, depth: int) -> DataFrame:
+    """The members of nodes with several components, with the node's ``largest`` one, ``outsiders`` and ``depth``."""
     members = members.select("node", "doc_id", "component")
     parts = members.groupBy("node", "component").count()
     nodes = parts.groupBy("node").agg(
@@ -135,20 +150,21 @@ def _mixed_nodes(members: DataFrame) -> DataFrame:
         F.max(F.struct("count", "component")).component.alias("largest"),
     )
     counted = lookup(members, nodes.where(F.col("outsiders") > 0), ["node"], "members", spread_by="doc_id")
-    return materialize(counted.where(F.col("outsiders").isNotNull()), "nodes")
+    return materialize(counted.where(F.col("outsiders").isNotNull()), "nodes").withColumn("depth", F.lit(depth))
 
 
 def _searched(nodes: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The plausible pairs across components. Large nodes are cut into tiles, and small ones are searched together."""
 
     def candidates(tiles: pa.Table) -> pa.Table:
-        ids, keys, labels = (tiles[name].to_numpy() for name in ("doc_id", "tile", "component"))
-        found = search(similarity, Sketches.of(*tiles.select(Sketches._fields).columns), keys, labels)
+        ids, keys, depths, labels = (tiles[name].to_numpy() for name in ("doc_id", "tile", "depth", "component"))
+        found = search(similarity, Sketches.of(*tiles.select(Sketches._fields).columns), keys, depths, labels)
         return pa.table(list(np.unique(ids[np.hstack(list(found))], axis=1)), ["a", "b"])
 
     rows, columns = (F.ceil(F.col(name) / TILE_MEMBERS) for name in ("outsiders", "members"))
     tiles = tiled(nodes.join(sketches, "doc_id"), "doc_id", F.col("component") != F.col("largest"), rows, columns)
-    tiles = tiles.select("doc_id", "component", *Sketches._fields, F.xxhash64("node", "row", "column").alias("tile"))
+    tile = F.xxhash64("node", "row", "column").alias("tile")
+    tiles = tiles.select("doc_id", "component", "depth", *Sketches._fields, tile)
     bundle = F.pmod("tile", F.lit(math.ceil(4 * nodes.count() / TILE_MEMBERS) + 1))
     return _ordered(tiles.withColumn("bundle", bundle).groupBy("bundle").applyInArrow(candidates, "a bigint, b bigint"))
 

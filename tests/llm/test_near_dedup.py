@@ -3,10 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kinfold.llm import near_dedup
-from kinfold.llm.chosen_paths import Similarity
+from kinfold.llm.chosen_paths import TASK_LEVELS, Similarity, branch, sketch, token_matrix
 from kinfold.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ascii_lower, assert_extras_are_kept, prose, smallest_reachable, table, words_of
 
@@ -67,6 +69,35 @@ def test_pairs_at_the_very_threshold_are_found_as_often_as_promised(spark):
     assert sum(not kept for *_, kept in groups_of(spark, rows)) >= 1_000 * Similarity().recall
 
 
+def test_pairs_at_the_threshold_are_found_among_thousands_that_share_their_template(spark):
+    chance = random.Random(3)
+    template = prose(chance, 58)
+    # A pair has 60 of its 80 shingles in common. Any other two documents have 54 of 86, and are not linked.
+    stems = [[*template, f"pair{number}", *prose(chance, 5)] for number in range(1_500)]
+    rows = list(enumerate(" ".join([*stem, side, *prose(chance, 9)]) for stem in stems for side in "xy"))
+    groups = groups_of(spark, rows)
+    assert all(component in (doc_id, doc_id - doc_id % 2) for doc_id, _, component, _ in groups)
+    assert sum(not kept for *_, kept in groups) >= len(stems) * Similarity().recall
+
+
+def test_pairs_at_the_threshold_still_share_a_node_after_twenty_levels():
+    chance, similarity, pairs = random.Random(4), Similarity(), 2_000
+    texts = [prose(chance, 204) for _ in range(pairs)]
+    sketches = sketch(similarity, pa.array([" ".join(words[:size]) for words in texts for size in (154, 204)]))
+    tokens = token_matrix(sketches.field("tokens"))
+    rows, nodes = np.repeat(np.arange(pairs), similarity.trees), np.tile(similarity.roots, pairs)
+    for depth in np.arange(20):
+        (rows, nodes), (_, others) = [branch(similarity, tokens[side::2], rows, nodes, depth) for side in (0, 1)]
+        rows, nodes = rows[nodes == others], nodes[nodes == others]
+    assert len(np.unique(rows)) >= pairs * similarity.recall
+
+
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(percent=50), Similarity(percent=90, recall=0.9999)])
+def test_the_recall_holds_at_every_depth_that_a_node_can_reach(similarity):
+    deepest = near_dedup.MAX_COUNTS * near_dedup.LEVELS_PER_COUNT + TASK_LEVELS - 1
+    assert min(similarity.recall_with(similarity.trees, depth) for depth in range(deepest + 1)) >= similarity.recall
+
+
 def test_a_higher_recall_takes_more_trees():
     assert Similarity(recall=0.9).trees < Similarity().trees < Similarity(recall=0.9999).trees
     assert Similarity(percent=100).trees == 1
