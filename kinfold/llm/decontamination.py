@@ -6,8 +6,8 @@ misses no occurrence and leaves very few regions, which an alignment within the
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -32,9 +32,10 @@ CELLS = 2**18
 class Passages:
     """What counts as a leak: ``length`` characters of an item, from any multiple of ``stride`` or up to its end.
 
-    A shorter item is one passage, and below ``min_length`` it is too common to be evidence. A passage may differ by
-    ``edit_percent`` of its length, but by no more than leaves one q-gram of ``q`` characters intact. The benchmark is
-    broadcast in shards of about ``shard_characters``, and each takes one pass over the documents.
+    A shorter item is one passage, down to ``min_length``. A passage may differ by ``edit_percent`` of its length, but
+    by no more than leaves one q-gram of ``q`` characters intact. With ``short_items``, the items below ``min_length``
+    are searched instead, and count only verbatim and as whole words. The benchmark is broadcast in shards of about
+    ``shard_characters``, and each takes one pass over the documents.
     """
 
     length: int = 100
@@ -43,6 +44,7 @@ class Passages:
     edit_percent: int = 8
     q: int = 9
     shard_characters: int = 2_000_000
+    short_items: bool = False
 
     def __post_init__(self):
         if not (0 < self.q <= self.min_length <= self.length and 0 < self.stride <= self.length):
@@ -53,7 +55,16 @@ class Passages:
         return np.minimum(lengths * self.edit_percent // 100, lengths // self.q - 1)
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, passages: Passages = Passages()) -> DataFrame:
+# The stride is within the budget of 4 edits, so a verbatim excerpt of 56 characters is found wherever it starts.
+EXCERPTS = Passages(length=60, stride=4)
+SHORT_ITEMS = Passages(short_items=True)
+# Long passages also find copies whose edits lie too close together for any excerpt, such as a replaced word.
+ALL_PASSAGES = (Passages(), EXCERPTS, SHORT_ITEMS)
+
+
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, passages: Passages | Sequence[Passages] = ALL_PASSAGES
+) -> DataFrame:
     """Add ``contaminated`` and ``leaks``, which has one entry per row of ``benchmark`` with a passage in ``text``.
 
     Texts are compared in lower case, with one space for each run of anything but letters and digits. An entry has the
@@ -61,15 +72,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, passages: Passages =
     to before ``end`` that they cover, give or take their edits. Every document row is searched on its own. Repeated
     benchmark rows count once, those without an id are reported under null, and null texts match nothing.
 
-    The corpus is only read: of all shards but the last, nothing is stored but their findings.
+    Several kinds of ``passages`` share a pass. The corpus is only read: of all shards but the last, nothing is stored
+    but their findings.
     """
+    kinds = [passages] if isinstance(passages, Passages) else passages
+    shard_characters = min(kind.shard_characters for kind in kinds)
     items = materialize(benchmark.select(F.col("item_id").cast("bigint"), text()).distinct(), "items")
-    shards = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / passages.shard_characters)
+    shards = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / shard_characters)
 
     def leaks_from(shard: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        index = documents.sparkSession.sparkContext.broadcast(_Index(own, passages))
-        return text_udf(partial(_leaks, index), LEAKS)(text())
+        indexes = [_Index(own, kind) for kind in kinds]
+        used = [index for index in indexes if len(index.items)] or indexes[:1]
+        return text_udf(partial(_leaks, documents.sparkSession.sparkContext.broadcast(used)), LEAKS)(text())
 
     searched = documents.withColumn("leaks", F.array().cast(LEAKS))
     if shards > 1:
@@ -104,11 +119,17 @@ class _Index:
 
     def __init__(self, items: pa.Table, passages: Passages):
         characters = Characters(items["text"].combine_chunks(), np.strings.isalnum)
+        firsts, sizes = characters.offsets[:-1] + 1, np.diff(characters.offsets) - 2
+        is_used, self.margin = sizes >= passages.min_length, int(passages.short_items)
+        if passages.short_items:
+            # With the space on either side, an item cannot match inside a longer word.
+            is_used, firsts, sizes = ~is_used & (sizes > 0), firsts - 1, sizes + 2
+            q = int(sizes[is_used].min(initial=passages.q))
+            passages = replace(passages, length=passages.length + 2, edit_percent=0, q=q)
         self.passages, self.item_ids, self.points = passages, items["item_id"].combine_chunks(), characters.points
         self.band_step = int(passages.edit_budget(passages.length)) + 1
 
-        firsts, sizes = characters.offsets[:-1] + 1, np.diff(characters.offsets) - 2
-        is_used, lengths = sizes >= passages.min_length, np.minimum(sizes, passages.length)
+        lengths = np.minimum(sizes, passages.length)
         self.needed = lengths + 1 - passages.q * (passages.edit_budget(lengths) + 1)
         counts = is_used * (1 - (lengths - sizes) // passages.stride)
         self.items = owners(counts)
@@ -127,19 +148,28 @@ class _Index:
 
 
 def _leaks(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    index, characters = shared.value, Characters(texts, np.strings.isalnum)
-    found = [_aligned(index, characters, *_regions(index, characters, *hits)) for hits in _hits(index, characters)]
-    found = pd.DataFrame(np.hstack(found).T, columns=["row", "passage", "edits", "end"])
-    best = found.sort_values(["edits", "end"]).drop_duplicates(["row", "passage"])
-    best = best.assign(item=index.items[best.passage], start=best.end - index.lengths[best.passage])
+    indexes, characters = shared.value, Characters(texts, np.strings.isalnum)
+    found = pd.concat([_occurrences(index, characters) for index in indexes])
+    best = found.sort_values(["edits", "end"]).drop_duplicates(["row", "source", "length"])
     summary = {"passage": "count", "edits": "min", "start": "min", "end": "max"}
     rows, items, passages, edits, start, end = best.groupby(["row", "item"]).agg(summary).reset_index().to_numpy().T
     inside = characters.offsets[rows] + 1, characters.offsets[rows + 1] - 2
     start, last = (characters.origins(rows, np.clip(position, *inside)) for position in (start, end - 1))
-    leaks = struct_array(item_id=index.item_ids.take(items), passages=passages, edits=edits, start=start, end=last + 1)
+    item_ids = indexes[0].item_ids.take(items)
+    leaks = struct_array(item_id=item_ids, passages=passages, edits=edits, start=start, end=last + 1)
     return list_array(leaks, np.bincount(rows, minlength=len(texts)))
 
 
+def _occurrences(index: _Index, characters: Characters) -> pd.DataFrame:
+    """Where passages occur in the texts. ``source`` and ``length`` name a passage alike in every index of a shard."""
+    found = [_aligned(index, characters, *_regions(index, characters, *hits)) for hits in _hits(index, characters)]
+    row, passage, edits, end = np.hstack(found)
+    length = index.lengths[passage]
+    origin = {"passage": passage, "item": index.items[passage], "source": index.starts[passage], "length": length}
+    span = {"start": end - length + index.margin, "end": end - index.margin}
+    return pd.DataFrame({"row": row, "edits": edits, **origin, **span})
+
+
 def _hits(index: _Index, characters: Characters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions in the texts and the postings that share their q-gram, in chunks that overlap by a whole passage."""
     hashes = characters.gram_hashes(index.passages.q, index.bits)
@@ -178,7 +208,8 @@ def _aligned(
     starts, lengths = index.starts[passages], index.lengths[passages]
     diagonals = np.arange(2 * index.band_step)
     corner = (starts + bands * index.band_step)[:, None] + diagonals
-    first, last = characters.offsets[rows, None] + 1, characters.offsets[rows + 1, None] - 2
+    first = characters.offsets[rows, None] + 1 - index.margin
+    last = characters.offsets[rows + 1, None] - 2 + index.margin
     costs = np.zeros_like(corner)
     for done in range(lengths.max(initial=0)):
         at = corner + done

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from kinfold.llm import decontamination
-from kinfold.llm.decontamination import Passages, find_leaks
+from kinfold.llm.decontamination import EXCERPTS, Passages, find_leaks
 from tests.llm.corpus import assert_extras_are_kept, prose, table
 
 ITEM = "item_id bigint, text string"
@@ -50,7 +50,7 @@ def corrupted(chance, text, edits):
     return text
 
 
-@pytest.mark.parametrize("passages", [Passages(), SHORT, replace(SHORT, shard_characters=250)])
+@pytest.mark.parametrize("passages", [Passages(), EXCERPTS, SHORT, replace(SHORT, shard_characters=250)])
 def test_the_leaks_are_those_of_full_alignments(spark, monkeypatch, passages):
     monkeypatch.setattr(decontamination, "CHUNK_HITS", 1_000)
     chance = random.Random(0)
@@ -67,6 +67,28 @@ def test_the_leaks_are_those_of_full_alignments(spark, monkeypatch, passages):
     assert_extras_are_kept(found)
 
 
+def test_an_excerpt_of_56_characters_is_found_wherever_it_starts(spark):
+    item = "".join(prose(random.Random(3), 50))
+    rows = [(size, f"xyz{item[at : at + size]}xyz") for size in (55, 56, 75) for at in range(len(item) - size + 1)]
+    found = find_leaks(table(spark, rows), table(spark, [(1, item)], ITEM)).collect()
+    assert {(row.doc_id, row.contaminated) for row in found} == {(55, False), (56, True), (75, True)}
+
+
+def test_short_items_are_found_verbatim_and_as_whole_words(spark):
+    items = ["Which river flows through Abcd?", "Q", "k" * 39, "m" * 40, "?", None]
+    texts = ["So: which RIVER flows through abcd.", "q", "k" * 39, "m" * 40, "Which river flows through Abcde? qq", ""]
+    found = find_leaks(table(spark, list(enumerate(texts))), table(spark, list(enumerate(items)), ITEM)).collect()
+    leaks = [(row.doc_id, *leak[:3], row.text[leak.start : leak.end]) for row in found for leak in row.leaks]
+    assert sorted(leaks) == [(number, number, 1, 0, text) for number, text in enumerate([texts[0][4:-1], *texts[1:4]])]
+
+
+def test_a_copy_is_found_although_every_excerpt_holds_all_its_edits(spark):
+    item = "".join(prose(random.Random(4), 50))[:100]
+    rows = [(1, item[:46] + "z" * 8 + item[54:])]
+    (leak,) = find_leaks(table(spark, rows), table(spark, [(1, item)], ITEM)).first().leaks
+    assert leak[:3] == (1, 1, 8)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_benchmark_of_many_shards_stores_no_document_text(spark, monkeypatch):
     chance, stored, materialize = random.Random(2), [], decontamination.materialize
