@@ -8,6 +8,7 @@ import random
 import re
 import string
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -25,7 +26,7 @@ PARTS = "get set user name account buffer index request handler config default v
 
 def known_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, length) in FORMS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -87,7 +88,7 @@ def test_the_corpus_can_label_its_own_samples(spark):
 def test_without_samples_only_known_forms_are_found(spark):
     model = fit_secret_model(label_tokens(table(spark, [])))
     text = f"token=12345678 {noise(random.Random(3))}"
-    assert find_secrets(table(spark, [(1, text)]), model).first().secrets == [("assign", 6, 14)]
+    assert find_secrets(table(spark, [(1, text)]), model).first().secrets == [("assign", 0, 14)]
     assert find_secrets(table(spark, []), model).isEmpty()
 
 
@@ -101,3 +102,11 @@ def test_the_report_counts_and_digests_the_spans(spark, medium_dir):
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(span[0] == kind for span in spans) for kind in FORMS]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span.startswith(tuple(FORMS))] == listed
+
+
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    text = f"😀 Api_Key\": \"{'0f' * 16}\" token=1234567"
+    pq.write_table(pa.table({"doc_id": [1], "text": [text]}), tmp_path / "documents.parquet")
+    row = scan_secrets(spark, str(tmp_path)).first()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:2:45,hex:13:45")
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:45,hex:13:45").hexdigest()
