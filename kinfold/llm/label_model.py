@@ -76,7 +76,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, gu
         pairs = pairs.reshape(2, votes.shape[1], 2, votes.shape[1], 2)
         pairs /= pairs.sum(axis=(2, 4), keepdims=True)
         prior = (counts @ beliefs + PSEUDO_COUNT) / (counts.sum() + 1)
-        model = LabelModel(prior, pairs, _dependency_tree(prior, pairs))
+        model = LabelModel(prior, pairs, _dependency_tree(prior, pairs, is_anchored=not np.isnan(known).all()))
         guesses, earlier = model.posteriors(votes), guesses
         if np.allclose(guesses, earlier, atol=TOLERANCE):
             break
@@ -87,11 +87,16 @@ def _singles(pairs: np.ndarray) -> np.ndarray:
     return pairs[:, :, :, 0].sum(axis=-1)
 
 
-def _dependency_tree(prior: float, pairs: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning tree with the most mutual information given the class."""
+def _dependency_tree(prior: float, pairs: np.ndarray, is_anchored: bool) -> np.ndarray:
+    """Each voter's parent in the spanning tree with the most mutual information given the class.
+
+    Rows in the wrong class make voters agree there, and a link would explain that away and keep them in it. Unless the
+    search ``is_anchored`` by rows of known class, a link therefore counts only as far as both classes show it.
+    """
     singles = _singles(pairs)
     surprise = pairs * np.log(pairs / (singles[:, :, :, None, None] * singles[:, None, None]))
-    information = np.average(surprise.sum(axis=(2, 4)), axis=0, weights=[1 - prior, prior])
+    by_class = surprise.sum(axis=(2, 4))
+    information = np.average(by_class, axis=0, weights=[1 - prior, prior]) if is_anchored else by_class.min(axis=0)
     parents = np.zeros(len(information), dtype=np.intp)
     is_placed = np.arange(len(information)) == 0
     while not is_placed.all():

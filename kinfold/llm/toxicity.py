@@ -67,7 +67,8 @@ def fit_toxicity_model(
     sample = bounded_sample(texts, sample_documents).join(marks, "doc_id", "left").select("text", "toxic").distinct()
     sample = materialize(sample.withColumn("toxic", F.coalesce("toxic", posterior)), "sample")
     terms = [*_telling_terms(sample, min_precision=0.6, min_evidence=12), ANY_WORD]
-    weights, intercept = _fit_classifier(sample, terms, label_model.prior)
+    hidden = _lexicon_terms(voters) if marked.isEmpty() else []
+    weights, intercept = _fit_classifier(sample, terms, label_model.prior, hidden)
     release(marks, marked, sample)
     return ToxicityModel(voters, label_model, terms, weights, intercept)
 
@@ -114,11 +115,25 @@ def _telling_terms(examples: DataFrame, min_precision: float, min_evidence: floa
     return [row.term for row in telling.orderBy(evidence.desc(), F.length("term").desc(), "term").take(MAX_TERMS)]
 
 
-def _fit_classifier(sample: DataFrame, terms: list[str], prior: float) -> tuple[np.ndarray, float]:
-    """Minimise the expected log loss: each set of terms counts for both classes, by the sums of its posteriors."""
+def _lexicon_terms(voters: Voters) -> list[str]:
+    """The words of the lexicons, with their stems."""
+    words = [term for lexicon in voters.lexicons.values() for term in lexicon.terms]
+    return sorted({*words, *Terms(pa.array([" ".join(words)])).distinct().to_pylist()} - {ANY_WORD})
+
+
+def _fit_classifier(sample: DataFrame, terms: list[str], prior: float, hidden: list[str]) -> tuple[np.ndarray, float]:
+    """Minimise the expected log loss: each set of terms counts for both classes, by the sums of its posteriors.
+
+    Where all labels come from the voters, their own terms explain every one and leave nothing to learn about the
+    others. If there are such ``hidden`` terms, each text is therefore shown a second time without them.
+    """
     if terms == [ANY_WORD]:
         return np.zeros(1), math.log(prior / (1 - prior))
-    sets = sample.select(_present(terms).alias("terms"), "toxic").groupBy("terms")
+    shown = sample.select(_present(terms).alias("terms"), "toxic")
+    if hidden:
+        rest = F.filter("terms", lambda term: ~term.isin(hidden))
+        shown = shown.withColumn("terms", F.explode(F.array("terms", rest)))
+    sets = shown.groupBy("terms")
     sums = sets.agg(F.array(F.sum(1 - F.col("toxic")), F.sum("toxic")).alias("sums"))
     examples = materialize(sums.select("terms", F.posexplode("sums").alias("label", "weight")), "examples")
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
