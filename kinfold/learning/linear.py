@@ -13,6 +13,10 @@ from kinfold.learning.blocks import Block
 from kinfold.learning.newton import Sums, minimise
 from kinfold.learning.training_set import Model, TrainingSet
 
+# The regressors of so many rows stay in the processor's cache while they are summed.
+ROWS_PER_PASS = 3_072
+TOLERANCE = 1e-11
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -33,9 +37,13 @@ class Logistic:
         return [partial(self._probabilities, weights) for weights in self.solve(table, omissions)]
 
     def solve(self, table: TrainingSet, omissions: Sequence[Collection[str]] = ((),)) -> list[list[np.ndarray]]:
-        """For each omission and fit: the unpenalised intercept, followed by a coefficient per input."""
-        widths = [encoder.width + 1 for encoder in table.encoders]
-        return minimise(table.without_lots(), partial(self._sums, omissions), widths, self.cost, 1e-11, len(omissions))
+        """For each omission and fit: the unpenalised intercept, followed by a coefficient per input.
+
+        Leaving a feature out changes most log-odds but little, so several omissions start from those of the full model.
+        """
+        widths, sums = [encoder.width + 1 for encoder in table.encoders], partial(self._sums, omissions)
+        rough = partial(sums, around=self.solve(table)[0]) if len(omissions) > 1 else None
+        return minimise(table.without_lots(), sums, widths, self.cost, TOLERANCE, len(omissions), rough)
 
     def _inputs(self, block: Block, omitted: Collection[str] = ()) -> tuple[np.ndarray, list[np.ndarray]]:
         """The unit of each regressor, and per categorical feature the coefficient that each run of codes switches on.
@@ -53,13 +61,22 @@ class Logistic:
         ]
         return np.append(1.0, units), slots
 
-    def _sums(self, omissions: Sequence[Collection[str]], block: Block, variant: int, weights: np.ndarray) -> Sums:
+    def _sums(
+        self,
+        omissions: Sequence[Collection[str]],
+        block: Block,
+        variant: int,
+        weights: np.ndarray,
+        around: Sequence[np.ndarray] | None = None,
+    ) -> Sums:
+        """With ``around``, each fit's weights for all features, the loss is expanded to second order about those."""
         units, slots = self._inputs(block, omissions[variant])
-        loss, slope, curvature = log_loss(_log_odds(block, units, slots, weights), block)
-        size, upper, weighted = len(weights) + 1, np.triu_indices(len(units)), block.regressors * curvature
-        gradient = np.append(units * (block.regressors @ slope), np.zeros(size - len(units)))
-        entries = [(*upper, (np.outer(units, units) * (weighted @ block.regressors.T))[upper])]
-        slope, weighted = (np.add.reduceat(each, block.code_runs, axis=-1) for each in (slope, weighted))
+        scores = _log_odds(block, units, slots, weights)
+        centres = _log_odds(block, *self._inputs(block), around[block.fit]) if around else scores
+        loss, of_numbers, squares, slope, weighted = _moments(block, scores, centres)
+        size, upper = len(weights) + 1, np.triu_indices(len(units))
+        gradient = np.append(units * of_numbers, np.zeros(size - len(units)))
+        entries = [(*upper, (np.outer(units, units) * squares)[upper])]
         for own in slots:
             gradient += np.bincount(own, slope, size)
             mixed = units[:, None] * [np.bincount(own, number, size) for number in weighted]
@@ -69,7 +86,7 @@ class Logistic:
             pairs, kinds = np.unique(one * size + other, return_inverse=True)
             entries.append((*np.divmod(pairs, size), np.bincount(kinds, weighted[0])))
         rows, columns, values = map(np.concatenate, zip(*entries))
-        return Sums(loss.sum(), gradient[:-1], *[part[columns < len(weights)] for part in (rows, columns, values)])
+        return Sums(loss, gradient[:-1], *[part[columns < len(weights)] for part in (rows, columns, values)])
 
     def _probabilities(self, weights: Sequence[np.ndarray], block: Block) -> np.ndarray:
         return sigmoid(_log_odds(block, *self._inputs(block), weights[block.fit]))
@@ -80,11 +97,30 @@ def sigmoid(scores: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-scores, 700)))
 
 
-def log_loss(scores: np.ndarray, block: Block) -> list[np.ndarray]:
-    """The loss of each row's members and its first two derivatives."""
-    probs, survived = sigmoid(scores), block["survived"]
+def log_loss(scores: np.ndarray, block: Block, rows: slice = slice(None)) -> list[np.ndarray]:
+    """The loss of the members of each of ``rows`` and its first two derivatives."""
+    probs, survived = sigmoid(scores), block["survived"][rows]
     loss = np.maximum((1 - 2 * survived) * scores, 0) + np.log1p(np.exp(-np.abs(scores)))
-    return [block.members * each for each in (loss, probs - survived, probs * (1 - probs))]
+    return [block.members[rows] * each for each in (loss, probs - survived, probs * (1 - probs))]
+
+
+def _moments(block: Block, scores: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The loss, its gradient and curvature by regressors, and per run of codes its slope and curvature by regressor."""
+    starts = block.code_runs
+    loss = gradient = squares = 0.0
+    slopes, mixed = np.zeros(len(starts)), np.zeros((len(block.regressors), len(starts)))
+    for first in range(0, len(block), ROWS_PER_PASS):
+        rows = slice(first, first + ROWS_PER_PASS)
+        losses, slope, curvature = log_loss(centres[rows], block, rows)
+        slope += curvature * (scores[rows] - centres[rows])
+        regressors = block.regressors[:, rows]
+        weighted = regressors * curvature
+        loss, gradient, squares = loss + losses.sum(), gradient + regressors @ slope, squares + weighted @ regressors.T
+        runs = slice(starts.searchsorted(first, "right") - 1, starts.searchsorted(rows.stop))
+        own_starts = np.maximum(starts[runs] - first, 0)
+        slopes[runs] += np.add.reduceat(slope, own_starts)
+        mixed[:, runs] += np.add.reduceat(weighted, own_starts, axis=1)
+    return loss, gradient, squares, slopes, mixed
 
 
 def _log_odds(block: Block, units: np.ndarray, slots: Sequence[np.ndarray], weights: np.ndarray) -> np.ndarray:

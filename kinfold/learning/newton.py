@@ -38,14 +38,23 @@ Objective = Callable[[Block, int, np.ndarray], Sums]
 
 
 def minimise(
-    table: TrainingSet, objective: Objective, widths: Sequence[int], cost: float, tolerance: float, variants: int = 1
+    table: TrainingSet,
+    objective: Objective,
+    widths: Sequence[int],
+    cost: float,
+    tolerance: float,
+    variants: int = 1,
+    rough: Objective | None = None,
 ) -> list[list[np.ndarray]]:
     """For each variant and fit, the ``widths[fit]`` coefficients that minimise ``cost`` * loss + their squares / 2.
 
     The first coefficient is the intercept and is not penalised. A step that makes things worse is halved, and a
-    problem is finished when its next step promises less than ``tolerance`` of the objective.
+    problem is finished when its next step promises less than ``tolerance`` of the objective. The search starts at 0
+    or at the minimum of ``rough``, a quadratic approximation of the loss.
     """
     best = [np.zeros(width) for _ in range(variants) for width in widths]
+    if rough:
+        best = [best[problem] - step for problem, _, _, step in _steps(table, rough, dict(enumerate(best)), cost)]
     lowest, trials = np.full(len(best), np.inf), dict(enumerate(best))
     for _ in range(MAX_STEPS):
         for problem, value, promise, step in _steps(table, objective, dict(trials), cost):

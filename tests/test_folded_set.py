@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kinfold.learning import newton
 from kinfold.learning.folded_set import FoldedSet
 from kinfold.learning.linear import Logistic
 from kinfold.learning.training_set import TrainingSet
@@ -46,3 +47,18 @@ def test_the_first_drawn_are_those_of_the_whole_fit(tables):
     for block in blocks:
         for name in ("age", "group_survival", "deck_code"):
             assert np.array_equal(block[name], drawn[drawn.fit == block.fit][name][:40], equal_nan=True)
+
+
+def test_omissions_reach_their_own_optimum_in_fewer_steps_from_the_full_model(tables, monkeypatch):
+    omissions, steps, tried = [(), ("group_survival",), ("deck",), ("group_survival", "deck")], newton._steps, []
+
+    def counted(table, objective, trials, cost):
+        tried.append(len(trials))
+        return steps(table, objective, trials, cost)
+
+    monkeypatch.setattr(newton, "_steps", counted)
+    (alone,) = Logistic(0.8).solve(tables[0], omissions[-1:])
+    from_zero = len(tried)
+    together = Logistic(0.8).solve(tables[0], omissions)
+    assert np.allclose(np.concatenate(together[-1]), np.concatenate(alone), atol=1e-8)
+    assert tried.count(len(omissions) * len(FITS)) == 2 < from_zero
