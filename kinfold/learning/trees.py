@@ -7,10 +7,9 @@ level sends its rows to node 2i of the next if their answer is no and to 2i + 1
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +27,11 @@ SUMS = ("size", "target", "weight")
 # A row's premise is a non-negative digest of the trees under which its task summed.
 HISTOGRAM = StructType([StructField(name, LongType(), False) for name in (*NODE, "question", *SUMS, "premise")])
 DISPUTED = -1
-# Features share a joint histogram as long as its cells have this many rows on average.
-ROWS_PER_CELL = 8
+# Features share a joint histogram as long as its cells have this many rows on average and fit the processor's cache.
+ROWS_PER_CELL = 48
+MAX_JOINT_CELLS = 4_096
+# A feature with more values than this is counted alone.
+MAX_BUNDLED_VALUES = 64
 
 Values = Column | np.ndarray
 
@@ -111,6 +113,15 @@ def _at_least(values: Values, floor: float) -> Values:
     return np.maximum(values, floor) if isinstance(values, np.ndarray) else F.greatest(values, F.lit(floor))
 
 
+class _Bundle(NamedTuple):
+    """``features`` that one pass counts: each row's code, and the ``answers`` of each code to their ``questions``."""
+
+    features: list[int]
+    codes: np.ndarray
+    questions: np.ndarray
+    answers: np.ndarray
+
+
 class Answers:
     """How the rows of a block answer the questions of their fit."""
 
@@ -124,7 +135,7 @@ class Answers:
         # The input that each question is about. Bin 0 and code 0 ask nothing, and count as one past the last.
         inputs = np.maximum(np.cumsum((self.features >= self.numeric) & (self.levels > 0)) - 1, 0)
         self.inputs = np.where(self.levels > 0, np.minimum(self.features, self.numeric) + inputs, encoder.width)
-        self.to, self.bundles = lru_cache(maxsize=256)(self._answers), lru_cache(self._bundles)
+        self.to = lru_cache(maxsize=256)(partial(_answers, self.values, self.features, self.levels, self.numeric))
 
     def nodes(self, tree: np.ndarray, level: int) -> np.ndarray:
         """The node of ``level`` that each row reaches."""
@@ -148,27 +159,36 @@ class Answers:
         return np.column_stack([inputs, np.zeros(len(inputs), dtype=bool)])[:, self.inputs]
 
     def sums(
-        self, groups: np.ndarray, count: int, weights: Sequence[np.ndarray | None], offered: np.ndarray
+        self,
+        groups: np.ndarray,
+        count: int,
+        weights: Sequence[np.ndarray | None],
+        offered: np.ndarray,
+        rows: np.ndarray | slice = slice(None),
     ) -> np.ndarray:
         """Each of ``weights`` summed over the rows that answer yes, shaped (weights, ``count`` groups, questions).
 
         Features without an ``offered`` question may be skipped. The totals come last, where ``ALWAYS`` finds them.
+        ``groups`` and ``weights`` have an entry for each of ``rows``.
         """
-        sums = np.zeros((len(weights), count, len(self.inputs) + 1))
+        sums = np.zeros((len(weights) * count, len(self.inputs) + 1))
         wanted = set(self.features[offered.any(axis=0)].tolist()) or {0}
-        for features, codes in self.bundles(count):
-            if wanted.isdisjoint(features):
-                continue
-            cells, size = (codes + groups).astype(np.intp), count * math.prod(self.counts[each] for each in features)
-            joint = np.array([np.bincount(cells, weight, size).reshape(-1, count).T for weight in weights], order="C")
-            for feature in features:
-                joint = joint.reshape(len(weights), count, self.counts[feature], -1)
-                own, joint = joint.sum(axis=3), joint.sum(axis=2)
-                if feature < self.numeric:
-                    own = own[..., ::-1].cumsum(axis=2)[..., ::-1]
-                sums[..., self.starts[feature] : self.starts[feature + 1]] = own
-            sums[..., ALWAYS] = joint[..., 0]
-        return sums
+
+        def by_code(codes: np.ndarray, size: int) -> np.ndarray:
+            cells = (groups.astype(np.min_scalar_type(count * size)) * size + codes[rows]).astype(np.intp)
+            return np.array([np.bincount(cells, weight, count * size) for weight in weights]).reshape(-1, size)
+
+        for features, codes, questions, answers in self._bundles:
+            if not wanted.isdisjoint(features):
+                sums[:, questions] = by_code(codes, len(answers)) @ answers
+                wanted.difference_update(features)
+        for feature in wanted:
+            own = by_code(self.values[feature], self.counts[feature])
+            sums[:, ALWAYS] = own.sum(axis=1)
+            if feature < self.numeric:
+                own = own[:, ::-1].cumsum(axis=1)[:, ::-1]
+            sums[:, self.starts[feature] : self.starts[feature + 1]] = own
+        return sums.reshape(len(weights), count, -1)
 
     def histogram(self, tree: int, sums: np.ndarray, offered: np.ndarray, premise: int = 0) -> np.ndarray:
         """The columns of ``HISTOGRAM`` for the questions that are ``offered`` to a node and that anyone affirms."""
@@ -179,25 +199,41 @@ class Answers:
         *keys, premises = np.full((3, len(nodes)), [[tree], [self.fit], [premise]])
         return np.vstack([*keys, nodes, questions, sums[:, nodes, questions].astype(np.int64), premises])
 
-    def _bundles(self, groups: int) -> list[tuple[list[int], np.ndarray]]:
-        """Features with so few joint values that one pass counts them all, and each row's first cell of ``groups``."""
-        bundles, cells = [], math.inf
-        for feature in np.argsort(self.counts).tolist():
-            if cells * self.counts[feature] * ROWS_PER_CELL > len(self.values[0]):
-                bundles, cells = [*bundles, []], groups
-            bundles[-1].insert(0, feature)
-            cells *= self.counts[feature]
-
-        def first_cells(features: list[int]) -> np.ndarray:
-            shape = [*[self.counts[each] for each in features], groups]
-            codes = np.ravel_multi_index([*[self.values[each] for each in features], 0], shape)
-            return codes.astype(np.min_scalar_type(math.prod(shape)))
-
-        return [(features, first_cells(features)) for features in bundles]
-
-    def _answers(self, question: int) -> np.ndarray:
-        values, level = self.values[self.features[question]], int(self.levels[question])
-        return values >= level if self.features[question] < self.numeric else values == level
+    @cached_property
+    def _bundles(self) -> list[_Bundle]:
+        """Narrow features, as many together as the combinations of values that really occur allow."""
+        most = min(len(self.values[0]) // ROWS_PER_CELL, MAX_JOINT_CELLS)
+        narrow = [each for each in np.argsort(self.counts).tolist() if self.counts[each] <= MAX_BUNDLED_VALUES]
+        bundles = []
+        while narrow:
+            codes, values, size = np.zeros(len(self.values[0]), dtype=np.uint16), {}, 1
+            while narrow:
+                count = self.counts[narrow[0]]
+                if values and size * count > most:
+                    occurs = np.bincount(codes, minlength=size) > 0
+                    if occurs.sum() * count > most:
+                        break
+                    codes, size = (occurs.cumsum() - 1).astype(np.uint16).take(codes), int(occurs.sum())
+                    values = {feature: each[occurs] for feature, each in values.items()}
+                values = {feature: each.repeat(count) for feature, each in values.items()}
+                values[narrow[0]] = np.tile(np.arange(count), size)
+                codes, size = codes * count + self.values[narrow.pop(0)].astype(np.uint16), size * count
+            questions = np.flatnonzero(np.isin(self.features, list(values)))
+            answers = [_answers(values, self.features, self.levels, self.numeric, each) for each in questions]
+            matrix = np.array([*answers, np.ones(size)]).T
+            bundles.append(_Bundle(list(values), codes, np.append(questions, ALWAYS), matrix))
+        return bundles
+
+
+def _answers(
+    values: Sequence[np.ndarray] | Mapping[int, np.ndarray],
+    features: np.ndarray,
+    levels: np.ndarray,
+    numeric: int,
+    question: int,
+) -> np.ndarray:
+    own, level = values[features[question]], int(levels[question])
+    return own >= level if features[question] < numeric else own == level
 
 
 def empty_trees(fits: int, trees: int, depth: int) -> tuple[np.ndarray, np.ndarray]:

@@ -25,3 +25,18 @@ def test_sums_are_exact_however_many_features_are_counted_together(rows, nodes,
     for question in [ALWAYS, *np.flatnonzero(offered)]:
         yes = np.ones(rows, dtype=bool) if question == ALWAYS else answers.to(question)
         assert np.array_equal(sums[..., question], [np.bincount(groups, yes * each, nodes) for each in (1, weights)])
+
+
+def related_answers(rows):
+    """Three features of 33 bins that rise and fall together."""
+    features, age = FeatureSet.of("age age_pclass fare"), np.random.default_rng(0).random(rows)
+    encoder = Encoder(features, np.zeros(3), np.ones(3), [np.linspace(0.1, 0.9, 32)] * 3, np.array([], dtype=int))
+    return Answers(Block(0, {"age": age, "age_pclass": age**2, "fare": 1 - age}, encoder))
+
+
+def test_related_features_are_counted_in_one_pass(monkeypatch):
+    answers, bincount, passes = related_answers(200_000), np.bincount, []
+    monkeypatch.setattr(np, "bincount", lambda cells, *rest: passes.append(len(cells)) or bincount(cells, *rest))
+    sums = answers.sums(np.arange(200_000) % 8, 8, [None], np.ones((1, 99), dtype=bool))
+    assert passes == [200_000]
+    assert sums[0].sum(axis=0).tolist() == [*[answers.to(question).sum() for question in range(99)], 200_000]
