@@ -40,3 +40,12 @@ def test_related_features_are_counted_in_one_pass(monkeypatch):
     sums = answers.sums(np.arange(200_000) % 8, 8, [None], np.ones((1, 99), dtype=bool))
     assert passes == [200_000]
     assert sums[0].sum(axis=0).tolist() == [*[answers.to(question).sum() for question in range(99)], 200_000]
+
+
+@pytest.mark.parametrize("tree", [[5, 40, 90], [30, ALWAYS, 31], [ALWAYS, ALWAYS, ALWAYS]])
+def test_the_larger_sibling_gets_its_exact_sums_from_its_parent(tree):
+    answers, offered = related_answers(10_000), np.ones((1, 99), dtype=bool)
+    weights = np.rint(np.random.default_rng(1).normal(0, 2**20, (3, 10_000)))
+    upper, lower = (answers.nodes(np.array(tree), level) for level in (1, 2))
+    found = answers.child_sums(lower, answers.sums(upper, 2, weights, offered), weights, offered)
+    assert np.array_equal(found, answers.sums(lower, 4, weights, offered))
