@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.learning.boosting import BoostedTrees, fit_boosted_trees
@@ -80,18 +80,13 @@ def logistic_probabilities(
     def scored() -> DataFrame:
         table = FoldedSet.store(rows, features, fits_of())
         models = dict(zip(omissions, learner.fit_without(table, list(omissions.values()))))
-        sums = table.score(models, len(fits_of()))
-        means = sums.groupBy("passenger_id").agg(*[_mean(name, F.lit(True)).alias(f"p_{name}") for name in models])
-        return rows.select("passenger_id", "split", "survived").join(means, "passenger_id")
+        probs = [f"p_{name}" for name in models]
+        return table.score(models, len(fits_of())).select("passenger_id", "split", "survived", *probs)
 
     _require_labels(rows)
     return condense(scored, "probabilities")
 
 
-def _mean(model: str, among: Column) -> Column:
-    return F.sum(F.when(among, F.col(f"p_{model}"))) / F.sum(F.when(among, F.col("fits")))
-
-
 def _require_labels(rows: DataFrame) -> None:
     if rows.where(F.col("survived").isNotNull()).isEmpty():
         raise ValueError("There are no labelled passengers to learn from.")
@@ -103,21 +98,18 @@ def _cross_validated(rows: DataFrame, study: Study) -> DataFrame:
     rows = materialize(rows.select("passenger_id", "survived", "folds", *study.features.names), "folded")
     has_trees = any(isinstance(learner, Trees) for learner in study.learners.values())
     table = FoldedSet.store(rows, study.features, study.fits, has_trees)
-    sums = table.score(_fit_models(table, study), study.fits_per_seed)
+    scored = table.score(_fit_models(table, study), study.fits_per_seed)
 
-    is_labelled, is_refit = F.col("survived").isNotNull(), F.col("is_refit")
-    means = []
+    is_labelled, probs = F.col("survived").isNotNull(), []
     for model in study.models:
-        held_out, refitted = _mean(model, ~is_refit), _mean(model, is_refit)
-        means.append((F.coalesce(held_out, refitted) if study.refit else held_out).alias(f"p_{model}"))
-        means += [refitted.alias(f"refitted_{model}")] * study.refit
-    averaged = sums.groupBy("passenger_id", "seed_no").agg(*means)
+        held_out, refitted = f"p_{model}", f"refitted_{model}"
+        probs += [F.coalesce(held_out, refitted).alias(held_out), refitted] if study.refit else [held_out]
     by_seed = {
         "split": F.when(is_labelled, "train").otherwise("test"),
         "folds": F.when(is_labelled, F.slice("folds", F.col("seed_no") * study.repeats + 1, study.repeats)),
         "seed": F.lit(list(study.seeds))[F.col("seed_no")].cast("bigint"),
     }
-    return rows.drop(*study.features.names).join(averaged, "passenger_id").withColumns(by_seed).drop("seed_no")
+    return scored.withColumns(by_seed).select("passenger_id", "survived", "folds", *probs, "split", "seed")
 
 
 def _fit_models(table: FoldedSet, study: Study) -> dict[str, Model]:

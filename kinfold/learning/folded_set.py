@@ -32,6 +32,8 @@ from kinfold.sources.workspace import materialize
 UNKNOWN = -2
 # The moments of more columns make an aggregate too wide to be compiled, and several times slower.
 COLUMNS_PER_SCAN = 6
+# No model sees these columns. They travel with the passengers, so that their scores need no join.
+CARRIED = ("passenger_id", "split")
 
 
 class _Reading(NamedTuple):
@@ -72,7 +74,7 @@ class FoldedSet(TrainingSet):
 
         placing = {"survived": F.col("survived")} | {f"fold_{fit.repeat}": F.col("folds")[fit.repeat] for fit in fits}
         encoded = categories.encode(rows.withColumn("fit", F.lit(len(fits)))).select(
-            "passenger_id",
+            *[name for name in CARRIED if name in rows.columns],
             *[F.coalesce(column, F.lit(UNKNOWN)).cast("int").alias(name) for name, column in placing.items()],
             *codes,
             *numbers,
@@ -90,7 +92,7 @@ class FoldedSet(TrainingSet):
         draws = sorted(set(own_draws))
         folds = F.posexplode(F.array(*[f"fold_{repeat}" for repeat, _ in draws])).alias("draw", "fold")
         turn = F.xxhash64("lot", F.lit([seed for _, seed in draws])[F.col("draw")])
-        drawn = self.rows.where(F.col("survived") != UNKNOWN).select("*", folds).withColumn("turn", turn)
+        drawn = self._blocks()[0].select("*", folds).withColumn("turn", turn)
         # A fit's first are among the first of its folds. Each task forwards only its own first few to this window.
         rank = F.row_number().over(Window.partitionBy("draw", "fold").orderBy("turn"))
         firsts = drawn.withColumn("rank", rank).where(F.col("rank") <= count).toArrow().sort_by("turn")
@@ -102,17 +104,24 @@ class FoldedSet(TrainingSet):
                     yield block.take(np.repeat(np.arange(len(block)), block.members))
 
     def score(self, models: Mapping[str, Model], fits_per_seed: int) -> DataFrame:
-        """Per passenger, ``seed_no`` and ``is_refit``: how many ``fits`` score them, and their summed ``p_<model>``.
+        """Per passenger and ``seed_no``: the ``CARRIED`` columns, ``survived``, all ``folds`` and the probabilities.
 
-        A fit on all passengers scores everyone. Any other scores those whom it holds out and, unless there is a fit on
-        all, the unlabelled.
+        ``refitted_<model>`` is from the fit on all passengers, if there is one. ``p_<model>`` is the mean of the other
+        fits, which score those whom they hold out and, unless there is a fit on all, the unlabelled.
         """
-        keys = "passenger_id bigint, seed_no int, is_refit boolean, fits int"
-        scores = partial(_scores, models, fits_per_seed, self.readings, self.shared_encoders)
-        return self.rows.drop("lot").mapInArrow(scores, ", ".join([keys, *[f"p_{name} double" for name in models]]))
+        folds = [f"fold_{repeat}" for repeat in sorted({reading.fit.repeat for reading in self.readings.value})]
+        carried = [name for name in CARRIED if name in self.rows.columns]
+        kinds = sorted({_kind(reading.fit) for reading in self.readings.value})
+        probs = [f"{kind}_{model}" for kind in kinds for model in models]
+        kept = self.rows.select(*carried, "survived", *folds)
+        schema = ", ".join([*map(" ".join, kept.dtypes), "seed_no int", *[f"{name} double" for name in probs]])
+        scores = partial(_scores, models, kinds, kept.columns, fits_per_seed, self.readings, self.shared_encoders)
+        scored = self.rows.drop("lot").dropna(subset="passenger_id").mapInArrow(scores, schema)
+        survived, *known = (F.nullif(F.col(name), F.lit(UNKNOWN)) for name in ("survived", *folds))
+        return scored.select(*carried, survived.alias("survived"), F.array(*known).alias("folds"), "seed_no", *probs)
 
     def _blocks(self) -> tuple[DataFrame, BlockReader]:
-        labelled = self.rows.where(F.col("survived") != UNKNOWN).drop("passenger_id")
+        labelled = self.rows.where(F.col("survived") != UNKNOWN).drop(*CARRIED)
         return labelled, partial(_fitted_blocks, self.readings, self.shared_encoders)
 
 
@@ -120,8 +129,8 @@ class _Task:
     """A task's passengers, in runs of those with equal inputs and outcome."""
 
     def __init__(self, readings: Sequence[_Reading], encoders: Sequence[Encoder], rows: pa.Table):
-        self.readings, self.encoders = readings, encoders
-        self.columns = {name: rows[name].to_numpy() for name in rows.column_names}
+        self.readings, self.encoders, self.rows = readings, encoders, rows
+        self.columns = {name: rows[name].to_numpy() for name in rows.column_names if name not in CARRIED}
         self.is_labelled = self.columns["survived"] != UNKNOWN
         shared = {"survived", *readings[0].codes, *[name for own in readings for name in own.columns.values()]}
         self.starts = run_starts([self.columns[name] for name in shared], len(rows))
@@ -164,29 +173,36 @@ def _fitted_blocks(readings: Broadcast, encoders: Broadcast, batches: Iterator[p
         yield from filter(len, (task.block(fit, task.is_fitted(fit)) for fit in range(len(task.readings))))
 
 
+def _kind(fit: Fit) -> str:
+    return "refitted" if fit == FIT_ON_ALL else "p"
+
+
 def _scores(
     models: Mapping[str, Model],
+    kinds: Sequence[str],
+    kept: Sequence[str],
     fits_per_seed: int,
     readings: Broadcast,
     encoders: Broadcast,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    def panel(fit: int) -> tuple[np.int32, bool]:
-        return np.int32(fit // fits_per_seed), readings.value[fit].fit == FIT_ON_ALL
-
     for task in _Task.of(readings, encoders, batches):
-        ids = task.columns["passenger_id"]
-        for (seed_no, is_refit), fits in groupby(range(len(task.readings)), panel):
-            counts, sums = np.zeros(len(ids), dtype=np.int32), {f"p_{name}": np.zeros(len(ids)) for name in models}
+        size = len(task.rows)
+        for seed_no, fits in groupby(range(len(task.readings)), lambda fit: fit // fits_per_seed):
+            counts = {kind: np.zeros(size, dtype=np.int32) for kind in kinds}
+            sums = {kind: np.zeros((len(models), size)) for kind in kinds}
             for fit in fits:
-                is_scored = task.is_scored(fit)
-                counts += is_scored
+                is_scored, kind = task.is_scored(fit), _kind(task.readings[fit].fit)
+                counts[kind] += is_scored
                 if block := task.block(fit, is_scored):
                     scored, rows = np.flatnonzero(is_scored), np.repeat(np.arange(len(block)), block.members)
-                    for total, model in zip(sums.values(), models.values()):
+                    for total, model in zip(sums[kind], models.values()):
                         total[scored] += model(block)[rows]
-            keys = {"passenger_id": ids, "seed_no": np.full(len(ids), seed_no), "is_refit": np.full(len(ids), is_refit)}
-            yield pa.record_batch({**keys, "fits": counts, **sums}).filter(counts > 0)
+            columns = {name: task.rows[name] for name in kept} | {"seed_no": np.full(size, seed_no, dtype=np.int32)}
+            for kind, count in counts.items():
+                means = sums[kind] / np.maximum(count, 1)
+                columns |= {f"{kind}_{name}": pa.array(mean, mask=count == 0) for name, mean in zip(models, means)}
+            yield from pa.table(columns).filter(sum(counts.values()) > 0).to_batches()
 
 
 def _with_plain_numbers(rows: DataFrame, features: FeatureSet, fits: int) -> tuple[DataFrame, list[list[str]]]:

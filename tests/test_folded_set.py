@@ -62,3 +62,14 @@ def test_omissions_reach_their_own_optimum_in_fewer_steps_from_the_full_model(ta
     together = Logistic(0.8).solve(tables[0], omissions)
     assert np.allclose(np.concatenate(together[-1]), np.concatenate(alone), atol=1e-8)
     assert tried.count(len(omissions) * len(FITS)) == 2 < from_zero
+
+
+def test_scores_come_averaged_and_labelled_without_a_shuffle(tables):
+    scored = tables[0].score({"fit": lambda block: np.full(len(block), float(block.fit))}, len(FITS))
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    rows = scored.collect()
+    assert sorted(row.passenger_id for row in rows) == list(range(900))
+    for row in rows:
+        assert (row.survived is None) == (row.passenger_id >= 800)
+        own = [number for number, fit in enumerate(FITS) if row.survived is None or row.folds[fit.repeat] == fit.fold]
+        assert row.p_fit == np.mean(own)
