@@ -7,9 +7,11 @@ from kinfold.learning.blocks import Block
 from kinfold.learning.boosting import BoostedTrees
 from kinfold.learning.cross_validation import Study, cross_validate
 from kinfold.learning.encoding import Encoder
+from kinfold.learning.folded_set import FoldedSet
 from kinfold.learning.forest import bootstrap_copies
 from kinfold.learning.training_set import TrainingSet
 from kinfold.operators.features import FeatureSet
+from kinfold.operators.folds import FIT_ON_ALL
 from tests.helpers import frame
 
 
@@ -51,3 +53,22 @@ def test_a_cell_draws_each_of_its_members_as_if_they_stood_alone():
     assert np.array_equal(pooled.drawn(0.8, 1, 2), np.bincount(cell, alone.draw(1, 2) <= 0.8))
     copies = bootstrap_copies((alone.draw(3) * 2.0**64).astype(np.uint64))
     assert np.array_equal(pooled.tally(bootstrap_copies, 3), np.bincount(cell, copies))
+
+
+def pooled_ages(spark):
+    rows = spark.range(6_000).selectExpr(
+        "id AS passenger_id", "pmod(hash(id), 20) AS age", "CAST(pmod(hash(id, 1), 25) < age AS INT) AS survived"
+    )
+    return FoldedSet.store(rows.withColumn("folds", F.lit([0])), FeatureSet.of("age"), [FIT_ON_ALL], True).pooled()
+
+
+def test_columns_held_as_bytes_reach_tasks_unchanged(spark):
+    def totals(block):
+        return [{"drawn": [int(block.drawn(0.5, 1) @ block["age_bin"].astype(int))], "all": block.members.sum()}]
+
+    table = pooled_ages(spark)
+    saved = table.derived(lambda block: {"half": block.members / 2}, ["half"], [*table.cell_columns, "lot"])
+    assert {kind for _, kind in saved.rows.dtypes[1:]} == {"binary"}
+    found, expected = (each.summarize(totals, "drawn bigint, all bigint").collect() for each in (saved, table))
+    assert found == expected
+    assert saved.summarize(lambda block: [{"half": [block["half"].sum()]}], "half double").first().half == 3_000
