@@ -23,6 +23,8 @@ from kinfold.learning.trees import (
 )
 
 TREES_PER_BATCH = 50
+# A counted sample takes a byte or two per cell.
+SAMPLES_PER_CACHE = 100
 # How often a passenger is in a bootstrap sample, by evenly spaced quantiles of the Poisson distribution with mean 1.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
 BOOTSTRAP_BITS = 12
@@ -43,39 +45,61 @@ class Forest:
     random_cuts: bool = False
 
     def fit(self, table: TrainingSet, seeds: Sequence[int]) -> Model:
-        """Grow the trees of each fit of the pooled ``table`` from its entry in ``seeds``."""
-        rows = table.without_lots() if self.random_cuts else table
-        choose = SplitChooser([LeafRule(min_size=self.min_leaf)])
+        """Grow the trees of each fit of the pooled ``table`` from its entry in ``seeds``.
+
+        Where cells are far fewer than passengers, each sample is counted once for all levels of its tree.
+        """
         questions, rates = empty_trees(len(seeds), self.trees, self.depth)
+        if table.is_compact and not self.random_cuts:
+            for first in range(0, self.trees, SAMPLES_PER_CACHE):
+                trees = range(self.trees)[first : first + SAMPLES_PER_CACHE]
+                names = [f"copies_{tree}" for tree in trees]
+                with table.derived(partial(self._samples, seeds, trees), names, table.cell_columns) as counted:
+                    self._grow(counted, seeds, trees, questions, rates)
+        else:
+            self._grow(table.without_lots() if self.random_cuts else table, seeds, range(self.trees), questions, rates)
+        return partial(_probabilities, questions, rates)
+
+    def _grow(
+        self, table: TrainingSet, seeds: Sequence[int], trees: range, questions: np.ndarray, rates: np.ndarray
+    ) -> None:
+        choose = SplitChooser([LeafRule(min_size=self.min_leaf)])
         for level in range(self.depth):
-            counts = partial(self._histograms, seeds, questions[..., : 2**level - 1], level)
-            tree, fit, node, question, no, yes, _ = choose(rows.summarize(counts, HISTOGRAM))
+            counts = partial(self._histograms, seeds, trees, questions[..., : 2**level - 1], level)
+            tree, fit, node, question, no, yes, _ = choose(table.summarize(counts, HISTOGRAM))
             questions[fit, tree, 2**level - 1 + node] = question
         rates[fit, tree, 2 * node], rates[fit, tree, 2 * node + 1] = no, yes
-        return partial(_probabilities, questions, rates)
 
     def _histograms(
-        self, seeds: Sequence[int], questions: np.ndarray, level: int, block: Block
+        self, seeds: Sequence[int], trees: range, questions: np.ndarray, level: int, block: Block
     ) -> Iterator[Mapping[str, np.ndarray]]:
-        answers, survived = Answers(block), block["survived"]
+        answers, survived = Answers(block), block["survived"].astype(np.min_scalar_type(2 ** (level + 1)))
 
         def histogram(tree: int) -> np.ndarray:
-            seed = (model_seed(self), seeds[block.fit], block.fit, tree)
+            seed = self._seed(seeds, block.fit, tree)
             random, width = np.random.default_rng([*seed, level + 1]), block.encoder.width
             offered = answers.about(random_inputs(random, 2**level, width, math.isqrt(width)))
             if self.random_cuts:
                 drawn = random.integers(1, np.maximum(answers.counts, 2), size=(2**level, len(answers.counts)))
                 offered &= (answers.features >= answers.numeric) | (drawn[:, answers.features] == answers.levels)
-            groups = 2 * answers.nodes(questions[block.fit, tree], level).astype(np.int32) + survived
-            (counts,) = answers.sums(groups, 2 ** (level + 1), [self._copies(block, seed)], offered)
+            groups = 2 * answers.nodes(questions[block.fit, tree], level).astype(survived.dtype) + survived
+            counted = f"copies_{tree}"
+            copies = block[counted] if counted in block.columns else self._copies(block, seed)
+            (counts,) = answers.sums(groups, 2 ** (level + 1), [copies.astype(float)], offered)
             size, survivors = counts[::2] + counts[1::2], counts[1::2]
             return answers.histogram(tree, np.array([size, survivors, size]), offered)
 
-        for first in range(0, self.trees, TREES_PER_BATCH):
-            yield histogram_rows([histogram(tree) for tree in range(self.trees)[first : first + TREES_PER_BATCH]])
+        for first in range(0, len(trees), TREES_PER_BATCH):
+            yield histogram_rows([histogram(tree) for tree in trees[first : first + TREES_PER_BATCH]])
+
+    def _seed(self, seeds: Sequence[int], fit: int, tree: int) -> tuple[int, ...]:
+        return model_seed(self), seeds[fit], fit, tree
+
+    def _samples(self, seeds: Sequence[int], trees: range, block: Block) -> dict[str, np.ndarray]:
+        return {f"copies_{tree}": self._copies(block, self._seed(seeds, block.fit, tree)) for tree in trees}
 
     def _copies(self, block: Block, seed: Sequence[int]) -> np.ndarray:
-        return (block.members if self.random_cuts else block.tally(bootstrap_copies, *seed)).astype(float)
+        return block.members if self.random_cuts else block.tally(bootstrap_copies, *seed)
 
 
 def bootstrap_copies(bits: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from kinfold.learning.boosting import BoostedTrees
 from kinfold.learning.cross_validation import Study, cross_validate
 from kinfold.learning.encoding import Encoder
 from kinfold.learning.folded_set import FoldedSet
-from kinfold.learning.forest import bootstrap_copies
+from kinfold.learning.forest import Forest, bootstrap_copies
 from kinfold.learning.training_set import TrainingSet
 from kinfold.operators.features import FeatureSet
 from kinfold.operators.folds import FIT_ON_ALL
@@ -72,3 +72,18 @@ def test_columns_held_as_bytes_reach_tasks_unchanged(spark):
     found, expected = (each.summarize(totals, "drawn bigint, all bigint").collect() for each in (saved, table))
     assert found == expected
     assert saved.summarize(lambda block: [{"half": [block["half"].sum()]}], "half double").first().half == 3_000
+
+
+def test_a_large_fit_draws_each_sample_once_and_grows_the_same_forest(spark, monkeypatch):
+    forest, summarize, queries = Forest(trees=5, depth=3, min_leaf=2), TrainingSet.summarize, []
+    expected = forest.fit(pooled_ages(spark), [1]).args
+
+    def counted(table, *arguments):
+        queries.append(table.rows.columns)
+        return summarize(table, *arguments)
+
+    monkeypatch.setattr("kinfold.learning.training_set.MAX_ROWS_PER_TASK", 150)
+    monkeypatch.setattr("kinfold.learning.forest.SAMPLES_PER_CACHE", 3)
+    monkeypatch.setattr(TrainingSet, "summarize", counted)
+    assert all(map(np.array_equal, forest.fit(pooled_ages(spark), [1]).args, expected))
+    assert len(queries) == 6 and not any("lot" in columns for columns in queries)
