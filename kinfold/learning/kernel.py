@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 
@@ -14,8 +13,9 @@ from kinfold.learning.linear import log_loss, sigmoid
 from kinfold.learning.newton import Sums, dense_sums, minimise
 from kinfold.learning.training_set import Model
 
-# Kernels are evaluated for this many rows at a time.
-PART_ROWS = 1_024
+# Inputs are built for a part at a time. The kernels of a tile stay in the processor's cache.
+PART_ROWS = 16_384
+TILE_ROWS = 512
 TOLERANCE = 1e-4
 
 
@@ -46,7 +46,8 @@ class KernelMachine:
             kernel = kernels.value.get(block.fit)
             return kernel.margins(block, weights[block.fit]) if kernel else np.zeros(len(block))
 
-        (curves,) = minimise(table, partial(_calibration_sums, margins), [2] * len(seeds), 1.0, TOLERANCE)
+        with table.derived(lambda block: {"margin": margins(block)}, ["margin"], ["survived", "members"]) as scored:
+            (curves,) = minimise(scored, _calibration_sums, [2] * len(seeds), 1.0, TOLERANCE)
         return lambda block: sigmoid(curves[block.fit][0] + curves[block.fit][1] * margins(block))
 
     def _kernels(self, table: FoldedSet, seeds: Sequence[int]) -> dict[int, _Kernel]:
@@ -74,10 +75,22 @@ class _Kernel:
         """exp(-gamma * |row - landmark|**2), shaped (landmarks, rows)."""
         return np.exp((2 * self.gamma * self.centres.T) @ self._inputs(block))
 
+    def tiles(self, block: Block) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some rows at a time, with a row of ones above their :meth:`values`. Each tile overwrites the one before."""
+        centres = np.pad(2 * self.gamma * self.centres.T, ((1, 0), (0, 0)))
+        room, done = np.empty(len(centres) * TILE_ROWS), 0
+        for inputs in map(self._inputs, block.parts(PART_ROWS)):
+            for first in range(0, inputs.shape[1], TILE_ROWS):
+                count = min(TILE_ROWS, inputs.shape[1] - first)
+                tile = room[: len(centres) * count].reshape(-1, count)
+                np.exp(np.matmul(centres, inputs[:, first : first + count], out=tile), out=tile)
+                yield slice(done, done + count), tile
+                done += count
+
     def margins(self, block: Block, weights: np.ndarray) -> np.ndarray:
         """The decision function with the intercept and coefficients ``weights``."""
-        per_landmark = weights[1:] @ self.basis
-        return weights[0] + np.concatenate([per_landmark @ self.values(part) for part in block.parts(PART_ROWS)])
+        per_regressor = np.append(weights[0], weights[1:] @ self.basis)
+        return np.concatenate([per_regressor @ tile for _, tile in self.tiles(block)])
 
     def _inputs(self, block: Block) -> np.ndarray:
         """The numbers, the indicators that any landmark has, the squared norm of all inputs, and 1."""
@@ -100,18 +113,17 @@ def _hinge_sums(kernel: _Kernel, block: Block, weights: np.ndarray) -> Sums:
     change = np.pad(kernel.basis, (1, 0))
     change[0, 0] = 1
     loss = gradient = curvature = 0.0
-    per_regressor = weights @ change
-    for part in block.parts(PART_ROWS):
-        regressors, signs = np.vstack([np.ones(len(part)), kernel.values(part)]), 2.0 * part["survived"] - 1
-        shortfall = np.maximum(1 - signs * (per_regressor @ regressors), 0)
-        loss += part.members @ shortfall**2
-        gradient -= 2 * (regressors @ (part.members * signs * shortfall))
-        regressors *= np.sqrt(part.members * (shortfall > 0))
+    per_regressor, signs = weights @ change, 2.0 * block["survived"] - 1
+    for rows, regressors in kernel.tiles(block):
+        members, shortfall = block.members[rows], np.maximum(1 - signs[rows] * (per_regressor @ regressors), 0)
+        loss += members @ shortfall**2
+        gradient -= 2 * (regressors @ (members * signs[rows] * shortfall))
+        regressors *= np.sqrt(members * (shortfall > 0))
         curvature += 2 * (regressors @ regressors.T)
     upper = np.triu_indices(len(weights))
     return Sums(loss, change @ gradient, *upper, (change @ curvature @ change.T)[upper])
 
 
-def _calibration_sums(margins: Callable[[Block], np.ndarray], block: Block, _: int, curve: np.ndarray) -> Sums:
-    regressors = np.vstack([np.ones(len(block)), margins(block)])
+def _calibration_sums(block: Block, _: int, curve: np.ndarray) -> Sums:
+    regressors = np.vstack([np.ones(len(block)), block["margin"]])
     return dense_sums(regressors, *log_loss(curve @ regressors, block))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kinfold.learning import newton
 from kinfold.learning.folded_set import FoldedSet
+from kinfold.learning.kernel import KernelMachine
 from kinfold.learning.linear import Logistic
 from kinfold.learning.training_set import TrainingSet
 from kinfold.operators.features import FeatureSet
@@ -73,3 +74,16 @@ def test_scores_come_averaged_and_labelled_without_a_shuffle(tables):
         assert (row.survived is None) == (row.passenger_id >= 800)
         own = [number for number, fit in enumerate(FITS) if row.survived is None or row.folds[fit.repeat] == fit.fold]
         assert row.p_fit == np.mean(own)
+
+
+def test_calibration_reads_stored_margins_and_evaluates_no_kernel(tables, monkeypatch):
+    steps, read = newton._steps, set()
+
+    def noted(table, objective, trials, cost):
+        if all(len(weights) == 2 for weights in trials.values()):
+            read.update(table.rows.columns)
+        return steps(table, objective, trials, cost)
+
+    monkeypatch.setattr(newton, "_steps", noted)
+    KernelMachine(landmarks=16).fit(tables[0], [7] * len(FITS))
+    assert read == {"fit", "survived", "members", "margin"}
