@@ -223,7 +223,8 @@ class Answers:
             while narrow:
                 count = self.counts[narrow[0]]
                 if values and size * count > most:
-                    occurs = np.bincount(codes, minlength=size) > 0
+                    occurs = np.zeros(size, dtype=bool)
+                    occurs[codes] = True
                     if occurs.sum() * count > most:
                         break
                     codes, size = (occurs.cumsum() - 1).astype(np.uint16).take(codes), int(occurs.sum())
