@@ -1,5 +1,7 @@
 """A task's histograms against adding up the rows that answer yes, one question at a time."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -49,3 +51,22 @@ def test_the_larger_sibling_gets_its_exact_sums_from_its_parent(tree):
     upper, lower = (answers.nodes(np.array(tree), level) for level in (1, 2))
     found = answers.child_sums(lower, answers.sums(upper, 2, weights, offered), weights, offered)
     assert np.array_equal(found, answers.sums(lower, 4, weights, offered))
+
+
+@pytest.mark.parametrize("rows", [1, 64, 1_001])
+@pytest.mark.parametrize("depth", [0, 3, 9])
+def test_every_row_reaches_the_node_that_its_answers_lead_to(rows, depth):
+    answers, tree = related_answers(rows), np.random.default_rng(depth).integers(ALWAYS, 99, 2**depth - 1)
+    said_yes, expected = np.array([*map(answers.to, range(99)), np.ones(rows, dtype=bool)]), np.zeros(rows, dtype=int)
+    for level in range(depth):
+        expected = 2 * expected + said_yes[tree[2**level - 1 + expected], np.arange(rows)]
+    assert np.array_equal(answers.nodes(tree, depth), expected)
+
+
+def test_scoring_keeps_one_bit_per_row_and_question():
+    answers = related_answers(80_000)
+    tracemalloc.start()
+    answers.summed_leaves(np.arange(99).reshape(33, 3), np.ones((33, 4)))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1.2 * 99 * 80_000 / 8
