@@ -39,3 +39,16 @@ def test_sizes_targets_and_weights_share_a_pass_and_stay_exact(
     assert len(said_yes) == 33
     for name, each in zip(SUMS, [1, *units]):
         assert np.array_equal(rows[name], said_yes @ (block.members * each))
+
+
+@pytest.mark.parametrize(("levels", "needed"), [(1, 0), (3, 0), (4, 1)])
+def test_a_tree_is_applied_only_if_a_later_level_of_the_query_needs_it(levels, needed, monkeypatch):
+    summed_leaves, applied = Answers.summed_leaves, []
+
+    def noted(answers, trees, leaves):
+        applied.extend(trees)
+        return summed_leaves(answers, trees, leaves)
+
+    monkeypatch.setattr(Answers, "summed_leaves", noted)
+    assert set(first_levels(cells(1, [0, 1, 1], 0.0), levels)["tree"]) == set(range(levels))
+    assert len(applied) == needed
