@@ -87,3 +87,19 @@ def test_calibration_reads_stored_margins_and_evaluates_no_kernel(tables, monkey
     monkeypatch.setattr(newton, "_steps", noted)
     KernelMachine(landmarks=16).fit(tables[0], [7] * len(FITS))
     assert read == {"fit", "survived", "members", "margin"}
+
+
+@pytest.mark.parametrize(("spare", "searches"), [(16, range(1, 2)), (1.5, range(2, 10))])
+def test_the_first_drawn_are_found_without_ranking_everyone(tables, spare, searches, monkeypatch):
+    (folded, copied), first_among, shares = tables, FoldedSet._first_among, []
+
+    def noted(table, share, *arguments):
+        shares.append(share)
+        return first_among(table, share, *arguments)
+
+    monkeypatch.setattr(FoldedSet, "_first_among", noted)
+    monkeypatch.setattr("kinfold.learning.folded_set.SPARE_DRAWS", spare)
+    found = np.concatenate([block["age"] for block in folded.first_drawn([7] * len(FITS), 10)])
+    drawn = copied.passengers().orderBy("fit", F.xxhash64("lot", F.lit(7))).toPandas()
+    assert np.array_equal(found, drawn.groupby("fit").head(10).age, equal_nan=True)
+    assert len(shares) in searches and max(shares) <= 0.2
