@@ -70,3 +70,11 @@ def test_scoring_keeps_one_bit_per_row_and_question():
     kept, _ = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert kept < 1.2 * 99 * 80_000 / 8
+
+
+def test_whole_copies_are_added_up_without_being_widened(monkeypatch):
+    answers, offered, groups = related_answers(10_000), np.ones((1, 99), dtype=bool), np.arange(10_000) % 4
+    copies = np.random.default_rng(1).integers(100_000, size=10_000, dtype=np.uint32)
+    expected = answers.sums(groups, 4, [copies.astype(float)], offered)
+    monkeypatch.delattr(np, "bincount")
+    assert np.array_equal(answers.sums(groups, 4, [copies], offered), expected)
