@@ -87,3 +87,18 @@ def test_a_large_fit_draws_each_sample_once_and_grows_the_same_forest(spark, mon
     monkeypatch.setattr(TrainingSet, "summarize", counted)
     assert all(map(np.array_equal, forest.fit(pooled_ages(spark), [1]).args, expected))
     assert len(queries) == 6 and not any("lot" in columns for columns in queries)
+
+
+def test_lots_are_sent_only_while_a_growing_model_draws_passengers(spark, monkeypatch):
+    models, table = [BoostedTrees(1, row_share=0.7), BoostedTrees(2)], pooled_ages(spark)
+    expected, summarize, has_lots = fit_boosted_trees(table, [1], models), TrainingSet.summarize, []
+
+    def noted(table, *arguments):
+        has_lots.append("lot" in table.rows.columns)
+        return summarize(table, *arguments)
+
+    monkeypatch.setattr("kinfold.learning.boosting.LEVELS_PER_CACHE", 3)
+    monkeypatch.setattr(TrainingSet, "summarize", noted)
+    for found, wanted in zip(fit_boosted_trees(table, [1], models), expected, strict=True):
+        assert np.array_equal(found.args[1].leaves, wanted.args[1].leaves)
+    assert has_lots == [True, False]
