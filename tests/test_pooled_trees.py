@@ -9,7 +9,7 @@ from kinfold.learning.cross_validation import Study, cross_validate
 from kinfold.learning.encoding import Encoder
 from kinfold.learning.folded_set import FoldedSet
 from kinfold.learning.forest import Forest, bootstrap_copies
-from kinfold.learning.training_set import TrainingSet
+from kinfold.learning.training_set import LOTS_PER_ROW, TrainingSet
 from kinfold.operators.features import FeatureSet
 from kinfold.operators.folds import FIT_ON_ALL
 from tests.helpers import frame
@@ -102,3 +102,11 @@ def test_lots_are_sent_only_while_a_growing_model_draws_passengers(spark, monkey
     for found, wanted in zip(fit_boosted_trees(table, [1], models), expected, strict=True):
         assert np.array_equal(found.args[1].leaves, wanted.args[1].leaves)
     assert has_lots == [True, False]
+
+
+def test_fits_that_span_tasks_give_every_core_equally_many(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("kinfold.learning.training_set.MAX_ROWS_PER_TASK", 6_000 / LOTS_PER_ROW / (cores + 0.5))
+    table = pooled_ages(spark)
+    assert table.rows.rdd.getNumPartitions() == 2 * cores
+    assert table.passengers("members").agg(F.sum("members")).first()[0] == 6_000
