@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from kinfold.learning.blocks import Block
-from kinfold.learning.boosting import BoostedTrees
+from kinfold.learning.boosting import BoostedTrees, fit_boosted_trees
 from kinfold.learning.cross_validation import Study, cross_validate
 from kinfold.learning.encoding import Encoder
 from kinfold.learning.folded_set import FoldedSet
@@ -110,3 +110,17 @@ def test_fits_that_span_tasks_give_every_core_equally_many(spark, monkeypatch):
     table = pooled_ages(spark)
     assert table.rows.rdd.getNumPartitions() == 2 * cores
     assert table.passengers("members").agg(F.sum("members")).first()[0] == 6_000
+
+
+def test_boosting_counts_the_outcomes_without_unpacking_any_feature(spark, monkeypatch):
+    table, passengers, unpacked = pooled_ages(spark), TrainingSet.passengers, []
+    counts = dict(table.without_lots().passengers().groupBy("survived").sum("members").collect())
+
+    def noted(*arguments):
+        unpacked.extend(passengers(*arguments).columns)
+        return passengers(*arguments)
+
+    monkeypatch.setattr(TrainingSet, "passengers", noted)
+    (model,) = fit_boosted_trees(table, [1], [BoostedTrees(1)])
+    assert np.allclose(model.args[0], np.log((counts[1] + 0.5) / (counts[0] + 0.5)))
+    assert unpacked == ["fit", "survived", "members"]
