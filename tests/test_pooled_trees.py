@@ -1,5 +1,7 @@
 """Trees learn from cells, so their work follows the distinct inputs while every passenger still counts."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -124,3 +126,17 @@ def test_boosting_counts_the_outcomes_without_unpacking_any_feature(spark, monke
     (model,) = fit_boosted_trees(table, [1], [BoostedTrees(1)])
     assert np.allclose(model.args[0], np.log((counts[1] + 0.5) / (counts[0] + 0.5)))
     assert unpacked == ["fit", "survived", "members"]
+
+
+def test_crowded_cells_draw_each_sample_once_even_if_one_task_holds_them(spark, monkeypatch):
+    forest, table, summarize, queries = Forest(5, 3, 2), pooled_ages(spark), TrainingSet.summarize, []
+    assert not table.is_compact
+    expected = forest.fit(replace(table, cell_size=1), [1]).args
+
+    def counted(table, *arguments):
+        queries.append(table.rows.columns)
+        return summarize(table, *arguments)
+
+    monkeypatch.setattr(TrainingSet, "summarize", counted)
+    assert all(map(np.array_equal, forest.fit(table, [1]).args, expected))
+    assert len(queries) == 3 and not any("lot" in columns for columns in queries)
