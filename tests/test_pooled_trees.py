@@ -140,3 +140,15 @@ def test_crowded_cells_draw_each_sample_once_even_if_one_task_holds_them(spark,
     monkeypatch.setattr(TrainingSet, "summarize", counted)
     assert all(map(np.array_equal, forest.fit(table, [1]).args, expected))
     assert len(queries) == 3 and not any("lot" in columns for columns in queries)
+
+
+def test_cells_are_sized_without_being_built_an_extra_time(spark, monkeypatch):
+    mapped, pooled = TrainingSet._mapped, spark.sparkContext.accumulator(0)
+
+    def counted(table, function, types):
+        return mapped(table, lambda block: pooled.add(int(block.members.sum())) or function(block), types)
+
+    monkeypatch.setattr(FoldedSet, "_mapped", counted)
+    table = pooled_ages(spark)
+    assert pooled.value == 6_000
+    assert table.cell_size == 6_000 / table.passengers("members").count()
