@@ -89,6 +89,17 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def packed_rows(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A binary column whose rows take the bytes of ``counts`` of ``values`` in turn."""
+    return binary_array(values.ravel(), values.itemsize * offsets_of(counts))
+
+
+def unpacked_rows(column: pa.Array | pa.ChunkedArray, dtype: type, width: int) -> np.ndarray:
+    """The reverse of :func:`packed_rows`, for rows of ``width`` values. Empty rows are left out."""
+    data, _ = bytes_of(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
+    return data.view(dtype).reshape(-1, width)
+
+
 def list_array(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.Array:
     """An array column whose rows take ``counts`` of ``values`` in turn."""
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)

@@ -2,22 +2,34 @@
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kinfold.llm.arrays import Words, list_array, mixed, offsets_of, ranges, run_starts, struct_array, weighted_slices
+from kinfold.llm.arrays import (
+    Words,
+    mixed,
+    offsets_of,
+    packed_rows,
+    ranges,
+    run_starts,
+    struct_array,
+    unpacked_rows,
+    weighted_slices,
+)
+from kinfold.operators.components import join_roots
 
 TOKENS = 128
 # Each shingle flips one bit of this many words. Two sets differ in at least as many shingles as their bits do.
 PARITY_WORDS = 32
-SKETCH = "size bigint, high bigint, low bigint, tokens array<smallint>, parity array<bigint>"
+# Tokens and parity words are packed, since Spark would encode and buffer each element of an array on its own.
+SKETCH = "size bigint, high bigint, low bigint, tokens binary, parity binary"
 # Two documents at the threshold share this many children of a shared node on average. Above 1, paths can last.
 GROWTH = 1.125
 # The number of trees is chosen for nodes that are small by this depth.
@@ -107,7 +119,7 @@ class Sketches(NamedTuple):
     @classmethod
     def of(cls, size: pa.Array, tokens: pa.Array, parity: pa.Array) -> "Sketches":
         """From the columns of those names."""
-        return cls(size.to_numpy(), token_matrix(tokens), pc.list_flatten(parity).to_numpy().reshape(-1, PARITY_WORDS))
+        return cls(size.to_numpy(), token_matrix(tokens), unpacked_rows(parity, np.int64, PARITY_WORDS))
 
     def plausible(self, similarity: Similarity, pairs: np.ndarray) -> np.ndarray:
         """Those of ``pairs``, shaped (2, pairs), that may be links. Sizes and parities never rule out a true one."""
@@ -124,7 +136,7 @@ class Sketches(NamedTuple):
 
 def token_matrix(tokens: pa.Array) -> np.ndarray:
     """The column ``tokens``, shaped (documents, positions)."""
-    return pc.list_flatten(tokens).to_numpy().reshape(-1, TOKENS)
+    return unpacked_rows(tokens, np.int16, TOKENS)
 
 
 def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
@@ -146,8 +158,8 @@ def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
         size=sizes,
         high=high,
         low=low,
-        tokens=list_array(tokens.T.ravel(), TOKENS * (sizes > 0)),
-        parity=list_array(parity.ravel(), np.full(len(texts), PARITY_WORDS)),
+        tokens=packed_rows(tokens.T, TOKENS * (sizes > 0)),
+        parity=packed_rows(parity, np.full(len(texts), PARITY_WORDS)),
     )
 
 
@@ -187,6 +199,19 @@ def search(
         rows, nodes = branch(similarity, sketches.tokens, rows, nodes, depths[rows] + level)
 
 
+def thinned(found: Iterator[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The pairs ``found``, and whether they were thinned because they outnumber the rows that have the ``labels``.
+
+    Thinning leaves just enough pairs to connect the same labels.
+    """
+    pairs = np.empty((2, 0), np.int64)
+    for chunk in found:
+        pairs = np.hstack([pairs, chunk])
+        if pairs.shape[1] > len(labels):
+            return np.hstack(list(_spanning(chain([pairs], found), labels))), True
+    return pairs, False
+
+
 def are_similar(similarity: Similarity, *sides: pa.Array) -> pa.Array:
     """Whether the texts of two columns are linked, by their full sets of shingles."""
     sets = []
@@ -198,6 +223,20 @@ def are_similar(similarity: Similarity, *sides: pa.Array) -> pa.Array:
     return pa.array((common > 0) & (100 * common >= similarity.percent * (total - common)))
 
 
+def _spanning(found: Iterable[np.ndarray], labels: np.ndarray) -> Iterator[np.ndarray]:
+    """Those of the pairs ``found`` that connect ``labels`` which no earlier ones do."""
+    _, firsts, inverse = np.unique(labels, return_index=True, return_inverse=True)
+    roots = firsts[inverse]
+    for pairs in found:
+        while (pairs := pairs[:, np.not_equal(*roots[pairs])]).size:
+            lower, higher = np.sort(roots[pairs], axis=0)
+            # Each root joins only its lowest neighbour, so these pairs close no cycle.
+            order = np.lexsort((lower, higher))
+            chosen = pairs[:, order[run_starts(higher[order])]]
+            join_roots(roots, chosen)
+            yield chosen
+
+
 def _run_firsts(*columns: np.ndarray) -> np.ndarray:
     starts = run_starts(*columns)
     return np.repeat(starts, np.diff(starts, append=len(columns[0])))

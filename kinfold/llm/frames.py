@@ -1,7 +1,9 @@
 """DataFrame steps that the operators share."""
 
+import ctypes
+import sys
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,6 +40,29 @@ def text_udf(function: Callable[..., pa.Array], result_type: str) -> Callable[..
     return F.arrow_udf(sliced, result_type).asNondeterministic()
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Like ``mapInArrow``, but each task starts and ends by handing freed memory back to the system.
+
+    Python workers are reused, and their allocators would keep the working memory of one step through all later ones.
+    """
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _return_freed_memory()
+        yield from function(batches)
+        _return_freed_memory()
+
+    return rows.mapInArrow(mapped, schema)
+
+
+def _return_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # Numpy and the tokenizer use the C allocator instead. Only glibc's can be asked to shrink.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def unused_name() -> str:
     """A column name that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm.arrays import Characters, list_array, sliced_batches, struct_array
-from kinfold.llm.frames import is_drawn, text, text_udf, with_fields
+from kinfold.llm.frames import is_drawn, map_batches, text, text_udf, with_fields
 from kinfold.sources.workspace import materialize, release
 
 UNDETERMINED = "und"
@@ -102,7 +102,7 @@ def codewords(languages: int) -> np.ndarray:
 
 def _bit_classifiers(sample: DataFrame, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each bit's log-likelihood ratio per n-gram, and the alphabet. All languages on one side weigh the same."""
-    counted = sample.mapInArrow(_gram_counts, "cell bigint, count bigint")
+    counted = map_batches(sample, _gram_counts, "cell bigint, count bigint")
     cells, totals = map(np.asarray, counted.groupBy("cell").sum("count").toArrow().columns)
     counts = np.zeros((len(codes), NO_GRAM + 1), dtype=np.float32)
     counts.flat[cells[cells >= 0]] = totals[cells >= 0]

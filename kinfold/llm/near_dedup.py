@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.llm.arrays import sliced_batches
 from kinfold.llm.chosen_paths import (
     CROWDED_DEPTH,
     MAX_DEPTH,
@@ -31,9 +32,10 @@ from kinfold.llm.chosen_paths import (
     branch,
     search,
     sketch,
+    thinned,
     token_matrix,
 )
-from kinfold.llm.frames import sifted, text, text_udf, tiled, with_fields
+from kinfold.llm.frames import map_batches, sifted, text, text_udf, tiled
 from kinfold.operators.components import connected_components, smallest_members
 from kinfold.operators.lookup import lookup
 from kinfold.sources.workspace import condense, materialize
@@ -65,8 +67,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    sketched = with_fields(texts, text_udf(partial(sketch, similarity), SKETCH)("text"))
-    sketched = materialize(sketched.drop("text"), "sketches")
+    sketched = materialize(_sketched(texts, similarity), "sketches")
     originals = materialize(_originals(sketched), "originals")
     members = condense(lambda: _first_nodes(originals, similarity), "members")
     # Most documents are alone in all their nodes, and their sketches need not cross any later shuffle.
@@ -76,10 +77,8 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     to_leaders = _ordered(members.select("doc_id", "leader"))
     first_links = _verified(_plausible(to_leaders, sketches, similarity), texts, similarity)
 
-    labelled = members.join(connected_components(first_links).toDF("doc_id", "component"), "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    nodes = _manageable_nodes(labelled, sketches, similarity)
-    other_links = _verified(_searched(nodes, sketches, similarity), texts, similarity)
+    nodes = _manageable_nodes(_with_components(members, first_links, "component"), sketches, similarity)
+    other_links = _links_within(_bundled_tiles(nodes, sketches), first_links, texts, similarity)
 
     links = _copy_links(sketched, originals).union(first_links).union(other_links)
     sizes = sketched.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
@@ -88,6 +87,17 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return named.withColumns({"component_id": component, "kept": component == F.col("doc_id")})
 
 
+def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` with its sketch. For a column function, the executor would queue the texts as well."""
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches):
+            fields = pa.RecordBatch.from_struct_array(sketch(similarity, batch["text"]))
+            yield fields.add_column(0, "doc_id", batch["doc_id"])
+
+    return map_batches(texts.select("doc_id", "text"), sketches, f"doc_id bigint, {SKETCH}")
+
+
 def _originals(sketches: DataFrame) -> DataFrame:
     """One sketch per sequence of words, with its smallest ``doc_id``. Its ``copies`` merge before the shuffle."""
     same_words = sketches.where(F.col("size") > 0).groupBy("high", "low")
@@ -153,20 +163,58 @@ def _mixed_nodes(members: DataFrame, depth: int) -> DataFrame:
     return materialize(counted.where(F.col("outsiders").isNotNull()), "nodes").withColumn("depth", F.lit(depth))
 
 
-def _searched(nodes: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The plausible pairs across components. Large nodes are cut into tiles, and small ones are searched together."""
-
-    def candidates(tiles: pa.Table) -> pa.Table:
-        ids, keys, depths, labels = (tiles[name].to_numpy() for name in ("doc_id", "tile", "depth", "component"))
-        found = search(similarity, Sketches.of(*tiles.select(Sketches._fields).columns), keys, depths, labels)
-        return pa.table(list(np.unique(ids[np.hstack(list(found))], axis=1)), ["a", "b"])
-
+def _bundled_tiles(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The sketches in each ``tile``. Large nodes are cut into tiles, and a ``bundle`` of them is searched together."""
     rows, columns = (F.ceil(F.col(name) / TILE_MEMBERS) for name in ("outsiders", "members"))
     tiles = tiled(nodes.join(sketches, "doc_id"), "doc_id", F.col("component") != F.col("largest"), rows, columns)
     tile = F.xxhash64("node", "row", "column").alias("tile")
     tiles = tiles.select("doc_id", "component", "depth", *Sketches._fields, tile)
-    bundle = F.pmod("tile", F.lit(math.ceil(4 * nodes.count() / TILE_MEMBERS) + 1))
-    return _ordered(tiles.withColumn("bundle", bundle).groupBy("bundle").applyInArrow(candidates, "a bigint, b bigint"))
+    return tiles.withColumn("bundle", F.pmod("tile", F.lit(math.ceil(4 * nodes.count() / TILE_MEMBERS) + 1)))
+
+
+def _links_within(tiles: DataFrame, known: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that, together with the ``known`` ones, connect whatever the similar pairs in ``tiles`` connect.
+
+    A bundle with more plausible pairs than rows first offers only enough of them to connect its components. If one of
+    those proves false, it offers every pair that is still unconnected.
+    """
+
+    def offers(bundle: pa.Table) -> pa.Table:
+        pairs, is_thinned = thinned(_searched(bundle, similarity), bundle["component"].to_numpy())
+        offered = _id_pairs(bundle, pairs)
+        source = bundle["bundle"][0] if is_thinned else pa.scalar(None, pa.int64())
+        return offered.append_column("bundle", pa.repeat(source, len(offered)))
+
+    def unconnected(bundle: pa.Table) -> pa.Table:
+        reached = bundle["reached"].to_numpy()
+        apart = [pairs[:, np.not_equal(*reached[pairs])] for pairs in _searched(bundle, similarity)]
+        return _id_pairs(bundle, np.hstack(apart))
+
+    offered = materialize(tiles.groupBy("bundle").applyInArrow(offers, "a bigint, b bigint, bundle bigint"), "offers")
+    links = _verified(offered.select("a", "b").distinct(), texts, similarity)
+    refuted = offered.where(F.col("bundle").isNotNull()).join(links, ["a", "b"], "left_anti")
+    if refuted.isEmpty():
+        return links
+    reopened = _with_components(tiles, known.union(links), "reached").join(refuted, "bundle", "left_semi")
+    rest = reopened.groupBy("bundle").applyInArrow(unconnected, "a bigint, b bigint")
+    return links.union(_verified(rest.distinct(), texts, similarity))
+
+
+def _searched(bundle: pa.Table, similarity: Similarity) -> Iterator[np.ndarray]:
+    """The plausible pairs of rows across components, a bounded number at a time."""
+    keys, depths, labels = (bundle[name].to_numpy() for name in ("tile", "depth", "component"))
+    return search(similarity, Sketches.of(*bundle.select(Sketches._fields).columns), keys, depths, labels)
+
+
+def _id_pairs(bundle: pa.Table, pairs: np.ndarray) -> pa.Table:
+    """The distinct pairs of ids behind ``pairs`` of rows, the smaller one in ``a``."""
+    return pa.table(list(np.unique(np.sort(bundle["doc_id"].to_numpy()[pairs], axis=0), axis=1)), ["a", "b"])
+
+
+def _with_components(members: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``, which is equal for the ``doc_id`` values that ``links`` connect."""
+    labelled = members.join(connected_components(links).toDF("doc_id", name), "doc_id", "left")
+    return labelled.withColumn(name, F.coalesce(name, "doc_id"))
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:

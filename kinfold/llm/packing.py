@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.llm.arrays import binary_array, offsets_of, owners, sliced_batches
-from kinfold.llm.frames import text
+from kinfold.llm.frames import map_batches, text
 from kinfold.llm.tokens import BatchTokenizer
 from kinfold.sources.workspace import materialize
 
@@ -41,7 +41,7 @@ def split_into_pieces(documents: DataFrame, tokenizer_file: str, max_length: int
         raise ValueError("max_length must be a power of two.")
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = documents.select(F.col("doc_id").cast("bigint"), text())
-    return texts.mapInArrow(partial(_pieces, definition, max_length, end_id), PIECE)
+    return map_batches(texts, partial(_pieces, definition, max_length, end_id), PIECE)
 
 
 def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from kinfold.llm import near_dedup
-from kinfold.llm.chosen_paths import TASK_LEVELS, Similarity, branch, sketch, token_matrix
+from kinfold.llm.chosen_paths import TASK_LEVELS, Similarity, branch, sketch, thinned, token_matrix
 from kinfold.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ascii_lower, assert_extras_are_kept, prose, smallest_reachable, table, words_of
 
@@ -62,6 +62,36 @@ def test_crowded_nodes_branch_on_within_tasks_or_between_them(spark, monkeypatch
     assert groups_of(spark, rows, Similarity(node_limit=12)) == brute_force(rows)
 
 
+def links_in_one_tile(spark, texts):
+    """The links that are confirmed among ``texts`` if their sketches make every pair plausible."""
+    alike = near_dedup._sketched(table(spark, [(doc_id, "same") for doc_id in range(len(texts))]), Similarity())
+    tile = alike.selectExpr("*", "doc_id AS component", "3 AS depth", "0L AS tile", "0L AS bundle")
+    documents = table(spark, list(enumerate(texts))).select("doc_id", "text")
+    known = spark.createDataFrame([], "a bigint, b bigint")
+    return near_dedup._links_within(tile, known, documents, Similarity()).collect()
+
+
+def test_a_dense_group_takes_one_comparison_per_document(spark):
+    words = " ".join(prose(random.Random(5), 50))
+    links = links_in_one_tile(spark, [f"{words} {doc_id}" for doc_id in range(100)])
+    assert len(links) == 99
+    assert smallest_reachable(range(100), links) == dict.fromkeys(range(100), 0)
+
+
+def test_no_link_is_lost_behind_a_pair_that_proves_false(spark):
+    links = links_in_one_tile(spark, [f"kind {doc_id % 3}" for doc_id in range(30)])
+    assert smallest_reachable(range(30), links) == {doc_id: doc_id % 3 for doc_id in range(30)}
+
+
+@pytest.mark.parametrize("count", [0, 200, 201, 5_000])
+def test_thinned_pairs_connect_the_same_labels(count):
+    chance = np.random.default_rng(count)
+    labels, found = chance.integers(-90, 90, 200), chance.integers(200, size=(2, count))
+    pairs, is_thinned = thinned(iter(np.array_split(found, 7, axis=1)), labels)
+    assert is_thinned == (count > len(labels)) and pairs.shape[1] <= len(labels)
+    assert smallest_reachable(labels, labels[pairs].T) == smallest_reachable(labels, labels[found].T)
+
+
 def test_pairs_at_the_very_threshold_are_found_as_often_as_promised(spark):
     chance = random.Random(2)
     texts = [prose(chance, 44) for _ in range(1_000)]
