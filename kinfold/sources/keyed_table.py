Stop rereading the stored table in stream_manifest_upsert

Symptom: stream_manifest_upsert reread the starting passengers in every micro-batch, and the stored changes twice for its result.
Evidence: For 1.97 million input rows it read 7.36 million, in 11 scans and 19 stages; a batch's scan of the starting rows served only to tell 'replaced' from 'inserted'.
Fix: A batch looks up only what earlier lines wrote, and the table works out the origin when it is read or compacted: in one join if there are many changes, by broadcast if there are few.
Effect: at 1 GB of input CPU 830 -> 847 s, shuffle 4.21 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.67 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 377 -> 235 MB; at 6 GB of input CPU 3566 -> 3439 s, shuffle 25.68 -> 24.65 GB, spill 0.00 -> 0.00 GB, read 25.28 -> 16.26 GB, longest task 54 -> 51 s, peak JVM execution memory of a task 411 -> 604 MB; with hot keys, at 1 GB of input CPU 846 -> 838 s, shuffle 4.21 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.67 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 377 -> 235 MB.

@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.operators.versions import latest_per_key
@@ -27,6 +27,9 @@ class KeyedTable:
     *before* it can be replayed after a stop without any effect.
 
     The first write fixes the number of ``buckets``; :meth:`initialize` raises it to suit the starting rows.
+
+    A table may have a column ``origin``, which is 'kept' in its starting rows. Batches leave it out: reading works out
+    whether a changed row has 'replaced' a starting one or was 'inserted'.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], buckets: int = 1):
@@ -72,11 +75,17 @@ class KeyedTable:
         """The current rows of the keys that occur in ``wanted``."""
         return self.before(math.inf, wanted)
 
-    def before(self, batch: float, wanted: DataFrame) -> DataFrame:
-        """The rows of the keys in ``wanted`` that were current before ``batch``. Other buckets are not even listed."""
+    def before(self, batch: float, wanted: DataFrame, changed_only: bool = False) -> DataFrame:
+        """The rows of the keys in ``wanted`` that were current before ``batch``. Other buckets are not even listed.
+
+        In a table with ``origin``, ``changed_only`` leaves out that column and the starting rows, which stay unread.
+        """
         keys = wanted.select(*self.keys)
-        buckets = keys.agg(F.collect_set(self._bucket())).first()[0] if self.buckets > 1 else [0]
-        stored = map(self._load, KINDS, self._parts(batch, buckets))
+        first = INITIAL_BATCH + 1 if changed_only else INITIAL_BATCH
+        buckets = self._buckets_of(keys) if batch > first else []
+        stored = map(self._load, KINDS, self._parts(batch, buckets, first))
+        if changed_only:
+            stored = [rows.where(~F.col("origin").eqNullSafe("kept")).drop("origin") for rows in stored]
         return self._merged(*[rows.join(keys.distinct(), self.keys, "left_semi") for rows in stored])
 
     def superseded(self) -> list[str]:
@@ -105,10 +114,16 @@ class KeyedTable:
         types = self.spark.read.schema(self.schema).parquet().schema
         return F.pmod(F.xxhash64(*[F.col(key).cast(types[key].dataType) for key in self.keys]), F.lit(self.buckets))
 
-    def _parts(self, limit: float, buckets: Iterable[int]) -> tuple[dict[int, list[int]], dict[int, list[int]]]:
-        """For each of ``buckets``, its last snapshot before batch ``limit``, if any, and its changes between them."""
+    def _buckets_of(self, keys: DataFrame) -> list[int]:
+        return keys.agg(F.collect_set(self._bucket())).first()[0] if self.buckets > 1 else [0]
+
+    def _parts(
+        self, limit: float, buckets: Iterable[int], first: int = INITIAL_BATCH
+    ) -> tuple[dict[int, list[int]], dict[int, list[int]]]:
+        """From batch ``first`` to before ``limit``: each bucket's last snapshot, if any, and its changes since."""
         wanted, snapshots, changes = set(buckets), {}, defaultdict(list)
-        for batch in sorted({batch for kind in KINDS for batch in self._written[kind] if batch < limit}, reverse=True):
+        batches = {batch for kind in KINDS for batch in self._written[kind] if first <= batch < limit}
+        for batch in sorted(batches, reverse=True):
             found = wanted & self._written["snapshots"].get(batch, set())
             snapshots |= dict.fromkeys(found, [batch])
             wanted -= found
@@ -117,9 +132,32 @@ class KeyedTable:
         return snapshots, changes
 
     def _merged(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        kept = old.join(new.select(*self.keys), self.keys, "left_anti")
+        changed = new.select(*self.keys)
+        if "origin" in old.columns:
+            if not _fits_broadcast(changed):
+                return self._merged_in_one_pass(old, new).drop("batch")
+            replaced = old.where(_was_there_at_start()).join(changed, self.keys, "left_semi")
+            origins = replaced.select(*self.keys).distinct().withColumn("origin", F.lit("replaced"))
+            new = new.drop("origin").join(origins, self.keys, "left").fillna({"origin": "inserted"})
+        kept = old.join(changed, self.keys, "left_anti")
         return kept.unionByName(latest_per_key(new, self.keys, ["batch"])).drop("batch")
 
+    def _merged_in_one_pass(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Where the snapshots must be shuffled anyway, one join gives the current rows and their ``origin``."""
+        # With a task per stored file, a task's share of the two sides does not grow with the table.
+        tasks = max(len(old.inputFiles()), len(new.inputFiles()), self.spark.sparkContext.defaultParallelism)
+        old, new = (rows.repartition(tasks, *self.keys) for rows in (old, new))
+        values = [name for name in old.columns if name not in self.keys]
+        changes = latest_per_key(new, self.keys, ["batch"]).select(*self.keys, F.struct(*values).alias("change"))
+        # If the starting rows repeat a key, one change takes the place of them all.
+        numbered = old.withColumn("copy_no", F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.keys)))
+        unchanged = F.col("change").isNull()
+        pairs = numbered.join(changes, self.keys, "full").where(unchanged | (F.zeroifnull("copy_no") <= 1))
+        updated = {name: F.col("change")[name] for name in values}
+        updated["origin"] = F.when(_was_there_at_start(), "replaced").otherwise("inserted")
+        current = [F.when(unchanged, F.col(name)).otherwise(value).alias(name) for name, value in updated.items()]
+        return pairs.select(*self.keys, *current)
+
     def _numbered(self, folder: str, label: str) -> list[int]:
         names = files.children(self.spark, folder)
         return [int(name.removeprefix(f"{label}=")) for name in names if name.startswith(f"{label}=")]
@@ -145,3 +183,13 @@ class KeyedTable:
         if not paths:
             return reader.parquet().where(F.lit(False))
         return reader.option("basePath", f"{self.folder}/{kind}").parquet(*paths).drop("bucket")
+
+
+def _was_there_at_start() -> Column:
+    return F.col("origin").isin("kept", "replaced")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark takes ``rows`` to be empty or small enough to broadcast. Nothing is read to find out."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(limit, 0)

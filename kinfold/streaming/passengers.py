@@ -44,9 +44,9 @@ def stream_manifest_upsert(
         is_ok = F.col("status") == "ok"
         quarantine.upsert(records.where(~is_ok).distinct(), batch)
         newest = latest_per_key(records.where(is_ok).drop("raw_line"), passengers.keys, LINE_ORDER)
-        changed = newer_than(newest, passengers.before(batch, newest), passengers.keys, LINE_ORDER)
-        origin = F.when(F.col("stored.origin").isin("kept", "replaced"), "replaced").otherwise("inserted")
-        passengers.upsert(changed.withColumn("origin", origin), batch)
+        # Any line is newer than a starting row, so only what earlier lines wrote is looked up.
+        earlier = passengers.before(batch, newest, changed_only=True)
+        passengers.upsert(newer_than(newest, earlier, passengers.keys, LINE_ORDER), batch)
 
     lines = tables.stream_table(spark, data_dir, "manifest_lines", files_per_batch)
     drain_into(merge, parse_manifest_lines(lines), output)
