@@ -1,13 +1,13 @@
 """Jobs that form groups and encode what happened to their other members."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions import protected
 from kinfold.functions.reshape import stacked
 from kinfold.functions.traits import is_train
 from kinfold.operators.evidence import Evidence, Grouping, source_of, with_totals
-from kinfold.operators.folds import fits_of, per_repeat
+from kinfold.operators.folds import REPEATS, Fit, fits_of, per_repeat
 from kinfold.operators.groups import (
     COMPOSITE,
     FAMILY,
@@ -123,9 +123,17 @@ def fold_safe_group_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     columns = ("passenger_id", "survived", "folds", "ticket", "surname", "surname_key")
     rows = members = materialize(read_folded_passengers(spark, data_dir).select(*columns), "members")
-    for grouping in (TICKET, SURNAME):
-        rows = grouping.attach(rows, grouping.totals(members, fits_of()))
-    on_ticket, bearers = TICKET.other_folds(), SURNAME.other_folds()
+
+    def attached(so_far: DataFrame, grouping: Grouping) -> DataFrame:
+        # Whoever is alone in a group has no witness in it, and needs no totals.
+        return grouping.where(grouping.size > 1).attach(so_far, grouping.totals(members, fits_of()))
+
+    rows = attached(_own_ticket_evidence(attached(rows, TICKET)), SURNAME)
+    # Of the surname, it only matters whether it is empty. Its key tells that, so it crosses neither shuffle.
+    rows = rows.withColumn("surname", F.col("surname_key"))
+    mates = Evidence(F.col("mates"), F.col("survivors"))
+    on_ticket = Evidence(_in_this_repeat("mates"), _in_this_repeat("survivors"))
+    bearers = SURNAME.other_folds()
     of_surname = bearers.only_if((F.col("surname") != "") & (bearers.count >= 2))
     return per_repeat(rows).select(
         "passenger_id",
@@ -133,7 +141,7 @@ def fold_safe_group_survival(spark: SparkSession, data_dir: str) -> DataFrame:
         "fold_no",
         source_of(ticket=on_ticket, surname=of_surname).alias("source"),
         survival_rate(on_ticket.or_else(of_surname)).alias("fold_safe"),
-        survival_rate(TICKET.others.or_else(namesakes())).alias("leave_one_out"),
+        survival_rate(mates.or_else(namesakes())).alias("leave_one_out"),
     )
 
 
@@ -154,3 +162,22 @@ def linked_travel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         party.others.count.alias("evidence_count"),
         survival_rate(party.others).alias("group_survival"),
     )
+
+
+def _own_ticket_evidence(rows: DataFrame) -> DataFrame:
+    """Reduce the ticket's totals for all folds to each passenger's ``mates`` and ``survivors``, in all and per repeat.
+
+    The surname is only a fallback, so its key is cleared for those who have mates in every repeat.
+    """
+    by_repeat = [TICKET.other_folds(fit=Fit(repeat, F.get("folds", repeat))) for repeat in range(REPEATS)]
+    counts = [TICKET.others.count.alias("mates"), TICKET.others.survivors.alias("survivors")]
+    for repeat, evidence in enumerate(by_repeat):
+        counts += [evidence.count.alias(f"mates_{repeat}"), evidence.survivors.alias(f"survivors_{repeat}")]
+    needs_surname = F.least(*[evidence.count for evidence in (TICKET.others, *by_repeat)]) == 0
+    surname_key = F.when(needs_surname, F.col("surname_key")).alias("surname_key")
+    return rows.select("passenger_id", "folds", "survived", surname_key, *counts)
+
+
+def _in_this_repeat(name: str) -> Column:
+    """Of the columns ``<name>_<repeat>``, that of the row's ``repeat_no``."""
+    return F.array(*[f"{name}_{repeat}" for repeat in range(REPEATS)])[F.col("repeat_no")]
